@@ -1,0 +1,65 @@
+"""Setting each horse against the others in its race, without a self-join.
+
+A race's horses are gathered into one array and compared inside the task, so nothing per pair is
+shuffled. A field too large for that is hashed into blocks, and each *tile* holds one block or two.
+Every two horses meet in exactly one tile, and an ordinary race is a single tile.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from furlong.functions.keys import RACE_KEY
+from furlong.operators.groups import look_up, summarize
+
+BLOCK_SETTING = "spark.furlong.fieldBlockSize"
+DEFAULT_BLOCK_SIZE = 512
+
+# Whether `me` and `rival`, two seats of one tile, meet in that tile.
+MEET = "me.horse <> rival.horse AND (me.side IS NULL OR me.side <> rival.side)"
+
+
+def race_finishes(entries: DataFrame) -> DataFrame:
+    """One row per race and horse. `finish` is its best position from 1 among its starts there."""
+    placed = "is_start AND participant_ordre_arrivee >= 1"
+    return summarize(
+        entries,
+        [RACE_KEY, "race_date", "horse_id"],
+        finish=f"min(participant_ordre_arrivee) FILTER (WHERE {placed})",
+    )
+
+
+def seat_in_tiles(horses: DataFrame) -> DataFrame:
+    """One row per race, horse and `tile` in which it has rivals, with the race's `field_size`.
+
+    `side` is the horse's block in a tile of two blocks, and null in the one tile of its own block.
+    Races with a single horse give nothing.
+    """
+    block_size = int(horses.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_SIZE)))
+    sizes = summarize(horses, [RACE_KEY], field_size="count(*)").where("field_size > 1")
+    return (
+        look_up(horses, sizes, [RACE_KEY], "inner")
+        .selectExpr("*", f"ceil(field_size / {block_size}) AS blocks")
+        .selectExpr("*", "pmod(xxhash64(horse_id), blocks) AS own")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr(
+            *horses.columns,
+            "field_size",
+            "least(own, other) * blocks + greatest(own, other) AS tile",
+            "nullif(own, other) AS side",
+        )
+    )
+
+
+def for_each_seat(seats: DataFrame, **results: str) -> DataFrame:
+    """Add SQL expressions over `me`, the row as a struct, and `field`, the rows of its tile."""
+    members = [column for column in seats.columns if column not in (RACE_KEY, "tile")]
+    fields = summarize(seats, [RACE_KEY, "tile"], field=f"collect_list(struct({', '.join(members)}))")
+    outputs = [f"me.{name} AS {name}" for name in members]
+    outputs += [f"{sql} AS {name}" for name, sql in results.items()]
+    per_seat = F.expr(f"transform(field, me -> struct({', '.join(outputs)}))")
+    return fields.select(RACE_KEY, "tile", F.inline(per_seat))
+
+
+def over_rivals(term: str) -> str:
+    """SQL for `for_each_seat` that sums a term in `me` and `rival` over the seat's rivals."""
+    return f"aggregate(field, 0D, (total, rival) -> if({MEET}, total + {term}, total))"
