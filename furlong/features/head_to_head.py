@@ -1,60 +1,109 @@
-"""How each horse has fared against the rivals that it is about to meet again."""
+"""How each horse has fared against the rivals that it is about to meet again.
+
+Most rivals meet only once, so they can have no record against each other. Only *rematches*, the
+meetings of two horses that also share another race, ever become rows.
+"""
 
 from pyspark.sql import DataFrame
 
-from furlong.features.fields import MEET, for_each_seat, race_finishes, seat_in_tiles
+from furlong.features.duels import max_field_size, race_finishes
 from furlong.features.form import mornings_and_results, scan_history
 from furlong.functions.keys import RACE_KEY
 from furlong.operators.groups import Running, look_up, summarize, top_rows
-from furlong.runtime import materialize
+from furlong.runtime import materialize, numbered
 
-# Careers up to this length are listed. A longer one is assumed to overlap with everybody's.
+# Careers up to this length are listed. A longer one is taken to overlap with everybody's.
 LISTED_RACES = 256
 
+SEAT = [RACE_KEY, "horse"]
+MEETING = [RACE_KEY, "race_date", "horse", "rival", "margin"]
 
-def head_to_head_features(entries: DataFrame) -> DataFrame:
-    """Per race and horse, its duels on earlier days with the other horses entered.
 
-    A duel is a race in which both horses had a finish.
-    """
-    horses = materialize(race_finishes(entries.where("race_date IS NOT NULL")))
-    timeline = mornings_and_results(materialize(_rematches(horses)), "margin IS NOT NULL")
+def head_to_head_features(entries: DataFrame) -> DataFrame:
+    """Per race and horse, its duels on earlier days with the other horses entered."""
+    seats = _seat(materialize(race_finishes(entries.where("race_date IS NOT NULL"))))
     record = {
         "duels": Running("int(is_result)"),
-        "ahead": Running("int(is_result AND margin > 0)"),
-        "behind": Running("int(is_result AND margin < 0)"),
+        "won": Running("int(is_result AND margin > 0)"),
+        "lost": Running("int(is_result AND margin < 0)"),
     }
-    mornings = scan_history(timeline, ["horse_id", "rival_id"], [RACE_KEY], record)
+    timeline = mornings_and_results(_rematches(seats), "margin IS NOT NULL")
+    mornings = scan_history(timeline, ["horse", "rival"], [RACE_KEY], record)
+    both_sides = mornings.where("NOT is_result AND duels > 0").selectExpr(
+        RACE_KEY, "duels", "stack(2, horse, won, lost, rival, lost, won) AS (horse, won, lost)"
+    )
     totals = summarize(
-        mornings.where("NOT is_result AND duels > 0"),
-        [RACE_KEY, "horse_id"],
+        both_sides,
+        SEAT,
         rivals_met="count(*)",
-        **{name: f"sum({name})" for name in record},
+        duels="sum(duels)",
+        ahead="sum(won)",
+        behind="sum(lost)",
     )
-    return horses.select(RACE_KEY, "horse_id").join(totals, [RACE_KEY, "horse_id"], "left").fillna(0)
-
+    return seats.select(*SEAT, "horse_id").join(totals, SEAT, "left").drop("horse").fillna(0)
 
-def _rematches(horses: DataFrame) -> DataFrame:
-    """The meetings of horses that may share another race, with the `margin` if both finished.
 
-    Most rivals meet once and can't have a record against each other. Each horse brings the hashes
-    of its races to the tile, so those pairs are ruled out there and never become rows. A clash of
-    hashes or an unlisted career only lets a needless pair through.
-    """
+def _seat(finishes: DataFrame) -> DataFrame:
+    """Add the race's `field_size`, the horse's number and its `career`, the hashes of its races."""
     careers = summarize(
-        top_rows(horses, ["horse_id"], [RACE_KEY], LISTED_RACES + 1, "race_num"),
+        top_rows(finishes, ["horse_id"], [RACE_KEY], LISTED_RACES + 1, "race_num"),
         ["horse_id"],
         career=f"if(count(*) <= {LISTED_RACES}, collect_list(hash({RACE_KEY})), NULL)",
     )
-    seats = look_up(seat_in_tiles(horses), careers, ["horse_id"])
-    shared_races = "size(me.career) - size(array_except(me.career, rival.career))"
-    meet_again = f"me.career IS NULL OR rival.career IS NULL OR {shared_races} > 1"
-    return for_each_seat(
-        seats.withColumnRenamed("horse_id", "horse").drop("field_size"),
-        meetings=f"""
-            transform(
-                filter(field, rival -> {MEET} AND ({meet_again})),
-                rival -> struct(rival.horse AS rival_id, rival.finish - me.finish AS margin)
-            )
-        """,
-    ).selectExpr(RACE_KEY, "race_date", "horse AS horse_id", "inline(meetings)")
+    return materialize(_with_field_size(finishes).join(numbered(careers, "horse"), "horse_id"))
+
+
+def _with_field_size(seats: DataFrame) -> DataFrame:
+    return look_up(seats, summarize(seats, [RACE_KEY], field_size="count(*)"), [RACE_KEY])
+
+
+def _rematches(seats: DataFrame) -> DataFrame:
+    """Every rematch once, with the `margin` by which `horse` beat `rival` if both finished.
+
+    A crowded field is not compared with itself. Two of its horses that share another race either
+    are both in several crowded fields, or are already known as a pair from an ordinary one.
+    """
+    is_crowded = f"field_size > {max_field_size(seats.sparkSession)}"
+    crowds = seats.where(is_crowded).drop("field_size")
+    if crowds.isEmpty():
+        return materialize(_compare_careers(seats))
+
+    regulars = summarize(crowds, ["horse"], crowds="count(*)").where("crowds > 1")
+    thinned = _with_field_size(look_up(crowds, regulars, ["horse"], "left_semi"))
+    found = materialize(_compare_careers(seats.where(f"NOT {is_crowded}").unionByName(thinned)))
+    rivals = crowds.selectExpr(RACE_KEY, "horse AS rival", "finish AS rival_finish")
+    in_crowds = (
+        found.select("horse", "rival")
+        .distinct()
+        .join(crowds, "horse")
+        .join(rivals, [RACE_KEY, "rival"])
+        .selectExpr("*", "rival_finish - finish AS margin")
+    )
+    return materialize(found.union(in_crowds.select(MEETING)).distinct())
+
+
+def _compare_careers(seats: DataFrame) -> DataFrame:
+    """Gather each field into an array and keep the pairs whose careers overlap beyond this race.
+
+    A clash of hashes or an unlisted career only lets a needless pair through. A field too large for
+    one array is hashed into blocks, and every two of its horses meet in one tile of two blocks.
+    """
+    tiled = (
+        seats.selectExpr("*", f"ceil(field_size / {max_field_size(seats.sparkSession)}) AS blocks")
+        .selectExpr("*", "pmod(xxhash64(horse), blocks) AS own")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+    )
+    fields = summarize(
+        tiled,
+        [RACE_KEY, "race_date", "low", "high"],
+        field="collect_list(struct(horse, own, finish, career))",
+    )
+    shared_races = "size(me.career) - size(array_except(me.career, it.career))"
+    rematch = f"""
+        me.horse < it.horse AND (low = high OR me.own <> it.own)
+        AND (me.career IS NULL OR it.career IS NULL OR {shared_races} > 1)
+    """
+    meeting = "struct(me.horse AS horse, it.horse AS rival, it.finish - me.finish AS margin)"
+    meetings = f"transform(field, me -> transform(filter(field, it -> {rematch}), it -> {meeting}))"
+    return fields.selectExpr(RACE_KEY, "race_date", f"inline(flatten({meetings}))")

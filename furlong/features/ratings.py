@@ -1,28 +1,31 @@
 """Ratings from who beat whom: one strength over all years, and an Elo rating quarter by quarter.
 
-Both repeat one step: send each horse's rating to its seats, add up a term over its rivals there,
-and bring the sums back. Horses are numbered first, so the repeated shuffles carry no long ids.
+Both repeat one step: send each horse's skill to its *seats*, one per race that it finished, and
+bring back the points that it won there and the points that it was expected to win. Horses and races
+are numbered first, so the repeated shuffles carry no long ids.
 """
 
+import math
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.features.fields import for_each_seat, over_rivals, race_finishes, seat_in_tiles
+from furlong.features import duels
 from furlong.functions.keys import RACE_KEY
-from furlong.operators.groups import summarize
+from furlong.operators.groups import look_up, summarize
 from furlong.operators.merging import union_all
-from furlong.runtime import materialize, no_rows
+from furlong.runtime import concurrently, materialize, no_rows, numbered
 
 STRENGTH_ITERATIONS = 15
 INITIAL_ELO = 1500
 ELO_STEP = 32
-ELO_SCALE = 400
+ELO_PER_SKILL = 400 / math.log(10)
 
 # A horse with more seats than this has them salted over several lanes.
 SEATS_PER_LANE = 100_000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 3
 
 HISTORY_SCHEMA = (
     "horse_id STRING, quarter_start DATE, races BIGINT, rating_before DOUBLE, rating_after DOUBLE"
@@ -33,120 +36,138 @@ def strength_ratings(starts: DataFrame, iterations: int = STRENGTH_ITERATIONS) -
     """Bradley-Terry strengths by minorization-maximization (Hunter, 2004).
 
     Each horse is also credited with one win and one loss against a horse of strength 1, which keeps
-    the strengths of unbeaten and winless horses finite.
+    the strengths of unbeaten and winless horses finite. Skill is the logarithm of strength.
     """
-    horses, seats = _seat(starts)
-    totals = summarize(seats, ["horse"], duels="sum(duels)", points="sum(points)")
-    horses = materialize(horses.join(totals, "horse"))
-    state = horses.selectExpr("horse", "lanes", "points", "1D AS rating")
+    seating = _Seating.of(starts)
+    improved = "skill + ln((points + 1) / (expected + 2 / (1 + exp(-skill)))) AS skill"
+    state = seating.horses.selectExpr("horse", "lanes", "0D AS skill")
     for steps in batched(range(iterations), STEPS_PER_CHECKPOINT):
         for _ in steps:
-            state = _play(state, seats, over_rivals("1 / (me.rating + rival.rating)")).selectExpr(
-                "horse", "lanes", "points", "(points + 1) / (2 / (rating + 1) + total) AS rating"
-            )
+            state = seating.play(state).selectExpr("horse", "lanes", improved)
         state = materialize(state)
-    return horses.join(state.select("horse", "rating"), "horse").selectExpr(
-        "horse_id", "bigint(duels) AS duels", "points", "rating AS strength"
-    )
+    totals = summarize(seating.seats, ["horse"], duels="sum(rivals)", points="sum(points)")
+    rated = seating.horses.join(totals, "horse").join(state.select("horse", "skill"), "horse")
+    return rated.selectExpr("horse_id", "duels", "points", "exp(skill) AS strength")
 
 
 def rating_history(starts: DataFrame) -> DataFrame:
     """Each horse's Elo rating before and after every quarter in which it raced.
 
     All races of a quarter use the ratings from its beginning, so a quarter is one parallel step.
+    A horse is in the state only from its debut to its last race.
     """
-    horses, seats = _seat(starts)
-    quarters = sorted(row.quarter for row in seats.select("quarter").distinct().collect())
-    if not quarters:
+    seating = _Seating.of(starts)
+    if not seating.crowded:
         return no_rows(starts.sparkSession, HISTORY_SCHEMA)
-    expected = over_rivals(f"1 / (1 + pow(10, (rival.rating - me.rating) / {ELO_SCALE}))")
-    change = f"{ELO_STEP} * (me.points - {expected}) / (me.field_size - 1)"
-
-    stretches = []
-    carried = ["horse", "lanes", "last_quarter", "rating"]
-    for stretch in batched(quarters, STEPS_PER_CHECKPOINT):
-        first, last = stretch[0], stretch[-1]
-        debutants = horses.where(f"first_quarter BETWEEN {first} AND {last}")
-        state = debutants.withColumn("rating", F.lit(float(INITIAL_ELO))).select(carried)
-        if stretches:
-            state = state.union(stretches[-1][1].where(f"last_quarter >= {first}").select(carried))
-        for step, quarter in enumerate(stretch):
-            state = state.selectExpr("*", f"rating AS rating_{step}")
-            own_seats = seats.where(f"quarter = {quarter}")
-            state = _play(state, own_seats, change, "points", "field_size")
-            state = state.withColumn("rating", F.expr("rating + total")).drop("total")
-        stretches.append((stretch, materialize(state)))
-
-    raced = summarize(seats, ["horse", "quarter"], races="count_if(side IS NULL)")
+    adjusted = F.expr(f"skill + {ELO_STEP / ELO_PER_SKILL!r}D * (points - expected)")
+    unrated = seating.horses.selectExpr("*", "0D AS skill")
+    carried = ["horse", "lanes", "last_quarter", "skill"]
+    state, history = unrated.limit(0), []
+    for quarters in batched(sorted(seating.crowded), STEPS_PER_CHECKPOINT):
+        debutants = unrated.where(f"first_quarter BETWEEN '{quarters[0]}' AND '{quarters[-1]}'")
+        active = state.where(f"last_quarter >= '{quarters[0]}'")
+        state = active.select(carried).union(debutants.select(carried))
+        for step, quarter in enumerate(quarters):
+            state = seating.play(state.selectExpr("*", f"skill AS skill_{step}"), quarter, "rivals")
+            state = state.withColumn("skill", adjusted).drop("points", "expected")
+        state = materialize(state)
+        history.append(_ratings_by_quarter(state, quarters))
+    raced = summarize(seating.seats, ["horse", "quarter"], races="count(*)")
     return (
-        union_all(_by_quarter(stretch, state) for stretch, state in stretches)
+        union_all(history)
         .join(raced, ["horse", "quarter"])
-        .join(horses, "horse")
+        .join(seating.horses, "horse")
         .selectExpr(
-            "horse_id",
-            "date_from_unix_date(quarter) AS quarter_start",
-            "races",
-            "rating_before",
-            "rating_after",
+            "horse_id", "date(quarter) AS quarter_start", "races", "rating_before", "rating_after"
         )
     )
 
 
-def _seat(starts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbered horses, and their seats with the `duels` fought and `points` won in each."""
-    finishes = materialize(race_finishes(starts).where("finish IS NOT NULL"))
-    tiled = seat_in_tiles(finishes).withColumn(
-        "quarter", F.expr("unix_date(trunc(race_date, 'quarter'))")
-    )
-    horses = summarize(
-        tiled,
-        ["horse_id"],
-        lanes=f"ceil(count(*) / {SEATS_PER_LANE})",
-        first_quarter="min(quarter)",
-        last_quarter="max(quarter)",
-    )
-    horses = materialize(horses.withColumn("horse", F.monotonically_increasing_id()))
-    seats = tiled.join(horses, "horse_id").selectExpr(
-        RACE_KEY,
-        "tile",
-        "side",
-        "horse",
-        f"pmod(xxhash64({RACE_KEY}, tile), lanes) AS lane",
-        "quarter",
-        "field_size",
-        "finish",
-    )
-    points = over_rivals("(1 + signum(rival.finish - me.finish)) / 2")
-    seats = for_each_seat(seats, duels=over_rivals("1"), points=points)
-    return horses, materialize(seats.sortWithinPartitions("quarter"))
-
+@dataclass(frozen=True)
+class _Seating:
+    """The numbered horses, their seats, and for each quarter whether it has a crowded field."""
 
-def _play(state: DataFrame, seats: DataFrame, per_seat: str, *seat_columns: str) -> DataFrame:
-    """Add each horse's `total` of `per_seat` over its seats; 0 for a horse without any.
+    horses: DataFrame
+    seats: DataFrame
+    crowded: dict[str, bool]
 
-    The state travels through the tiles instead of being joined on again afterwards. It is thus read
-    once per step, and several steps chain into one plan that grows only linearly.
-    """
-    seated = (
-        state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-        .join(
-            seats.selectExpr(RACE_KEY, "tile", "side", "horse", "lane", *seat_columns),
-            ["horse", "lane"],
-            "left",
+    @classmethod
+    def of(cls, starts: DataFrame) -> "_Seating":
+        spark = starts.sparkSession
+        finishes = materialize(
+            duels.race_finishes(starts)
+            .where("finish IS NOT NULL")
+            .withColumn("quarter", F.expr("string(trunc(race_date, 'quarter'))"))
+        )
+        careers = summarize(
+            finishes,
+            ["horse_id"],
+            lanes=f"ceil(count(*) / {SEATS_PER_LANE})",
+            first_quarter="trunc(min(race_date), 'quarter')",
+            last_quarter="trunc(max(race_date), 'quarter')",
+        )
+        horses, races, points = concurrently(
+            spark,
+            lambda: numbered(careers, "horse"),
+            lambda: numbered(finishes.select(RACE_KEY).distinct(), "race"),
+            lambda: duels.points_by_finish(finishes).where("field_size > 1"),
+        )
+        seats = (
+            look_up(finishes, points, [RACE_KEY, "finish"], "inner")
+            .join(races, RACE_KEY)
+            .join(horses, "horse_id")
+            .selectExpr(
+                "horse",
+                "pmod(xxhash64(race), lanes) AS lane",
+                "race",
+                "quarter",
+                "points",
+                "field_size - 1 AS rivals",
+                f"field_size > {duels.max_field_size(spark)} AS is_crowded",
+            )
+        )
+        seats = materialize(seats.sortWithinPartitions("quarter"))
+        crowded = summarize(seats, ["quarter"], is_crowded="bool_or(is_crowded)")
+        return cls(horses, seats, dict(crowded.collect()))
+
+    def play(self, state: DataFrame, quarter: str | None = None, divisor: str = "1") -> DataFrame:
+        """Add each horse's `points` and `expected` points, with each race's divided by `divisor`.
+
+        The state travels through the races instead of being joined on again afterwards; an idle
+        horse has a race to itself. It is thus read once, and steps chain into a plan of linear size.
+        """
+        seats = self.seats.where(f"quarter = '{quarter}'") if quarter else self.seats
+        seated = (
+            state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+            .join(seats, ["horse", "lane"], "left")
+            .selectExpr(
+                *state.columns,
+                "coalesce(race, -1 - horse) AS race",
+                "coalesce(points, 0) AS points",
+                f"coalesce({divisor}, 1) AS divisor",
+                "is_crowded <=> true AS is_crowded",
+            )
+        )
+        if self.crowded[quarter] if quarter else any(self.crowded.values()):
+            seated = materialize(seated)
+            played = duels.expected_points(seated.where("NOT is_crowded")).unionByName(
+                duels.expected_points_in_crowds(seated.where("is_crowded"))
+            )
+        else:
+            played = duels.expected_points(seated.drop("is_crowded"))
+        return summarize(
+            played,
+            ["horse"],
+            **{column: f"max({column})" for column in state.columns if column != "horse"},
+            points="sum(points / divisor)",
+            expected="sum(expected / divisor)",
         )
-        .selectExpr(*state.columns, RACE_KEY, "nvl(tile, horse) AS tile", "side", *seat_columns)
-    )
-    return summarize(
-        for_each_seat(seated, total=per_seat),
-        ["horse"],
-        **{column: f"max({column})" for column in state.columns if column != "horse"},
-        total="coalesce(sum(total), 0)",
-    )
 
 
-def _by_quarter(quarters: tuple[int, ...], state: DataFrame) -> DataFrame:
-    ratings = [*(f"rating_{step}" for step in range(len(quarters))), "rating"]
-    cells = ", ".join(f"{q}, {old}, {new}" for q, old, new in zip(quarters, ratings, ratings[1:]))
+def _ratings_by_quarter(state: DataFrame, quarters: tuple[str, ...]) -> DataFrame:
+    skills = [*(f"skill_{step}" for step in range(len(quarters))), "skill"]
+    ratings = [f"{INITIAL_ELO} + {ELO_PER_SKILL!r}D * {skill}" for skill in skills]
+    cells = ", ".join(f"'{q}', {old}, {new}" for q, old, new in zip(quarters, ratings, ratings[1:]))
     return state.selectExpr(
         "horse", f"stack({len(quarters)}, {cells}) AS (quarter, rating_before, rating_after)"
     )

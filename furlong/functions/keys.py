@@ -44,6 +44,7 @@ def runner_key(race: Column | str, cloth_number: Column | str) -> Column:
     return F.concat_ws("", race, F.lit("_P"), cloth_number)
 
 
-def key_day(key: Column | str) -> Column:
+def key_day(key: str) -> Column:
     """The file day that opens a race key or runner key, or null."""
-    return leading_date(key, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd")
+    opens_with_year = f"substr({key}, 5, 1) = '-' AND {key} >= '0001'"
+    return F.expr(f"if({opens_with_year}, try_cast(left({key}, 10) AS DATE), NULL)")

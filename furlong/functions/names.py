@@ -11,6 +11,9 @@ UNKNOWN = "UNKNOWN"
 # Capitals that lose their accent by becoming two letters.
 LIGATURES = {"Æ": "AE", "Œ": "OE"}
 
+COMBINING_ACCENTS = r"(?<=\p{IsLatin})\p{Mn}+"
+BRACKETS = r"\s*\([^)]*\)"
+
 
 def _accented_capitals() -> dict[str, str]:
     """Every Latin capital that Unicode names as a letter with a mark, mapped to that letter."""
@@ -25,26 +28,32 @@ def _accented_capitals() -> dict[str, str]:
 ACCENTED_CAPITALS = _accented_capitals()
 
 
-def plain_capitals(name: str) -> Column:
-    """Upper case without accents, composed or combining, on Latin letters. Other scripts stay."""
-    capitals = F.upper(name)
-    plain = F.translate(capitals, "".join(ACCENTED_CAPITALS), "".join(ACCENTED_CAPITALS.values()))
+def _plain_capitals(name: Column) -> Column:
+    """Upper case without the accents that are composed with Latin letters. Other scripts stay."""
+    accented, bases = "".join(ACCENTED_CAPITALS), "".join(ACCENTED_CAPITALS.values())
+    plain = F.translate(F.upper(name), accented, bases)
     for ligature, letters in LIGATURES.items():
         plain = F.replace(plain, F.lit(ligature), F.lit(letters))
-    plain = F.regexp_replace(plain, r"(?<=\p{IsLatin})\p{Mn}+", "")
-    is_ascii = F.expr(f"octet_length({name}) = length({name})")
-    return F.when(is_ascii, capitals).otherwise(plain)
+    return plain
+
+
+def _is_tidy(name: str, letters: str) -> Column:
+    """Whether a name is just a few words of `letters`, with one space or hyphen between them."""
+    word = f"[{letters}']++"
+    return F.rlike(name, F.lit(rf"^{word}(?:[ -]{word}){{0,9}}\z"))
 
 
 def horse_name(name: str) -> Column:
     """A horse's name without case, accents, bracketed country or loose spacing.
 
-    `" Brœli - Véda (VLD)"` gives `BROELI-VEDA`. A null or blank name gives `UNKNOWN`.
+    `" Brœli - Véda (VLD)"` gives `BROELI-VEDA`. A null or blank name gives `UNKNOWN`. Most names
+    are tidy already, and skip the costly replacements.
     """
-    unbracketed = F.regexp_replace(plain_capitals(name), r"\s*\([^)]*\)", "")
-    single_spaced = F.trim(F.regexp_replace(unbracketed, r"\s+", " "))
-    tidy = F.regexp_replace(single_spaced, " ?- ?", "-")
-    return F.coalesce(F.regexp_replace(tidy, r"^\z", UNKNOWN), F.lit(UNKNOWN))
+    bare = F.regexp_replace(F.coalesce(name, F.lit("")), f"{COMBINING_ACCENTS}|{BRACKETS}", "")
+    spaced = F.regexp_replace(F.trim(F.regexp_replace(bare, r"\s+", " ")), " ?- ?", "-")
+    tidied = F.regexp_replace(spaced, r"^\z", UNKNOWN)
+    tidy = F.when(_is_tidy(name, r"\p{L}"), F.col(name)).otherwise(tidied)
+    return F.when(_is_tidy(name, "A-Z"), F.col(name)).otherwise(_plain_capitals(tidy))
 
 
 def rebuilt_horse_id(name: str, dam: Column | str, sire: Column | str) -> Column:
@@ -54,4 +63,4 @@ def rebuilt_horse_id(name: str, dam: Column | str, sire: Column | str) -> Column
 
 def person_match_key(name: str) -> Column:
     """A person's name without case, accents, spacing, full stops, hyphens or apostrophes."""
-    return F.regexp_replace(plain_capitals(name), r"[\s.'-]+", "")
+    return _plain_capitals(F.regexp_replace(name, rf"{COMBINING_ACCENTS}|[\s.'-]+", ""))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.functions.keys import RUNNER_KEY
-from furlong.identity import clusters, pedigree, spellings
+from furlong.identity import clusters, near_duplicates, pedigree, spellings
 from furlong.operators import cleaning
 from furlong.sources.archive import Archive
 
@@ -26,7 +26,7 @@ def pedigree_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_horses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horse ids that differ only by a slip of spelling, as candidates for merging."""
-    return spellings.near_duplicate_ids(Archive(spark, data_dir).identified_runners())
+    return near_duplicates.near_duplicate_ids(Archive(spark, data_dir).identified_runners())
 
 
 def person_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,11 @@
-"""Names and ids that differ only in how they are spelled."""
-
-from itertools import combinations
-from string import ascii_uppercase, digits
+"""People whose record is split over several spellings of their name."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from furlong.analytics.people import by_role
 from furlong.functions.names import person_match_key
 from furlong.operators.groups import look_up, summarize
-from furlong.runtime import materialize, spread
-
-MAX_EDITS = 2
-
-# Characters are dealt into this many classes. An edit disturbs at most two of them.
-CHARACTER_CLASSES = 7
-
-# Beyond this length an id has too many remnants, and its skeletons are distinctive enough.
-LONG_ID = 128
+from furlong.runtime import materialize
 
 
 def person_name_variants(runners: DataFrame) -> DataFrame:
@@ -32,66 +20,3 @@ def person_name_variants(runners: DataFrame) -> DataFrame:
     )
     split = look_up(spellings, names.where("spellings > 1"), ["role_name", "match_key"], "inner")
     return split.selectExpr("role_name", "person AS spelling", "match_key", "runners", "preferred")
-
-
-def near_duplicate_ids(horses: DataFrame) -> DataFrame:
-    """All pairs of `horse_id` values within two edits of each other, ignoring case.
-
-    Two such ids become equal when at most two characters are deleted from each. Matching on those
-    remnants only ever pairs ids that are close, however many ids share a sire or a prefix. An id
-    has many remnants, so a cheap filter first drops the ids that can't have a partner. Neither
-    step loses a pair.
-    """
-    distinct = horses.select("horse_id").distinct()
-    ids = materialize(
-        distinct.selectExpr("*", "upper(horse_id) AS text", "monotonically_increasing_id() AS num")
-    )
-    skeletons = materialize(_skeletons(spread(ids)))
-    shared = summarize(skeletons, ["key"], ids="count(*)").where("ids > 1")
-    suspects = look_up(skeletons, shared, ["key"], "left_semi")
-    suspects = spread(materialize(ids.join(suspects, "num", "left_semi")))
-
-    # The two ranges of length overlap, so that both ids of a pair fall into one of them.
-    keys = _remnants(suspects.where(f"length(text) <= {LONG_ID + MAX_EDITS}")).union(
-        _skeletons(suspects.where(f"length(text) > {LONG_ID}"))
-    )
-    matches = keys.join(keys.withColumnRenamed("num", "other_num"), "key").where("num < other_num")
-    others = suspects.selectExpr("num AS other_num", "horse_id AS other_id", "text AS other_text")
-    return (
-        matches.select("num", "other_num")
-        .distinct()
-        .join(suspects, "num")
-        .join(others, "other_num")
-        .selectExpr(
-            "least(horse_id, other_id) AS horse_a",
-            "greatest(horse_id, other_id) AS horse_b",
-            f"levenshtein(text, other_text, {MAX_EDITS}) AS edit_distance",
-        )
-        .where("edit_distance >= 0")
-    )
-
-
-def _skeletons(ids: DataFrame) -> DataFrame:
-    """A `key` for each id and choice of character classes: the id with only those characters.
-
-    Whatever the edits are, some choice avoids all the classes that they disturb, and gives both
-    ids the same key. A skeleton draws on the whole id, so a shared sire alone doesn't make a match.
-    """
-    alphabet = ascii_uppercase + digits
-    classes = [alphabet[offset::CHARACTER_CLASSES] for offset in range(CHARACTER_CLASSES)]
-    choices = combinations(classes, CHARACTER_CLASSES - 2 * MAX_EDITS)
-    keys = [
-        f"xxhash64({number}, regexp_replace(text, '[^{''.join(kept)}]+', ''))"
-        for number, kept in enumerate(choices)
-    ]
-    return ids.selectExpr("num", f"explode(array({', '.join(keys)})) AS key")
-
-
-def _remnants(ids: DataFrame) -> DataFrame:
-    """A `key` for each id and way to delete up to two characters. Past the end deletes nothing."""
-    pieces = "left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1)"
-    return (
-        ids.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(text)) + 1)) AS j")
-        .selectExpr("num", f"xxhash64(concat({pieces})) AS key")
-    )

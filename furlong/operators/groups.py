@@ -16,6 +16,7 @@ from furlong.runtime import materialize
 GROUP_ROWS_SETTING = "spark.furlong.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 SLICES_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 8
 
 
 def summarize(rows: DataFrame, keys: Sequence[Column | str], /, **measures: str) -> DataFrame:
@@ -155,10 +156,15 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _has_oversize_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is both large and more than one task's fair share of the rows."""
+    """Whether some group may be both large and more than one task's fair share of the rows.
+
+    Rows are counted per hash bucket, which bounds each group's size and shuffles next to nothing.
+    """
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    largest, total = rows.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
-    return bool(total) and largest > max(limit, total / _shuffle_partitions(rows))
+    partitions = _shuffle_partitions(rows)
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), BUCKETS_PER_PARTITION * partitions)).count()
+    largest, total = buckets.selectExpr("max(count)", "sum(count)").first()
+    return bool(total) and largest > max(limit, total / partitions)
 
 
 def _scan_in_slices(

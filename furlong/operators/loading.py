@@ -69,7 +69,7 @@ def new_id(last_id: int) -> Column:
 
 
 def upsert_raw(stored: DataFrame, documents: DataFrame, now: datetime, last_id: int) -> DataFrame:
-    """The raw rows to merge by path for `documents`, which have one row per path.
+    """The `stored` raw rows after upserting `documents`, which have one row per path.
 
     A known path keeps its id and first load time, and counts one more import even if unchanged.
     """
@@ -85,7 +85,8 @@ def upsert_raw(stored: DataFrame, documents: DataFrame, now: datetime, last_id:
             }
         )
     )
-    return _raw_rows(documents, audit, now)
+    untouched = stored.join(documents, "source_file", "left_anti")
+    return _raw_rows(documents, audit, now).unionByName(untouched)
 
 
 def append_new_content(

@@ -62,10 +62,13 @@ def rebuild_history(
 
 
 def adopt_raw_tables(
-    warehouse: Warehouse, raw: Mapping[Feed, DataFrame], *, now: datetime | None = None
+    warehouse: Warehouse, raw: Mapping[Feed, DataFrame], *, checked: bool = False
 ) -> None:
-    """Start a warehouse from raw tables loaded elsewhere, up to the fact that daily runs extend."""
-    with Run(warehouse, now) as run:
+    """Start a warehouse from raw tables loaded elsewhere, up to the fact that daily runs extend.
+
+    That history is taken as it is. With `checked` its staging and clean checks are recorded too.
+    """
+    with Run(warehouse, checked=checked) as run:
         run.concurrently(
             *(partial(warehouse[feed.raw].full_refresh, rows) for feed, rows in raw.items())
         )

@@ -64,7 +64,7 @@ def upsert_days(run: Run, landing: Landing, days: Collection[date]) -> list[Load
         intake = _take_in(run, feed, loading.parse_documents(landing.scan_day_files(feed, days)))
         stored = _stored(run, feed, intake.days)
         rows = loading.upsert_raw(stored, intake.documents, run.now, _last_id(run, feed))
-        run.warehouse[feed.raw].merge(materialize(rows), intake.days, marks=run.marks)
+        run.warehouse[feed.raw].replace_days(rows, intake.days, marks=run.marks)
         return intake.report
 
     pending = [partial(upsert, feed) for feed in FEEDS if not run.is_done(feed.raw)]

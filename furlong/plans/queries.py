@@ -207,7 +207,7 @@ def _with_raw_tables(spark: SparkSession, data_dir: str, feeds=FEEDS) -> Warehou
 def _adopted(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, data_dir)
     raw = {feed: read_table(spark, data_dir, feed.raw.name) for feed in FEEDS}
-    daily.adopt_raw_tables(warehouse, raw, now=EXPORTED_AT)
+    daily.adopt_raw_tables(warehouse, raw)
     return warehouse
 
 

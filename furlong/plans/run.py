@@ -77,10 +77,17 @@ class Run:
     records them, so they go on beside the next layer and are awaited at the end.
     """
 
-    def __init__(self, warehouse: Warehouse, now: datetime | None = None, strict: bool = False):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        now: datetime | None = None,
+        strict: bool = False,
+        checked: bool = True,
+    ):
         self.warehouse = warehouse
         self.now = now or datetime.now(UTC)
         self.strict = strict
+        self.checked = checked
         self.marks: dict[str, int] = {}
         self._checker = ThreadPoolExecutor(1)
         self._checks: list[Future] = []
@@ -98,7 +105,9 @@ class Run:
         return concurrently(self.warehouse.spark, *steps)
 
     def check(self, layer: str, tables: Mapping[str, DataFrame], days: Days | None) -> None:
-        """Check a layer and record the results."""
+        """Check a layer and record the results, unless the run is not `checked`."""
+        if not self.checked:
+            return
         task = inheritable_thread_target(self.warehouse.spark)(check_layer)
         outcome = self._checker.submit(task, self.warehouse, layer, tables, self.now, days)
         self._checks.append(outcome)

@@ -49,6 +49,8 @@ verdicts AS (
         count(course_distance) < count(*)
     ])
     FROM races SEMI JOIN runners USING (course_id_naturel) GROUP BY file_day
+    UNION ALL
+    SELECT file_day, 3, count(participant_nombre_courses) < count(*) FROM runners GROUP BY file_day
 ),
 stopped AS (
     SELECT file_day, layer, count(*) AS rules FROM verdicts WHERE failed GROUP BY file_day, layer

@@ -12,12 +12,22 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 8
 
+PARQUET_OPTIONS = {
+    # A row group is the least that a task can read, and documents unpack to many times their
+    # stored size. The default of 128 MB would leave too few and too heavy tasks.
+    "parquet.block.size": str(8 * 2**20),
+    # A folder is only ever read after its write has returned, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. No result depends on these settings, so any session will do."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -51,10 +61,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Give each row a distinct number, and write it down so that no retry can change it."""
+    return materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {column}"))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)

@@ -63,7 +63,7 @@ class TreeEnsemble:
                 scores[rows] += node
             elif len(rows):
                 left = batch.goes_left(node, rows)
-                pending += [(node.left, rows[left]), (node.right, rows[~left])]
+                pending += [(node.left, rows.compress(left)), (node.right, rows.compress(~left))]
         return scores
 
     def shapley_values(self, frame: pd.DataFrame) -> np.ndarray:

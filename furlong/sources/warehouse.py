@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days
 from furlong.operators.merging import incremental_merge, require_schema, select_days
-from furlong.runtime import no_rows
+from furlong.runtime import PARQUET_OPTIONS, no_rows
 from furlong.sources.files import Folder
 
 # How many characters of a day's YYYY-MM-DD form name its partition.
@@ -178,12 +178,13 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.location}/{folder}"
         if not self.spec.day:
-            rows.write.parquet(path)
+            rows.write.options(**PARQUET_OPTIONS).parquet(path)
             return {UNDATED: folder}
         period = F.substring(self.spec.day().cast("string"), 1, GRAINS[grain])
         labelled = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
         # Rebalancing gives a small period one file and splits a large one over many tasks.
-        labelled.hint("rebalance", "period").write.partitionBy("period").parquet(path)
+        writer = labelled.hint("rebalance", "period").write.options(**PARQUET_OPTIONS)
+        writer.partitionBy("period").parquet(path)
         names = [name for name in self._folder.names(folder) if name.startswith("period=")]
         return {name.removeprefix("period="): f"{folder}/{name}" for name in names}
 
