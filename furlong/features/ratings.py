@@ -134,7 +134,8 @@ class _Seating:
         """Add each horse's `points` and `expected` points, with each race's divided by `divisor`.
 
         The state travels through the races instead of being joined on again afterwards; an idle
-        horse has a race to itself. It is thus read once, and steps chain into a plan of linear size.
+        horse gets a race to itself that counts for nothing. The state is thus read once, and steps
+        chain into a plan of linear size.
         """
         seats = self.seats.where(f"quarter = '{quarter}'") if quarter else self.seats
         seated = (
@@ -143,8 +144,8 @@ class _Seating:
             .selectExpr(
                 *state.columns,
                 "coalesce(race, -1 - horse) AS race",
-                "coalesce(points, 0) AS points",
-                f"coalesce({divisor}, 1) AS divisor",
+                "points",
+                f"if(points IS NULL, NULL, {divisor}) AS divisor",
                 "is_crowded <=> true AS is_crowded",
             )
         )
@@ -159,8 +160,8 @@ class _Seating:
             played,
             ["horse"],
             **{column: f"max({column})" for column in state.columns if column != "horse"},
-            points="sum(points / divisor)",
-            expected="sum(expected / divisor)",
+            points="coalesce(sum(points / divisor), 0)",
+            expected="coalesce(sum(expected / divisor), 0)",
         )
 
 

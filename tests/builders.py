@@ -5,11 +5,12 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furlong.operators.loading import RAW_SCHEMA
+from furlong.scoring.alignment import FeatureList
 
 DAY = date(2026, 4, 15)
 NOON_MILLIS = 1_776_254_400_000
@@ -98,3 +99,28 @@ def raw_table(spark: SparkSession, documents: dict) -> DataFrame:
         for number, (path, one) in enumerate(documents.items(), 1)
     ]
     return frame(spark, RAW_SCHEMA, rows)
+
+
+FEATURES = """
+    row_id BIGINT, race_id STRING, horse_id STRING, participant_num INT, course_date DATE,
+    discipline STRING, driver_change BOOLEAN, cote_reference STRING, indice_forme DOUBLE,
+    ordre_arrivee INT, cote_directe DOUBLE
+"""
+MODEL_RUNS = "model_run STRING, feature_cols ARRAY<STRING>, categorical_cols ARRAY<STRING>"
+MODEL_NODES = """
+    model_run STRING, tree_num INT, node_num INT, feature_name STRING, threshold DOUBLE,
+    categories ARRAY<STRING>, missing_left BOOLEAN, leaf_value DOUBLE
+"""
+
+
+class FormModel:
+    """A model, and a store of it, whose score is simply the form rating."""
+
+    run = "form"
+    features = FeatureList(("indice_forme",))
+
+    def score(self, rows: DataFrame) -> Column:
+        return self.features.value(rows, "indice_forme")
+
+    def load(self, run: str) -> "FormModel":
+        return self
