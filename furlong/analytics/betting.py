@@ -73,7 +73,8 @@ def bet_offer_stats(races: DataFrame) -> DataFrame:
         min_stake="min(lowest)",
         max_stake="max(highest)",
     )
-    return totals.join(summarize(dated, ["race_year"], all_races="count(*)"), "race_year").selectExpr(
+    years = summarize(dated, ["race_year"], all_races="count(*)")
+    return totals.join(years, "race_year").selectExpr(
         "race_year",
         "bet_type",
         "races",

@@ -40,13 +40,13 @@ def racecourse_rollup(races: DataFrame, runners: DataFrame) -> DataFrame:
         entries="count(*)",
         horses="count(DISTINCT nullif(horse_id, ''))",
     )
-    return look_up(by_race, by_runner, ["level_name", *LEVELS]).selectExpr(
+    # Spark's rollup of no races has no grand total, but the report always does.
+    grand_total = races.sparkSession.sql("SELECT 'all' AS level_name")
+    levels = by_race.join(grand_total, "level_name", "full")
+    return look_up(levels, by_runner, ["level_name", *LEVELS]).selectExpr(
         "level_name",
         *LEVELS,
-        "races",
-        "race_days",
-        "coalesce(entries, 0) AS entries",
-        "coalesce(horses, 0) AS horses",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("races", "race_days", "entries", "horses")),
         "prize_total",
         "mean_declared",
     )
@@ -91,9 +91,8 @@ def race_time_model(races: DataFrame) -> DataFrame:
         co_spread="regr_sxy(duration, course_distance)",
     )
     tracks = materialize(tracks)
-    slopes = summarize(
-        tracks, ["course_discipline"], ms_per_metre="nvl(try_divide(sum(co_spread), sum(spread)), 0)"
-    )
+    slope = "coalesce(try_divide(sum(co_spread), sum(spread)), 0)"
+    slopes = summarize(tracks, ["course_discipline"], ms_per_metre=slope)
     return look_up(look_up(rows, slopes, ["course_discipline"]), tracks, TRACK).selectExpr(
         RACE_KEY,
         "duration IS NOT NULL AS is_timed",

@@ -7,8 +7,9 @@ WITH joined AS (
     FROM {{archived_races}} AS race LEFT JOIN {{archived_runners}} USING (course_id_naturel)
 )
 SELECT
-    ['year', 'racecourse', 'country', 'all'][1 + bit_count(grouping(country, racecourse, race_year))]
-        AS level_name,
+    ['year', 'racecourse', 'country', 'all'][
+        1 + bit_count(grouping(country, racecourse, race_year))
+    ] AS level_name,
     country, racecourse, race_year,
     count(*) FILTER (once) AS races,
     count(DISTINCT race_date) AS race_days,

@@ -85,7 +85,7 @@ COMMANDS = {
     "refresh-day": (daily.refresh_day, "landing warehouse day full_refresh strict"),
     "restate-previous-day": (daily.restate_previous_day, "landing warehouse run_day strict"),
     "rebuild-history": (daily.rebuild_history, "landing warehouse strict"),
-    "catch-up": (daily.catch_up, "landing warehouse first_day last_day strict"),
+    "catch-up": (daily.catch_up, "landing warehouse first_day last_day name strict"),
     "gated-refresh": (publish_sound_days, "warehouse strict"),
     "build-features": (refresh_feature_store, "warehouse"),
     "train": (train, "warehouse features day model_run"),
@@ -104,6 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
         "run_day": day | {"default": today, "help": "the day after the one to restate"},
         "first_day": day | {"required": True},
         "last_day": day | {"required": True},
+        "name": {"default": "catch_up", "help": "a new name runs a finished range again"},
         "full_refresh": {"action": "store_true", "help": "rebuild from all history"},
         "strict": {"action": "store_true", "help": "fail when a layer's checks do"},
         "features": {"help": "a Parquet feature table; the warehouse's own by default"},

@@ -59,9 +59,8 @@ def expected_points_in_crowds(seats: DataFrame) -> DataFrame:
     rival at some offset from it. The chance against that rival is p * sum(((p - 1) * u) ^ k). So a
     band's sums of the powers of u stand in for all its horses, and those sums add up across tasks.
     """
-    banded = seats.selectExpr(
-        "race", f"rint(skill / {BAND_WIDTH}D) * {BAND_WIDTH}D AS centre", "expm1(skill - centre) AS u"
-    )
+    centre = f"rint(skill / {BAND_WIDTH}D) * {BAND_WIDTH}D"
+    banded = seats.selectExpr("race", f"{centre} AS centre", "expm1(skill - centre) AS u")
     powers = ", ".join(f"sum(pow(u, {k}))" for k in reversed(range(SERIES_TERMS)))
     bands = summarize(banded, ["race", "centre"], powers=f"array({powers})")
     fields = summarize(bands, ["race"], bands="collect_list(struct(centre, powers))")

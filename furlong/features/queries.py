@@ -1,15 +1,23 @@
 """Ready-made feature queries over the archives of an export."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.features import form, head_to_head, market, ratings, store
 from furlong.functions.keys import RUNNER_KEY
 from furlong.operators import marts
 from furlong.runtime import materialize
+from furlong.scoring import ranking, training
+from furlong.scoring.alignment import scoring_candidates
+from furlong.scoring.linear import TrainedModels
 from furlong.sources.archive import Archive
 from furlong.sources.catalog import FEATURE_STORE
 from furlong.sources.dataset import scratch_warehouse
 
+# The end of the archives, which is held out from training.
+LAST_HALF_YEAR = date(2025, 7, 1)
+
 
 def horse_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's horse's record, as known on the morning of the race."""
@@ -61,3 +69,14 @@ def ranking_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
         marts.horse_dimension(runners),
     )
     return scratch_warehouse(spark, data_dir)[FEATURE_STORE].full_refresh(rows)
+
+
+def rank_from_feature_store(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
+) -> DataFrame:
+    """Train and save a ranker on the feature table before `cutoff`, and rank every later race."""
+    candidates = scoring_candidates(ranking_feature_store(spark, data_dir))
+    model = training.train_ranker(candidates, f"store_{cutoff}", cutoff, store.STORE_FEATURES)
+    TrainedModels(scratch_warehouse(spark, data_dir)).save(model)
+    later = candidates.where(f"course_date >= DATE '{cutoff}'")
+    return ranking.rank_scores(ranking.score_runners(later, model))

@@ -47,15 +47,6 @@ def run_day(text: Column | str) -> Column:
     return leading_date(text, rf"{RUN_DAY_PATTERN}\z", "ddMMyyyy")
 
 
-def is_among(day: Column, days: Days) -> Column:
-    """Whether `day` is one of `days`."""
-    listed = ", ".join(f"DATE '{one}'" for one in days if one)
-    return F.coalesce(
-        F.array_contains(F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)"), day),
-        F.lit(None in days),
-    )
-
-
 def parse_run_day(text: str) -> date:
     """A job's DDMMYYYY argument as a date; anything else is refused."""
     match = re.fullmatch(RUN_DAY_PATTERN, text or "")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ODDS = "decimal(5,1)"
+
 
 def career_rate(part: str, whole: str) -> Column:
     """`part / whole` of two ints at 20 decimals; null if `whole` is not positive or on overflow."""
@@ -17,4 +19,4 @@ def percentage(part: str, whole: str) -> Column:
 
 def rounded_odds(odds: str) -> Column:
     """Odds rounded half up to one decimal; null from 9999.95 on, where they no longer fit."""
-    return F.expr(f"try_cast({odds} AS DECIMAL(5, 1))")
+    return F.expr(f"try_cast({odds} AS {ODDS})")

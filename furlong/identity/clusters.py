@@ -20,8 +20,8 @@ def horse_identity_clusters(runners: DataFrame) -> DataFrame:
     ends = links.selectExpr("stack(2, low, runners, high, 0L) AS (high, runners)")
     keys = summarize(ends, ["high"], runners="sum(runners)").join(roots, "high", "left")
     keys = keys.selectExpr("high AS horse_key", "coalesce(low, high) AS cluster_id", "runners")
-    totals = summarize(keys, ["cluster_id"], cluster_size="count(*)", cluster_runners="sum(runners)")
-    return look_up(keys.drop("runners"), totals, ["cluster_id"])
+    sizes = summarize(keys, ["cluster_id"], cluster_size="count(*)", cluster_runners="sum(runners)")
+    return look_up(keys.drop("runners"), sizes, ["cluster_id"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

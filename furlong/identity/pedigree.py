@@ -34,8 +34,8 @@ def pedigree_ancestors(links: DataFrame) -> DataFrame:
     lines = newest = materialize(links.selectExpr(*LINE, "1 AS generation"))
     while not (deepest := newest.where(f"generation = {depth}")).isEmpty():
         onward = lines.selectExpr("horse_name AS via", "ancestor_name", "generation")
-        longer = deepest.selectExpr("horse_name", "is_sire_side", "ancestor_name AS via")
-        longer = summarize(longer.join(onward, "via"), LINE, generation=f"{depth} + min(generation)")
+        ends = deepest.selectExpr("horse_name", "is_sire_side", "ancestor_name AS via")
+        longer = summarize(ends.join(onward, "via"), LINE, generation=f"{depth} + min(generation)")
         newest = materialize(longer.join(lines, LINE, "left_anti"))
         lines, depth = lines.unionByName(newest), 2 * depth
     return summarize(

@@ -13,7 +13,8 @@ links AS MATERIALIZED (
     JOIN known AS younger ON younger.spelling = parentage.foal
     JOIN known AS older ON older.spelling = parentage.parent
 ),
-lines (horse_name, ancestor_name, is_sire, depth) USING KEY (horse_name, ancestor_name, is_sire) AS (
+lines (horse_name, ancestor_name, is_sire, depth)
+USING KEY (horse_name, ancestor_name, is_sire) AS (
     SELECT child, parent, is_sire, 1 FROM links
     UNION ALL
     SELECT DISTINCT lines.horse_name, links.parent, lines.is_sire, lines.depth + 1

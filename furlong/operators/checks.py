@@ -80,13 +80,8 @@ def quality_report(
 
 
 def failed_rules(report: DataFrame) -> list[str]:
-    """A line for each rule of a report that has failures; there are no more lines than rules."""
-    totals = summarize(
-        report.where("failures > 0"),
-        ["table_name", "column_name", "rule_name"],
-        failures="sum(failures)",
-    )
-    return sorted("{}.{} {}: {}".format(*row) for row in totals.collect())
+    """A line for each failed rule of a report that has one row per rule."""
+    return sorted("{}.{} {}: {}".format(*rule) for rule in report.collect() if rule.failures)
 
 
 def enforce_contract(rows: DataFrame, schema: StructType, primary_key: str) -> DataFrame:

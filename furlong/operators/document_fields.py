@@ -2,16 +2,22 @@
 
 from typing import NamedTuple
 
+from furlong.functions.decimals import ODDS
+
 AMOUNT = "decimal(38,10)"
 JSON = "json"
 
 
 class Field(NamedTuple):
-    """A staged column. The type `JSON` keeps the value as JSON text."""
+    """A staged column. The type `JSON` keeps the value as JSON text.
+
+    `clean_type` is given where the clean table has less room for the value than staging has.
+    """
 
     column: str
     path: str
     type: str
+    clean_type: str | None = None
 
     @property
     def can_misfit(self) -> bool:
@@ -110,7 +116,7 @@ RUNNER_FIELDS = (
     Field("participant_gains_place", "gainsParticipant.gainsPlace", "bigint"),
     Field("participant_gains_annee_en_cours", "gainsParticipant.gainsAnneeEnCours", "bigint"),
     Field("participant_gains_annee_precedente", "gainsParticipant.gainsAnneePrecedente", "bigint"),
-    Field("participant_cote_directe", "dernierRapportDirect.rapport", AMOUNT),
-    Field("participant_cote_reference", "dernierRapportReference.rapport", AMOUNT),
+    Field("participant_cote_directe", "dernierRapportDirect.rapport", AMOUNT, ODDS),
+    Field("participant_cote_reference", "dernierRapportReference.rapport", AMOUNT, ODDS),
     Field("participant_est_favori", "dernierRapportDirect.favoris", "boolean"),
 )

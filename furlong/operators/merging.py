@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from furlong.functions.dates import Days, is_among
+from furlong.functions.dates import Days
 
 
 class SchemaMismatch(ValueError):
@@ -25,11 +25,11 @@ def require_schema(rows: DataFrame, schema: StructType, table: str) -> None:
         )
 
 
-def select_days(rows: DataFrame, day: Column, days: Days | None, keep: bool = True) -> DataFrame:
-    """The rows whose `day` is among `days`, or the others if not `keep`. None means all days."""
-    if days is None:
-        return rows if keep else rows.limit(0)
-    return rows.where(is_among(day, days) if keep else ~is_among(day, days))
+def select_days(rows: DataFrame, day: Column, days: Days, keep: bool = True) -> DataFrame:
+    """The rows whose `day` is among `days`, or the others if not `keep`."""
+    listed = ", ".join(["NULL", *(f"DATE '{one}'" for one in days if one)])
+    is_among = f"if(_day IS NULL, {None in days}, (_day IN ({listed})) IS TRUE)"
+    return rows.withColumn("_day", day).where(f"{is_among} = {keep}").drop("_day")
 
 
 def incremental_merge(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

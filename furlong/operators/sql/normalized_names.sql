@@ -5,7 +5,8 @@ SELECT
         regexp_replace(
             array_to_string(list_transform(
                 string_split(upper(spelling), ''),
-                lambda letter: if(regexp_matches(letter, '\p{Latin}'), strip_accents(letter), letter)
+                lambda letter:
+                    if(regexp_matches(letter, '\p{Latin}'), strip_accents(letter), letter)
             ), ''),
             '(\p{Latin})\p{Mn}+', '\1', 'g'
         ),

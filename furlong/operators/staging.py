@@ -126,22 +126,37 @@ def _element_json(element: str) -> Column:
     return F.when(is_json, F.col("text")).otherwise(requoted)
 
 
+def _texts_by_column(texts: dict[str, str]) -> str:
+    """SQL for a map of the `texts` that are not null, or for null if they all are."""
+    pairs = ", ".join(f"'{column}', {text}" for column, text in texts.items())
+    found = f"map_filter(CAST(map({pairs}) AS MAP<STRING, STRING>), (_, bad) -> bad IS NOT NULL)"
+    return f"if(coalesce({', '.join(['NULL', *texts.values()])}) IS NULL, NULL, {found})"
+
+
 def _typed(elements: DataFrame, **fields_by_struct: Sequence[Field]) -> DataFrame:
-    """Replace the text structs by typed columns and `misfits`, a map of column to bad value."""
-    values, bad_values = [], {}
+    """Replace the text structs by typed columns, and say whether the row `fits`.
+
+    Two maps hold the text of the offending values by column: `misfits`, and `overflows` for those
+    that fit here but won't in the clean table.
+    """
+    values, misfits, overflows = [], {}, {}
     for struct, fields in fields_by_struct.items():
         for field in fields:
-            text = f"{struct}.{field.path}"
+            column, text = field.column, f"{struct}.{field.path}"
             cast = f"to_json({text})" if field.type == JSON else f"try_cast({text} AS {field.type})"
-            values.append(f"{cast} AS {field.column}")
+            values.append(f"{cast} AS {column}")
             if field.can_misfit:
-                bad_values[field.column] = f"if({field.column} IS NULL, {text}, NULL)"
-    pairs = ", ".join(f"'{column}', {value}" for column, value in bad_values.items())
+                misfits[column] = f"if({column} IS NULL, {text}, NULL)"
+            if field.clean_type:
+                narrowed = f"try_cast({column} AS {field.clean_type})"
+                overflows[column] = f"if({column} IS NOT NULL AND {narrowed} IS NULL, {text}, NULL)"
     return (
         elements.selectExpr("*", *values)
-        .selectExpr("*", f"coalesce({', '.join(bad_values.values())}) IS NULL AS fits")
         .selectExpr(
-            "*", f"if(fits, NULL, map_filter(map({pairs}), (_, bad) -> bad IS NOT NULL)) AS misfits"
+            "*",
+            f"coalesce({', '.join(misfits.values())}) IS NULL AS fits",
+            f"{_texts_by_column(misfits)} AS misfits",
+            f"{_texts_by_column(overflows)} AS overflows",
         )
         .drop("text", *fields_by_struct)
     )

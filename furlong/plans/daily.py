@@ -7,10 +7,14 @@ morning by `refresh_day`, and the night after by `restate_previous_day`. Both ca
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days, days_between
+from furlong.operators.checks import enforce_contract
+from furlong.operators.loading import RAW_SCHEMA
 from furlong.plans import ingest, star_schema
 from furlong.plans.run import Run, days_to_run
 from furlong.plans.transform import clean_days
@@ -66,12 +70,16 @@ def adopt_raw_tables(
 ) -> None:
     """Start a warehouse from raw tables loaded elsewhere, up to the fact that daily runs extend.
 
-    That history is taken as it is. With `checked` its staging and clean checks are recorded too.
+    The tables must have the raw columns and one row per path. Beyond that their history is taken
+    as it is, unless `checked` asks for its staging and clean checks to be recorded too.
     """
+
+    def adopt(feed: Feed) -> None:
+        rows = enforce_contract(raw[feed], StructType.fromDDL(RAW_SCHEMA), "source_file")
+        warehouse[feed.raw].full_refresh(rows)
+
     with Run(warehouse, checked=checked) as run:
-        run.concurrently(
-            *(partial(warehouse[feed.raw].full_refresh, rows) for feed, rows in raw.items())
-        )
+        run.concurrently(*(partial(adopt, feed) for feed in raw))
         clean_days(run, None)
         star_schema.update_fact(run, None)
 
@@ -82,6 +90,7 @@ def catch_up(
     first_day: date,
     last_day: date,
     *,
+    name: str = "catch_up",
     days_per_batch: int = 7,
     should_stop: Callable[[date], bool] = lambda loaded_through: False,
     now: datetime | None = None,
@@ -92,13 +101,13 @@ def catch_up(
     Days don't depend on each other, so several go through each layer together, and the dimensions
     and aggregates are rebuilt once. Each table records how far it got in the same commit as its
     data. After a crash, or once `should_stop` ends the run between a raw load and its cleaning, a
-    call with the same range skips what is done: no load is applied twice.
+    call with the same range and `name` skips what is done: no load is applied twice. To work
+    through a finished range again, give another name.
     """
     days = days_between(first_day, last_day)
     with Run(warehouse, now, strict) as run:
-        for start in range(0, len(days), days_per_batch):
-            batch = days[start : start + days_per_batch]
-            run.marks = {f"catch_up {first_day} {last_day}": batch[-1].toordinal()}
+        for batch in batched(days, days_per_batch):
+            run.track_progress(f"{name} {first_day} {last_day}", batch[-1])
             if run.is_done(FACT) and run.is_done(REJECTED_FACT):
                 continue
             loaded = ingest.upsert_days(run, landing, batch)

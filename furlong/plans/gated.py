@@ -59,10 +59,11 @@ def gated_refresh(
         tables = _daily_marts(_without(races, stopped), _without(runners, stopped))
         stopped = stopped.union(_gate(run, "marts", quality_report(tables, RULES, [DAY])))
 
-        outcome = materialize(_outcome(raw, stopped, tables[FACT.name]))
+        outcome = _outcome(raw, stopped, tables[FACT.name]).withColumn("run_at", F.lit(run.now))
+        outcome = warehouse[catalog.GATE_DECISIONS].append(outcome).drop("run_at")
         candidates = {RACES.feed.clean: races, RUNNERS.feed.clean: runners, FACT: tables[FACT.name]}
         _publish(run, candidates, outcome)
-    if strict and (count := stopped.count()):
+    if strict and (count := outcome.where("failed_layer IS NOT NULL").count()):
         raise ChecksFailed(f"{count} days were held back; see {catalog.DAILY_CHECK_RESULTS.name}.")
     return outcome
 

@@ -61,7 +61,8 @@ def upsert_days(run: Run, landing: Landing, days: Collection[date]) -> list[Load
     """The step behind `load_day`. It counts imports, so a resumed run must not repeat it."""
 
     def upsert(feed: Feed) -> LoadReport:
-        intake = _take_in(run, feed, loading.parse_documents(landing.scan_day_files(feed, days)))
+        files = landing.scan_day_files(feed, run.days_left(feed.raw, days))
+        intake = _take_in(run, feed, loading.parse_documents(files))
         stored = _stored(run, feed, intake.days)
         rows = loading.upsert_raw(stored, intake.documents, run.now, _last_id(run, feed))
         run.warehouse[feed.raw].replace_days(rows, intake.days, marks=run.marks)

@@ -53,27 +53,21 @@ def predict_day(
     An invalid day or an unknown model run is refused. A day without runners changes nothing.
     """
     race_day, model = parse_run_day(day), models.load(model_run)
-    scored = materialize(
-        score_runners(scoring_candidates(features, race_day), model).selectExpr(
-            "*",
-            f"length(race_id) > {MAX_RACE_ID_LENGTH} OR length(horse_id) > {MAX_HORSE_ID_LENGTH}"
-            " AS id_too_long",
-        )
-    )
-    counts = summarize(
-        scored, [PREDICTIONS.day().alias("day")], rows="count(*)", bad="count_if(id_too_long)"
-    ).collect()
-    days = [count.day for count in counts]
-    report = PredictionReport(
-        race_day, model_run, sum(one.rows for one in counts), sum(one.bad for one in counts)
-    )
+    too_long = f"length(race_id) > {MAX_RACE_ID_LENGTH} OR length(horse_id) > {MAX_HORSE_ID_LENGTH}"
     with Run(warehouse, now) as run:
-        if report.quarantined_rows:
-            warehouse[REJECTED_PREDICTIONS].merge(scored.where("id_too_long"), days)
-        if report.scored_rows > report.quarantined_rows:
+        scored = materialize(score_runners(scoring_candidates(features, race_day), model))
+        counts = summarize(
+            scored, [PREDICTIONS.day().alias("day")], rows="count(*)", bad=f"count_if({too_long})"
+        ).collect()
+        days = [count.day for count in counts]
+        rows, bad = sum(count.rows for count in counts), sum(count.bad for count in counts)
+        if bad:
+            warehouse[REJECTED_PREDICTIONS].merge(scored.where(too_long), days)
+        if rows > bad:
             stored = warehouse[PREDICTIONS].read(days, default_schema=PREDICTION_SCHEMA)
-            rows = upsert_predictions(stored, scored.where("NOT id_too_long"), race_day, run.now)
-            warehouse[PREDICTIONS].merge(rows, days)
+            batch = upsert_predictions(stored, scored.where(f"NOT ({too_long})"), race_day, run.now)
+            warehouse[PREDICTIONS].merge(batch, days)
+    report = PredictionReport(race_day, model_run, scored_rows=rows, quarantined_rows=bad)
     log.info("%s", report)
     return report
 

@@ -1,8 +1,9 @@
 """What the steps of one job share: the warehouse, the run time, checks and progress."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from furlong.functions.dates import Days
 from furlong.operators.checks import ChecksFailed, failed_rules, quality_report
 from furlong.quality.rules import RULES
-from furlong.runtime import concurrently
+from furlong.runtime import concurrently, temporary_rows
 from furlong.sources.catalog import CHECK_RESULTS
 from furlong.sources.warehouse import TableSpec, Warehouse
 
@@ -74,7 +75,8 @@ class Run:
     """One run of a job, used as a context manager.
 
     A strict run waits for each layer's checks and stops at the first failure. Any other run only
-    records them, so they go on beside the next layer and are awaited at the end.
+    records them, so they go on beside the next layer and are awaited at the end. Intermediate rows
+    last only as long as the run.
     """
 
     def __init__(
@@ -91,12 +93,15 @@ class Run:
         self.marks: dict[str, int] = {}
         self._checker = ThreadPoolExecutor(1)
         self._checks: list[Future] = []
+        self._resources = ExitStack()
 
     def __enter__(self) -> "Run":
+        self._resources.enter_context(temporary_rows(self.warehouse.spark))
+        self._resources.enter_context(self._checker)
         return self
 
     def __exit__(self, error_type, *_) -> None:
-        self._checker.shutdown()
+        self._resources.close()
         if error_type is None:
             self.await_checks()
 
@@ -119,11 +124,19 @@ class Run:
         for outcome in self._checks:
             outcome.result()
 
+    def track_progress(self, name: str, through: date) -> None:
+        """Have the next writes record, under `name`, that they cover the days up to `through`."""
+        self.marks = {name: through.toordinal()}
+
+    def days_left(self, spec: TableSpec, days: Collection[date]) -> list[date]:
+        """Those of `days` that no earlier attempt under the same name committed to the table."""
+        reached = max((self.warehouse[spec].mark(name) or 0 for name in self.marks), default=0)
+        return [day for day in days if day.toordinal() > reached]
+
     def is_done(self, spec: TableSpec) -> bool:
-        """Whether an earlier attempt already committed this run's `marks` to the table."""
-        table = self.warehouse[spec]
-        reached = [(table.mark(name) or 0) >= value for name, value in self.marks.items()]
-        return bool(reached) and all(reached)
+        """Whether progress is tracked and the table already has what is being worked on."""
+        through = [date.fromordinal(mark) for mark in self.marks.values()]
+        return bool(through) and not self.days_left(spec, through)
 
     def days_for(self, spec: TableSpec, days: Days | None) -> Days | None:
         """`days`, or all history for a table that is being built for the first time."""

@@ -29,6 +29,35 @@ def load_report(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def pending_loads(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per day prefix of one feed, what a daily load of the landed `files` would bring to `raw`.
+
+    A raw row is up to date if it has the hash that either the daily load or a backfill would give.
+    """
+    landed = loading.strip_volatile_keys(files.where(day_prefix().isNotNull())).select(
+        "source_file",
+        day_prefix().alias("day_prefix"),
+        loading.content_fingerprint().alias("content_hash"),
+        loading.canonical_fingerprint().alias("fingerprint"),
+    )
+    compared = landed.join(raw.select("source_file", "id", "file_hash"), "source_file", "left")
+    state = F.expr("""
+        CASE
+            WHEN fingerprint IS NULL THEN 'bad'
+            WHEN id IS NULL THEN 'new'
+            WHEN file_hash IN (fingerprint, content_hash) THEN 'current'
+            ELSE 'changed'
+        END
+    """)
+    states = ("current", "changed", "new", "bad")
+    return summarize(
+        compared.withColumn("state", state),
+        ["day_prefix"],
+        **{f"{one}_files": f"count_if(state = '{one}')" for one in states},
+        needs_load="bool_or(state IN ('changed', 'new'))",
+    )
+
+
 def rejected_files(deliveries: DataFrame) -> DataFrame:
     """Every bad delivery with its reason and bytes, and the last good delivery of its path."""
     judged = materialize(

@@ -1,17 +1,16 @@
 """Reports on what the raw documents hold: new keys, changed types, bad values, repeated keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.functions.decimals import rounded_odds
 from furlong.functions.json_text import json_type
-from furlong.operators.groups import summarize
+from furlong.functions.keys import RACE_KEY
+from furlong.operators.cleaning import horse_id
+from furlong.operators.groups import look_up, summarize
 
 # The element type under which `staging.explode_*` gives `key_census` its objects.
 MEMBERS = "map<string, variant>"
 
-ODDS_COLUMNS = ("participant_cote_directe", "participant_cote_reference")
-
 
 def key_census(elements: DataFrame, members: str) -> DataFrame:
     """How often, in how many documents and since when each key occurs with each JSON type.
@@ -45,22 +44,38 @@ def duplicate_keys(staged: DataFrame, key: str) -> DataFrame:
     ).where("n_records > 1")
 
 
-def type_violations(flattened: DataFrame) -> DataFrame:
-    """One row per value that doesn't fit its staged type, or odds too large for the clean table."""
+def runner_funnel(flagged: DataFrame, race_keys: DataFrame) -> DataFrame:
+    """Per file day, the runners listed and how many each step keeps out of the fact.
 
-    def violation(column: Column, problem: str, value: Column) -> Column:
-        return F.struct(
-            column.alias("column_name"), F.lit(problem).alias("problem"), value.alias("bad_value")
-        )
+    `flagged` comes from `cleaning.flag_superseded`. The first step to stop a runner counts it.
+    """
+    races = race_keys.distinct().withColumn("has_race", F.lit(True))
+    fate = F.expr("""
+        CASE
+            WHEN NOT fits THEN 'misfit'
+            WHEN superseded THEN 'superseded'
+            WHEN has_race IS NULL THEN 'without_race'
+            WHEN horse_id IS NULL THEN 'without_horse_id'
+            ELSE 'in_fact'
+        END
+    """)
+    fates = ("misfit", "superseded", "without_race", "without_horse_id", "in_fact")
+    runners = look_up(flagged.withColumn("horse_id", horse_id()), races, [RACE_KEY])
+    return summarize(
+        runners.withColumn("fate", fate),
+        [F.col("course_date").alias("file_day")],
+        listed="count(*)",
+        **{one: f"count_if(fate = '{one}')" for one in fates},
+    )
 
-    def overflow(odds: str) -> Column:
-        too_large = F.isnotnull(odds) & F.isnull(rounded_odds(odds))
-        text = F.regexp_replace(F.col(odds).cast("string"), r"\.?0*$", "")
-        return F.when(too_large, F.array(violation(F.lit(odds), "overflow", text)))
 
-    misfits = F.transform(
-        F.map_entries("misfits"), lambda entry: violation(entry["key"], "misfit", entry["value"])
+def type_violations(flattened: DataFrame) -> DataFrame:
+    """One row per value that doesn't fit its staged type, or is too large for the clean table."""
+    element = ["source_file", "element_num"]
+    return (
+        flattened.selectExpr(
+            *element, "stack(2, 'misfit', misfits, 'overflow', overflows) AS (problem, texts)"
+        )
+        .selectExpr(*element, "problem", "explode(texts) AS (column_name, bad_value)")
+        .select(*element, "column_name", "problem", "bad_value")
     )
-    overflows = [overflow(odds) for odds in ODDS_COLUMNS if odds in flattened.columns]
-    found = F.flatten(F.array_compact(F.array(misfits, *overflows)))
-    return flattened.select("source_file", "element_num", F.inline(found))

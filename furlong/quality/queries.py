@@ -9,7 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.operators import staging
+from furlong.functions.keys import RACE_KEY, RUNNER_KEY
+from furlong.operators import cleaning, staging
 from furlong.operators.merging import union_all
 from furlong.plans import star_schema
 from furlong.plans.run import check_layer
@@ -20,6 +21,7 @@ from furlong.sources import catalog
 from furlong.sources.archive import Archive
 from furlong.sources.catalog import FEEDS, PROGRAMMES, RUNNER_LISTS, Feed
 from furlong.sources.dataset import EXPORTED_AT, read_documents, read_table, scratch_warehouse
+from furlong.sources.landing import Landing
 from furlong.sources.warehouse import Warehouse
 
 
@@ -60,6 +62,17 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.load_report(_labelled(logs))
 
 
+def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and day, the landed files that are new or changed: the days to run again."""
+    landing = Landing(spark, data_dir)
+
+    def pending(feed: Feed) -> DataFrame:
+        raw = read_table(spark, data_dir, feed.raw.name)
+        return deliveries.pending_loads(landing.scan_all_files(feed), raw)
+
+    return _labelled({feed.raw.name: pending(feed) for feed in FEEDS})
+
+
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad delivery and why. Their bytes are kept in a quarantine table."""
     rejected = deliveries.rejected_files(_delivery_logs(spark, data_dir))
@@ -128,6 +141,13 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.full_refresh(_labelled(violations))
 
 
+def runner_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file day, where the listed runners end up on their way from raw lists to the fact."""
+    races, runners = concurrently(spark, *(partial(_stage, spark, data_dir, e) for e in ENTITIES))
+    flagged = cleaning.flag_superseded(runners, RUNNER_KEY)
+    return documents.runner_funnel(flagged, races.where("fits").select(RACE_KEY))
+
+
 def runner_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reload changed in an archived runner."""
     return history.runner_change_feed(read_table(spark, data_dir, "runner_archive"))

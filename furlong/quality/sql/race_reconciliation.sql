@@ -13,8 +13,9 @@ placed AS (
     SELECT
         races.*, participant_course_id_naturel AS runner, participant_num,
         if(participant_ordre_arrivee >= 1, participant_ordre_arrivee, NULL) AS place,
-        list_position(list_transform(finish, lambda tied: list_contains(tied, participant_num)), true)
-            AS group_num,
+        list_position(
+            list_transform(finish, lambda tied: list_contains(tied, participant_num)), true
+        ) AS group_num,
         1 + len(flatten(finish[:group_num])) - len(finish[group_num]) AS official
     FROM races LEFT JOIN {{current_runners}} USING (course_id_naturel)
 )

@@ -7,7 +7,8 @@ SELECT
         WHEN 'unique' THEN count(value) FILTER (copies > 1)
     END AS failures
 FROM (
-    SELECT table_name, column_name, rule_name, cells ->> column_name AS value, count(cells) AS copies
+    SELECT
+        table_name, column_name, rule_name, cells ->> column_name AS value, count(cells) AS copies
     FROM declared LEFT JOIN checked USING (table_name)
     GROUP BY ALL
 )

@@ -3,8 +3,10 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ PARQUET_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. No result depends on these settings, so any session will do."""
@@ -54,13 +58,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/furlong-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_rows(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for the rows that it materializes, and remove that at its end."""
+    folder = scratch_path(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back, in another session if given.
 
     The result outlives any executor, has no lineage, and has a true size for join planning.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    folder = _temporary_folder.get()
+    path = f"{folder}/rows-{uuid.uuid4().hex}" if folder else scratch_path(spark, "rows")
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -90,7 +108,8 @@ def concurrently(spark: SparkSession, *steps: Callable) -> list:
     All steps are awaited before the first failure is raised, so nothing is left running.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.operators.groups import Running, Total, look_up, scan_groups, summarize
+from furlong.operators.groups import Running, Total, scan_groups, summarize
 from furlong.runtime import materialize
 from furlong.scoring.alignment import PAIR, FeatureList, latest_outcomes, settled_races
 from furlong.scoring.models import Model

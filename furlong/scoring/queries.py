@@ -23,6 +23,12 @@ LAST_MONTH = EXPORTED_AT.date().replace(day=1)
 FIRST_FOLD = date(2026, 2, 1)
 
 
+def scoring_candidates(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The runners that can be scored, of all days or of one, in the order of the race cards."""
+    order = ["course_date", "course_heure_depart_ts", *PAIR, "row_id"]
+    return _candidates(spark, data_dir, day).select(*order, "participant_num").orderBy(order)
+
+
 def align_features(spark: SparkSession, data_dir: str, run: str = CURRENT_MODEL) -> DataFrame:
     """Each candidate's features, one per row, exactly as the model gets them."""
     return alignment.align_features(_candidates(spark, data_dir), _features(spark, data_dir, run))

@@ -72,7 +72,8 @@ def profit_intervals(bets: DataFrame) -> DataFrame:
         mean = int(weights @ cents) / (100 * total)
         return pd.DataFrame([(counts["model_run"].iloc[0], total, mean, low, high)])
 
-    counts = summarize(bets, ["model_run", F.expr("bigint(profit * 100) AS cents")], bets="count(*)")
+    in_cents = bets.selectExpr("model_run", "bigint(profit * 100) AS cents")
+    counts = summarize(in_cents, ["model_run", "cents"], bets="count(*)")
     return counts.groupBy("model_run").applyInPandas(
         interval,
         "model_run STRING, bets BIGINT, mean_profit DOUBLE, profit_low DOUBLE, profit_high DOUBLE",

@@ -86,6 +86,7 @@ SCORE_CALIBRATION = TableSpec("score_calibration", ("model_run",))
 LOAD_LOG = run_log("load_log")
 CHECK_RESULTS = run_log("check_results")
 DAILY_CHECK_RESULTS = run_log("daily_check_results")
+GATE_DECISIONS = run_log("gate_decisions")
 REJECTED_DELIVERIES = TableSpec("quarantine_deliveries")
 TYPE_VIOLATIONS = TableSpec("type_violations")
 HORSE_SKETCHES = TableSpec("trainer_horse_sketches")

@@ -24,10 +24,11 @@ class Folder:
         """The bytes stored under this path."""
         return self._system.getContentSummary(self._path(relative)).getLength()
 
-    def names(self, relative: str) -> list[str]:
-        """The names of a subfolder's entries."""
-        entries = self._system.listStatus(self._path(relative))
-        return [entry.getPath().getName() for entry in entries]
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob."""
+        depth = pattern.count("/") + 1
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
     def count(self, relative: str) -> int:
         """The number of a subfolder's entries; 0 if it doesn't exist."""

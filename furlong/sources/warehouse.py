@@ -9,7 +9,7 @@ Each table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -150,13 +150,24 @@ class Table:
         """Make `rows` the whole content of `days`, or of the table if `days` is None."""
 
         def swap(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return select_days(stored, self.spec.day(), days, keep=False).unionByName(batch)
+            if self._manifest().grain == "day":
+                return batch
+            return batch.unionByName(select_days(stored, self.spec.day(), days, keep=False))
 
         if days is None:
             self.full_refresh(rows, marks=marks)
         else:
             self.merge(rows, days, combine=swap, marks=marks)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions and failed writes used, for a retention policy.
+
+        Ask while nothing writes to the table, as an unfinished write looks like a failed one.
+        """
+        used = {name for folders in self._manifest().partitions.values() for name in folders}
+        found = self._folder.matches("data/*/period=*" if self.spec.day else "data/*")
+        return [f"{self._folder.location}/{name}" for name in found if name not in used]
+
     def _manifest(self) -> Manifest:
         version = self.version()
         if not version:
@@ -185,8 +196,7 @@ class Table:
         # Rebalancing gives a small period one file and splits a large one over many tasks.
         writer = labelled.hint("rebalance", "period").write.options(**PARQUET_OPTIONS)
         writer.partitionBy("period").parquet(path)
-        names = [name for name in self._folder.names(folder) if name.startswith("period=")]
-        return {name.removeprefix("period="): f"{folder}/{name}" for name in names}
+        return {name.partition("=")[2]: name for name in self._folder.matches(f"{folder}/period=*")}
 
     def _commit(
         self, base: Manifest, rows: DataFrame, replaced: set[str] | None, marks: dict | None
@@ -231,3 +241,8 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self, spec)
+
+    def create_views(self, specs: Iterable[TableSpec]) -> None:
+        """Make the current version of each table available to `spark.sql` under its name."""
+        for spec in specs:
+            self[spec].read().createOrReplaceTempView(spec.name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.operators.groups import latest
-from furlong.runtime import materialize, scratch_path
+from furlong.runtime import materialize, scratch_path, temporary_rows
 from furlong.sources.warehouse import Combine, Warehouse
 
 REPLAY_BATCHES = 3
@@ -57,7 +57,8 @@ def start_job(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(materialize(batch, warehouse.spark), batch_id)
+        with temporary_rows(warehouse.spark):
+            apply_batch(materialize(batch, warehouse.spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

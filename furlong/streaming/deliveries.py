@@ -65,10 +65,11 @@ def start_raw_upsert(
         stored = raw.read(days, default_schema=loading.RAW_SCHEMA)
         new_id = loading.new_id(loading.last_id_in(raw.read(default_schema=loading.RAW_SCHEMA)))
         document = "struct(file_hash, json_data)"
+        known = stored.selectExpr("source_file", "id", f"{document} AS kept")
         delivered = good.selectExpr("delivery_id", f"{document} AS delivered")
         rows = (
             path_history(accepted)
-            .join(stored.selectExpr("source_file", "id", f"{document} AS kept"), "source_file", "left")
+            .join(known, "source_file", "left")
             .withColumn("id", F.coalesce("id", new_id))
             .join(delivered.dropDuplicates(["delivery_id"]), "delivery_id", "left")
             .selectExpr("*", "coalesce(delivered, kept) AS document")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.functions.dates import race_date, start_instant
-from furlong.functions.keys import RACE_KEY, RUNNER_KEY
+from furlong.functions.dates import Days, race_date, start_instant
+from furlong.functions.keys import RACE_KEY, RUNNER_KEY, key_day
 from furlong.operators.cleaning import outcome_flags
 from furlong.operators.groups import look_up, summarize
 from furlong.runtime import concurrently, materialize
 from furlong.sources.archive import VERSION_ORDER
 from furlong.sources.catalog import keyed_by_day
-from furlong.sources.warehouse import TableSpec, Warehouse
+from furlong.sources.warehouse import Table, TableSpec, Warehouse
 from furlong.streaming.batches import Inbox, keep_latest, start_job
 
 RACE_VERSION_SCHEMA = f"""
@@ -27,6 +27,7 @@ RUNNER_VERSION_SCHEMA = f"""
 
 LIVE_RACES = keyed_by_day("live_races", RACE_KEY)
 LIVE_FACT = keyed_by_day("live_participations", RUNNER_KEY)
+DAY_LINKS = TableSpec("live_participation_day_links")
 LIVE_RIDES = keyed_by_day("live_rides", RUNNER_KEY)
 DRIVER_TOTALS = TableSpec(
     "live_driver_totals", ("driver", "race_year"), partial(F.expr, "make_date(race_year, 1, 1)")
@@ -39,17 +40,14 @@ RIDE_COUNTS = {
     "wins": "is_gagnant",
     "top3": "is_top_3",
 }
+IS_DECIDED = "course_is_arrivee_definitive OR course_statut = 'ANNULEE'"
 RESULT_DEADLINE_MICROS = 24 * 3600 * 10**6
 
 
 def start_participation_fact(
     warehouse: Warehouse, races: Inbox, runners: Inbox, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each current runner matched with its current race, whichever arrives or changes last.
-
-    A runner's key extends its race's key, so the two share a day and a batch rematches only the
-    days that it touches.
-    """
+    """Keep each current runner matched with its current race, whichever arrives or changes last."""
     race_table, fact = warehouse[LIVE_RACES], warehouse[LIVE_FACT]
     race_stream = races.stream(warehouse.spark, RACE_VERSION_SCHEMA).select(
         RACE_KEY,
@@ -63,15 +61,15 @@ def start_participation_fact(
     )
 
     def apply_batch(arrived: DataFrame, _: int) -> None:
-        days = race_table.days_of(arrived)
+        race_days, runner_days = _days_to_rematch(warehouse[DAY_LINKS], arrived)
 
-        def current(table, condition: str, columns: list[str]) -> DataFrame:
+        def current(table: Table, days: Days, condition: str, columns: list[str]) -> DataFrame:
             stored = table.read(days, default_schema=arrived.schema).select(columns)
             batch = arrived.where(condition).select(columns)
             return keep_latest(table.spec.key, VERSION_ORDER)(stored, batch)
 
-        race_rows = current(race_table, f"{RUNNER_KEY} IS NULL", race_stream.columns)
-        runner_rows = current(fact, f"{RUNNER_KEY} IS NOT NULL", runner_stream.columns)
+        race_rows = current(race_table, race_days, f"{RUNNER_KEY} IS NULL", race_stream.columns)
+        runner_rows = current(fact, runner_days, f"{RUNNER_KEY} IS NOT NULL", runner_stream.columns)
         described = race_rows.selectExpr(
             RACE_KEY,
             "row_id AS race_row_id",
@@ -82,14 +80,35 @@ def start_participation_fact(
         )
         concurrently(
             warehouse.spark,
-            partial(race_table.replace_days, race_rows, days),
-            partial(fact.replace_days, look_up(runner_rows, described, [RACE_KEY]), days),
+            partial(race_table.replace_days, race_rows, race_days),
+            partial(fact.replace_days, look_up(runner_rows, described, [RACE_KEY]), runner_days),
         )
 
     stream = runner_stream.unionByName(race_stream, allowMissingColumns=True)
     return start_job(warehouse, LIVE_FACT.name, stream, apply_batch, interval)
 
 
+def _days_to_rematch(day_links: Table, arrived: DataFrame) -> tuple[Days, Days]:
+    """The days of races, and of runners, that a batch bears on.
+
+    A runner's key normally opens with the same day as its race's. Any pair of days for which it
+    doesn't is noted in `day_links`, so that a later change to the race still finds the runner.
+    """
+    pairs = arrived.select(
+        key_day(f"coalesce({RUNNER_KEY}, {RACE_KEY})").alias("runner_day"),
+        key_day(RACE_KEY).alias("race_day"),
+    ).distinct()
+    links = set(pairs.collect())
+    changed = {day for link in links for day in link}
+    if any(runner_day != race_day for runner_day, race_day in links):
+        crossing = pairs.where("runner_day IS DISTINCT FROM race_day")
+        day_links.merge(crossing, combine=lambda stored, new: stored.union(new).distinct())
+    if day_links.exists():
+        links |= set(day_links.read().collect())
+    runner_days = changed | {runner_day for runner_day, race_day in links if race_day in changed}
+    return runner_days | {race for runner, race in links if runner in runner_days}, runner_days
+
+
 def start_driver_totals(
     warehouse: Warehouse, runners: Inbox, interval: str | None = None
 ) -> StreamingQuery:
@@ -163,15 +182,15 @@ def start_overdue_results(
             [RESULT_STATES.day()],
             last_load="max(unix_micros(first_seen_at))",
         )
-        if last_loads := dict(open_days.collect()):
-            clock = max(*last_loads.values(), states.mark("clock") or 0)
-            rule = partial(judge, clock=clock)
-            states.merge(sightings, last_loads.keys(), combine=rule, marks={"clock": clock})
+        last_loads = dict(open_days.collect())
+        clock = max({*last_loads.values(), states.mark("clock")} - {None}, default=0)
+        rule = partial(judge, clock=clock)
+        states.merge(sightings, last_loads.keys(), combine=rule, marks={"clock": clock})
 
     stream = races.stream(warehouse.spark, RACE_VERSION_SCHEMA).selectExpr(
         RACE_KEY,
         "loaded_at AS first_seen_at",
-        "if(course_is_arrivee_definitive OR course_statut = 'ANNULEE', loaded_at, NULL) AS result_at",
+        f"if({IS_DECIDED}, loaded_at, NULL) AS result_at",
         "'waiting' AS result_state",
     )
     return start_job(warehouse, RESULT_STATES.name, stream, apply_batch, interval)

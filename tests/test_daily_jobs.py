@@ -1,6 +1,7 @@
 """The jobs that run from landed files to the marts: reruns, late results, stops and gates."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -79,16 +80,14 @@ def test_catch_up_survives_a_stop_and_a_crash(tmp_path, landing, warehouse, monk
     for day in (14, 15, 17):
         land(tmp_path, day_files(day, runner(1)))
 
-    def catch_up(**options) -> bool:
-        first, last = date(2026, 4, 14), date(2026, 4, 17)
-        return daily.catch_up(landing, warehouse, first, last, days_per_batch=2, **options)
+    catch_up = partial(daily.catch_up, landing, warehouse, date(2026, 4, 14), date(2026, 4, 17))
 
     def lose_the_cluster(*_):
         raise ConnectionError
 
-    assert not catch_up(should_stop=lambda loaded_through: loaded_through.day == 17)
-    assert warehouse[RUNNER_LISTS.raw].read().count() == 3
-    assert warehouse[FACT].read().count() == 2
+    assert not catch_up(days_per_batch=1, should_stop=lambda loaded_through: loaded_through == DAY)
+    assert warehouse[RUNNER_LISTS.raw].read().count() == 2
+    assert warehouse[FACT].read().count() == 1
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(star_schema, "update_fact", lose_the_cluster)

@@ -71,8 +71,8 @@ def test_profit_interval_matches_the_exact_distribution_of_the_resampled_mean(sp
 
 def test_calibration_equals_the_min_max_formula_of_isotonic_regression(spark, group_sizes):
     chance, points = random.Random(5), []
-    scores = sorted({Decimal(f"{chance.choice([1, 900]) * chance.uniform(-2, 2):.5f}") for _ in range(70)})
-    for place, score in enumerate(scores):
+    scores = [chance.choice([1, 900]) * chance.uniform(-2, 2) for _ in range(70)]
+    for place, score in enumerate(sorted({Decimal(f"{score:.5f}") for score in scores})):
         runners = chance.randint(1, 6)
         points.append(("m", score, runners, chance.binomialvariate(runners, place / 90)))
     outcomes = frame(spark, OUTCOMES, [*points, ("other", Decimal(0), 4, 1)])

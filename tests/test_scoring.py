@@ -115,7 +115,8 @@ def test_any_predictor_gets_stable_category_codes_and_its_nan_ranks_last(spark):
     model = BatchModel("codes", features, ByCode(), {"discipline": ["TROT", "PLAT"]})
     rows = [(n, "R", "H", 1, DAY, one) for n, one in enumerate(["unseen", "TROT", "PLAT"])]
     ranked = rank_scores(score_runners(frame(spark, FEATURES, rows).repartition(3), model))
-    assert tuples(ranked, "pred_rank", "row_id", "pred_score") == [(1, 2, 1), (2, 1, 0), (3, 0, None)]
+    found = tuples(ranked, "pred_rank", "row_id", "pred_score")
+    assert found == [(1, 2, 1), (2, 1, 0), (3, 0, None)]
 
 
 def test_predictions_are_upserted_by_race_and_horse(spark, warehouse):

@@ -46,7 +46,7 @@ def test_values_fit_by_their_text_and_a_misfit_spares_its_neighbours(spark):
         runner(1, age="12", robe="bay", nom=7, dernierRapportDirect={"rapport": "2.45"}),
         runner(2, age=1.7, supplement="4,5"),
         runner(3, age=3_000_000_000, driverChange=[True]),
-        runner(4, age=None, dernierRapportReference={"rapport": 12000.5}),
+        runner(4, age=None, dernierRapportReference={"rapport": "12000.50"}),
     )
     raw = raw_table(spark, {list_path(): listed})
     columns = ["num", "age", "nom", "robe_code", "cote_directe"]
@@ -60,7 +60,7 @@ def test_values_fit_by_their_text_and_a_misfit_spares_its_neighbours(spark):
         (2, "participant_supplement", "misfit", "4,5"),
         (3, "participant_age", "misfit", "3000000000"),
         (3, "participant_driver_change", "misfit", "[true]"),
-        (4, "participant_cote_reference", "overflow", "12000.5"),
+        (4, "participant_cote_reference", "overflow", "12000.50"),
     ]
 
 

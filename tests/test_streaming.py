@@ -127,6 +127,21 @@ def test_a_runner_is_completed_when_its_race_arrives_or_changes(tmp_path, wareho
     assert run() == [("DA", "TERMINEE"), ("DB", None)]
 
 
+def test_a_runner_finds_its_race_even_if_their_keys_open_with_different_days(tmp_path, warehouse):
+    races = Mailbox(tmp_path / "races", versions.RACE_VERSION_SCHEMA)
+    runners = Mailbox(tmp_path / "runners", versions.RUNNER_VERSION_SCHEMA)
+    arrivals = [
+        (runners, (1, at(3), f"{OTHER_RACE}_P1", RACE)),
+        (races, (2, at(3), RACE)),
+        (runners, (3, at(3), f"{OTHER_RACE}_P2", OTHER_RACE)),
+    ]
+    for mailbox, row in arrivals:
+        mailbox.drop(row)
+        versions.start_participation_fact(warehouse, races.inbox, runners.inbox).awaitTermination()
+    fact = warehouse[versions.LIVE_FACT].read()
+    assert tuples(fact, "row_id", "race_row_id") == [(1, 2), (3, None)]
+
+
 def test_totals_take_a_ride_back_exactly_once(tmp_path, warehouse, crash_while_writing):
     mailbox = Mailbox(tmp_path / "in", versions.RUNNER_VERSION_SCHEMA)
 

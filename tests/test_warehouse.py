@@ -8,8 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from furlong.operators.merging import SchemaMismatch
-from furlong.runtime import materialize, shared_folder
+from furlong.runtime import concurrently, materialize, shared_folder, temporary_rows
 from furlong.sources.catalog import keyed_by_day
+from furlong.sources.files import Folder
 from furlong.sources.warehouse import GRAINS
 from tests.builders import frame, tuples
 
@@ -108,3 +109,26 @@ def test_a_missing_table_is_an_error_unless_its_columns_are_given(warehouse):
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_a_job_removes_its_own_intermediate_rows_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with temporary_rows(spark):
+        [own] = concurrently(spark, lambda: materialize(spark.range(3)))
+        path = own.inputFiles()[0]
+        assert Folder(spark, path).exists()
+    assert not Folder(spark, path).exists()
+    assert kept.count() == 3
+
+
+def test_only_replaced_partitions_are_listed_as_unused(spark, table):
+    assert table.unused_folders() == []
+    [replaced] = table.read([date(2026, 4, 15)]).inputFiles()
+    table.merge(frame(spark, SCHEMA, [(FIRST, "A", 7)]))
+    [unused] = table.unused_folders()
+    assert unused in replaced
+
+
+def test_tables_can_be_queried_in_sql(spark, warehouse, table):
+    warehouse.create_views([SPEC])
+    assert tuples(spark.sql("SELECT * FROM results")) == STORED
