@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.keys import RACE_KEY
 from furlong.operators.groups import Running, look_up, scan_groups, summarize
-from furlong.runtime import materialize
+from furlong.runtime import materialize, numbered
 
 ROLES = {
     "driver": "participant_driver",
@@ -106,30 +106,38 @@ def trainer_losing_runs(starts: DataFrame) -> DataFrame:
 def driver_added_value(starts: DataFrame, iterations: int = 10) -> DataFrame:
     """Each driver's own effect on top-3 finishes, apart from the quality of the horses.
 
-    Horse effects and driver effects are fitted in turn, on one row per horse and driver.
+    Horse effects and driver effects are fitted in turn, on one row of numbers per horse and driver.
     """
-    rides = summarize(
+    named = summarize(
         starts.where("participant_driver IS NOT NULL"),
-        [F.col("participant_driver").alias("driver"), "horse_id"],
+        ["participant_driver", "horse_id"],
         starts="count(*)",
         top3="count_if(is_top_3)",
     )
-    rides = materialize(rides)
-    mean = rides.selectExpr("coalesce(sum(top3) / sum(starts), 0)").first()[0]
+    named = materialize(named)
+    totals = summarize(named, ["participant_driver"], starts="sum(starts)", top3="sum(top3)")
+    records = numbered(totals, "driver")
+    rides = materialize(
+        named.join(records.select("participant_driver", "driver"), "participant_driver")
+        .join(numbered(named.select("horse_id").distinct(), "horse"), "horse_id")
+        .select("driver", "horse", "starts", "top3")
+    )
+    mean = records.selectExpr("coalesce(sum(top3) / sum(starts), 0)").first()[0]
 
-    def effects(of: str, given: DataFrame, prior_starts: int) -> DataFrame:
+    def effects(of: str, others: DataFrame, prior_starts: int) -> DataFrame:
+        given = look_up(rides, others, others.columns[:1], "inner")
         unexplained = f"sum(top3 - starts * ({mean!r}D + effect))"
         return summarize(given, [of], effect=f"{unexplained} / (sum(starts) + {prior_starts})")
 
-    records = summarize(rides, ["driver"], starts="sum(starts)", top3="sum(top3)")
     drivers = records.selectExpr("driver", "0D AS effect")
     for steps in batched(range(iterations), ITERATIONS_PER_CHECKPOINT):
         for _ in steps:
-            given = look_up(rides, drivers, ["driver"], "inner")
-            horses = effects("horse_id", given, HORSE_PRIOR_STARTS)
-            given = look_up(rides, horses, ["horse_id"], "inner")
-            drivers = effects("driver", given, DRIVER_PRIOR_STARTS)
+            horses = effects("horse", drivers, HORSE_PRIOR_STARTS)
+            drivers = effects("driver", horses, DRIVER_PRIOR_STARTS)
         drivers = materialize(drivers)
     return records.join(drivers, "driver").selectExpr(
-        "driver", "starts", "top3 / starts AS top3_rate", "effect AS added_value"
+        "participant_driver AS driver",
+        "starts",
+        "top3 / starts AS top3_rate",
+        "effect AS added_value",
     )

@@ -56,16 +56,15 @@ def parse_verbatim(files: DataFrame) -> DataFrame:
     )
 
 
-def last_id_in(raw: DataFrame) -> int:
-    """The greatest id of a raw table, or 0 if it is empty."""
-    return raw.selectExpr("coalesce(max(id), 0)").first()[0]
+def fill_ids(paths: DataFrame, last_id: int) -> DataFrame:
+    """Give each distinct `source_file` whose `id` is null an id above `last_id`.
 
-
-def new_id(last_id: int) -> Column:
-    """An id above `last_id` for each distinct `source_file`. A retried task gives the same ones."""
+    n new paths use no id beyond `last_id + n * ID_LANES`, and a retried task gives the same ones.
+    """
     lane = F.expr(f"pmod(xxhash64(source_file), {ID_LANES})")
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy("source_file")).cast("long")
-    return (turn - 1) * ID_LANES + lane + (last_id + 1)
+    new_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first("id"), "source_file")
+    turn = F.row_number().over(new_first).cast("long") - 1
+    return paths.withColumn("id", F.coalesce("id", turn * ID_LANES + lane + (last_id + 1)))
 
 
 def upsert_raw(stored: DataFrame, documents: DataFrame, now: datetime, last_id: int) -> DataFrame:
@@ -78,15 +77,10 @@ def upsert_raw(stored: DataFrame, documents: DataFrame, now: datetime, last_id:
         documents.select("source_file")
         .join(known, "source_file", "left")
         .withColumn("import_count", F.expr("if(id IS NULL, 1, import_count + 1)"))
-        .withColumns(
-            {
-                "id": F.coalesce("id", new_id(last_id)),
-                "ingested_at": F.coalesce("ingested_at", F.lit(now)),
-            }
-        )
+        .withColumn("ingested_at", F.coalesce("ingested_at", F.lit(now)))
     )
     untouched = stored.join(documents, "source_file", "left_anti")
-    return _raw_rows(documents, audit, now).unionByName(untouched)
+    return _raw_rows(documents, fill_ids(audit, last_id), now).unionByName(untouched)
 
 
 def append_new_content(
@@ -102,10 +96,10 @@ def append_new_content(
     audit = (
         top_rows(new_paths, ["file_hash"], ["source_file"], 1, "copy_num")
         .join(stored.select("file_hash").distinct(), "file_hash", "left_anti")
-        .select("source_file")
-        .withColumns({"id": new_id(last_id), "ingested_at": F.lit(now), "import_count": F.lit(1)})
+        .selectExpr("source_file", "bigint(NULL) AS id", "1 AS import_count")
+        .withColumn("ingested_at", F.lit(now))
     )
-    return _raw_rows(documents, audit, now)
+    return _raw_rows(documents, fill_ids(audit, last_id), now)
 
 
 def _raw_rows(documents: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:

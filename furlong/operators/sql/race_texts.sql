@@ -1,4 +1,5 @@
 -- Each listed race with its declared fields as text.
+WITH listed AS {{listed_races}}
 SELECT
     id AS raw_id, source_file, file_hash, ingested_at,
     strftime(file_day, '%Y%m%d') AS date_str,
@@ -46,6 +47,6 @@ SELECT
     element ->> '$.hasEParis' AS course_has_eparis,
     json_normalize(element -> '$.paris')::VARCHAR AS course_paris_json,
     json_normalize(element -> '$.ordreArrivee')::VARCHAR AS course_ordre_arrivee_json,
-    element::VARCHAR AS course_json,
+    element_text AS course_json,
     file_day, element_num
-FROM {{listed_races}}
+FROM {{with_element_text}}

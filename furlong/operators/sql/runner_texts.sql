@@ -1,4 +1,5 @@
 -- Each listed runner with its declared fields as text.
+WITH listed AS {{listed_runners}}
 SELECT
     id AS raw_id, source_file, file_hash, ingested_at,
     element ->> '$.idCheval' AS participant_id_cheval,
@@ -44,6 +45,6 @@ SELECT
     element ->> '$.dernierRapportDirect.rapport' AS participant_cote_directe,
     element ->> '$.dernierRapportReference.rapport' AS participant_cote_reference,
     element ->> '$.dernierRapportDirect.favoris' AS participant_est_favori,
-    element::VARCHAR AS participant_json,
+    element_text AS participant_json,
     file_day, element_num
-FROM {{listed_runners}}
+FROM {{with_element_text}}

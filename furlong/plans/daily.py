@@ -10,11 +10,8 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days, days_between
-from furlong.operators.checks import enforce_contract
-from furlong.operators.loading import RAW_SCHEMA
 from furlong.plans import ingest, star_schema
 from furlong.plans.run import Run, days_to_run
 from furlong.plans.transform import clean_days
@@ -70,16 +67,10 @@ def adopt_raw_tables(
 ) -> None:
     """Start a warehouse from raw tables loaded elsewhere, up to the fact that daily runs extend.
 
-    The tables must have the raw columns and one row per path. Beyond that their history is taken
-    as it is, unless `checked` asks for its staging and clean checks to be recorded too.
+    Their history is taken as it is, unless `checked` asks for its checks to be recorded too.
     """
-
-    def adopt(feed: Feed) -> None:
-        rows = enforce_contract(raw[feed], StructType.fromDDL(RAW_SCHEMA), "source_file")
-        warehouse[feed.raw].full_refresh(rows)
-
     with Run(warehouse, checked=checked) as run:
-        run.concurrently(*(partial(adopt, feed) for feed in raw))
+        run.concurrently(*(partial(ingest.import_raw, warehouse, *table) for table in raw.items()))
         clean_days(run, None)
         star_schema.update_fact(run, None)
 
@@ -115,7 +106,7 @@ def catch_up(
                 return False
             ingest.check_raw(run, batch)
             clean_days(run, batch)
-            run.await_checks()
+            run.await_records()
             star_schema.update_fact(run, batch)
         star_schema.rebuild_dimensions(run, star_schema.CleanRows.stored(warehouse))
         star_schema.rebuild_aggregates(run)

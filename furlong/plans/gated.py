@@ -43,7 +43,10 @@ def gated_refresh(
 
         def stage(entity: Entity) -> DataFrame:
             dated = raw[entity.feed].where(entity.feed.raw.day().isNotNull())
-            return _with_day(entity, entity.stage(dated))
+            rows = entity.stage(dated)
+            misfits = entity.rejects(rows.where("NOT fits"))
+            run.record(partial(warehouse[entity.feed.rejected_rows].merge, misfits))
+            return _with_day(entity, rows)
 
         def clean(entity: Entity) -> DataFrame:
             rows, _ = entity.split(_without(staged[entity], stopped))

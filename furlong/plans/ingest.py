@@ -10,17 +10,21 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days
 from furlong.operators import loading
+from furlong.operators.checks import enforce_contract
 from furlong.plans.run import Run
 from furlong.runtime import materialize
 from furlong.sources.catalog import FEEDS, LOAD_LOG, Feed
 from furlong.sources.landing import Landing
-from furlong.sources.warehouse import Warehouse
+from furlong.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+LAST_ID = "last_id"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -63,9 +67,11 @@ def upsert_days(run: Run, landing: Landing, days: Collection[date]) -> list[Load
     def upsert(feed: Feed) -> LoadReport:
         files = landing.scan_day_files(feed, run.days_left(feed.raw, days))
         intake = _take_in(run, feed, loading.parse_documents(files))
+        raw = run.warehouse[feed.raw]
+        last_id, taken = reserve_ids(raw, intake.report.rows_attempted)
         stored = _stored(run, feed, intake.days)
-        rows = loading.upsert_raw(stored, intake.documents, run.now, _last_id(run, feed))
-        run.warehouse[feed.raw].replace_days(rows, intake.days, marks=run.marks)
+        rows = loading.upsert_raw(stored, intake.documents, run.now, last_id)
+        raw.replace_days(rows, intake.days, marks=run.marks | taken)
         return intake.report
 
     pending = [partial(upsert, feed) for feed in FEEDS if not run.is_done(feed.raw)]
@@ -77,14 +83,32 @@ def append_all(run: Run, landing: Landing) -> list[LoadReport]:
 
     def append(feed: Feed) -> LoadReport:
         intake = _take_in(run, feed, loading.parse_verbatim(landing.scan_all_files(feed)))
-        stored = _stored(run, feed)
-        rows = loading.append_new_content(stored, intake.documents, run.now, _last_id(run, feed))
-        run.warehouse[feed.raw].append(rows)
+        raw = run.warehouse[feed.raw]
+        last_id, taken = reserve_ids(raw, intake.report.rows_attempted)
+        rows = loading.append_new_content(_stored(run, feed), intake.documents, run.now, last_id)
+        raw.append(rows, marks=taken)
         return intake.report
 
     return _record(run, run.concurrently(*(partial(append, feed) for feed in FEEDS)))
 
 
+def import_raw(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
+    """Replace a raw table by one loaded elsewhere, which must have its columns and unique paths."""
+    checked = enforce_contract(rows, StructType.fromDDL(loading.RAW_SCHEMA), "source_file")
+    warehouse[feed.raw].full_refresh(checked, marks={LAST_ID: None})
+
+
+def reserve_ids(raw: Table, paths: int) -> tuple[int, dict]:
+    """The id after which a load may number its new `paths`, and the mark to commit with them.
+
+    The mark spares later loads from searching the whole table for its greatest id.
+    """
+    last_id = raw.mark(LAST_ID)
+    if last_id is None:
+        last_id = raw.read().selectExpr("coalesce(max(id), 0)").first()[0] if raw.exists() else 0
+    return last_id, {LAST_ID: last_id + paths * loading.ID_LANES} if paths else {}
+
+
 def check_raw(run: Run, days: Days | None) -> None:
     """Check the raw rows of `days`."""
     run.check("raw", {feed.raw.name: _stored(run, feed, days) for feed in FEEDS}, days)
@@ -94,10 +118,6 @@ def _stored(run: Run, feed: Feed, days: Days | None = None) -> DataFrame:
     return run.warehouse[feed.raw].read(days, default_schema=loading.RAW_SCHEMA)
 
 
-def _last_id(run: Run, feed: Feed) -> int:
-    return loading.last_id_in(_stored(run, feed))
-
-
 def _take_in(run: Run, feed: Feed, parsed: DataFrame) -> _Intake:
     """Read the files once, count them, and put the bad ones into quarantine with their bytes."""
     bad_bytes = F.expr("if(reason IS NULL, NULL, file_bytes)")
@@ -120,7 +140,7 @@ def _record(run: Run, reports: Sequence[LoadReport]) -> list[LoadReport]:
     if any(report.files_seen for report in reports):
         rows = pa.Table.from_pylist([asdict(report) for report in reports])
         stamped = run.warehouse.spark.createDataFrame(rows).withColumn("run_at", F.lit(run.now))
-        run.warehouse[LOAD_LOG].append(stamped)
+        run.record(partial(run.warehouse[LOAD_LOG].append, stamped))
     for report in reports:
         log.info("%s", report)
     return list(reports)

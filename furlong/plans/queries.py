@@ -15,7 +15,7 @@ from furlong.runtime import concurrently, materialize
 from furlong.scoring.models import TreeModels
 from furlong.sources import catalog
 from furlong.sources.archive import Archive
-from furlong.sources.catalog import FACT, FEEDS
+from furlong.sources.catalog import FACT, FEEDS, Feed
 from furlong.sources.dataset import (
     CURRENT_MODEL,
     EXPORTED_AT,
@@ -194,20 +194,19 @@ def predict_day(
     return predictions.read()
 
 
-def _with_raw_tables(spark: SparkSession, data_dir: str, feeds=FEEDS) -> Warehouse:
-    warehouse = scratch_warehouse(spark, data_dir)
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    return {feed: read_table(spark, data_dir, feed.raw.name) for feed in FEEDS}
 
-    def copy(spec: TableSpec) -> None:
-        warehouse[spec].full_refresh(read_table(spark, data_dir, spec.name))
 
-    concurrently(spark, *(partial(copy, feed.raw) for feed in feeds))
+def _with_raw_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, raw = scratch_warehouse(spark, data_dir), _raw_tables(spark, data_dir)
+    concurrently(spark, *(partial(ingest.import_raw, warehouse, *table) for table in raw.items()))
     return warehouse
 
 
 def _adopted(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, data_dir)
-    raw = {feed: read_table(spark, data_dir, feed.raw.name) for feed in FEEDS}
-    daily.adopt_raw_tables(warehouse, raw)
+    daily.adopt_raw_tables(warehouse, _raw_tables(spark, data_dir))
     return warehouse
 
 
@@ -227,8 +226,9 @@ def _staged(spark: SparkSession, data_dir: str, entity: Entity, columns: list[st
 
 
 def _transformed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    warehouse = _with_raw_tables(spark, data_dir, [entity.feed])
-    transform(warehouse, full_refresh=True, entities=[entity], now=EXPORTED_AT)
+    warehouse = scratch_warehouse(spark, data_dir)
+    raw = {entity: read_table(spark, data_dir, entity.feed.raw.name)}
+    transform(warehouse, full_refresh=True, raw=raw, now=EXPORTED_AT)
     return warehouse[entity.feed.clean].read()
 
 

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -87,42 +88,45 @@ class Run:
         checked: bool = True,
     ):
         self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.now = now or datetime.now(UTC)
         self.strict = strict
         self.checked = checked
         self.marks: dict[str, int] = {}
-        self._checker = ThreadPoolExecutor(1)
-        self._checks: list[Future] = []
+        self._recorder = ThreadPoolExecutor(1)
+        self._records: list[Future] = []
         self._resources = ExitStack()
 
     def __enter__(self) -> "Run":
-        self._resources.enter_context(temporary_rows(self.warehouse.spark))
-        self._resources.enter_context(self._checker)
+        self._resources.enter_context(temporary_rows(self.spark))
+        self._resources.enter_context(self._recorder)
         return self
 
     def __exit__(self, error_type, *_) -> None:
         self._resources.close()
         if error_type is None:
-            self.await_checks()
+            self.await_records()
 
     def concurrently(self, *steps: Callable) -> list:
         """Run steps that write different tables side by side."""
-        return concurrently(self.warehouse.spark, *steps)
+        return concurrently(self.spark, *steps)
+
+    def record(self, step: Callable) -> Future:
+        """Start a write to one of the logs. These run one after the other, beside the job."""
+        self._records.append(self._recorder.submit(inheritable_thread_target(self.spark)(step)))
+        return self._records[-1]
 
     def check(self, layer: str, tables: Mapping[str, DataFrame], days: Days | None) -> None:
         """Check a layer and record the results, unless the run is not `checked`."""
-        if not self.checked:
-            return
-        task = inheritable_thread_target(self.warehouse.spark)(check_layer)
-        outcome = self._checker.submit(task, self.warehouse, layer, tables, self.now, days)
-        self._checks.append(outcome)
-        if self.strict:
-            outcome.result().require_passed()
-
-    def await_checks(self) -> None:
-        """Wait until every check so far is recorded."""
-        for outcome in self._checks:
-            outcome.result()
+        if self.checked:
+            check = self.record(partial(check_layer, self.warehouse, layer, tables, self.now, days))
+            if self.strict:
+                check.result().require_passed()
+
+    def await_records(self) -> None:
+        """Wait until every check and report so far is stored."""
+        for record in self._records:
+            record.result()
 
     def track_progress(self, name: str, through: date) -> None:
         """Have the next writes record, under `name`, that they cover the days up to `through`."""

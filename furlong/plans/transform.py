@@ -1,6 +1,6 @@
 """From the raw documents, through staging, to the clean races and runners."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from furlong.functions.dates import Days
 from furlong.operators import cleaning, staging
+from furlong.operators.merging import select_days
 from furlong.plans.run import Run, days_to_run
 from furlong.runtime import materialize, spread
 from furlong.sources.catalog import PROGRAMMES, RUNNER_LISTS, Feed
@@ -79,22 +80,30 @@ def transform(
     day: date | None = None,
     *,
     full_refresh: bool = False,
-    entities: Sequence[Entity] = ENTITIES,
+    raw: Mapping[Entity, DataFrame] | None = None,
     now: datetime | None = None,
     strict: bool = False,
 ) -> None:
-    """Clean one file day's raw rows and merge them by key, or rebuild from all raw rows."""
+    """Clean one file day's raw rows and merge them by key, or rebuild from all raw rows.
+
+    `raw` limits the job to the given entities, and reads them from there and not the warehouse.
+    """
     with Run(warehouse, now, strict) as run:
-        clean_days(run, days_to_run(day, full_refresh), entities)
+        clean_days(run, days_to_run(day, full_refresh), raw)
 
 
-def clean_days(run: Run, days: Days | None, entities: Sequence[Entity] = ENTITIES) -> None:
+def clean_days(run: Run, days: Days | None, raw: Mapping[Entity, DataFrame] | None = None) -> None:
     """The step behind `transform`: stage, check, store the clean rows and the rejects, check."""
-    warehouse = run.warehouse
+    warehouse, entities = run.warehouse, list(raw or ENTITIES)
     scope = {entity: run.days_for(entity.feed.clean, days) for entity in entities}
 
     def stage(entity: Entity) -> DataFrame:
-        return entity.stage(spread(warehouse[entity.feed.raw].read(scope[entity])))
+        spec, own_days = entity.feed.raw, scope[entity]
+        if not raw:
+            documents = warehouse[spec].read(own_days)
+        else:
+            documents = select_days(raw[entity], spec.day(), own_days) if own_days else raw[entity]
+        return entity.stage(spread(documents))
 
     def store(entity: Entity) -> DataFrame:
         clean, rejects = entity.split(staged[entity])

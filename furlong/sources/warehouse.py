@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Manifest:
     grain: str
     schema: dict | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
 
     def periods(self, days: Days) -> set[str]:
         """The names of the partitions that hold `days`."""
@@ -72,8 +73,8 @@ class Table:
         """Whether the table has been written, even if without rows."""
         return self.version() > 0
 
-    def mark(self, name: str) -> int | None:
-        """The value last committed under `name`, if any."""
+    def mark(self, name: str) -> Any:
+        """The JSON value last committed under `name`, if any."""
         return self._manifest().marks.get(name)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
@@ -105,9 +106,9 @@ class Table:
         emptied = Manifest(previous.version, self._warehouse.grain, marks=previous.marks)
         return self._commit(emptied, rows, None, marks)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, *, marks: dict | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
-        return self._commit(self._manifest(), rows, None, None)
+        return self._commit(self._manifest(), rows, None, marks)
 
     def merge(
         self,

@@ -15,6 +15,7 @@ from furlong.operators.cleaning import horse_id, outcome_flags
 from furlong.operators.groups import summarize
 from furlong.operators.merging import union_all
 from furlong.operators.staging import flatten_runners
+from furlong.plans.ingest import reserve_ids
 from furlong.runtime import concurrently, materialize
 from furlong.sources.catalog import RUNNER_LISTS, Feed, keyed_by_day, keyed_by_file
 from furlong.sources.landing import DELIVERY_ORDER, DELIVERY_SCHEMA
@@ -63,19 +64,22 @@ def start_raw_upsert(
 
     def upsert(good: DataFrame, accepted: DataFrame, days: Days) -> None:
         stored = raw.read(days, default_schema=loading.RAW_SCHEMA)
-        new_id = loading.new_id(loading.last_id_in(raw.read(default_schema=loading.RAW_SCHEMA)))
+        last_id, taken = reserve_ids(raw, good.count())
         document = "struct(file_hash, json_data)"
-        known = stored.selectExpr("source_file", "id", f"{document} AS kept")
+        known = stored.selectExpr("source_file", f"{document} AS kept")
         delivered = good.selectExpr("delivery_id", f"{document} AS delivered")
+        ids = stored.select("source_file", "id")
+        paths = path_history(accepted).join(ids, "source_file", "left")
         rows = (
-            path_history(accepted)
-            .join(known, "source_file", "left")
-            .withColumn("id", F.coalesce("id", new_id))
+            loading.fill_ids(paths, last_id)
             .join(delivered.dropDuplicates(["delivery_id"]), "delivery_id", "left")
+            .join(known, "source_file", "left")
             .selectExpr("*", "coalesce(delivered, kept) AS document")
             .select("*", "document.*")
+            .select(loading.RAW_COLUMNS)
         )
-        raw.merge(materialize(rows.select(loading.RAW_COLUMNS)), days)
+        untouched = stored.join(accepted, "source_file", "left_anti")
+        raw.replace_days(rows.unionByName(untouched), days, marks=taken)
 
     def apply_batch(files: DataFrame, _: int) -> None:
         days, good = raw.days_of(files), files.where("reason IS NULL")

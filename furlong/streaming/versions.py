@@ -1,5 +1,6 @@
 """Jobs on the streams of race and runner versions, where a later version replaces an earlier."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ RIDE_COUNTS = {
     "top3": "is_top_3",
 }
 IS_DECIDED = "course_is_arrivee_definitive OR course_statut = 'ANNULEE'"
-RESULT_DEADLINE_MICROS = 24 * 3600 * 10**6
+DEADLINE_MICROS = 24 * 3600 * 10**6
 
 
 def start_participation_fact(
@@ -152,10 +153,11 @@ def start_overdue_results(
     """Track each race from its first sighting to its result or cancellation, due within a day.
 
     The clock is the latest load time of the whole stream. A race can thus turn overdue without a
-    row of its own, so each batch also revisits the days that still have a race waiting.
+    row of its own. Only a day with a load in the last 24 hours can have a race waiting, so the
+    table keeps those days with their last load time, and each batch revisits them.
     """
     states = warehouse[RESULT_STATES]
-    deadline = f"unix_micros(first_seen_at) + {RESULT_DEADLINE_MICROS}"
+    deadline = f"unix_micros(first_seen_at) + {DEADLINE_MICROS}"
 
     def judge(stored: DataFrame, sightings: DataFrame, clock: int) -> DataFrame:
         return summarize(
@@ -176,16 +178,16 @@ def start_overdue_results(
         )
 
     def apply_batch(sightings: DataFrame, _: int) -> None:
-        waiting = states.read(default_schema=sightings.schema).where("result_state = 'waiting'")
-        open_days = summarize(
-            sightings.unionByName(waiting),
-            [RESULT_STATES.day()],
-            last_load="max(unix_micros(first_seen_at))",
-        )
-        last_loads = dict(open_days.collect())
-        clock = max({*last_loads.values(), states.mark("clock")} - {None}, default=0)
+        last_loads = states.mark("open_days") or {}
+        seen = summarize(sightings, [RESULT_STATES.day()], at="max(unix_micros(first_seen_at))")
+        for day, at in seen.collect():
+            name = day.isoformat() if day else ""
+            last_loads[name] = max(at, last_loads.get(name, at))
+        clock = max(last_loads.values(), default=0)
+        days = [date.fromisoformat(name) if name else None for name in last_loads]
+        recent = {name: at for name, at in last_loads.items() if clock - at <= DEADLINE_MICROS}
         rule = partial(judge, clock=clock)
-        states.merge(sightings, last_loads.keys(), combine=rule, marks={"clock": clock})
+        states.merge(sightings, days, combine=rule, marks={"open_days": recent})
 
     stream = races.stream(warehouse.spark, RACE_VERSION_SCHEMA).selectExpr(
         RACE_KEY,
