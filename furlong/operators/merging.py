@@ -1,4 +1,4 @@
-"""Combining a batch with stored rows."""
+"""Selecting a batch and combining it with stored rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -32,6 +32,16 @@ def select_days(rows: DataFrame, day: Column, days: Days, keep: bool = True) ->
     return rows.withColumn("_day", day).where(f"{is_among} = {keep}").drop("_day")
 
 
+def span_of(scan: DataFrame, wanted: Column, column: str) -> DataFrame:
+    """The rows whose `column` lies within the range that it has among the `wanted` rows.
+
+    Finding the range reads only a column or two. Parquet's statistics can then skip the wide rows
+    outside it, even if `wanted` itself is nothing that they could be checked against.
+    """
+    low, high = scan.where(wanted).selectExpr(f"min({column})", f"max({column})").first()
+    return scan.where(scan[column].between(low, high))
+
+
 def incremental_merge(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the stored rows whose key is in `batch`, then add the whole batch.
 

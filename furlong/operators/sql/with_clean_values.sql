@@ -3,7 +3,7 @@ WITH rated AS (
     SELECT
         *,
         list_transform(
-            [participant_nombre_victoires, participant_nombre_places],
+            [participant_nombre_victoires, participant_nombre_places]::HUGEINT[],
             lambda part: if(
                 participant_nombre_courses > 0,
                 try_cast(

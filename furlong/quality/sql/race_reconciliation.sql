@@ -3,8 +3,8 @@ WITH races AS (
         course_id_naturel,
         course_nb_declares_partants AS declared,
         if(
-            regexp_full_match(course_ordre_arrivee_json, '[][0-9,\s-]+'),
-            nullif(try_cast(try_cast(course_ordre_arrivee_json AS JSON) AS BIGINT[][]), []),
+            regexp_full_match(course_ordre_arrivee_json, '\s*\[([,\s]*\[[0-9,\s-]*\])+\s*\]\s*'),
+            try_cast(try_cast(course_ordre_arrivee_json AS JSON) AS BIGINT[][]),
             NULL
         ) AS finish
     FROM {{current_races}}

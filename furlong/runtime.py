@@ -14,6 +14,20 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 8
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep generated code across the steps of a job, in methods that the JVM will compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs run unattended.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 PARQUET_OPTIONS = {
     # A row group is the least that a task can read, and documents unpack to many times their
     # stored size. The default of 128 MB would leave too few and too heavy tasks.
@@ -26,17 +40,9 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start or join a session. No result depends on these settings, so any session will do."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.codegen.hugeMethodLimit": "8000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.appName("furlong").config(map=defaults | (settings or {}))
+    """Start or join a session. No result depends on its settings, so any session will do."""
+    builder = SparkSession.builder.appName("furlong").config(map=SESSION_SETTINGS)
+    builder = builder.config(map=settings or {})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

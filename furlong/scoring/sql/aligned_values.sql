@@ -19,6 +19,7 @@ SELECT
     CASE
         WHEN feature_name IN categorical_cols THEN NULL
         WHEN feature_name = 'driver_change' THEN (cell = 'true')::DOUBLE
+        WHEN feature_name LIKE 'indice%' AND cell LIKE '%inf' THEN cell::DOUBLE
         WHEN regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
             THEN try_cast(cell AS DOUBLE)
     END AS numeric_value,

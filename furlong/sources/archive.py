@@ -15,6 +15,7 @@ from furlong.functions.dates import race_date, start_instant
 from furlong.functions.keys import RACE_KEY, RUNNER_KEY
 from furlong.operators.cleaning import clean_races, clean_runners, horse_id, outcome_flags
 from furlong.operators.groups import latest, look_up
+from furlong.operators.merging import span_of
 from furlong.sources.dataset import read_table
 
 VERSION_ORDER = ("loaded_at", "row_id")
@@ -87,5 +88,4 @@ class Archive:
         if wanted is None:
             return latest(versions, [key], VERSION_ORDER)
         # A later version can move a key out of the selection, so all its versions are compared.
-        versions = versions.join(versions.where(wanted).select(key), key, "left_semi")
-        return latest(versions, [key], VERSION_ORDER).where(wanted)
+        return latest(span_of(versions, wanted, key), [key], VERSION_ORDER).where(wanted)

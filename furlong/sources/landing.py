@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.keys import day_prefix, is_json_file
 from furlong.operators.groups import latest
+from furlong.operators.merging import span_of
 from furlong.runtime import no_rows
 from furlong.sources.catalog import Feed
 from furlong.sources.files import Folder
@@ -35,28 +36,32 @@ class Landing:
     def scan_day_files(self, feed: Feed, days: Collection[date]) -> DataFrame:
         """The files named `YYYYMMDD_*.json` for one of `days`."""
         prefixes = [day.isoformat().replace("-", "") for day in days]
-        deliveries = self._deliveries(feed, "{" + ",".join(prefixes) + "}_*.json")
-        return self._newest(feed, deliveries.where(day_prefix().isin(prefixes)))
+        log = self._log(feed)
+        if log is None:
+            return self._files(feed, "{" + ",".join(prefixes) + "}_*.json")
+        wanted = day_prefix().isin(prefixes)
+        return _newest(span_of(log, wanted, "delivery_id").where(wanted))
 
     def scan_all_files(self, feed: Feed) -> DataFrame:
         """The files named `*.json`, of any day or none."""
-        return self._newest(feed, self._deliveries(feed, "*.json"))
-
-    def _has(self, name: str) -> bool:
-        return Folder(self.spark, self.location).exists(name)
-
-    def _newest(self, feed: Feed, deliveries: DataFrame) -> DataFrame:
-        if not self._has(f"{feed.delivery_log}.parquet"):
-            return deliveries
-        return latest(deliveries.where(is_json_file()), ["source_file"], DELIVERY_ORDER)
-
-    def _deliveries(self, feed: Feed, name_glob: str) -> DataFrame:
-        if self._has(f"{feed.delivery_log}.parquet"):
-            reader = self.spark.read.schema(DELIVERY_SCHEMA)
-            return reader.parquet(f"{self.location}/{feed.delivery_log}.parquet")
-        if self._has(feed.subject):
-            return _read_files(self.spark, f"{self.location}/{feed.subject}", name_glob)
-        return no_rows(self.spark, DELIVERY_SCHEMA)
+        log = self._log(feed)
+        return self._files(feed, "*.json") if log is None else _newest(log)
+
+    def _log(self, feed: Feed) -> DataFrame | None:
+        path = f"{self.location}/{feed.delivery_log}.parquet"
+        if not Folder(self.spark, path).exists():
+            return None
+        return self.spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+
+    def _files(self, feed: Feed, name_glob: str) -> DataFrame:
+        folder = Folder(self.spark, f"{self.location}/{feed.subject}")
+        if not folder.exists():
+            return no_rows(self.spark, DELIVERY_SCHEMA)
+        return _read_files(self.spark, folder.location, name_glob)
+
+
+def _newest(deliveries: DataFrame) -> DataFrame:
+    return latest(deliveries.where(is_json_file()), ["source_file"], DELIVERY_ORDER)
 
 
 def _read_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:

@@ -67,7 +67,8 @@ class Table:
 
     def version(self) -> int:
         """The number of writes that the table has seen."""
-        return self._folder.count("_versions")
+        last = self._folder.last_name("_versions/[0-9]*.json")
+        return int(last.removesuffix(".json")) if last else 0
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""

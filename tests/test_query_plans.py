@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -8,7 +9,10 @@ from furlong.analytics import queries as analytics
 from furlong.identity import queries as identity
 from furlong.operators import cleaning, staging
 from furlong.scoring import queries as scoring
+from furlong.sources.archive import Archive
+from furlong.sources.catalog import RUNNER_LISTS
 from furlong.sources.dataset import read_table
+from furlong.sources.landing import Landing
 
 
 @pytest.fixture
@@ -49,3 +53,10 @@ def test_a_days_candidates_are_filtered_in_the_scan(spark, export, plan_of):
     plan = plan_of(scoring.score_explanations(spark, export))
     assert re.search(r"PushedFilters: .*EqualTo\(course_date,2026-03-30\)", plan)
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+
+
+def test_one_day_of_a_log_or_archive_is_read_through_a_range_filter(spark, export, plan_of):
+    files = Landing(spark, export).scan_day_files(RUNNER_LISTS, [date(2026, 3, 29)])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(delivery_id,", plan_of(files))
+    runners = Archive(spark, export).runners(date(2025, 12, 31))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(\w+,2025-12-31_", plan_of(runners))
