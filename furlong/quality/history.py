@@ -59,11 +59,13 @@ def orphan_runners(runners: DataFrame, races: DataFrame) -> DataFrame:
 def race_reconciliation(races: DataFrame, runners: DataFrame) -> DataFrame:
     """Per race, declared against found runners, and the official finish against their positions."""
     races = materialize(_with_finish(races))
-    groups = races.selectExpr(RACE_KEY, "finish", "posexplode(finish) AS (earlier, numbers)")
-    listed = groups.selectExpr(
-        RACE_KEY, "1 + size(flatten(slice(finish, 1, earlier))) AS place", "numbers"
-    ).withColumn("number", F.explode("numbers"))
-    official = summarize(listed, [RACE_KEY, "number"], official="min(place)")
+    mentions = "transform(finish, tied -> transform(tied, (number, at) -> struct(number, at)))"
+    listed = races.selectExpr(RACE_KEY, f"posexplode(flatten({mentions})) AS (earlier, mention)")
+    official = summarize(
+        listed.withColumn("number", F.col("mention.number")),
+        [RACE_KEY, "number"],
+        official="1 + min(earlier - mention.at)",
+    )
     found = runners.selectExpr(
         RACE_KEY,
         "string(participant_num) AS number",

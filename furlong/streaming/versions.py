@@ -159,7 +159,7 @@ def start_overdue_results(
     states = warehouse[RESULT_STATES]
     deadline = f"unix_micros(first_seen_at) + {DEADLINE_MICROS}"
 
-    def judge(stored: DataFrame, sightings: DataFrame, clock: int) -> DataFrame:
+    def restate(stored: DataFrame, sightings: DataFrame, clock: int) -> DataFrame:
         return summarize(
             stored.unionByName(sightings),
             [RACE_KEY],
@@ -186,7 +186,7 @@ def start_overdue_results(
         clock = max(last_loads.values(), default=0)
         days = [date.fromisoformat(name) if name else None for name in last_loads]
         recent = {name: at for name, at in last_loads.items() if clock - at <= DEADLINE_MICROS}
-        rule = partial(judge, clock=clock)
+        rule = partial(restate, clock=clock)
         states.merge(sightings, days, combine=rule, marks={"open_days": recent})
 
     stream = races.stream(warehouse.spark, RACE_VERSION_SCHEMA).selectExpr(
