@@ -93,6 +93,7 @@ class _Seating:
 
     @classmethod
     def of(cls, starts: DataFrame) -> "_Seating":
+        """Seat each horse in every race that it and at least one other horse finished."""
         spark = starts.sparkSession
         finishes = materialize(
             duels.race_finishes(starts)

@@ -56,6 +56,11 @@ def parse_verbatim(files: DataFrame) -> DataFrame:
     )
 
 
+def keep_only_bad_bytes(files: DataFrame) -> DataFrame:
+    """Empty `file_bytes` where there is no `reason`: only the quarantine still needs them."""
+    return files.withColumn("file_bytes", F.expr("if(reason IS NULL, NULL, file_bytes)"))
+
+
 def fill_ids(paths: DataFrame, last_id: int) -> DataFrame:
     """Give each distinct `source_file` whose `id` is null an id above `last_id`.
 

@@ -22,7 +22,7 @@ from furlong.quality.rules import RULES
 from furlong.runtime import materialize
 from furlong.sources import catalog
 from furlong.sources.catalog import FACT, Feed
-from furlong.sources.warehouse import Warehouse
+from furlong.sources.warehouse import TableSpec, Warehouse
 
 DAY = "file_day"
 
@@ -126,7 +126,8 @@ def _outcome(raw: Mapping[Feed, DataFrame], stopped: DataFrame, fact: DataFrame)
     )
 
 
-def _publish(run: Run, candidates: Mapping, outcome: DataFrame) -> None:
+def _publish(run: Run, candidates: Mapping[TableSpec, DataFrame], outcome: DataFrame) -> None:
+    """Merge the sound days' rows into their tables, and bring the other marts up to date."""
     stopped = outcome.where("failed_layer IS NOT NULL")
     sound_days = [row[DAY] for row in outcome.where("failed_layer IS NULL").collect()]
     run.concurrently(

@@ -120,8 +120,7 @@ def _stored(run: Run, feed: Feed, days: Days | None = None) -> DataFrame:
 
 def _take_in(run: Run, feed: Feed, parsed: DataFrame) -> _Intake:
     """Read the files once, count them, and put the bad ones into quarantine with their bytes."""
-    bad_bytes = F.expr("if(reason IS NULL, NULL, file_bytes)")
-    parsed = materialize(parsed.withColumn("file_bytes", bad_bytes))
+    parsed = materialize(loading.keep_only_bad_bytes(parsed))
 
     reasons, good_days, bad_days = Counter(), set(), set()
     for day, reason, files in parsed.groupBy(feed.raw.day(), "reason").count().collect():
@@ -142,5 +141,5 @@ def _record(run: Run, reports: Sequence[LoadReport]) -> list[LoadReport]:
         stamped = run.warehouse.spark.createDataFrame(rows).withColumn("run_at", F.lit(run.now))
         run.record(partial(run.warehouse[LOAD_LOG].append, stamped))
     for report in reports:
-        log.info("%s", report)
+        log.log(logging.INFO if report.files_seen else logging.WARNING, "%s", report)
     return list(reports)

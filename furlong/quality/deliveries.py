@@ -60,11 +60,8 @@ def pending_loads(files: DataFrame, raw: DataFrame) -> DataFrame:
 
 def rejected_files(deliveries: DataFrame) -> DataFrame:
     """Every bad delivery with its reason and bytes, and the last good delivery of its path."""
-    judged = materialize(
-        deliveries.withColumn("reason", rejection_reason("file_bytes")).withColumn(
-            "file_bytes", F.expr("if(reason IS NULL, NULL, file_bytes)")
-        )
-    )
+    judged = deliveries.withColumn("reason", rejection_reason("file_bytes"))
+    judged = materialize(loading.keep_only_bad_bytes(judged))
     newest = f"max_by(delivery_id, struct({', '.join(DELIVERY_ORDER)}))"
     paths = summarize(
         judged,

@@ -93,9 +93,7 @@ def start_raw_upsert(
         )
 
     files = loading.parse_documents(inbox.stream(warehouse.spark, DELIVERY_SCHEMA))
-    files = _refuse_other_names(files).withColumn(
-        "file_bytes", F.expr("if(reason IS NULL, NULL, file_bytes)")
-    )
+    files = loading.keep_only_bad_bytes(_refuse_other_names(files))
     return start_job(warehouse, f"upsert_{feed.raw.name}", files, apply_batch, interval)
 
 

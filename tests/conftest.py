@@ -9,6 +9,7 @@ from furlong.features.duels import FIELD_SIZE_SETTING
 from furlong.operators.groups import GROUP_ROWS_SETTING
 from furlong.runtime import build_session
 from furlong.sources.warehouse import Warehouse
+from tests.hot_tables import write_hot_tables
 
 
 def pytest_addoption(parser):
@@ -26,12 +27,20 @@ def export(export_name) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], export_name))
 
 
+@pytest.fixture(scope="session")
+def hot_export(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("hot")
+    write_hot_tables(Path(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # The session's zone is far from both UTC and Paris, to show that no result depends on it.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.stage.maxConsecutiveAttempts": "10",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

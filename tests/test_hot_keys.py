@@ -3,10 +3,6 @@
 The limits are set so low that the code for oversize groups and crowded fields runs on small tables.
 """
 
-import os
-from pathlib import Path
-
-import duckdb
 import pytest
 
 from furlong.cli import ready_made_queries
@@ -16,47 +12,6 @@ from furlong.features.duels import FIELD_SIZE_SETTING
 from furlong.operators.groups import GROUP_ROWS_SETTING
 from tests.comparison import assert_same_rows, duckdb_rows
 
-HOT_TABLES = {
-    "race_archive": "SELECT * FROM race_archive WHERE date_str >= '2025'",
-    "runner_archive": """
-        WITH hot AS (
-            SELECT [min(course_id_naturel), max(course_id_naturel)] AS races
-            FROM race_archive WHERE date_str >= '2025' AND course_is_arrivee_definitive
-        )
-        SELECT * REPLACE (
-            coalesce((SELECT races FROM hot)[row_id % 6], course_id_naturel) AS course_id_naturel,
-            if(row_id % 7 < 2, 'HOT', participant_id_cheval) AS participant_id_cheval,
-            if(row_id % 5 < 2, 'HOT', participant_entraineur) AS participant_entraineur
-        ) FROM runner_archive
-    """,
-    "runner_features": """
-        SELECT * REPLACE (if(row_id % 3 = 0, 'HOT', race_id) AS race_id) FROM runner_features
-    """,
-    "stored_predictions": """
-        SELECT DISTINCT ON (race_id, horse_id) * FROM (
-            SELECT * REPLACE (if(participant_num % 3 = 0, 'HOT', race_id) AS race_id)
-            FROM stored_predictions
-        )
-    """,
-    "runner_files": """
-        SELECT * REPLACE (if(delivery_id % 3 = 0, '/hot.json', source_file) AS source_file)
-        FROM runner_files
-    """,
-    "programme_files": "FROM programme_files",
-    "model_runs": "FROM model_runs",
-    "model_nodes": "FROM model_nodes",
-}
-
-
-@pytest.fixture(scope="module")
-def hot_export(tmp_path_factory) -> str:
-    source, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("hot")
-    with duckdb.connect() as connection:
-        for table, sql in HOT_TABLES.items():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
-            connection.execute(f"COPY ({sql}) TO '{folder}/{table}.parquet'")
-    return str(folder)
-
 
 @pytest.mark.parametrize(
     "name",
