@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 8
 
+# The most that a job broadcasts of its own accord. The session setting overrides the default.
+BROADCAST_BYTES_SETTING = "spark.furlong.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs another shuffle.
@@ -65,12 +69,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_rows(spark: SparkSession) -> Iterator[None]:
+def temporary_rows(spark: SparkSession) -> Iterator[str]:
     """Give the block a new folder for the rows that it materializes, and remove that at its end."""
     folder = scratch_path(spark, "temporary")
     token = _temporary_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _temporary_folder.reset(token)
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
@@ -94,6 +98,17 @@ def numbered(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {column}"))
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: int) -> bool:
+    """Whether stored rows of at most `row_bytes` each are few enough to send to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows.count() * row_bytes <= limit
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark stored rows for a broadcast join if they fit one. Otherwise the join will shuffle."""
+    return rows.hint("broadcast") if fits_broadcast(rows, row_bytes) else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)

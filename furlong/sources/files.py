@@ -43,12 +43,27 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self) -> str:
+        """Make the folder, which must hold nothing yet, and return its full URI."""
+        if self.matches("*"):
+            raise FileExistsError(f"{self.location} is not empty.")
+        self._system.mkdirs(self._path(""))
+        return self.uri()
+
+    def uri(self) -> str:
+        """The folder's location with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def publish_text(self, relative: str, text: str) -> None:
+        """Create a small text file, as `publish` does."""
+        self.publish(relative, text.encode())
+
+    def publish(self, relative: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It never replaces another."""
         draft, target = self._path(f"_drafts/{uuid.uuid4().hex}"), self._path(relative)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._system.mkdirs(target.getParent())
