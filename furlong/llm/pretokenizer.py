@@ -68,7 +68,8 @@ def _step(state: State, symbol: Symbol) -> tuple[State, bool]:
         return State.NOTHING, False
     if symbol >= Symbol.APOSTROPHE_OF_ONE and state in (State.OTHERS, State.ANY_RUN):
         return State.OTHERS, False
-    return _OPENS[symbol], state not in (_OPENS[symbol], State.ANY_RUN)
+    continues = state != State.NOTHING and state in (_OPENS[symbol], State.ANY_RUN)
+    return _OPENS[symbol], not continues
 
 
 @cache
