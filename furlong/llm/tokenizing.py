@@ -23,7 +23,7 @@ _ENTRY_OVERHEAD = 130
 # Letters below this code point, the Latin, Greek and Cyrillic ones, never combine with each other.
 _ALPHABETS_END = 0x530
 _WHITE_SPACE, _PUNCTUATION = 1, 2
-_PROBE = "It's a Probe:  two spaces,\ta tab \n\nand  (well-made) lines.\r\n Él 12 345 -- 'll ΟΔΟΣ x_y "
+_PROBE = "It's a Probe:  two spaces,\ta tab \n\nand  (well-made) lines.\r\n Él 12 345 'll ΟΔΟΣ x_y "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -138,7 +138,8 @@ def _cutting_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _alphabets() -> list[str]:
-    return list(filter(str.isalpha, map(chr, range(_ALPHABETS_END))))
+    """The letters that stay letters in lower case. A dotted capital I gains a combining mark."""
+    return [letter for letter in map(chr, range(_ALPHABETS_END)) if letter.lower().isalpha()]
 
 
 def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
