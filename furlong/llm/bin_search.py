@@ -1,4 +1,4 @@
-"""Bin packing within one task: best fit in decreasing order, then a search for better exchanges."""
+"""Bin packing within one task: best fit, then a search for better exchanges."""
 
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -11,11 +11,21 @@ PATIENCE = 12
 _NO_ITEM = -1
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item when the longest goes first, each into the fullest bin with room."""
+def pack_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The bin of each item: the better result of two searches.
+
+    Best fit with the longest items first is hard to beat unless most items take about a third of a
+    bin. It then pairs long with long, from where no exchange gains, so a mixed order is tried too.
+    """
+    orders = np.argsort(-lengths, kind="stable"), np.random.default_rng(0).permutation(len(lengths))
+    found = (improve(lengths, best_fit(lengths, capacity, order), capacity) for order in orders)
+    return min(found, key=np.max)
+
+
+def best_fit(lengths: np.ndarray, capacity: int, order: np.ndarray) -> np.ndarray:
+    """The bin of each item when they go in `order`, each into the fullest bin with room."""
     bins = np.empty(len(lengths), np.int64)
     bins_by_gap, gaps, opened = defaultdict(list), [], 0
-    order = np.argsort(-lengths, kind="stable")
     for item, length in zip(order.tolist(), lengths[order].tolist()):
         at = bisect_left(gaps, length)
         if at == len(gaps):

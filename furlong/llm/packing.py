@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.bin_search import best_fit, improve
+from furlong.llm.bin_search import pack_bins
 from furlong.llm.ragged import Ragged, offsets_of, ranges
 from furlong.llm.storage import stage
 from furlong.llm.tokenizing import ENCODING_STEP_BYTES, DocumentTokenizer
-from furlong.llm.workers import prepare_workers, unused_name
+from furlong.llm.workers import prepare_workers
 
 # Short pieces that one task packs together. Each such pool wastes about half a sequence.
 POOL_PIECES = 20_000
@@ -69,14 +69,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES
     alone = stage(pieces.withColumns(places))
     is_full = F.col("length").eqNullSafe(capacity)
     short = alone.where(~is_full)
-    pools, pool = max(1, -(-short.count() // pool_pieces)), unused_name(alone, "pool")
-    pooled = short.withColumn(pool, F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
+    pools = max(1, -(-short.count() // pool_pieces))
+    # Grouped Arrow functions can't take every column name, so the carried ones go by position.
+    used = {*places, "length"}
+    names = [name if name in used else f"_{at}" for at, name in enumerate(alone.columns)]
+    pooled = short.toDF(*names).withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
 
     def pack(rows: pa.Table) -> pa.Table:
         return _pack_pool(rows, capacity)
 
-    packed = pooled.repartition(2 * pools, pool).groupBy(pool).applyInArrow(pack, pooled.schema)
-    return alone.where(is_full).union(packed.drop(pool))
+    packed = pooled.repartition(2 * pools, "pool").groupBy("pool").applyInArrow(pack, pooled.schema)
+    return alone.where(is_full).union(packed.drop("pool"))
 
 
 def _pack_pool(rows: pa.Table, capacity: int) -> pa.Table:
@@ -86,7 +89,7 @@ def _pack_pool(rows: pa.Table, capacity: int) -> pa.Table:
     lengths[rank] = rows["length"].fill_null(0).to_numpy()
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
-    bins = improve(lengths, best_fit(lengths, capacity), capacity)
+    bins = pack_bins(lengths, capacity)
 
     order = np.argsort(bins, kind="stable")
     offsets = np.empty(len(rows), np.int64)
@@ -98,7 +101,7 @@ def _pack_pool(rows: pa.Table, capacity: int) -> pa.Table:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `length`, its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """A row per sequence: its `length` and `ids`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
