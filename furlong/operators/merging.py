@@ -1,9 +1,11 @@
 """Selecting a batch and combining it with stored rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days
@@ -25,11 +27,16 @@ def require_schema(rows: DataFrame, schema: StructType, table: str) -> None:
         )
 
 
+def is_among(day: Column, days: Days) -> Column:
+    """Whether `day` is one of `days`; never null."""
+    epoch, undated = date(1970, 1, 1), -(2**31)
+    numbers = [(one - epoch).days if one else undated for one in days]
+    return F.coalesce(F.unix_date(day), F.lit(undated)).isin(numbers)
+
+
 def select_days(rows: DataFrame, day: Column, days: Days, keep: bool = True) -> DataFrame:
     """The rows whose `day` is among `days`, or the others if not `keep`."""
-    listed = ", ".join(["NULL", *(f"DATE '{one}'" for one in days if one)])
-    is_among = f"if(_day IS NULL, {None in days}, (_day IN ({listed})) IS TRUE)"
-    return rows.withColumn("_day", day).where(f"{is_among} = {keep}").drop("_day")
+    return rows.where(is_among(day, days) == keep)
 
 
 def span_of(scan: DataFrame, wanted: Column, column: str) -> DataFrame:

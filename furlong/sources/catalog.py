@@ -1,7 +1,7 @@
 """The tables of the batch warehouse, layer by layer.
 
-Merged tables are partitioned by the file day inside their key, not by the race date: a race that
-is put back past midnight changes its date but must stay in its partition.
+Merged tables are dated by the file day inside their key, not by the race date: a race that
+is put back past midnight changes its date but must stay on its day.
 """
 
 from dataclasses import dataclass
@@ -13,17 +13,17 @@ from furlong.sources.warehouse import TableSpec
 
 
 def keyed_by_day(name: str, *key: str) -> TableSpec:
-    """A table whose first key column opens with the file day."""
-    return TableSpec(name, key, partial(key_day, key[0]))
+    """A table whose first key column is a race or runner key. A race shares its runners' bucket."""
+    return TableSpec(name, key, partial(key_day, key[0]), f"substring_index({key[0]}, '_P', 1)")
 
 
 def keyed_by_file(name: str, subject: str, *more_key: str) -> TableSpec:
     """A table whose first key column is the path of a landed file."""
-    return TableSpec(name, ("source_file", *more_key), partial(file_day, subject))
+    return TableSpec(name, ("source_file", *more_key), partial(file_day, subject), "source_file")
 
 
 def run_log(name: str) -> TableSpec:
-    """A table that runs append to, partitioned by the day of the run."""
+    """A table that runs append to, dated by the day of the run."""
     return TableSpec(name, day=partial(utc_date, "run_at"))
 
 
@@ -76,7 +76,7 @@ MARTS = (
     RACE_PROFILES,
 )
 
-FEATURE_STORE = keyed_by_day("feature_store", "race_id", "participant_num")
+FEATURE_STORE = keyed_by_day("feature_store", RUNNER_KEY)
 PREDICTIONS = keyed_by_day("dim_prediction", "race_id", "horse_id")
 REJECTED_PREDICTIONS = keyed_by_day("quarantine_prediction", "race_id", "horse_id")
 TRAINED_MODELS = TableSpec("trained_models", ("model_run",))
@@ -86,6 +86,8 @@ SCORE_CALIBRATION = TableSpec("score_calibration", ("model_run",))
 LOAD_LOG = run_log("load_log")
 CHECK_RESULTS = run_log("check_results")
 DAILY_CHECK_RESULTS = run_log("daily_check_results")
+AUDIT_RESULTS = run_log("audit_results")
+FACT_DIFFERENCES = run_log("fact_differences")
 GATE_DECISIONS = run_log("gate_decisions")
 REJECTED_DELIVERIES = TableSpec("quarantine_deliveries")
 TYPE_VIOLATIONS = TableSpec("type_violations")

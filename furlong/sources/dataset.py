@@ -1,22 +1,20 @@
 """A folder of exported tables, `<name>.parquet` each, on which the ready-made queries run."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.runtime import scratch_path, spread
-from furlong.sources.files import Folder
 from furlong.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Defaults of the ready-made queries: when the export was taken, and the models it holds.
 EXPORTED_AT = datetime(2026, 3, 30, 6, tzinfo=UTC)
 CURRENT_MODEL = "run_04"
 PREVIOUS_MODEL = "run_03"
 
-# Sizes of an export from which a month, and a day, fill Parquet files of a sensible size.
-MONTHLY_PARTITIONS_FROM = 8 * 2**30
-DAILY_PARTITIONS_FROM = 256 * 2**30
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the export lies."""
@@ -29,17 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON documents, ready to be parsed on all cores."""
+    """A table of JSON documents or texts, ready to be worked through on all cores."""
     return spread(read_table(spark, data_dir, name))
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """An empty warehouse in the shared folder, partitioned to suit the size of the export."""
-    size = Folder(spark, data_dir).size()
-    if size >= DAILY_PARTITIONS_FROM:
-        grain = "day"
-    elif size >= MONTHLY_PARTITIONS_FROM:
-        grain = "month"
-    else:
-        grain = "year"
-    return Warehouse(spark, scratch_path(spark, "warehouse"), grain)
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder, for a query that wasn't given one to write into."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    log.info("Writing tables to %s", warehouse.root)
+    return warehouse

@@ -30,11 +30,6 @@ class Folder:
         entries = self._system.globStatus(self._path(pattern)) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob, if any."""
-        entries = self._system.globStatus(self._path(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
-
     def read_text(self, relative: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(relative))

@@ -1,64 +1,60 @@
 """Parquet tables that change all at once or not at all.
 
-A write puts new files into a fresh folder and then publishes a small, numbered manifest that names
-the folders of each partition. Readers follow the last manifest, so they never see half a write, a
-failed job leaves the previous version in place, and a merge can read the table that it replaces.
-Only the partitions that a batch touches are rewritten. Nothing is ever deleted or overwritten.
+A write puts new files into a fresh folder and then publishes a small, numbered manifest. Readers
+follow the last manifest, so they never see half a write, a failed job leaves the previous version
+in place, and a merge can read the table that it replaces. A merge reads and writes only the days,
+or buckets of days, that its batch touches. No file is ever deleted, overwritten or copied along.
 Each table has one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days
-from furlong.operators.merging import incremental_merge, require_schema, select_days
+from furlong.operators.merging import incremental_merge, require_schema
 from furlong.runtime import PARQUET_OPTIONS, no_rows
+from furlong.sources import manifest
 from furlong.sources.files import Folder
+from furlong.sources.manifest import BUCKET, BUCKETS, DAY, GRAINS, VERSION, Files, Manifest, Slice
 
-# How many characters of a day's YYYY-MM-DD form name its partition.
-GRAINS = {"day": 10, "month": 7, "year": 4}
-UNDATED = "undated"
+DEFAULT_GRAIN = "month"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its merge key and the day by which its rows are partitioned.
+    """A table's name, its merge key, the day of a row, and SQL whose hash gives a row's bucket.
 
-    Rows with the same key must have the same day: that is what lets a merge skip other days.
+    Rows with the same key must have the same day and bucket: that lets a merge skip all others.
     """
 
     name: str
     key: tuple[str, ...] = ()
     day: Callable[[], Column] | None = None
+    bucket_by: str | None = None
 
-
-@dataclass
-class Manifest:
-    """One version of a table. `marks` hold the progress of jobs, committed with their data."""
-
-    version: int
-    grain: str
-    schema: dict | None = None
-    partitions: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
-
-    def periods(self, days: Days) -> set[str]:
-        """The names of the partitions that hold `days`."""
-        return {day.isoformat()[: GRAINS[self.grain]] if day else UNDATED for day in days}
+    def cell(self) -> tuple[Column, Column]:
+        """A row's day and bucket."""
+        bucket = f"int(pmod(xxhash64({self.bucket_by}), {BUCKETS}))" if self.bucket_by else "0"
+        return self.day() if self.day else F.expr("date(NULL)"), F.expr(bucket)
 
 
 class Table:
-    """One table of a warehouse. It is created by its first write."""
+    """One table of a warehouse. It is created by its first write.
+
+    Wherever a method takes `days`, a `Slice` narrows them to some buckets.
+    """
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec):
         self.spec = spec
@@ -66,55 +62,59 @@ class Table:
         self._folder = Folder(warehouse.spark, f"{warehouse.root}/{spec.name}")
 
     def version(self) -> int:
-        """The number of writes that the table has seen."""
-        last = self._folder.last_name("_versions/[0-9]*.json")
-        return int(last.removesuffix(".json")) if last else 0
+        """The number of writes that the table has seen, found by bisection and not by listing."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._folder.exists(_manifest_name(version))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unwritten) - 1
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return self.version() > 0
+        return self._folder.exists(_manifest_name(1))
 
     def mark(self, name: str) -> Any:
         """The JSON value last committed under `name`, if any."""
         return self._manifest().marks.get(name)
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The distinct days that `rows` fall on in this table; the calendar bounds their number."""
-        if not self.spec.day:
-            return [] if rows.isEmpty() else [None]
-        return [row[0] for row in rows.select(self.spec.day()).distinct().collect()]
+    def slice_of(self, rows: DataFrame) -> Slice:
+        """The days and buckets that `rows` fall on in this table. The calendar bounds them."""
+        day, bucket = self.spec.cell()
+        buckets = F.bit_or(F.call_function("shiftleft", F.lit(1), bucket))
+        days, buckets = rows.agg(F.collect_set(F.struct(day)), buckets).first()
+        return Slice(frozenset(day for (day,) in days), buckets or 0)
 
     def read(
-        self, days: Days | None = None, *, default_schema: StructType | str | None = None
+        self, days: Days | Slice | None = None, *, default_schema: StructType | str | None = None
     ) -> DataFrame:
         """The current rows, of `days` only if given. Later writes don't change the result.
 
         A table that doesn't exist yet reads as empty in `default_schema`, or else is an error.
         """
-        manifest = self._manifest()
-        if not manifest.version:
-            if default_schema is None:
-                raise FileNotFoundError(f"There is no table at {self._folder.location}.")
-            return no_rows(self._warehouse.spark, default_schema)
-        if days is None:
-            return self._scan(manifest, manifest.partitions)
-        rows = self._scan(manifest, manifest.periods(days))
-        return rows if manifest.grain == "day" else select_days(rows, self.spec.day(), days)
+        current = self._manifest()
+        if current.version:
+            return self._scan(current, None if days is None else Slice.of(days))
+        if default_schema is None:
+            raise FileNotFoundError(f"There is no table at {self._folder.location}.")
+        return no_rows(self._warehouse.spark, default_schema)
 
     def full_refresh(self, rows: DataFrame, *, marks: dict | None = None) -> DataFrame:
         """Replace the table, schema included, and return it as written."""
         previous = self._manifest()
-        emptied = Manifest(previous.version, self._warehouse.grain, marks=previous.marks)
-        return self._commit(emptied, rows, None, marks)
+        emptied = Manifest(previous.version, marks=previous.marks)
+        return self._scan(self._commit(emptied, rows, marks))
 
     def append(self, rows: DataFrame, *, marks: dict | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
-        return self._commit(self._manifest(), rows, None, marks)
+        return self._scan(self._commit(self._manifest(), rows, marks))
 
     def merge(
         self,
         batch: DataFrame,
-        days: Days | None = None,
+        days: Days | Slice | None = None,
         *,
         combine: Combine | None = None,
         marks: dict | None = None,
@@ -122,22 +122,25 @@ class Table:
         """Replace the stored rows whose key is in `batch` and add the rest.
 
         `combine(stored, batch)` can state another rule. Giving the batch's `days` saves the pass
-        that finds them. A batch whose columns or types differ from the table's is refused.
+        that finds them. A batch with a row outside them, or with other columns or types than the
+        table's, is refused.
         """
-        manifest = self._manifest()
-        if manifest.version:
-            require_schema(batch, StructType.fromJson(manifest.schema), self.spec.name)
-            periods = manifest.periods(self.days_of(batch) if days is None else days)
-            if not periods and not marks:
+        current = self._manifest()
+        stated = None if days is None else Slice.of(days)
+        if current.version:
+            require_schema(batch, StructType.fromJson(current.schema), self.spec.name)
+            # A key with a null replaces nothing, so its row is added without reading its day.
+            part = stated or self.slice_of(batch if combine else batch.dropna(subset=self.spec.key))
+            if not part.days and not marks and batch.isEmpty():
                 return
-            stored = self._scan(manifest, periods)
+            stored, current = self._scan(current, part), current.without(part)
         else:
-            periods, stored = None, batch.limit(0)
+            stored = batch.limit(0)
         if combine:
             merged = combine(stored, batch)
         else:
             merged = incremental_merge(stored, batch, self.spec.key)
-        self._commit(manifest, merged, periods, marks)
+        self._commit(current, merged, marks, stated)
 
     def update(self, rows: DataFrame, days: Days | None, *, marks: dict | None = None) -> None:
         """Merge the rows of `days` by key, or replace the table if `days` is None."""
@@ -147,95 +150,101 @@ class Table:
             self.merge(rows, days, marks=marks)
 
     def replace_days(
-        self, rows: DataFrame, days: Days | None, *, marks: dict | None = None
+        self, rows: DataFrame, days: Days | Slice | None, *, marks: dict | None = None
     ) -> None:
-        """Make `rows` the whole content of `days`, or of the table if `days` is None."""
-
-        def swap(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            if self._manifest().grain == "day":
-                return batch
-            return batch.unionByName(select_days(stored, self.spec.day(), days, keep=False))
+        """Make `rows` the whole content of `days`, or of the table if `days` is None.
 
+        Replacing days by their own rows gathers the small files that a stream has left.
+        """
         if days is None:
             self.full_refresh(rows, marks=marks)
         else:
-            self.merge(rows, days, combine=swap, marks=marks)
+            self.merge(rows, days, combine=lambda _, batch: batch, marks=marks)
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions and failed writes used, for a retention policy.
 
         Ask while nothing writes to the table, as an unfinished write looks like a failed one.
         """
-        used = {name for folders in self._manifest().partitions.values() for name in folders}
+        used = {files.folder for files in self._manifest().files}
         found = self._folder.matches("data/*/period=*" if self.spec.day else "data/*")
         return [f"{self._folder.location}/{name}" for name in found if name not in used]
 
     def _manifest(self) -> Manifest:
-        version = self.version()
-        if not version:
-            return Manifest(0, self._warehouse.grain)
-        return Manifest(**json.loads(self._folder.read_text(f"_versions/{version:010}.json")))
-
-    def _scan(self, manifest: Manifest, periods: Collection[str]) -> DataFrame:
-        folders = [name for period in periods for name in manifest.partitions.get(period, [])]
-        return self._read_folders(StructType.fromJson(manifest.schema), folders)
+        if not (version := self.version()):
+            return Manifest()
+        return Manifest.from_json(self._folder.read_text(_manifest_name(version)))
 
-    def _read_folders(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+    def _scan(self, version: Manifest, part: Slice | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        folders = version.files_of(part) if part else version.files
         if not folders:
             return no_rows(self._warehouse.spark, schema)
-        paths = [f"{self._folder.location}/{name}" for name in sorted(folders)]
-        return self._warehouse.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write_files(self, rows: DataFrame, grain: str) -> dict[str, str]:
-        """Write `rows` into a fresh folder and return the subfolder of each partition."""
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self._folder.location}/{folder}"
+        paths = [f"{self._folder.location}/{files.folder}" for files in folders]
+        placed = schema.add(DAY, "integer").add(BUCKET, "integer").add(VERSION, "long")
+        rows = self._warehouse.spark.read.schema(placed).parquet(*paths, recursiveFileLookup=True)
+        wanted = f"{part.condition() if part else 'true'} AND {manifest.is_live(folders)}"
+        return rows.where(wanted).drop(DAY, BUCKET, VERSION)
+
+    def _write_files(self, rows: DataFrame, version: int) -> tuple[Files, ...]:
+        """Write `rows` into a fresh folder, with a subfolder per period, in the order of days."""
+        folder, grain = f"data/{uuid.uuid4().hex}", self._warehouse.grain
+        path, (day, bucket) = f"{self._folder.location}/{folder}", self.spec.cell()
+        day_number = F.coalesce(F.unix_date(day) + date(1970, 1, 1).toordinal(), F.lit(0))
+        placed = rows.withColumns({DAY: day_number, BUCKET: bucket, VERSION: F.expr(f"{version}L")})
         if not self.spec.day:
-            rows.write.options(**PARQUET_OPTIONS).parquet(path)
-            return {UNDATED: folder}
-        period = F.substring(self.spec.day().cast("string"), 1, GRAINS[grain])
-        labelled = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
+            placed.write.options(**PARQUET_OPTIONS).parquet(path)
+            buckets = manifest.ALL_BUCKETS if self.spec.bucket_by else 1
+            return (Files(folder, version, {0: (buckets, buckets)}),)
+
+        name = f"left(string(date_add(DATE '0001-01-01', {DAY} - 1)), {GRAINS[grain]})"
+        placed = placed.selectExpr("*", f"if({DAY} = 0, '{manifest.UNDATED}', {name}) AS period")
+        seen, cells = Observation(), F.expr(f"collect_set({DAY} * {BUCKETS} + {BUCKET}) AS cells")
         # Rebalancing gives a small period one file and splits a large one over many tasks.
-        writer = labelled.hint("rebalance", "period").write.options(**PARQUET_OPTIONS)
-        writer.partitionBy("period").parquet(path)
-        return {name.partition("=")[2]: name for name in self._folder.matches(f"{folder}/period=*")}
+        placed = placed.hint("rebalance", "period").observe(seen, cells)
+        writer = placed.sortWithinPartitions("period", DAY, BUCKET).write.partitionBy("period")
+        writer.options(**PARQUET_OPTIONS).parquet(path)
+        periods = defaultdict(dict)
+        for day, own in groupby(sorted(seen.get["cells"]), lambda cell: cell // BUCKETS):
+            buckets = sum(1 << cell % BUCKETS for cell in own)
+            periods[f"{folder}/period={manifest.period(day, grain)}"][day] = buckets, buckets
+        return tuple(Files(subfolder, version, days) for subfolder, days in periods.items())
 
     def _commit(
-        self, base: Manifest, rows: DataFrame, replaced: set[str] | None, marks: dict | None
-    ) -> DataFrame:
-        """Publish the version after `base`, with `rows` added or in place of `replaced` periods."""
+        self, base: Manifest, rows: DataFrame, marks: dict | None, within: Slice | None = None
+    ) -> Manifest:
+        """Publish `base` and `rows` as the next version, and return a manifest of `rows` alone."""
         schema = StructType.fromJson(base.schema) if base.schema else rows.schema
         require_schema(rows, schema, self.spec.name)
-        written = self._write_files(rows, base.grain)
-        if replaced is not None and not written.keys() <= replaced:
+        version = base.version + 1
+        written = self._write_files(rows, version)
+        if within and not _lie_within(written, within):
             raise ValueError(f"The batch for {self.spec.name} has rows outside its stated days.")
-        partitions = {
-            period: folders
-            for period, folders in base.partitions.items()
-            if period not in (replaced or ())
-        }
-        for period, folder in written.items():
-            partitions[period] = [*partitions.get(period, []), folder]
-        manifest = Manifest(
-            base.version + 1, base.grain, schema.jsonValue(), partitions, base.marks | (marks or {})
-        )
-        self._folder.publish_text(
-            f"_versions/{manifest.version:010}.json", json.dumps(asdict(manifest))
-        )
-        return self._read_folders(schema, written.values())
+        marks = base.marks | (marks or {})
+        whole = Manifest(version, schema.jsonValue(), base.files + written, marks)
+        self._folder.publish_text(_manifest_name(version), whole.to_json())
+        return Manifest(version, whole.schema, written)
+
+
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:010}.json"
+
+
+def _lie_within(written: Sequence[Files], part: Slice) -> bool:
+    return not Manifest(files=tuple(written)).without(part).files
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables: `warehouse[spec]` is the table that `spec` describes.
 
-    New and fully refreshed tables are partitioned by `grain`. Choose month or year where a day's
-    rows would make very small files.
+    `grain` says which days of one write may share a file. It changes no result, and not what a
+    merge rewrites. Choose day where one day of a rebuild fills many files by itself.
     """
 
     spark: SparkSession
     root: str
-    grain: str = "day"
+    grain: str = DEFAULT_GRAIN
 
     def __post_init__(self):
         if self.grain not in GRAINS:
@@ -244,7 +253,7 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
-    def create_views(self, specs: Iterable[TableSpec]) -> None:
-        """Make the current version of each table available to `spark.sql` under its name."""
+    def create_views(self, specs: Iterable[TableSpec], days: Days | None = None) -> None:
+        """Make each table available to `spark.sql` under its name; dated ones for `days` only."""
         for spec in specs:
-            self[spec].read().createOrReplaceTempView(spec.name)
+            self[spec].read(days if spec.day else None).createOrReplaceTempView(spec.name)

@@ -5,12 +5,15 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furlong.operators.loading import RAW_SCHEMA
 from furlong.scoring.alignment import FeatureList
+from furlong.sources.manifest import VERSION
+from furlong.sources.warehouse import TableSpec, Warehouse
 
 DAY = date(2026, 4, 15)
 NOON_MILLIS = 1_776_254_400_000
@@ -36,11 +39,22 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, sorted with nulls first. Instants come back in UTC."""
-    table = (rows.selectExpr(*columns) if columns else rows).toArrow()
+    return sorted_rows((rows.selectExpr(*columns) if columns else rows).toArrow())
+
+
+def sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows of an Arrow table, sorted with nulls first."""
     found = zip(*(column.to_pylist() for column in table.columns))
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_of_last_write(warehouse: Warehouse, spec: TableSpec, column: str) -> list:
+    """One column of all that the last write to a table put on disk."""
+    files = [str(file) for file in Path(warehouse.root, spec.name).rglob("*.parquet")]
+    is_last = [(VERSION, "=", warehouse[spec].version())]
+    return pq.read_table(files, filters=is_last, partitioning=None)[column].to_pylist()
+
+
 def race(number, meeting=1, **fields) -> dict:
     """A race that passes every check."""
     defaults = {

@@ -7,30 +7,47 @@ import pytest
 
 from furlong.features.duels import FIELD_SIZE_SETTING
 from furlong.operators.groups import GROUP_ROWS_SETTING
-from furlong.runtime import build_session
+from furlong.runtime import BROADCAST_BYTES_SETTING, build_session
 from furlong.sources.warehouse import Warehouse
 from tests.hot_tables import write_hot_tables
 
+# The second export is a small one with nulls, repeated rows and repeated keys.
+DEFAULT_EXPORTS = ["sf0.01", "odd"]
+
 
 def pytest_addoption(parser):
-    parser.addoption("--export", action="append", help="a folder in TEST_DATA_DIR; sf0.01 if none")
+    parser.addoption("--export", action="append", help="a folder in TEST_DATA_DIR")
 
 
 def pytest_generate_tests(metafunc):
     if "export_name" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--export", None) or ["sf0.01"]
+        names = metafunc.config.getoption("--export", None) or DEFAULT_EXPORTS
         metafunc.parametrize("export_name", names, scope="session")
 
 
+def exports_folder() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def export(export_name) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], export_name))
+    folder = exports_folder() / export_name
+    if export_name == "odd" and not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no export of odd rows")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
-def hot_export(tmp_path_factory) -> str:
+def smallest_export() -> str:
+    return str(exports_folder() / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def hot_export(tmp_path_factory, smallest_export) -> str:
     folder = tmp_path_factory.mktemp("hot")
-    write_hot_tables(Path(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_hot_tables(Path(smallest_export), folder)
     return str(folder)
 
 
@@ -77,3 +94,10 @@ def group_sizes(request, settings):
     """Runs a test twice: as usual, and with limits so low that its groups count as oversize."""
     if request.param == "split":
         settings({GROUP_ROWS_SETTING: 1, FIELD_SIZE_SETTING: 4})
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def broadcast_limit(request, settings):
+    """Runs a test twice: as usual, and as if nothing were small enough to broadcast."""
+    if request.param == "shuffled":
+        settings({BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})

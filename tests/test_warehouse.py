@@ -11,8 +11,8 @@ from furlong.operators.merging import SchemaMismatch
 from furlong.runtime import concurrently, materialize, shared_folder, temporary_rows
 from furlong.sources.catalog import keyed_by_day
 from furlong.sources.files import Folder
-from furlong.sources.warehouse import GRAINS
-from tests.builders import frame, tuples
+from furlong.sources.manifest import GRAINS
+from tests.builders import frame, rows_of_last_write, tuples
 
 SPEC = keyed_by_day("results", "race", "horse")
 SCHEMA = "race STRING, horse STRING, place INT"
@@ -22,8 +22,9 @@ STORED = [(None, "A", 0), (FIRST, "A", 1), (FIRST, "B", 2), (SECOND, "A", 3)]
 
 @pytest.fixture
 def table(spark, warehouse):
-    warehouse[SPEC].full_refresh(frame(spark, SCHEMA, STORED))
-    return warehouse[SPEC]
+    by_day = replace(warehouse, grain="day")[SPEC]
+    by_day.full_refresh(frame(spark, SCHEMA, STORED))
+    return by_day
 
 
 @pytest.mark.parametrize("grain", GRAINS)
@@ -84,12 +85,46 @@ def test_a_batch_with_other_columns_or_types_is_refused(spark, table, schema):
     assert table.version() == 1
 
 
-def test_a_batch_that_strays_from_its_stated_days_is_refused(spark, table):
-    with pytest.raises(ValueError, match="outside its stated days"):
-        table.merge(frame(spark, SCHEMA, [(SECOND, "A", 7)]), [date(2026, 4, 15)])
+@pytest.mark.parametrize("grain", GRAINS)
+def test_a_batch_that_strays_from_its_stated_days_is_refused(spark, warehouse, grain):
+    table = replace(warehouse, grain=grain)[SPEC]
+    table.full_refresh(frame(spark, SCHEMA, STORED))
+    for write in (table.merge, table.replace_days):
+        with pytest.raises(ValueError, match="outside its stated days"):
+            write(frame(spark, SCHEMA, [(SECOND, "A", 7)]), [date(2026, 4, 15)])
     assert tuples(table.read()) == STORED
 
 
+@pytest.mark.parametrize("grain", GRAINS)
+def test_a_merge_writes_only_its_own_bucket_of_its_own_day(spark, warehouse, grain):
+    table = replace(warehouse, grain=grain)[SPEC]
+    races = [f"2026-04-{day}_R1C{number}" for day in (15, 16) for number in range(1, 49)]
+    table.full_refresh(frame(spark, SCHEMA, [(race, "A", 0) for race in [None, *races]]))
+    for place in (1, 2):
+        table.merge(frame(spark, SCHEMA, [(FIRST, "A", place), (None, "A", place)]))
+        written = rows_of_last_write(warehouse, SPEC, "race")
+        assert written.count(None) == 1
+        assert {FIRST} <= set(written) - {None} <= set(races[:48]) and len(written) < 10
+    orphans = [(None, "A", place) for place in (0, 1, 2)]
+    assert tuples(table.read()) == orphans + [(r, "A", 2 * (r == FIRST)) for r in sorted(races)]
+
+
+def test_reading_a_day_lists_only_its_own_period_and_filters_in_the_scan(spark, warehouse, capsys):
+    warehouse[SPEC].full_refresh(frame(spark, SCHEMA, [*STORED, ("2026-05-01_R1C1", "A", 4)]))
+    day = warehouse[SPEC].read([date(2026, 4, 16)])
+    day.explain("formatted")
+    assert "EqualTo(_day," in capsys.readouterr().out
+    assert len(day.inputFiles()) == 1
+    assert tuples(day) == [(SECOND, "A", 3)]
+
+
+def test_the_last_version_is_found_among_any_number(spark, warehouse):
+    folder = Folder(spark, f"{warehouse.root}/{SPEC.name}")
+    for version in range(10):
+        assert warehouse[SPEC].version() == version
+        folder.publish_text(f"_versions/{version + 1:010}.json", "")
+
+
 def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, table):
     def overtaken(stored, batch):
         table.append(frame(spark, SCHEMA, [(SECOND, "Z", 4)]))
