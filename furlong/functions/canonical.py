@@ -6,18 +6,22 @@ respell numbers, so that `17.0` and `17` would share a hash.
 """
 
 import json
+import sys
 from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from furlong.runtime import ship_with_tasks
 
 # Top-level keys that the source stamps anew on every fetch.
 VOLATILE_KEYS = ("cached", "timestampApi")
 
+# Python's parser stops at about ten thousand levels of nesting. Spelling has to get as deep.
+_RECURSION_LIMIT = 50_000
+
 _LITERALS = {None: "null", True: "true", False: "false"}
 
 
@@ -36,22 +40,35 @@ def _spell(value) -> str:
         members = [f"{encode_basestring(key)}: {_spell(value[key])}" for key in sorted(value)]
         return "{" + ", ".join(members) + "}"
     if kind is list:
-        return "[" + ", ".join(map(_spell, value)) + "]"
+        return "[" + ", ".join([_spell(element) for element in value]) + "]"
     return _LITERALS[value]
 
 
-def _canonical_bytes(content: bytes | None, dropped_keys: tuple[str, ...]) -> bytes | None:
+def _parse(content: bytes | None) -> list:
+    """A list of the one JSON value that `content` is, or an empty list if it is anything else."""
+    hooks = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": _refuse}
     try:
-        text = (content or b"").decode()
-        value = json.loads(
-            text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
-        )
-        if not isinstance(value, dict):
-            return None
-        kept = {key: member for key, member in value.items() if key not in dropped_keys}
-        return _spell(kept).encode(errors="backslashreplace")
+        return [json.loads(content.decode(), **hooks)] if content else []
     except (ValueError, RecursionError):
-        return None
+        return []
+
+
+def _canonical_bytes(content: bytes | None, dropped_keys: tuple[str, ...]) -> bytes | None:
+    match _parse(content):
+        case [dict() as members]:
+            kept = {key: member for key, member in members.items() if key not in dropped_keys}
+            return _spell(kept).encode(errors="backslashreplace")
+    return None
+
+
+def is_readable(content: Column) -> Column:
+    """Whether some bytes are strict UTF-8 and exactly one JSON value, with parts of any size."""
+
+    @F.arrow_udf(BooleanType())
+    def readable(files: pa.Array) -> pa.Array:
+        return pa.array([bool(_parse(file)) for file in files.to_pylist()], pa.bool_())
+
+    return readable(content)
 
 
 def canonical_text(content: Column | str, dropped_keys: tuple[str, ...] = VOLATILE_KEYS) -> Column:
@@ -59,6 +76,7 @@ def canonical_text(content: Column | str, dropped_keys: tuple[str, ...] = VOLATI
 
     @F.arrow_udf(StringType())
     def canonical(files: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
         texts = [_canonical_bytes(file, dropped_keys) for file in files.to_pylist()]
         return pa.array(texts, pa.string())
 

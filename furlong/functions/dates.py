@@ -20,10 +20,14 @@ RUN_DAY_PATTERN = "([0-9]{2})([0-9]{2})([1-9][0-9]{3})"
 Days = Collection[date | None]
 
 
+def is_in_calendar(epoch_millis: str) -> str:
+    """SQL for whether epoch milliseconds are an instant that has a date."""
+    return f"({epoch_millis} BETWEEN {EARLIEST_MILLIS} AND {LATEST_MILLIS})"
+
+
 def start_instant(epoch_millis: str) -> Column:
-    """Epoch milliseconds as an instant; null, not an error, outside the calendar."""
-    in_calendar = f"{epoch_millis} BETWEEN {EARLIEST_MILLIS} AND {LATEST_MILLIS}"
-    return F.expr(f"timestamp_millis(if({in_calendar}, {epoch_millis}, NULL))")
+    """Epoch milliseconds as an instant; null outside the calendar, which cleaning reports."""
+    return F.expr(f"timestamp_millis(if({is_in_calendar(epoch_millis)}, {epoch_millis}, NULL))")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -3,14 +3,37 @@
 Spark's parser stops after the first value, so it takes `{"a": 1} junk` for a document. The text
 is therefore parsed inside an envelope, `[<text>, <hash of text>]`. The hash comes out as the second
 element only if the text was exactly one JSON value.
+
+That parser also respells numbers: `1.50` loses a digit and `1e400` becomes infinite. So any number
+but a short whole one can be disguised as a marked string before parsing, and restored afterwards.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from furlong.functions.canonical import is_readable
+
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 
+_NUMBER_MARK = "~number-7f3a91c4e2d8~"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_WHOLE_NUMBER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Each match runs from the end of the last one, over whole strings, up to a number that is no key.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_WHOLE_NUMBER})*+)({_NUMBER})(?!\s*+:)'
+
+
+def protect_numbers(text: str) -> Column:
+    """JSON `text` in which no parser can change the spelling of a number. Broken text stays so."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: str) -> str:
+    """SQL that undoes `protect_numbers` in a piece of JSON, or in the text of a single value."""
+    restored = f"""regexp_replace({text}, '"?{_NUMBER_MARK}([^"]*)"?', '$1')"""
+    return f"if(contains({text}, '{_NUMBER_MARK}'), {restored}, {text})"
+
 
 def envelope(text: str) -> Column:
     """`text` parsed inside its envelope. Keep it in a column to read several paths from it."""
@@ -32,10 +55,10 @@ def value_at(text: str, parsed: Column | str, path: str, data_type: str) -> Colu
 
 
 def json_type(value: str) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
+    """The JSON type of a variant: string, number (protected or not), boolean, null, array, object."""
     return F.expr(f"""
         CASE substring_index(schema_of_variant({value}), '<', 1)
-            WHEN 'STRING' THEN 'string'
+            WHEN 'STRING' THEN if(startswith(string({value}), '{_NUMBER_MARK}'), 'number', 'string')
             WHEN 'BOOLEAN' THEN 'boolean'
             WHEN 'VOID' THEN 'null'
             WHEN 'ARRAY' THEN 'array'
@@ -46,12 +69,17 @@ def json_type(value: str) -> Column:
 
 
 def rejection_reason(content: str) -> Column:
-    """Why the bytes in `content` are not a JSON object in strict UTF-8; null if they are one."""
+    """Why the bytes in `content` are not a JSON object in strict UTF-8; null if they are one.
+
+    Every load and report judges files by this. Spark's parser vouches for nearly all of them. It
+    also refuses very long numbers, keys and strings, so what it refuses gets a second reading.
+    """
     text = f"CAST({content} AS STRING)"
+    refused = F.when(is_one_value(text), F.lit(b"0")).otherwise(F.col(content))
     return (
         F.when(F.isnull(content), "missing")
         .when(F.expr(f"length({content}) = 0"), "empty")
         .when(F.expr(f"NOT is_valid_utf8({text})"), "not_utf8")
-        .when(~is_one_value(text), NOT_JSON)
+        .when(~is_readable(refused), NOT_JSON)
         .when(F.expr(rf"NOT {text} RLIKE r'^\s*\{{'"), NOT_OBJECT)
     )

@@ -3,6 +3,7 @@
 Each takes `by`, columns whose groups are checked apart from each other in the same pass.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from furlong.operators.groups import summarize
 from furlong.operators.merging import require_schema, union_all
 
+log = logging.getLogger(__name__)
+
 
 class ChecksFailed(RuntimeError):
     """Data broke a declared rule, and the caller asked to be strict."""
@@ -25,6 +28,16 @@ class Rules:
     unique: Sequence[str] = ()
     references: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns of the table that the rules read."""
+        return {*self.not_null, *self.unique, *self.references}
+
+    def listed(self) -> list[tuple[str, str]]:
+        """Each rule as its column and its name in a report."""
+        named = {"not_null": self.not_null, "unique": self.unique, "relationships": self.references}
+        return [(column, rule) for rule, columns in named.items() for column in columns]
+
 
 def check_not_null(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The number of null rows, as `failures`, for each `column_name`, from one scan."""
@@ -53,7 +66,7 @@ def quality_report(
     """One row per table, column and rule with its number of `failures`, zeros included.
 
     `unique` counts the repeated values; the other rules count rows. Rules that need a table which
-    is not among `tables` are left out.
+    is not among `tables` are left out, with a warning.
     """
     parts = []
 
@@ -76,6 +89,8 @@ def quality_report(
             if parent in tables:
                 orphans = check_relationship(rows, column, tables[parent], parent_column, by)
                 report(name, "relationships", f"'{column}'", total(rows, orphans, "sum(n_records)"))
+            else:
+                log.warning("%s.%s is not checked, as %s is absent.", name, column, parent)
     return union_all(parts)
 
 

@@ -1,5 +1,7 @@
 """From staged rows to the clean tables: one row per key, with horse ids, rates and outcomes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from furlong.runtime import materialize
 
 SIRE = "participant_nom_pere_normalized"
 DAM = "participant_nom_mere_normalized"
+HORSE_ID_INPUTS = {f"participant_{name}" for name in ("id_cheval", "nom", "nom_pere", "nom_mere")}
 
 CLEAN_RACE_COLUMNS = """
     course_id_naturel raw_id source_file file_hash ingested_at date_str course_heure_depart_ts
@@ -97,15 +100,15 @@ def outcome_flags(runners: DataFrame) -> DataFrame:
     )
 
 
-def clean_races(staged: DataFrame) -> DataFrame:
-    """Staged races with their start instant and local date, in the clean table's columns."""
+def clean_races(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged races with their start instant and local date: the clean columns, and those to `keep`."""
     start = start_instant("course_heure_depart")
     dated = staged.withColumns({"course_heure_depart_ts": start, "course_date": race_date(start)})
-    return dated.selectExpr(*CLEAN_RACE_COLUMNS)
+    return dated.selectExpr(*CLEAN_RACE_COLUMNS, *keep)
 
 
-def clean_runners(staged: DataFrame) -> DataFrame:
-    """Staged runners with horse id, rates, odds and outcome, in the clean table's columns."""
+def clean_runners(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged runners with horse id, rates, odds and outcome: the clean columns, and any to `keep`."""
     enriched = outcome_flags(career_rates(resolve_horse_id(staged)))
     return enriched.withColumns(
         {
@@ -113,4 +116,4 @@ def clean_runners(staged: DataFrame) -> DataFrame:
             "participant_cote_directe": rounded_odds("participant_cote_directe"),
             "participant_cote_reference": rounded_odds("participant_cote_reference"),
         }
-    ).selectExpr(*CLEAN_RUNNER_COLUMNS)
+    ).selectExpr(*CLEAN_RUNNER_COLUMNS, *keep)

@@ -3,6 +3,10 @@
 Each document is parsed into a variant and cast, in one pass, to structs that hold every declared
 field as text. The types are then cast from that text, so `"12"` fits an int and `1.7` doesn't. A
 row with a value that doesn't fit is a *misfit*: it is set aside and never fails its load.
+
+A document that Spark can't parse gives one row with `element_num` 0, of which `fits` is null, so
+that it reaches the quarantine. It is broken, or has a key of over 50,000 characters, a string of
+over 20 million, or 1,000 levels of nesting.
 """
 
 from collections.abc import Sequence
@@ -54,7 +58,7 @@ def _text_struct(fields: Sequence[Field], **extra: str) -> str:
 
 
 def _list_at(path: str, element_type: str) -> Column:
-    return json_text.value_at("json_data", "_parsed", f".{path}", f"array<{element_type}>")
+    return json_text.value_at("_text", "_parsed", f".{path}", f"array<{element_type}>")
 
 
 def _texts_at(document: Column | str, path: str, wanted: bool) -> Column:
@@ -70,13 +74,24 @@ def _texts_at(document: Column | str, path: str, wanted: bool) -> Column:
     return texts
 
 
-def _explode(documents: DataFrame, elements: Column, *members: str) -> DataFrame:
-    """One row per struct in `elements`, numbered from 1 in `element_num`."""
+def _explode(documents: DataFrame, elements: Column, name: str, element_type: str) -> DataFrame:
+    """One row per struct in `elements`, numbered from 1, whose `value` is cast and called `name`.
+
+    An object's `text` keeps its order of keys. Splitting a list unquotes its strings and drops its
+    nulls, so other elements take their text from the value.
+    """
     carried = [column for column in documents.columns if column != "json_data"]
+    is_unparsed = F.isnotnull("_text") & ~json_text.is_one_value("_text", "_parsed")
+    text = f"if({name} IS NULL, coalesce(to_json(value), 'null'), text)"
     return (
-        documents.withColumn("_parsed", json_text.envelope("json_data"))
-        .select(*carried, F.posexplode(elements))
-        .selectExpr(*carried, "pos + 1 AS element_num", *(f"col.{name}" for name in members))
+        documents.withColumn("_text", json_text.protect_numbers("json_data"))
+        .withColumn("_parsed", json_text.envelope("_text"))
+        .select(*carried, F.posexplode(F.when(is_unparsed, F.lit([None])).otherwise(elements)))
+        .selectExpr(*carried, "if(col IS NULL, 0, pos + 1) AS element_num", "col.*")
+        .withColumn(name, F.try_variant_get("value", "$", element_type))
+        .withColumn("text", F.expr(f"if(element_num = 0, NULL, {text})"))
+        .withColumn("text", F.expr(json_text.restore_numbers("text")))
+        .drop("value")
     )
 
 
@@ -87,24 +102,24 @@ def explode_races(
 
     The other columns of `documents` are joined by `element_num`, `meeting`, `race` and, on request,
     the race's JSON `text`. `race` has the declared fields as text, unless `race_type` says
-    otherwise. An unreadable document, or a list that is missing or no array, gives no rows.
+    otherwise. A null document, or a list that is missing or no array, gives no rows.
     """
-    courses = f"array<{race_type or _text_struct(RACE_FIELDS)}>"
 
     def races_of(meeting: Column, meeting_text: Column) -> Column:
         header = meeting.dropFields("courses").alias("meeting")
         return F.zip_with(
             meeting["courses"],
             _texts_at(meeting_text, "courses", with_text),
-            lambda race, text: F.struct(header, race.alias("race"), text.alias("text")),
+            lambda race, text: F.struct(header, race.alias("value"), text.alias("text")),
         )
 
     by_meeting = F.zip_with(
-        _list_at("programme.reunions", _text_struct(MEETING_FIELDS, courses=courses)),
-        _texts_at("json_data", "programme.reunions", with_text),
+        _list_at("programme.reunions", _text_struct(MEETING_FIELDS, courses="array<variant>")),
+        _texts_at("_text", "programme.reunions", with_text),
         races_of,
     )
-    return _explode(documents, F.flatten(F.array_compact(by_meeting)), "meeting", "race", "text")
+    races = F.flatten(F.array_compact(by_meeting))
+    return _explode(documents, races, "race", race_type or _text_struct(RACE_FIELDS))
 
 
 def explode_runners(
@@ -112,18 +127,11 @@ def explode_runners(
 ) -> DataFrame:
     """One row per element of `participants[]`, as `runner`; otherwise like `explode_races`."""
     runners = F.zip_with(
-        _list_at("participants", runner_type or _text_struct(RUNNER_FIELDS)),
-        _texts_at("json_data", "participants", with_text),
-        lambda runner, text: F.struct(runner.alias("runner"), text.alias("text")),
+        _list_at("participants", "variant"),
+        _texts_at("_text", "participants", with_text),
+        lambda runner, text: F.struct(runner.alias("value"), text.alias("text")),
     )
-    return _explode(documents, runners, "runner", "text")
-
-
-def _element_json(element: str) -> Column:
-    """The element's `text` as JSON. Splitting a list unquotes its strings and drops its nulls."""
-    is_json = F.isnotnull(element) | json_text.is_one_value("text")
-    requoted = F.expr("coalesce(to_json(CAST(text AS VARIANT)), 'null')")
-    return F.when(is_json, F.col("text")).otherwise(requoted)
+    return _explode(documents, runners, "runner", runner_type or _text_struct(RUNNER_FIELDS))
 
 
 def _texts_by_column(texts: dict[str, str]) -> str:
@@ -139,29 +147,37 @@ def _typed(elements: DataFrame, **fields_by_struct: Sequence[Field]) -> DataFram
     Two maps hold the text of the offending values by column: `misfits`, and `overflows` for those
     that fit here but won't in the clean table.
     """
-    values, misfits, overflows = [], {}, {}
+    texts, values, misfits, overflows = {}, [], {}, {}
     for struct, fields in fields_by_struct.items():
         for field in fields:
-            column, text = field.column, f"{struct}.{field.path}"
-            cast = f"to_json({text})" if field.type == JSON else f"try_cast({text} AS {field.type})"
-            values.append(f"{cast} AS {column}")
+            column, text, found = field.column, f"_{field.column}", f"{struct}.{field.path}"
+            is_json = field.type == JSON
+            texts[text] = json_text.restore_numbers(f"to_json({found})" if is_json else found)
+            values.append(f"try_cast({text} AS {'string' if is_json else field.type}) AS {column}")
             if field.can_misfit:
                 misfits[column] = f"if({column} IS NULL, {text}, NULL)"
             if field.clean_type:
                 narrowed = f"try_cast({column} AS {field.clean_type})"
                 overflows[column] = f"if({column} IS NOT NULL AND {narrowed} IS NULL, {text}, NULL)"
     return (
-        elements.selectExpr("*", *values)
+        elements.selectExpr("*", *(f"{sql} AS {name}" for name, sql in texts.items()))
+        .selectExpr("*", *values)
         .selectExpr(
             "*",
-            f"coalesce({', '.join(misfits.values())}) IS NULL AS fits",
+            f"if(element_num = 0, NULL, coalesce({', '.join(misfits.values())}) IS NULL) AS fits",
             f"{_texts_by_column(misfits)} AS misfits",
             f"{_texts_by_column(overflows)} AS overflows",
         )
-        .drop("text", *fields_by_struct)
+        .drop("text", *texts, *fields_by_struct)
     )
 
 
+def staged_field(element_json: str, column: str) -> Column:
+    """A staged column that the clean table lacks, read again from the JSON of its race or runner."""
+    [field] = (field for field in RACE_FIELDS + RUNNER_FIELDS if field.column == column)
+    return F.get_json_object(element_json, f"$.{field.path}").try_cast(field.type)
+
+
 def file_name_metadata(runner_lists: DataFrame) -> DataFrame:
     """Add the day, meeting, race number and race key that only a runner list's name tells."""
     return runner_lists.withColumns(
@@ -180,7 +196,7 @@ def flatten_races(raw: DataFrame, *, with_json: bool = True) -> DataFrame:
     """
     dated = raw.withColumnRenamed("id", "raw_id").withColumn("_day", keys.file_day("course"))
     races = explode_races(dated, with_text=with_json).withColumn(
-        "course_json", _element_json("race") if with_json else F.expr("string(NULL)")
+        "course_json", F.col("text") if with_json else F.expr("string(NULL)")
     )
     natural_key = keys.race_key("_day", "course_num_reunion", "course_num_ordre")
     return (
@@ -194,7 +210,7 @@ def flatten_runners(raw: DataFrame, *, with_json: bool = True) -> DataFrame:
     """Every listed runner with its staged columns, `element_num`, `fits` and `misfits`."""
     named = file_name_metadata(raw.withColumnRenamed("id", "raw_id"))
     runners = explode_runners(named, with_text=with_json).withColumn(
-        "participant_json", _element_json("runner") if with_json else F.expr("string(NULL)")
+        "participant_json", F.col("text") if with_json else F.expr("string(NULL)")
     )
     natural_key = keys.runner_key(RACE_KEY, "participant_num")
     return _typed(runners, runner=RUNNER_FIELDS).withColumn(RUNNER_KEY, natural_key)

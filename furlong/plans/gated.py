@@ -44,7 +44,7 @@ def gated_refresh(
         def stage(entity: Entity) -> DataFrame:
             dated = raw[entity.feed].where(entity.feed.raw.day().isNotNull())
             rows = entity.stage(dated)
-            misfits = entity.rejects(rows.where("NOT fits"))
+            misfits = entity.rejects(rows.where("fits IS NOT TRUE"))
             run.record(partial(warehouse[entity.feed.rejected_rows].merge, misfits))
             return _with_day(entity, rows)
 

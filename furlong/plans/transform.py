@@ -1,13 +1,13 @@
 """From the raw documents, through staging, to the clean races and runners."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from furlong.functions.dates import Days
+from furlong.functions.dates import Days, is_in_calendar
 from furlong.operators import cleaning, staging
 from furlong.operators.merging import select_days
 from furlong.plans.run import Run, days_to_run
@@ -18,7 +18,10 @@ from furlong.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Entity:
-    """How races, or runners, are staged and cleaned, and what reports call the two results."""
+    """How races, or runners, are staged and cleaned, and what reports call the two results.
+
+    `loses_value` is SQL for the rows that are cleaned, but with a value that has to become null.
+    """
 
     feed: Feed
     staged_name: str
@@ -26,25 +29,39 @@ class Entity:
     flatten: Callable[..., DataFrame]
     clean: Callable[[DataFrame], DataFrame]
     columns_used: frozenset[str]
+    loses_value: str = "false"
 
     @property
     def key(self) -> str:
         """The natural key."""
         return self.feed.clean.key[0]
 
-    def stage(self, raw: DataFrame, *, with_json: bool = True) -> DataFrame:
-        """Parse `raw` once and keep the columns that cleaning, checks and quarantine read."""
-        flattened = self.flatten(raw, with_json=with_json)
-        kept = self.columns_used | {"element_num", "fits", "misfits"}
-        return materialize(flattened.selectExpr(*filter(kept.__contains__, flattened.columns)))
+    def stage(self, raw: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+        """Parse `raw` once and keep the columns that cleaning, checks and quarantine read.
+
+        A report that reads `only` some of them has just those stored, and the others left null.
+        """
+        used = self.columns_used | {"misfits"}
+        kept = {*(only or used), "element_num", "fits"}
+        flattened = self.flatten(raw, with_json=f"{self.feed.subject}_json" in kept)
+        stored = materialize(flattened.selectExpr(*filter(kept.__contains__, flattened.columns)))
+        unread = [(name, kind) for name, kind in flattened.dtypes if name in used - kept]
+        return stored.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in unread))
 
     def rejects(self, rows: DataFrame) -> DataFrame:
-        """Staged rows that won't be cleaned, in the columns of the quarantine."""
+        """Staged rows that won't be cleaned, or not whole, in the columns of the quarantine."""
         return rows.selectExpr(
             self.key,
             "source_file",
             "element_num",
-            "if(fits, 'superseded', 'misfit') AS reason",
+            f"""
+            CASE
+                WHEN fits IS NULL THEN 'unparsed_document'
+                WHEN NOT fits THEN 'misfit'
+                WHEN {"superseded" if "superseded" in rows.columns else "false"} THEN 'superseded'
+                ELSE 'value_out_of_range'
+            END AS reason
+            """,
             "misfits",
             f"{self.feed.subject}_json AS element_json",
         )
@@ -53,7 +70,8 @@ class Entity:
         """The clean rows, one per key, and the rejects."""
         flagged = cleaning.flag_superseded(staged, self.key)
         kept = "fits AND NOT superseded"
-        return self.clean(flagged.where(kept)), self.rejects(flagged.where(f"NOT ({kept})"))
+        reported = flagged.where(f"({kept}) IS NOT TRUE OR {self.loses_value}")
+        return self.clean(flagged.where(kept)), self.rejects(reported)
 
 
 RACES = Entity(
@@ -63,6 +81,7 @@ RACES = Entity(
     staging.flatten_races,
     cleaning.clean_races,
     frozenset([*cleaning.CLEAN_RACE_COLUMNS, "course_heure_depart"]),
+    loses_value=f"NOT {is_in_calendar('course_heure_depart')}",
 )
 RUNNERS = Entity(
     RUNNER_LISTS,
@@ -70,7 +89,7 @@ RUNNERS = Entity(
     "transform_runners",
     staging.flatten_runners,
     cleaning.clean_runners,
-    frozenset([*cleaning.CLEAN_RUNNER_COLUMNS, "participant_nom_pere", "participant_nom_mere"]),
+    frozenset([*cleaning.CLEAN_RUNNER_COLUMNS, *cleaning.HORSE_ID_INPUTS]),
 )
 ENTITIES = (RACES, RUNNERS)
 

@@ -60,7 +60,8 @@ def runner_funnel(flagged: DataFrame, race_keys: DataFrame) -> DataFrame:
         END
     """)
     fates = ("misfit", "superseded", "without_race", "without_horse_id", "in_fact")
-    runners = look_up(flagged.withColumn("horse_id", horse_id()), races, [RACE_KEY])
+    listed = flagged.where("element_num > 0").withColumn("horse_id", horse_id())
+    runners = look_up(listed, races, [RACE_KEY])
     return summarize(
         runners.withColumn("fate", fate),
         [F.col("course_date").alias("file_day")],

@@ -139,6 +139,19 @@ def test_exactly_the_good_files_have_a_canonical_text(spark):
     assert_maps(spark, "content BINARY", F.isnotnull(canonical_text("content")), cases)
 
 
+def test_loads_and_reports_agree_on_files_with_huge_parts(spark):
+    readable = [
+        '"a": ' + "9" * 1200,
+        f'"{"k" * 60_000}": 1',
+        f'"a": "{"s" * 21_000_000}"',
+        *('"a": ' + "[" * depth + "]" * depth for depth in (990, 2500)),
+    ]
+    members = [*readable, '"a": ' + "[" * 100_000 + "]" * 100_000]
+    files = frame(spark, "content BINARY", [(f"{{{member}}}".encode(),) for member in members])
+    found = files.select(rejection_reason("content"), F.isnotnull(canonical_text("content")))
+    assert found.collect() == [(None, True)] * len(readable) + [("not_json", False)]
+
+
 def test_canonical_text_ignores_layout_but_keeps_the_spelling_of_numbers(spark):
     nested = {"z": [1, None, {"cached": True}], "é": 'a "b"\n\x1f/', "a": {}}
     cases = {

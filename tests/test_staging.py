@@ -187,3 +187,32 @@ def test_aggregates_of_a_hand_made_day(one_day):
         (None, "TROT", 2700, 1, 1, 2, Decimal("2.0"), 2, 2, DAY, DAY),
         ("A", "PLAT", 2000, 2, 1, 5, Decimal("2.6"), 3, 2, DAY, NEXT_DAY),
     ]
+
+
+def test_numbers_keep_their_spelling_in_texts_and_in_json(spark):
+    elements = [
+        '{"nom":1.50,"musique":1e3,"idCheval":10.0,"driver":-0,"allure":[2.50,"2.50"]}',
+        r'{"nom":"a \"1.50\" \\","x":12345678901234.5678901234,"y":1e400,"supplement":2.5e1}',
+        '{"unknown":' + "9" * 1200 + "}",
+        *('"12"', "12", "1.0", '"true"', '"[1]"', "[1.10]"),
+    ]
+    raw = raw_table(spark, {list_path(): '{"participants": [' + ", ".join(elements) + "]}"})
+    flattened = materialize(staging.flatten_runners(raw))
+    assert [text for _, text in tuples(flattened, "element_num", "participant_json")] == elements
+    columns = [f"participant_{name}" for name in "nom musique id_cheval driver allure".split()]
+    assert tuples(flattened.where("element_num <= 2"), *columns, "participant_supplement") == [
+        ("1.50", "1e3", "10.0", "-0", '[2.50,"2.50"]', None),
+        ('a "1.50" \\', None, None, None, None, 25),
+    ]
+
+
+def test_a_document_that_cannot_be_parsed_reaches_the_quarantine(spark):
+    # Made-up documents: two that are broken, and two beyond the limits of Spark's parser.
+    members = ["1.5: 2", '"a": 01.5', f'"{"k" * 60_000}": 1', '"a": ' + "[" * 1200 + "]" * 1200]
+    texts = [None, *('{"participants": [{"num": 1}], ' + member + "}" for member in members)]
+    raw = raw_table(spark, {list_path(number=at): text for at, text in enumerate(texts)})
+    clean, rejects = RUNNERS.split(RUNNERS.stage(raw))
+    assert clean.isEmpty()
+    assert tuples(rejects, "source_file", "reason") == [
+        (list_path(number=at), "unparsed_document") for at in (1, 2, 3, 4)
+    ]
