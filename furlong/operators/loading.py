@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.canonical import VOLATILE_KEYS, canonical_text
-from furlong.functions.json_text import NOT_JSON, NOT_OBJECT, rejection_reason
+from furlong.functions.json_text import NOT_OBJECT, rejection_reason
 from furlong.operators.groups import top_rows
 
 RAW_SCHEMA = """
@@ -35,14 +35,13 @@ def content_fingerprint() -> Column:
     return F.sha2("file_bytes", 256)
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Read files for the daily load: JSON objects only, in canonical form.
+def parse_documents(files: DataFrame, keys: tuple[str, ...] = VOLATILE_KEYS) -> DataFrame:
+    """Read files for the daily load: JSON objects only, in canonical form, without volatile `keys`.
 
     Adds `json_data` and `file_hash`, and the `reason` of a bad file, which never fails the rest.
     """
-    reason = F.coalesce(rejection_reason("file_bytes"), F.lit(NOT_JSON))
-    return strip_volatile_keys(files).withColumns(
-        {"file_hash": canonical_fingerprint(), "reason": F.when(F.isnull("json_data"), reason)}
+    return strip_volatile_keys(files, keys).withColumns(
+        {"file_hash": canonical_fingerprint(), "reason": rejection_reason("file_bytes")}
     )
 
 
@@ -85,28 +84,23 @@ def upsert_raw(stored: DataFrame, documents: DataFrame, now: datetime, last_id:
         .withColumn("ingested_at", F.coalesce("ingested_at", F.lit(now)))
     )
     untouched = stored.join(documents, "source_file", "left_anti")
-    return _raw_rows(documents, fill_ids(audit, last_id), now).unionByName(untouched)
+    loaded = documents.join(fill_ids(audit, last_id), "source_file")
+    return loaded.withColumn("updated_at", F.lit(now)).select(RAW_COLUMNS).unionByName(untouched)
 
 
-def append_new_content(
-    stored: DataFrame, documents: DataFrame, now: datetime, last_id: int
-) -> DataFrame:
-    """The raw rows to append: documents whose path and hash are both new, first path per hash.
+def choose_new_content(stored: DataFrame, files: DataFrame, last_id: int) -> DataFrame:
+    """The `files` whose path and hash are both new, the first path per hash, each with a new `id`.
 
-    The choice is made on paths and hashes alone, so the documents are not shuffled for it.
+    The choice is made on paths and hashes alone, so leave the content out of `files`.
     """
-    new_paths = documents.select("source_file", "file_hash").join(
-        stored.select("source_file"), "source_file", "left_anti"
-    )
-    audit = (
-        top_rows(new_paths, ["file_hash"], ["source_file"], 1, "copy_num")
-        .join(stored.select("file_hash").distinct(), "file_hash", "left_anti")
-        .selectExpr("source_file", "bigint(NULL) AS id", "1 AS import_count")
-        .withColumn("ingested_at", F.lit(now))
-    )
-    return _raw_rows(documents, fill_ids(audit, last_id), now)
+    new_paths = files.join(stored.select("source_file"), "source_file", "left_anti")
+    firsts = top_rows(new_paths, ["file_hash"], ["source_file"], 1, "copy_num").drop("copy_num")
+    unseen = firsts.join(stored.select("file_hash").distinct(), "file_hash", "left_anti")
+    return fill_ids(unseen.selectExpr("*", "bigint(NULL) AS id"), last_id)
 
 
-def _raw_rows(documents: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:
-    rows = documents.join(audit, "source_file").withColumn("updated_at", F.lit(now))
-    return rows.select(RAW_COLUMNS)
+def append_new_content(chosen: DataFrame, now: datetime) -> DataFrame:
+    """The raw rows to append for the files from `choose_new_content`, once they have their bytes."""
+    audit = {"ingested_at": F.lit(now), "updated_at": F.lit(now), "import_count": F.lit(1)}
+    content = {"json_data": F.expr("string(file_bytes)"), "file_hash": content_fingerprint()}
+    return chosen.withColumns(audit | content).select(RAW_COLUMNS)

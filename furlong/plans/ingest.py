@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial
@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 from furlong.functions.dates import Days
 from furlong.operators import loading
 from furlong.operators.checks import enforce_contract
+from furlong.operators.merging import select_days
 from furlong.plans.run import Run
 from furlong.runtime import materialize
 from furlong.sources.catalog import FEEDS, LOAD_LOG, Feed
-from furlong.sources.landing import Landing
+from furlong.sources.landing import LOCATOR, Landing, fetch, newest
 from furlong.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,8 @@ def upsert_days(run: Run, landing: Landing, days: Collection[date]) -> list[Load
 
     def upsert(feed: Feed) -> LoadReport:
         files = landing.scan_day_files(feed, run.days_left(feed.raw, days))
-        intake = _take_in(run, feed, loading.parse_documents(files))
+        parsed = loading.parse_documents(files, landing.volatile_keys)
+        intake = _take_in(run, feed, loading.keep_only_bad_bytes(parsed))
         raw = run.warehouse[feed.raw]
         last_id, taken = reserve_ids(raw, intake.report.rows_attempted)
         stored = _stored(run, feed, intake.days)
@@ -79,14 +81,23 @@ def upsert_days(run: Run, landing: Landing, days: Collection[date]) -> list[Load
 
 
 def append_all(run: Run, landing: Landing) -> list[LoadReport]:
-    """The step behind `backfill_history`."""
+    """The step behind `backfill_history`. Files are chosen without their bytes, then fetched."""
 
     def append(feed: Feed) -> LoadReport:
-        intake = _take_in(run, feed, loading.parse_verbatim(landing.scan_all_files(feed)))
+        deliveries = landing.deliveries(feed)
+
+        def with_bytes(bad: DataFrame) -> DataFrame:
+            return fetch(deliveries, bad.select(LOCATOR, "reason"))
+
+        files = newest(loading.parse_verbatim(deliveries).drop("file_bytes", "json_data"))
+        intake = _take_in(run, feed, files, with_bytes)
         raw = run.warehouse[feed.raw]
         last_id, taken = reserve_ids(raw, intake.report.rows_attempted)
-        rows = loading.append_new_content(_stored(run, feed), intake.documents, run.now, last_id)
-        raw.append(rows, marks=taken)
+        chosen = loading.choose_new_content(_stored(run, feed), intake.documents, last_id)
+        fetched = fetch(deliveries, materialize(chosen.select(LOCATOR, "id", "file_hash")))
+        # A file that was replaced since it was judged is left for the next load.
+        unchanged = fetched.where(F.col("file_hash") == loading.content_fingerprint())
+        raw.append(loading.append_new_content(unchanged, run.now), marks=taken)
         return intake.report
 
     return _record(run, run.concurrently(*(partial(append, feed) for feed in FEEDS)))
@@ -110,17 +121,29 @@ def reserve_ids(raw: Table, paths: int) -> tuple[int, dict]:
 
 
 def check_raw(run: Run, days: Days | None) -> None:
-    """Check the raw rows of `days`."""
-    run.check("raw", {feed.raw.name: _stored(run, feed, days) for feed in FEEDS}, days)
+    """Check the raw rows of `days`, and their ids against those of all other days."""
+
+    def to_check(feed: Feed) -> DataFrame:
+        rows = _stored(run, feed, days)
+        if days is None:
+            return rows
+        others = select_days(_stored(run, feed), feed.raw.day(), days, keep=False)
+        # The documents of other days were checked on their own day, and aren't read again.
+        clashing = others.withColumn("json_data", F.lit("")).join(rows, "id", "left_semi")
+        return rows.unionByName(clashing)
+
+    run.check("raw", {feed.raw.name: to_check(feed) for feed in FEEDS}, days)
 
 
 def _stored(run: Run, feed: Feed, days: Days | None = None) -> DataFrame:
     return run.warehouse[feed.raw].read(days, default_schema=loading.RAW_SCHEMA)
 
 
-def _take_in(run: Run, feed: Feed, parsed: DataFrame) -> _Intake:
+def _take_in(
+    run: Run, feed: Feed, parsed: DataFrame, with_bytes: Callable = lambda bad: bad
+) -> _Intake:
     """Read the files once, count them, and put the bad ones into quarantine with their bytes."""
-    parsed = materialize(loading.keep_only_bad_bytes(parsed))
+    parsed = materialize(parsed)
 
     reasons, good_days, bad_days = Counter(), set(), set()
     for day, reason, files in parsed.groupBy(feed.raw.day(), "reason").count().collect():
@@ -128,8 +151,9 @@ def _take_in(run: Run, feed: Feed, parsed: DataFrame) -> _Intake:
         (bad_days if reason else good_days).add(day)
     readable = reasons.pop(None, 0)
     if reasons:
-        rejected = parsed.where("reason IS NOT NULL").select(loading.REJECTED_FILE_COLUMNS)
-        run.warehouse[feed.rejected_files].merge(rejected, bad_days)
+        rejected = with_bytes(parsed.where("reason IS NOT NULL"))
+        quarantine = run.warehouse[feed.rejected_files]
+        quarantine.merge(rejected.select(loading.REJECTED_FILE_COLUMNS), bad_days)
         log.warning("Skipped files, listed in %s: %s", feed.rejected_files.name, dict(reasons))
     report = LoadReport(feed.raw.name, readable + reasons.total(), readable, reasons.total())
     return _Intake(parsed.where("reason IS NULL"), good_days, report)

@@ -8,7 +8,7 @@ from furlong.functions.keys import day_prefix, is_json_file
 from furlong.operators import loading
 from furlong.operators.groups import Previous, Running, latest, look_up, scan_groups, summarize
 from furlong.runtime import materialize
-from furlong.sources.landing import DELIVERY_ORDER
+from furlong.sources.landing import DELIVERY_ORDER, LOCATOR, fetch, newest
 
 # Deliveries carry a `table_name`, so that the logs of several feeds go through in one pass.
 PATH = ["table_name", "source_file"]
@@ -29,30 +29,37 @@ def load_report(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def pending_loads(files: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per day prefix of one feed, what a daily load of the landed `files` would bring to `raw`.
+def pending_loads(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per day prefix of one feed, what a daily load of `Landing.deliveries` would bring to `raw`.
 
     A raw row is up to date if it has the hash that either the daily load or a backfill would give.
+    Only a known file whose bytes have another hash is fetched again to be put in canonical form.
     """
-    landed = loading.strip_volatile_keys(files.where(day_prefix().isNotNull())).select(
+    judged = deliveries.where(day_prefix().isNotNull()).select(
         "source_file",
-        day_prefix().alias("day_prefix"),
+        LOCATOR,
+        *DELIVERY_ORDER,
         loading.content_fingerprint().alias("content_hash"),
-        loading.canonical_fingerprint().alias("fingerprint"),
+        rejection_reason("file_bytes").alias("reason"),
     )
-    compared = landed.join(raw.select("source_file", "id", "file_hash"), "source_file", "left")
-    state = F.expr("""
+    known = newest(judged).join(raw.select("source_file", "id", "file_hash"), "source_file", "left")
+    state = """
         CASE
-            WHEN fingerprint IS NULL THEN 'bad'
+            WHEN reason IS NOT NULL THEN 'bad'
             WHEN id IS NULL THEN 'new'
-            WHEN file_hash IN (fingerprint, content_hash) THEN 'current'
-            ELSE 'changed'
-        END
-    """)
+            WHEN file_hash = content_hash THEN 'current'
+        END AS state
+    """
+    files = materialize(known.selectExpr("source_file", LOCATOR, "file_hash", state))
+    undecided = fetch(deliveries, files.where("state IS NULL").select(LOCATOR, "file_hash"))
+    is_same = F.col("file_hash") == loading.canonical_fingerprint()
+    compared = loading.strip_volatile_keys(undecided).select(
+        "source_file", F.when(is_same, "current").otherwise("changed").alias("state")
+    )
     states = ("current", "changed", "new", "bad")
     return summarize(
-        compared.withColumn("state", state),
-        ["day_prefix"],
+        compared.union(files.where("state IS NOT NULL").select("source_file", "state")),
+        [day_prefix().alias("day_prefix")],
         **{f"{one}_files": f"count_if(state = '{one}')" for one in states},
         needs_load="bool_or(state IN ('changed', 'new'))",
     )
@@ -62,12 +69,12 @@ def rejected_files(deliveries: DataFrame) -> DataFrame:
     """Every bad delivery with its reason and bytes, and the last good delivery of its path."""
     judged = deliveries.withColumn("reason", rejection_reason("file_bytes"))
     judged = materialize(loading.keep_only_bad_bytes(judged))
-    newest = f"max_by(delivery_id, struct({', '.join(DELIVERY_ORDER)}))"
+    last = f"max_by(delivery_id, struct({', '.join(DELIVERY_ORDER)}))"
     paths = summarize(
         judged,
         PATH,
-        newest_delivery_id=newest,
-        last_good_delivery_id=f"{newest} FILTER (WHERE reason IS NULL)",
+        newest_delivery_id=last,
+        last_good_delivery_id=f"{last} FILTER (WHERE reason IS NULL)",
     )
     bad = judged.where("reason IS NOT NULL").dropDuplicates(DELIVERY)
     return look_up(bad, paths, PATH).selectExpr(

@@ -1,10 +1,10 @@
 """Ready-made quality reports over an export.
 
-The four layer reports store their results. With `strict` they raise `ChecksFailed` if the next
-layer must not run.
+The four layer reports store their results in `warehouse`, by default a new one in the shared folder.
+With `strict` they raise `ChecksFailed` if the next layer must not run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from furlong.plans import star_schema
 from furlong.plans.run import check_layer
 from furlong.plans.transform import ENTITIES, Entity
 from furlong.quality import coverage, deliveries, documents, history
+from furlong.quality.rules import RULES
 from furlong.runtime import concurrently
 from furlong.sources import catalog
 from furlong.sources.archive import Archive
@@ -25,33 +26,50 @@ from furlong.sources.landing import Landing
 from furlong.sources.warehouse import Warehouse
 
 
-def raw_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def raw_quality_report(
+    spark: SparkSession, data_dir: str, strict: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The declared checks on both raw tables."""
     tables = {feed.raw.name: read_table(spark, data_dir, feed.raw.name) for feed in FEEDS}
-    return _report(scratch_warehouse(spark, data_dir), "raw", tables, strict)
+    warehouse = warehouse or scratch_warehouse(spark)
+    return _report(warehouse, "raw", tables, strict)
 
 
-def staging_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def staging_quality_report(
+    spark: SparkSession, data_dir: str, strict: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The declared checks on the staged races and runners."""
-    staged = concurrently(spark, *(partial(_stage, spark, data_dir, one) for one in ENTITIES))
-    tables = {one.staged_name: rows.where("fits") for one, rows in zip(ENTITIES, staged)}
-    return _report(scratch_warehouse(spark, data_dir), "staging", tables, strict)
 
+    def stage(entity: Entity) -> tuple[str, DataFrame]:
+        rows = _stage(spark, data_dir, entity, RULES[entity.staged_name].columns)
+        return entity.staged_name, rows.where("fits")
+
+    tables = dict(concurrently(spark, *(partial(stage, one) for one in ENTITIES)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    return _report(warehouse, "staging", tables, strict)
 
-def clean_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+
+def clean_quality_report(
+    spark: SparkSession, data_dir: str, strict: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The declared checks on the clean races and runners."""
 
     def clean(entity: Entity) -> tuple[str, DataFrame]:
-        rows, _ = entity.split(_stage(spark, data_dir, entity))
-        return entity.clean_name, rows
+        needed = RULES[entity.clean_name].columns
+        rows, _ = entity.split(_stage(spark, data_dir, entity, needed | cleaning.HORSE_ID_INPUTS))
+        return entity.clean_name, rows.select(*needed)
 
     tables = dict(concurrently(spark, *(partial(clean, one) for one in ENTITIES)))
-    return _report(scratch_warehouse(spark, data_dir), "clean", tables, strict)
+    warehouse = warehouse or scratch_warehouse(spark)
+    return _report(warehouse, "clean", tables, strict)
 
 
-def mart_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def mart_quality_report(
+    spark: SparkSession, data_dir: str, strict: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The declared checks on the six marts, built from the archives."""
-    archive, warehouse = Archive(spark, data_dir), scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
+    archive = Archive(spark, data_dir)
     clean = star_schema.CleanRows(archive.clean_races(), archive.clean_runners())
     return _report(warehouse, "marts", star_schema.build_marts_from(warehouse, clean), strict)
 
@@ -68,15 +86,18 @@ def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def pending(feed: Feed) -> DataFrame:
         raw = read_table(spark, data_dir, feed.raw.name)
-        return deliveries.pending_loads(landing.scan_all_files(feed), raw)
+        return deliveries.pending_loads(landing.deliveries(feed), raw)
 
     return _labelled({feed.raw.name: pending(feed) for feed in FEEDS})
 
 
-def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_files(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every bad delivery and why. Their bytes are kept in a quarantine table."""
     rejected = deliveries.rejected_files(_delivery_logs(spark, data_dir))
-    quarantine = scratch_warehouse(spark, data_dir)[catalog.REJECTED_DELIVERIES]
+    warehouse = warehouse or scratch_warehouse(spark)
+    quarantine = warehouse[catalog.REJECTED_DELIVERIES]
     return quarantine.full_refresh(rejected).drop("file_bytes")
 
 
@@ -131,19 +152,24 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled({entity.staged_name: repeated(entity) for entity in ENTITIES})
 
 
-def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_violations(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every document value that breaks its column's declared type, as a stored table."""
     violations = {
         entity.feed.raw.name: documents.type_violations(_flatten(spark, data_dir, entity))
         for entity in ENTITIES
     }
-    table = scratch_warehouse(spark, data_dir)[catalog.TYPE_VIOLATIONS]
+    warehouse = warehouse or scratch_warehouse(spark)
+    table = warehouse[catalog.TYPE_VIOLATIONS]
     return table.full_refresh(_labelled(violations))
 
 
 def runner_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file day, where the listed runners end up on their way from raw lists to the fact."""
-    races, runners = concurrently(spark, *(partial(_stage, spark, data_dir, e) for e in ENTITIES))
+    needed = {*staging.LINEAGE, RACE_KEY, RUNNER_KEY, "course_date", *cleaning.HORSE_ID_INPUTS}
+    steps = (partial(_stage, spark, data_dir, entity, needed) for entity in ENTITIES)
+    races, runners = concurrently(spark, *steps)
     flagged = cleaning.flag_superseded(runners, RUNNER_KEY)
     return documents.runner_funnel(flagged, races.where("fits").select(RACE_KEY))
 
@@ -194,5 +220,5 @@ def _flatten(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return entity.flatten(read_documents(spark, data_dir, entity.feed.raw.name), with_json=False)
 
 
-def _stage(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return entity.stage(read_documents(spark, data_dir, entity.feed.raw.name), with_json=False)
+def _stage(spark: SparkSession, data_dir: str, entity: Entity, only: Collection[str]) -> DataFrame:
+    return entity.stage(read_documents(spark, data_dir, entity.feed.raw.name), only)

@@ -11,27 +11,34 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.functions.canonical import VOLATILE_KEYS
 from furlong.functions.keys import day_prefix, is_json_file
 from furlong.operators.groups import latest
 from furlong.operators.merging import span_of
-from furlong.runtime import no_rows
+from furlong.runtime import broadcast_if_small, no_rows
 from furlong.sources.catalog import Feed
 from furlong.sources.files import Folder
 
 DELIVERY_SCHEMA = "delivery_id BIGINT, source_file STRING, fetched_at TIMESTAMP, file_bytes BINARY"
 DELIVERY_ORDER = ("fetched_at", "delivery_id")
 
+# Names one stored row, even among repeats, so that its bytes can be fetched once it is chosen.
+LOCATOR = "locator"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing location. Scans return each path's newest delivery, in `DELIVERY_SCHEMA`."""
+    """A landing location. Scans return each path's newest delivery, in `DELIVERY_SCHEMA`.
+
+    `volatile_keys` are the top-level keys that this source stamps anew on every fetch.
+    """
 
     spark: SparkSession
     location: str
+    volatile_keys: tuple[str, ...] = VOLATILE_KEYS
 
     def scan_day_files(self, feed: Feed, days: Collection[date]) -> DataFrame:
         """The files named `YYYYMMDD_*.json` for one of `days`."""
@@ -40,12 +47,19 @@ class Landing:
         if log is None:
             return self._files(feed, "{" + ",".join(prefixes) + "}_*.json")
         wanted = day_prefix().isin(prefixes)
-        return _newest(span_of(log, wanted, "delivery_id").where(wanted))
+        return newest(span_of(log, wanted, "delivery_id").where(wanted & is_json_file()))
 
     def scan_all_files(self, feed: Feed) -> DataFrame:
         """The files named `*.json`, of any day or none."""
+        return newest(self.deliveries(feed)).drop(LOCATOR)
+
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """All deliveries of those files, older ones too, each with a `LOCATOR`. Nothing is shuffled."""
         log = self._log(feed)
-        return self._files(feed, "*.json") if log is None else _newest(log)
+        if log is None:
+            return self._files(feed, "*.json").withColumn(LOCATOR, F.md5("source_file"))
+        stored_at = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+        return log.withColumn(LOCATOR, F.md5(stored_at)).where(is_json_file())
 
     def _log(self, feed: Feed) -> DataFrame | None:
         path = f"{self.location}/{feed.delivery_log}.parquet"
@@ -60,14 +74,23 @@ class Landing:
         return _read_files(self.spark, folder.location, name_glob)
 
 
-def _newest(deliveries: DataFrame) -> DataFrame:
-    return latest(deliveries.where(is_json_file()), ["source_file"], DELIVERY_ORDER)
+def newest(deliveries: DataFrame) -> DataFrame:
+    """The newest delivery of each path."""
+    return latest(deliveries, ["source_file"], DELIVERY_ORDER)
+
+
+def fetch(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The `deliveries` that stored rows name by their `LOCATOR`, with those rows' few other columns.
+
+    The bytes are shuffled once, or not at all if the chosen rows fit a broadcast.
+    """
+    return deliveries.join(broadcast_if_small(chosen, row_bytes=160), LOCATOR)
 
 
 def _read_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
     """One row per file. The scan skips files of no bytes, so those come from Spark's listing."""
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = _listing(scan)
     files = scan.withColumn("uri", F.col("_metadata.file_path"))
     path = F.expr("regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:/+', '/')")
     files, listed = files.withColumn("source_file", path), listed.withColumn("source_file", path)
@@ -78,3 +101,11 @@ def _read_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
         "modificationTime AS fetched_at",
         "content AS file_bytes",
     )
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file in the index that Spark holds for a scan. It stays inside the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("uri")

@@ -77,3 +77,9 @@ def test_backfill_adds_each_content_once_and_a_second_run_adds_nothing(spark, tm
     land(tmp_path, {"course/c.json": b"[2]"})
     backfill_history(landing, warehouse, now=at(9))
     assert tuples(raw.read()) == loaded
+
+
+def test_a_source_can_name_its_own_volatile_keys(spark, tmp_path, warehouse):
+    land(tmp_path, {"course/20260415_course.json": {"servedAt": 5, "cached": True}})
+    load_day(Landing(spark, str(tmp_path), volatile_keys=("servedAt",)), warehouse, DAY)
+    assert tuples(warehouse[PROGRAMMES.raw].read(), "json_data") == [('{"cached": true}',)]

@@ -8,11 +8,14 @@ import pytest
 from furlong.analytics import queries as analytics
 from furlong.identity import queries as identity
 from furlong.operators import cleaning, staging
+from furlong.plans import ingest
+from furlong.runtime import BROADCAST_BYTES_SETTING
 from furlong.scoring import queries as scoring
 from furlong.sources.archive import Archive
 from furlong.sources.catalog import RUNNER_LISTS
 from furlong.sources.dataset import read_table
 from furlong.sources.landing import Landing
+from furlong.sources.warehouse import Table
 
 
 @pytest.fixture
@@ -60,3 +63,15 @@ def test_one_day_of_a_log_or_archive_is_read_through_a_range_filter(spark, expor
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(delivery_id,", plan_of(files))
     runners = Archive(spark, export).runners(date(2025, 12, 31))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(\w+,2025-12-31_", plan_of(runners))
+
+
+def test_a_backfill_shuffles_documents_once_even_without_broadcasts(
+    spark, export, warehouse, settings, plan_of, monkeypatch
+):
+    settings({BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = {}
+    monkeypatch.setattr(ingest, "FEEDS", [RUNNER_LISTS])
+    monkeypatch.setattr(Table, "append", lambda t, rows, **_: plans.update({t.spec: plan_of(rows)}))
+    ingest.backfill_history(Landing(spark, export), warehouse)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plans[RUNNER_LISTS.raw])
+    assert sum("file_bytes" in columns or "json_data" in columns for columns in shuffled) == 1
