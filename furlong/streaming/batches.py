@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furlong.operators.groups import latest
 from furlong.runtime import materialize, scratch_path, temporary_rows
+from furlong.sources.files import Folder
 from furlong.sources.warehouse import Combine, Warehouse
 
-REPLAY_BATCHES = 3
+# A replay gives each core one file of about this size at most per batch, and takes several batches.
+REPLAY_FILE_BYTES = 64 * 2**20
+MIN_REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -27,20 +30,18 @@ class Inbox:
         return reader.parquet(str(self.path))
 
     @classmethod
-    def replaying(
-        cls, spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES
-    ) -> "Inbox":
-        """An inbox that delivers a stored table in `batches`, to fill a job's tables from history.
+    def replaying(cls, spark: SparkSession, path: str, schema: str, arrival: str) -> "Inbox":
+        """An inbox that delivers a stored table, to fill a job's tables from history.
 
-        The table is read in place, unless it has too few files and must be split up first.
+        The declared columns are copied into files by their order of `arrival`, so that a batch has
+        a bounded size and touches few days, as a live one does.
         """
-        reader = spark.read.schema(schema)
-        files = len(reader.parquet(path).inputFiles())
-        if files < batches:
-            table, path = reader.parquet(path), scratch_path(spark, "inbox")
-            table.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(path)
-            files = len(reader.parquet(path).inputFiles())
-        return cls(path, math.ceil(files / batches))
+        cores, inbox = spark.sparkContext.defaultParallelism, scratch_path(spark, "inbox")
+        needed = math.ceil(Folder(spark, path).size() / REPLAY_FILE_BYTES)
+        files = max(needed, MIN_REPLAY_BATCHES * cores)
+        table = spark.read.schema(schema).parquet(path)
+        table.repartitionByRange(files, arrival).write.parquet(inbox)
+        return cls(inbox, files_per_batch=cores)
 
 
 def start_job(

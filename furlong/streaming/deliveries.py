@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.functions.dates import Days, utc_date
+from furlong.functions.canonical import VOLATILE_KEYS
+from furlong.functions.dates import utc_date
 from furlong.functions.json_text import rejection_reason
 from furlong.functions.keys import RACE_KEY, RUNNER_KEY, is_json_file
 from furlong.operators import loading
@@ -19,23 +20,28 @@ from furlong.plans.ingest import reserve_ids
 from furlong.runtime import concurrently, materialize
 from furlong.sources.catalog import RUNNER_LISTS, Feed, keyed_by_day, keyed_by_file
 from furlong.sources.landing import DELIVERY_ORDER, DELIVERY_SCHEMA
+from furlong.sources.manifest import Slice
 from furlong.sources.warehouse import Table, TableSpec, Warehouse
 from furlong.streaming.batches import Inbox, keep_latest, start_job
 
 RUNNER_RESULTS = keyed_by_day("live_runner_results", RUNNER_KEY)
 REJECTED_LISTS = keyed_by_file("quarantine_live_runner_lists", RUNNER_LISTS.subject, "delivery_id")
 REJECTED_RESULTS = keyed_by_day("quarantine_live_runners", RUNNER_KEY, "delivery_id", "element_num")
-SEEN_DELIVERIES = TableSpec(
-    "live_deliveries", ("table_name", "delivery_id"), partial(utc_date, "fetched_at")
-)
-LOAD_MONITOR = TableSpec(
-    "live_load_monitor", ("table_name", "interval_start"), partial(utc_date, "interval_start")
-)
-
-MONITOR_INTERVAL = "15 minutes"
+
+MONITOR_SECONDS = 15 * 60
 LATE_AFTER_DAYS = 2
 
 
+def _by_interval(name: str, key: str, instant: str) -> TableSpec:
+    """A table in which the rows of one of the monitor's intervals share a bucket."""
+    interval = f"floor(unix_seconds({instant}) / {MONITOR_SECONDS})"
+    return TableSpec(name, ("table_name", key), partial(utc_date, instant), interval)
+
+
+SEEN_DELIVERIES = _by_interval("live_deliveries", "delivery_id", "fetched_at")
+LOAD_MONITOR = _by_interval("live_load_monitor", "interval_start", "interval_start")
+
+
 def accepted_deliveries(feed: Feed) -> TableSpec:
     """The ledger of the deliveries that were loaded, by which each is counted only once."""
     return keyed_by_file(f"live_{feed.subject}_deliveries", feed.subject, "delivery_id")
@@ -54,7 +60,11 @@ def path_history(accepted: DataFrame) -> DataFrame:
 
 
 def start_raw_upsert(
-    warehouse: Warehouse, feed: Feed, inbox: Inbox, interval: str | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    inbox: Inbox,
+    interval: str | None = None,
+    volatile_keys: tuple[str, ...] = VOLATILE_KEYS,
 ) -> StreamingQuery:
     """Keep a feed's raw table current, in place of the daily load.
 
@@ -62,8 +72,8 @@ def start_raw_upsert(
     """
     raw, ledger = warehouse[feed.raw], warehouse[accepted_deliveries(feed)]
 
-    def upsert(good: DataFrame, accepted: DataFrame, days: Days) -> None:
-        stored = raw.read(days, default_schema=loading.RAW_SCHEMA)
+    def upsert(good: DataFrame, accepted: DataFrame, part: Slice) -> None:
+        stored = raw.read(part, default_schema=loading.RAW_SCHEMA)
         last_id, taken = reserve_ids(raw, good.count())
         document = "struct(file_hash, json_data)"
         known = stored.selectExpr("source_file", f"{document} AS kept")
@@ -79,20 +89,20 @@ def start_raw_upsert(
             .select(loading.RAW_COLUMNS)
         )
         untouched = stored.join(accepted, "source_file", "left_anti")
-        raw.replace_days(rows.unionByName(untouched), days, marks=taken)
+        raw.replace_days(rows.unionByName(untouched), part, marks=taken)
 
     def apply_batch(files: DataFrame, _: int) -> None:
-        days, good = raw.days_of(files), files.where("reason IS NULL")
+        part, good = raw.slice_of(files), files.where("reason IS NULL")
         arrived = good.select("source_file", *DELIVERY_ORDER)
-        accepted = ledger.read(days, default_schema=arrived.schema).union(arrived).distinct()
+        accepted = ledger.read(part, default_schema=arrived.schema).union(arrived).distinct()
         concurrently(
             warehouse.spark,
-            partial(upsert, good, accepted, days),
-            partial(ledger.replace_days, accepted, days),
-            partial(_quarantine_files, warehouse[feed.rejected_files], files, days),
+            partial(upsert, good, accepted, part),
+            partial(ledger.replace_days, accepted, part),
+            partial(_quarantine_files, warehouse[feed.rejected_files], files),
         )
 
-    files = loading.parse_documents(inbox.stream(warehouse.spark, DELIVERY_SCHEMA))
+    files = loading.parse_documents(inbox.stream(warehouse.spark, DELIVERY_SCHEMA), volatile_keys)
     files = loading.keep_only_bad_bytes(_refuse_other_names(files))
     return start_job(warehouse, f"upsert_{feed.raw.name}", files, apply_batch, interval)
 
@@ -106,7 +116,7 @@ def start_runner_results(
     """
     results = warehouse[RUNNER_RESULTS]
     key_pieces = ("course_date", "reunion_num", "course_num_ordre", "participant_num")
-    usable = " AND ".join(["fits", *(f"{piece} IS NOT NULL" for piece in key_pieces)])
+    lacks_key = " OR ".join(f"{piece} IS NULL" for piece in key_pieces)
     columns = [
         RUNNER_KEY,
         RACE_KEY,
@@ -121,7 +131,7 @@ def start_runner_results(
         "element_num",
     ]
 
-    def merge_runners(files: DataFrame, days: Days) -> None:
+    def merge_runners(files: DataFrame) -> None:
         documents = files.where("reason IS NULL").selectExpr(
             "source_file", *DELIVERY_ORDER, "string(file_bytes) AS json_data"
         )
@@ -131,24 +141,30 @@ def start_runner_results(
                 *columns,
                 "source_file",
                 "misfits",
-                f"if({usable}, NULL, if(fits, 'incomplete_key', 'misfit')) AS reason",
+                f"""
+                CASE
+                    WHEN fits IS NULL THEN 'unparsed_document'
+                    WHEN NOT fits THEN 'misfit'
+                    WHEN {lacks_key} THEN 'incomplete_key'
+                END AS reason
+                """,
             )
         )
         good = runners.where("reason IS NULL").select(columns)
         bad = runners.where("reason IS NOT NULL").dropDuplicates(REJECTED_RESULTS.key)
         newest = keep_latest([RUNNER_KEY], [*DELIVERY_ORDER, "element_num"])
+        part = results.slice_of(runners)
         concurrently(
             warehouse.spark,
-            partial(results.merge, good, days, combine=newest),
-            partial(warehouse[REJECTED_RESULTS].merge, bad, days),
+            partial(results.merge, good, part, combine=newest),
+            partial(warehouse[REJECTED_RESULTS].merge, bad, part),
         )
 
     def apply_batch(files: DataFrame, _: int) -> None:
-        days = warehouse[REJECTED_LISTS].days_of(files)
         concurrently(
             warehouse.spark,
-            partial(merge_runners, files, days),
-            partial(_quarantine_files, warehouse[REJECTED_LISTS], files, days),
+            partial(merge_runners, files),
+            partial(_quarantine_files, warehouse[REJECTED_LISTS], files),
         )
 
     files = inbox.stream(warehouse.spark, DELIVERY_SCHEMA)
@@ -173,10 +189,11 @@ def start_load_monitor(
         )
 
     def apply_batch(arrived: DataFrame, _: int) -> None:
-        days = ledger.days_of(arrived)
-        seen = ledger.read(days, default_schema=arrived.schema).union(arrived).distinct()
+        part = ledger.slice_of(arrived)
+        seen = ledger.read(part, default_schema=arrived.schema).union(arrived).distinct()
+        start = F.window("fetched_at", f"{MONITOR_SECONDS} seconds")["start"]
         intervals = summarize(
-            seen.withColumn("interval_start", F.window("fetched_at", MONITOR_INTERVAL)["start"]),
+            seen.withColumn("interval_start", start),
             LOAD_MONITOR.key,
             deliveries="count(*)",
             total_bytes="sum(size_bytes)",
@@ -185,8 +202,8 @@ def start_load_monitor(
         )
         concurrently(
             warehouse.spark,
-            partial(ledger.replace_days, seen, days),
-            partial(warehouse[LOAD_MONITOR].replace_days, intervals, days),
+            partial(ledger.replace_days, seen, part),
+            partial(warehouse[LOAD_MONITOR].replace_days, intervals, part),
         )
 
     stream = union_all(judged(feed, inbox) for feed, inbox in inboxes.items())
@@ -197,6 +214,6 @@ def _refuse_other_names(files: DataFrame) -> DataFrame:
     return files.withColumn("reason", F.when(is_json_file(), F.col("reason")).otherwise("bad_name"))
 
 
-def _quarantine_files(quarantine: Table, files: DataFrame, days: Days) -> None:
+def _quarantine_files(quarantine: Table, files: DataFrame) -> None:
     refused = files.where("reason IS NOT NULL").select(loading.REJECTED_FILE_COLUMNS)
-    quarantine.merge(refused.dropDuplicates(["delivery_id"]), days)
+    quarantine.merge(refused.dropDuplicates(["delivery_id"]))

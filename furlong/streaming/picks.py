@@ -42,15 +42,15 @@ def start_top_picks(
     scores = warehouse[LIVE_SCORES]
 
     def apply_batch(scored: DataFrame, _: int) -> None:
-        days = scores.days_of(scored)
-        stored = scores.read(days, default_schema=scored.schema)
+        part = scores.slice_of(scored)
+        stored = scores.read(part, default_schema=scored.schema)
         current = keep_latest(PAIR, ["row_id"])(stored, scored)
         order = [F.desc("pred_score"), "horse_id"]
         picks = top_rows(current, ["race_id"], order, PICKS_PER_RACE, "pred_rank")
         concurrently(
             warehouse.spark,
-            partial(scores.replace_days, current, days),
-            partial(warehouse[TOP_PICKS].replace_days, picks, days),
+            partial(scores.replace_days, current, part),
+            partial(warehouse[TOP_PICKS].replace_days, picks, part),
         )
 
     stream = score_runners(scoring_candidates(features.stream(warehouse.spark, schema)), model)

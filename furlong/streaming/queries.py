@@ -1,4 +1,7 @@
-"""Ready-made queries that replay an export through a streaming job and return its table."""
+"""Ready-made queries that replay an export through a streaming job and return its table.
+
+The tables and checkpoints go to `warehouse`, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +13,16 @@ from furlong.scoring.models import TreeModels
 from furlong.sources.catalog import FEEDS, RUNNER_LISTS, Feed
 from furlong.sources.dataset import CURRENT_MODEL, scratch_warehouse, table_path
 from furlong.sources.landing import DELIVERY_SCHEMA
+from furlong.sources.warehouse import Warehouse
 from furlong.streaming import deliveries, picks, versions
 from furlong.streaming.batches import Inbox
 
 
-def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Both raw tables as filled from the streams of deliveries, with each path's delivery."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
 
     def replay(feed: Feed) -> StreamingQuery:
         return deliveries.start_raw_upsert(warehouse, feed, _deliveries(spark, data_dir, feed))
@@ -38,25 +44,31 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(result(feed) for feed in FEEDS)
 
 
-def stream_runner_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_runner_results(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each runner's newest row from the stream of runner lists."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     inbox = _deliveries(spark, data_dir, RUNNER_LISTS)
     deliveries.start_runner_results(warehouse, inbox).awaitTermination()
     return warehouse[deliveries.RUNNER_RESULTS].read().drop("element_num")
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Deliveries, bytes, failures and late files per feed and quarter of an hour."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     inboxes = {feed: _deliveries(spark, data_dir, feed) for feed in FEEDS}
     deliveries.start_load_monitor(warehouse, inboxes).awaitTermination()
     return warehouse[deliveries.LOAD_MONITOR].read()
 
 
-def stream_participation_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_participation_fact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each current runner with its current race, matched from two streams."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     races, runners = _race_versions(spark, data_dir), _runner_versions(spark, data_dir)
     versions.start_participation_fact(warehouse, races, runners).awaitTermination()
     fact = warehouse[versions.LIVE_FACT].read()
@@ -73,39 +85,47 @@ def stream_participation_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_driver_totals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each driver's yearly totals, maintained from the stream of runner versions."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     versions.start_driver_totals(warehouse, _runner_versions(spark, data_dir)).awaitTermination()
     return warehouse[versions.DRIVER_TOTALS].read()
 
 
-def stream_overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_results(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Whether each race's result came on time, came late, is awaited or is overdue."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     versions.start_overdue_results(warehouse, _race_versions(spark, data_dir)).awaitTermination()
     return warehouse[versions.RESULT_STATES].read()
 
 
-def stream_top_picks(spark: SparkSession, data_dir: str, run: str = CURRENT_MODEL) -> DataFrame:
+def stream_top_picks(
+    spark: SparkSession, data_dir: str, run: str = CURRENT_MODEL, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each race's three best runners, scored from the stream of feature rows."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     model = TreeModels.from_export(spark, data_dir).load(run)
-    inbox = Inbox.replaying(spark, table_path(data_dir, "runner_features"), picks.FEATURE_SCHEMA)
+    path = table_path(data_dir, "runner_features")
+    inbox = Inbox.replaying(spark, path, picks.FEATURE_SCHEMA, arrival="row_id")
     picks.start_top_picks(warehouse, inbox, model).awaitTermination()
     top = warehouse[picks.TOP_PICKS].read()
     return top.select("race_id", "pred_rank", "horse_id", "row_id", "pred_score")
 
 
 def _deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> Inbox:
-    return Inbox.replaying(spark, table_path(data_dir, feed.delivery_log), DELIVERY_SCHEMA)
+    path = table_path(data_dir, feed.delivery_log)
+    return Inbox.replaying(spark, path, DELIVERY_SCHEMA, arrival="delivery_id")
 
 
 def _race_versions(spark: SparkSession, data_dir: str) -> Inbox:
     path = table_path(data_dir, "race_archive")
-    return Inbox.replaying(spark, path, versions.RACE_VERSION_SCHEMA)
+    return Inbox.replaying(spark, path, versions.RACE_VERSION_SCHEMA, arrival="row_id")
 
 
 def _runner_versions(spark: SparkSession, data_dir: str) -> Inbox:
     path = table_path(data_dir, "runner_archive")
-    return Inbox.replaying(spark, path, versions.RUNNER_VERSION_SCHEMA)
+    return Inbox.replaying(spark, path, versions.RUNNER_VERSION_SCHEMA, arrival="row_id")

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.functions.dates import Days, race_date, start_instant
-from furlong.functions.keys import RACE_KEY, RUNNER_KEY, key_day
+from furlong.functions.dates import race_date, start_instant
+from furlong.functions.keys import RACE_KEY, RUNNER_KEY
 from furlong.operators.cleaning import outcome_flags
 from furlong.operators.groups import look_up, summarize
 from furlong.runtime import concurrently, materialize
 from furlong.sources.archive import VERSION_ORDER
 from furlong.sources.catalog import keyed_by_day
+from furlong.sources.links import slices_to_rematch
+from furlong.sources.manifest import Slice
 from furlong.sources.warehouse import Table, TableSpec, Warehouse
 from furlong.streaming.batches import Inbox, keep_latest, start_job
 
@@ -28,10 +30,13 @@ RUNNER_VERSION_SCHEMA = f"""
 
 LIVE_RACES = keyed_by_day("live_races", RACE_KEY)
 LIVE_FACT = keyed_by_day("live_participations", RUNNER_KEY)
-DAY_LINKS = TableSpec("live_participation_day_links")
+CELL_LINKS = TableSpec("live_participation_links")
 LIVE_RIDES = keyed_by_day("live_rides", RUNNER_KEY)
 DRIVER_TOTALS = TableSpec(
-    "live_driver_totals", ("driver", "race_year"), partial(F.expr, "make_date(race_year, 1, 1)")
+    "live_driver_totals",
+    ("driver", "race_year"),
+    partial(F.expr, "make_date(race_year, 1, 1)"),
+    bucket_by="driver",
 )
 RESULT_STATES = keyed_by_day("live_result_states", RACE_KEY)
 
@@ -62,15 +67,15 @@ def start_participation_fact(
     )
 
     def apply_batch(arrived: DataFrame, _: int) -> None:
-        race_days, runner_days = _days_to_rematch(warehouse[DAY_LINKS], arrived)
+        race_part, runner_part = slices_to_rematch(warehouse[CELL_LINKS], arrived)
 
-        def current(table: Table, days: Days, condition: str, columns: list[str]) -> DataFrame:
-            stored = table.read(days, default_schema=arrived.schema).select(columns)
+        def current(table: Table, part: Slice, condition: str, columns: list[str]) -> DataFrame:
+            stored = table.read(part, default_schema=arrived.schema).select(columns)
             batch = arrived.where(condition).select(columns)
             return keep_latest(table.spec.key, VERSION_ORDER)(stored, batch)
 
-        race_rows = current(race_table, race_days, f"{RUNNER_KEY} IS NULL", race_stream.columns)
-        runner_rows = current(fact, runner_days, f"{RUNNER_KEY} IS NOT NULL", runner_stream.columns)
+        race_rows = current(race_table, race_part, f"{RUNNER_KEY} IS NULL", race_stream.columns)
+        runner_rows = current(fact, runner_part, f"{RUNNER_KEY} IS NOT NULL", runner_stream.columns)
         described = race_rows.selectExpr(
             RACE_KEY,
             "row_id AS race_row_id",
@@ -81,35 +86,14 @@ def start_participation_fact(
         )
         concurrently(
             warehouse.spark,
-            partial(race_table.replace_days, race_rows, race_days),
-            partial(fact.replace_days, look_up(runner_rows, described, [RACE_KEY]), runner_days),
+            partial(race_table.replace_days, race_rows, race_part),
+            partial(fact.replace_days, look_up(runner_rows, described, [RACE_KEY]), runner_part),
         )
 
     stream = runner_stream.unionByName(race_stream, allowMissingColumns=True)
     return start_job(warehouse, LIVE_FACT.name, stream, apply_batch, interval)
 
 
-def _days_to_rematch(day_links: Table, arrived: DataFrame) -> tuple[Days, Days]:
-    """The days of races, and of runners, that a batch bears on.
-
-    A runner's key normally opens with the same day as its race's. Any pair of days for which it
-    doesn't is noted in `day_links`, so that a later change to the race still finds the runner.
-    """
-    pairs = arrived.select(
-        key_day(f"coalesce({RUNNER_KEY}, {RACE_KEY})").alias("runner_day"),
-        key_day(RACE_KEY).alias("race_day"),
-    ).distinct()
-    links = set(pairs.collect())
-    changed = {day for link in links for day in link}
-    if any(runner_day != race_day for runner_day, race_day in links):
-        crossing = pairs.where("runner_day IS DISTINCT FROM race_day")
-        day_links.merge(crossing, combine=lambda stored, new: stored.union(new).distinct())
-    if day_links.exists():
-        links |= set(day_links.read().collect())
-    runner_days = changed | {runner_day for runner_day, race_day in links if race_day in changed}
-    return runner_days | {race for runner, race in links if runner in runner_days}, runner_days
-
-
 def start_driver_totals(
     warehouse: Warehouse, runners: Inbox, interval: str | None = None
 ) -> StreamingQuery:
@@ -126,16 +110,16 @@ def start_driver_totals(
         return summarize(stored.unionByName(change), DRIVER_TOTALS.key, **sums).where("rides > 0")
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
-        days = rides.days_of(arrived)
+        part = rides.slice_of(arrived)
         if totals.mark("batch") != batch_id:
-            stored = rides.read(days, default_schema=arrived.schema)
+            stored = rides.read(part, default_schema=arrived.schema)
             before = stored.join(arrived, RUNNER_KEY, "left_semi")
             after = newest(before, arrived).selectExpr("*", "1 AS sign")
             signed = after.unionByName(before.selectExpr("*", "-1 AS sign"))
             sums = {name: f"sum(if({name}, sign, 0))" for name in RIDE_COUNTS}
             change = summarize(signed.where("driver IS NOT NULL"), DRIVER_TOTALS.key, **sums)
             totals.merge(materialize(change), combine=add, marks={"batch": batch_id})
-        rides.merge(arrived, days, combine=newest)
+        rides.merge(arrived, part, combine=newest)
 
     stream = outcome_flags(runners.stream(warehouse.spark, RUNNER_VERSION_SCHEMA)).selectExpr(
         RUNNER_KEY,
@@ -154,7 +138,7 @@ def start_overdue_results(
 
     The clock is the latest load time of the whole stream. A race can thus turn overdue without a
     row of its own. Only a day with a load in the last 24 hours can have a race waiting, so the
-    table keeps those days with their last load time, and each batch revisits them.
+    table keeps those days with their last load time, and each batch looks there for races that expired.
     """
     states = warehouse[RESULT_STATES]
     deadline = f"unix_micros(first_seen_at) + {DEADLINE_MICROS}"
@@ -186,8 +170,10 @@ def start_overdue_results(
         clock = max(last_loads.values(), default=0)
         days = [date.fromisoformat(name) if name else None for name in last_loads]
         recent = {name: at for name, at in last_loads.items() if clock - at <= DEADLINE_MICROS}
+        open_races = states.read(days, default_schema=sightings.schema)
+        expired = open_races.where(f"result_state = 'waiting' AND {clock} > {deadline}")
         rule = partial(restate, clock=clock)
-        states.merge(sightings, days, combine=rule, marks={"open_days": recent})
+        states.merge(sightings.unionByName(expired), combine=rule, marks={"open_days": recent})
 
     stream = races.stream(warehouse.spark, RACE_VERSION_SCHEMA).selectExpr(
         RACE_KEY,

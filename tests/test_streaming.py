@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, with rows that come late, twice or broken."""
 
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,9 +10,19 @@ from pyspark.errors import StreamingQueryException
 from furlong.sources.catalog import PROGRAMMES, RUNNER_LISTS
 from furlong.sources.landing import DELIVERY_SCHEMA
 from furlong.sources.warehouse import Table
-from furlong.streaming import deliveries, picks, versions
+from furlong.streaming import batches, deliveries, picks, versions
 from furlong.streaming.batches import Inbox
-from tests.builders import DAY, FormModel, arrow_table, as_bytes, at, runner, runner_list, tuples
+from tests.builders import (
+    DAY,
+    FormModel,
+    arrow_table,
+    as_bytes,
+    at,
+    rows_of_last_write,
+    runner,
+    runner_list,
+    tuples,
+)
 
 RACE, OTHER_RACE = "2026-04-15_R1C1", "2019-01-01_R1C1"
 LIST_PATH = "/20260415_participant_r1_c1.json"
@@ -186,3 +197,61 @@ def test_a_revised_score_lets_another_horse_back_among_the_picks(tmp_path, wareh
 
     assert top((2, "A", 4.0), (3, "B", 3.0), (4, "C", 3.0), (5, "D", 1.0), (6, None, 9.0)) == "ABC"
     assert top((7, "A", 0.0), (1, "D", 9.0)) == "BCD"
+
+
+def test_runner_results_resume_after_a_crash(tmp_path, warehouse, crash_while_writing):
+    mailbox = Mailbox(tmp_path / "in", DELIVERY_SCHEMA)
+    start = partial(deliveries.start_runner_results, warehouse, mailbox.inbox)
+    mailbox.drop(delivery(1, at(3), runner_list(runner(1), runner(2, age="N/C"))))
+    crash_while_writing(deliveries.RUNNER_RESULTS, start)
+    start().awaitTermination()
+    assert tuples(warehouse[deliveries.RUNNER_RESULTS].read(), "horse_id") == [("H1",)]
+    assert tuples(warehouse[deliveries.REJECTED_RESULTS].read(), "horse_id") == [("H2",)]
+
+
+def test_the_live_fact_resumes_after_a_crash(tmp_path, warehouse, crash_while_writing):
+    races = Mailbox(tmp_path / "races", versions.RACE_VERSION_SCHEMA).drop((7, at(9), RACE))
+    runners = Mailbox(tmp_path / "runners", versions.RUNNER_VERSION_SCHEMA).drop(ride(1, 3, 1, "DA"))
+    start = partial(versions.start_participation_fact, warehouse, races, runners)
+    crash_while_writing(versions.LIVE_RACES, start)
+    start().awaitTermination()
+    assert tuples(warehouse[versions.LIVE_FACT].read(), "row_id", "race_row_id") == [(1, 7)]
+    assert tuples(warehouse[versions.LIVE_RACES].read(), "row_id") == [(7,)]
+
+
+def test_a_race_turns_overdue_across_a_crash(tmp_path, warehouse, crash_while_writing):
+    mailbox = Mailbox(tmp_path / "in", versions.RACE_VERSION_SCHEMA)
+    start = partial(versions.start_overdue_results, warehouse, mailbox.drop((1, at(3), RACE)))
+    start().awaitTermination()
+    mailbox.drop((2, at(4, day=16), OTHER_RACE))
+    crash_while_writing(versions.RESULT_STATES, start)
+    start().awaitTermination()
+    states = tuples(warehouse[versions.RESULT_STATES].read(), "course_id_naturel", "result_state")
+    assert states == [(OTHER_RACE, "waiting"), (RACE, "overdue")]
+
+
+def test_a_one_row_batch_rewrites_its_own_bucket_even_after_a_crash(
+    tmp_path, warehouse, crash_while_writing
+):
+    mailbox = Mailbox(tmp_path / "in", picks.FEATURE_SCHEMA)
+    start = partial(picks.start_top_picks, warehouse, mailbox.inbox, FormModel())
+    mailbox.drop(*((number, f"2026-04-15_R1C{number}", "A") for number in range(1, 161)))
+    start().awaitTermination()
+    mailbox.drop((200, RACE, "B"))
+    crash_while_writing(picks.TOP_PICKS, start)
+    start().awaitTermination()
+    for spec in (picks.LIVE_SCORES, picks.TOP_PICKS):
+        rewritten = rows_of_last_write(warehouse, spec, "race_id")
+        assert rewritten.count(RACE) == 2 and len(rewritten) < 20
+        assert warehouse[spec].read().count() == 161
+
+
+def test_a_replay_of_a_larger_table_takes_more_batches_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "REPLAY_FILE_BYTES", 4000)
+    rows_per_batch = []
+    for size in (40_000, 80_000):
+        spark.range(size, numPartitions=1).write.parquet(path := str(tmp_path / str(size)))
+        inbox = Inbox.replaying(spark, path, "id BIGINT", arrival="id")
+        files = spark.read.parquet(inbox.path).inputFiles()
+        rows_per_batch.append(size / len(files) * inbox.files_per_batch)
+    assert max(rows_per_batch) < 1100 * spark.sparkContext.defaultParallelism
