@@ -1,4 +1,7 @@
-"""Ready-made scoring, evaluation and training queries over an export."""
+"""Ready-made scoring, evaluation and training queries over an export.
+
+Models and their metrics are saved in `warehouse`, by default a new one in the shared folder.
+"""
 
 from datetime import date
 
@@ -17,6 +20,7 @@ from furlong.sources.dataset import (
     read_table,
     scratch_warehouse,
 )
+from furlong.sources.warehouse import Warehouse
 
 # The export's last month is held out from training, and is the recent period for drift.
 LAST_MONTH = EXPORTED_AT.date().replace(day=1)
@@ -24,9 +28,10 @@ FIRST_FOLD = date(2026, 2, 1)
 
 
 def scoring_candidates(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """The runners that can be scored, of all days or of one, in the order of the race cards."""
+    """The runners that can be scored: of all days, or of one in the order of its race cards."""
     order = ["course_date", "course_heure_depart_ts", *PAIR, "row_id"]
-    return _candidates(spark, data_dir, day).select(*order, "participant_num").orderBy(order)
+    rows = _candidates(spark, data_dir, day).select(*order, "participant_num")
+    return rows.orderBy(order) if day else rows
 
 
 def align_features(spark: SparkSession, data_dir: str, run: str = CURRENT_MODEL) -> DataFrame:
@@ -94,19 +99,28 @@ def return_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     return returns.profit_intervals(bets)
 
 
-def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_scores(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each stored score's chance of winning, under a rising map fitted and saved per model."""
     outcomes = calibration.score_outcomes(*_predictions_and_candidates(spark, data_dir))
-    maps = scratch_warehouse(spark, data_dir)[SCORE_CALIBRATION]
+    warehouse = warehouse or scratch_warehouse(spark)
+    maps = warehouse[SCORE_CALIBRATION]
     return calibration.apply_calibration(
         outcomes, maps.full_refresh(calibration.fit_calibration(outcomes))
     )
 
 
-def train_ranker(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH) -> DataFrame:
+def train_ranker(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_MONTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Train and save a ranker on the races before `cutoff`, reload it, and rank the later ones."""
     candidates = _candidates(spark, data_dir)
-    models = TrainedModels(scratch_warehouse(spark, data_dir))
+    warehouse = warehouse or scratch_warehouse(spark)
+    models = TrainedModels(warehouse)
     run = f"ranker_{cutoff}"
     models.save(training.train_ranker(candidates, run, cutoff))
     later = candidates.where(f"course_date >= DATE '{cutoff}'")
@@ -115,10 +129,14 @@ def train_ranker(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH)
 
 
 def win_probability_model(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_MONTH,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Each later runner's chance of winning, from a model trained on the races before `cutoff`."""
-    candidates, warehouse = _candidates(spark, data_dir), scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
+    candidates = _candidates(spark, data_dir)
     model = training.train_win_model(candidates, f"win_probability_{cutoff}", cutoff)
     TrainedModels(warehouse).save(model)
     later = candidates.where(f"course_date >= DATE '{cutoff}'")
@@ -128,10 +146,13 @@ def win_probability_model(
 
 
 def walk_forward_scores(
-    spark: SparkSession, data_dir: str, first_fold: date = FIRST_FOLD
+    spark: SparkSession,
+    data_dir: str,
+    first_fold: date = FIRST_FOLD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Scores and ranks from a ranker that is retrained every two weeks on the past alone."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     return training.walk_forward(warehouse, _candidates(spark, data_dir), first_fold)
 
 
