@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.features import form, head_to_head, market, ratings, store
 from furlong.functions.keys import RUNNER_KEY
-from furlong.operators import marts
 from furlong.runtime import materialize
 from furlong.scoring import ranking, training
 from furlong.scoring.alignment import scoring_candidates
 from furlong.scoring.linear import TrainedModels
-from furlong.sources.archive import Archive
+from furlong.sources.archive import IS_FINAL, Archive
 from furlong.sources.catalog import FEATURE_STORE
 from furlong.sources.dataset import scratch_warehouse
+from furlong.sources.warehouse import Warehouse
 
 # The end of the archives, which is held out from training.
 LAST_HALF_YEAR = date(2025, 7, 1)
@@ -59,24 +59,27 @@ def horse_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_history(Archive(spark, data_dir).starts(identified=True))
 
 
-def ranking_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table for the ranking model, built from the marts of the archives."""
+def ranking_feature_store(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The stored feature table for the ranking model, with a row for each archived runner."""
     archive = Archive(spark, data_dir)
-    races, runners = archive.clean_races(), archive.clean_runners()
-    rows = store.ranking_features(
-        marts.participation_fact(runners, races),
-        marts.race_dimension(races),
-        marts.horse_dimension(runners),
-    )
-    return scratch_warehouse(spark, data_dir)[FEATURE_STORE].full_refresh(rows)
+    runners = archive.clean_runners(keep=[store.EARNINGS])
+    rows = store.ranking_features(runners, archive.clean_races(keep=[IS_FINAL]))
+    warehouse = warehouse or scratch_warehouse(spark)
+    return warehouse[FEATURE_STORE].full_refresh(rows)
 
 
 def rank_from_feature_store(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_HALF_YEAR,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Train and save a ranker on the feature table before `cutoff`, and rank every later race."""
-    candidates = scoring_candidates(ranking_feature_store(spark, data_dir))
+    warehouse = warehouse or scratch_warehouse(spark)
+    candidates = scoring_candidates(ranking_feature_store(spark, data_dir, warehouse))
     model = training.train_ranker(candidates, f"store_{cutoff}", cutoff, store.STORE_FEATURES)
-    TrainedModels(scratch_warehouse(spark, data_dir)).save(model)
+    TrainedModels(warehouse).save(model)
     later = candidates.where(f"course_date >= DATE '{cutoff}'")
     return ranking.rank_scores(ranking.score_runners(later, model))

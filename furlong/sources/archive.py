@@ -5,6 +5,7 @@
 * A *start* is an entry that really ran, in a race with a start time and a final result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -23,14 +24,18 @@ VERSION_ORDER = ("loaded_at", "row_id")
 # The order of one horse's entries in time.
 CAREER_ORDER = ("start_time", RUNNER_KEY)
 
+IS_FINAL = "course_is_arrivee_definitive"
+IS_START = f"participant_statut <=> 'PARTANT' AND {IS_FINAL} <=> true AND start_time IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Archive:
-    """The two archives of an export, optionally as they stood at `loaded_before`."""
+    """The two archives of an export, or the rows that were loaded within a span of time."""
 
     spark: SparkSession
     data_dir: str
     loaded_before: datetime | None = None
+    loaded_from: datetime | None = None
 
     def races(self, day: date | None = None) -> DataFrame:
         """The current races, of one file day if given."""
@@ -42,13 +47,14 @@ class Archive:
         on_day = F.col("course_date") == day if day else None
         return self._current("runner_archive", RUNNER_KEY, on_day)
 
-    def clean_races(self, day: date | None = None) -> DataFrame:
+    def clean_races(self, day: date | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The current races in the shape of the clean table. The archive keeps no whole JSON."""
-        return clean_races(self.races(day).selectExpr("*", "string(NULL) AS course_json"))
+        return clean_races(self.races(day).selectExpr("*", "string(NULL) AS course_json"), keep)
 
-    def clean_runners(self, day: date | None = None) -> DataFrame:
+    def clean_runners(self, day: date | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The current runners in the shape of the clean table."""
-        return clean_runners(self.runners(day).selectExpr("*", "string(NULL) AS participant_json"))
+        runners = self.runners(day).selectExpr("*", "string(NULL) AS participant_json")
+        return clean_runners(runners, keep)
 
     def dated_races(self) -> DataFrame:
         """The current races with `start_time`, `race_date` and `race_year`."""
@@ -68,14 +74,7 @@ class Archive:
         runners = outcome_flags(self.identified_runners() if identified else self.runners())
         races = self.dated_races()
         races = races.drop(*(set(races.columns) & set(runners.columns) - {RACE_KEY}))
-        return look_up(runners, races, [RACE_KEY], "inner").withColumn(
-            "is_start",
-            F.expr("""
-                participant_statut <=> 'PARTANT'
-                AND course_is_arrivee_definitive <=> true
-                AND start_time IS NOT NULL
-            """),
-        )
+        return look_up(runners, races, [RACE_KEY], "inner").withColumn("is_start", F.expr(IS_START))
 
     def starts(self, *, identified: bool = False) -> DataFrame:
         """The entries that ran."""
@@ -85,6 +84,8 @@ class Archive:
         versions = read_table(self.spark, self.data_dir, table)
         if self.loaded_before:
             versions = versions.where(F.col("loaded_at") < self.loaded_before)
+        if self.loaded_from:
+            versions = versions.where(F.col("loaded_at") >= self.loaded_from)
         if wanted is None:
             return latest(versions, [key], VERSION_ORDER)
         # A later version can move a key out of the selection, so all its versions are compared.
