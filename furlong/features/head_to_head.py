@@ -2,6 +2,9 @@
 
 Most rivals meet only once, so they can have no record against each other. Only *rematches*, the
 meetings of two horses that also share another race, ever become rows.
+
+The horses of a crowded field are never paired. What one crowded race says about another is counted
+from ranks instead, in `_between_crowds`.
 """
 
 from pyspark.sql import DataFrame
@@ -9,38 +12,83 @@ from pyspark.sql import DataFrame
 from furlong.features.duels import max_field_size, race_finishes
 from furlong.features.form import mornings_and_results, scan_history
 from furlong.functions.keys import RACE_KEY
-from furlong.operators.groups import Running, look_up, summarize, top_rows
+from furlong.operators.groups import Running, Total, look_up, scan_groups, summarize, top_rows
 from furlong.runtime import materialize, numbered
 
 # Careers up to this length are listed. A longer one is taken to overlap with everybody's.
 LISTED_RACES = 256
 
 SEAT = [RACE_KEY, "horse"]
-MEETING = [RACE_KEY, "race_date", "horse", "rival", "margin"]
+MEETING = [RACE_KEY, "race_date", "horse", "rival", "margin", "is_crowded"]
+COUNTS = ["rivals_met", "duels", "ahead", "behind"]
+OUTCOMES = {"duels": "true", "ahead": "margin > 0", "behind": "margin < 0"}
 
 
 def head_to_head_features(entries: DataFrame) -> DataFrame:
     """Per race and horse, its duels on earlier days with the other horses entered."""
     seats = _seat(materialize(race_finishes(entries.where("race_date IS NOT NULL"))))
-    record = {
-        "duels": Running("int(is_result)"),
-        "won": Running("int(is_result AND margin > 0)"),
-        "lost": Running("int(is_result AND margin < 0)"),
-    }
-    timeline = mornings_and_results(_rematches(seats), "margin IS NOT NULL")
+    is_crowded = f"field_size > {max_field_size(seats.sparkSession)}"
+    crowds = seats.where(is_crowded).select(*SEAT, "race_date", "finish")
+    meetings = materialize(_compare_careers(seats.where(f"NOT {is_crowded}")))
+    if crowds.isEmpty():
+        counts = _from_rematches(meetings)
+    else:
+        meetings = meetings.union(materialize(_meetings_in_crowds(meetings, crowds)))
+        counts = _from_rematches(meetings).unionByName(_between_crowds(crowds))
+    totals = summarize(counts, SEAT, **{name: f"sum({name})" for name in COUNTS})
+    return seats.select(*SEAT, "horse_id").join(totals, SEAT, "left").drop("horse").fillna(0)
+
+
+def _from_rematches(meetings: DataFrame) -> DataFrame:
+    """The counts of each seat against one rival, but for what crowds say about another crowd."""
+    record, counted = {}, []
+    for name, outcome in OUTCOMES.items():
+        record[f"all_{name}"] = Running(f"int(is_result AND {outcome})")
+        record[f"crowd_{name}"] = Running(f"int(is_result AND is_crowded AND {outcome})")
+        counted.append(f"all_{name} - if(is_crowded, crowd_{name}, 0) AS {name}")
+    timeline = mornings_and_results(meetings, "margin IS NOT NULL")
     mornings = scan_history(timeline, ["horse", "rival"], [RACE_KEY], record)
-    both_sides = mornings.where("NOT is_result AND duels > 0").selectExpr(
-        RACE_KEY, "duels", "stack(2, horse, won, lost, rival, lost, won) AS (horse, won, lost)"
+    met = mornings.where("NOT is_result AND all_duels > 0").selectExpr("*", *counted)
+    return met.selectExpr(
+        RACE_KEY,
+        "bigint(NOT is_crowded OR crowd_duels = 0) AS rivals_met",
+        "duels",
+        "stack(2, horse, ahead, behind, rival, behind, ahead) AS (horse, ahead, behind)",
     )
-    totals = summarize(
-        both_sides,
+
+
+def _between_crowds(crowds: DataFrame) -> DataFrame:
+    """The counts of each seat in a crowded race, from the earlier crowded races that it finished.
+
+    Among the horses that two races share, a horse was ahead of all that are ranked after it. Its
+    rivals met are those whose *past*, the set of such earlier races, overlaps its own.
+    """
+    finished = crowds.where("finish IS NOT NULL").selectExpr(
+        "horse", "finish", f"{RACE_KEY} AS earlier", "race_date AS earlier_date"
+    )
+    runs = crowds.drop("finish").join(finished, "horse").where("earlier_date < race_date")
+    runs, both_races = materialize(runs), [RACE_KEY, "earlier"]
+
+    places = summarize(runs, [*both_races, "finish"], tied="count(*)")
+    measures = {"through": Running("tied"), "shared": Total("sum(tied)")}
+    places = scan_groups(places, both_races, ["finish"], measures)
+    seats = summarize(
+        look_up(runs, places, [*both_races, "finish"]),
         SEAT,
-        rivals_met="count(*)",
-        duels="sum(duels)",
-        ahead="sum(won)",
-        behind="sum(lost)",
+        duels="sum(shared - 1)",
+        ahead="sum(shared - through)",
+        behind="sum(through - tied)",
+        past="array_sort(collect_set(earlier))",
     )
-    return seats.select(*SEAT, "horse_id").join(totals, SEAT, "left").drop("horse").fillna(0)
+    seats = materialize(seats)
+
+    pasts = summarize(seats, [RACE_KEY, "past"], horses="count(*)")
+    pasts = pasts.selectExpr("*", "explode(past) AS earlier")
+    others = pasts.withColumnRenamed("past", "other_past")
+    overlapping = pasts.drop("horses").join(others, both_races)
+    once = overlapping.where("earlier = array_min(array_intersect(past, other_past))")
+    met = summarize(once, [RACE_KEY, "past"], rivals_met="sum(horses) - 1")
+    return look_up(seats, met, [RACE_KEY, "past"]).drop("past")
 
 
 def _seat(finishes: DataFrame) -> DataFrame:
@@ -50,60 +98,37 @@ def _seat(finishes: DataFrame) -> DataFrame:
         ["horse_id"],
         career=f"if(count(*) <= {LISTED_RACES}, collect_list(hash({RACE_KEY})), NULL)",
     )
-    return materialize(_with_field_size(finishes).join(numbered(careers, "horse"), "horse_id"))
-
-
-def _with_field_size(seats: DataFrame) -> DataFrame:
-    return look_up(seats, summarize(seats, [RACE_KEY], field_size="count(*)"), [RACE_KEY])
+    sized = look_up(finishes, summarize(finishes, [RACE_KEY], field_size="count(*)"), [RACE_KEY])
+    return materialize(sized.join(numbered(careers, "horse"), "horse_id"))
 
 
-def _rematches(seats: DataFrame) -> DataFrame:
-    """Every rematch once, with the `margin` by which `horse` beat `rival` if both finished.
-
-    A crowded field is not compared with itself. Two of its horses that share another race either
-    are both in several crowded fields, or are already known as a pair from an ordinary one.
-    """
-    is_crowded = f"field_size > {max_field_size(seats.sparkSession)}"
-    crowds = seats.where(is_crowded).drop("field_size")
-    if crowds.isEmpty():
-        return materialize(_compare_careers(seats))
-
-    regulars = summarize(crowds, ["horse"], crowds="count(*)").where("crowds > 1")
-    thinned = _with_field_size(look_up(crowds, regulars, ["horse"], "left_semi"))
-    found = materialize(_compare_careers(seats.where(f"NOT {is_crowded}").unionByName(thinned)))
+def _meetings_in_crowds(meetings: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The meetings in crowded fields of the pairs that are known from ordinary ones."""
     rivals = crowds.selectExpr(RACE_KEY, "horse AS rival", "finish AS rival_finish")
-    in_crowds = (
-        found.select("horse", "rival")
+    return (
+        meetings.select("horse", "rival")
         .distinct()
         .join(crowds, "horse")
         .join(rivals, [RACE_KEY, "rival"])
-        .selectExpr("*", "rival_finish - finish AS margin")
+        .selectExpr("*", "rival_finish - finish AS margin", "true AS is_crowded")
+        .select(MEETING)
     )
-    return materialize(found.union(in_crowds.select(MEETING)).distinct())
 
 
 def _compare_careers(seats: DataFrame) -> DataFrame:
-    """Gather each field into an array and keep the pairs whose careers overlap beyond this race.
+    """Gather each ordinary field, and keep the pairs whose careers overlap beyond this race.
 
-    A clash of hashes or an unlisted career only lets a needless pair through. A field too large for
-    one array is hashed into blocks, and every two of its horses meet in one tile of two blocks.
+    `margin` is by how much `horse` beat `rival`, if both finished. A clash of hashes or an unlisted
+    career only lets a needless pair through.
     """
-    tiled = (
-        seats.selectExpr("*", f"ceil(field_size / {max_field_size(seats.sparkSession)}) AS blocks")
-        .selectExpr("*", "pmod(xxhash64(horse), blocks) AS own")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
-    )
-    fields = summarize(
-        tiled,
-        [RACE_KEY, "race_date", "low", "high"],
-        field="collect_list(struct(horse, own, finish, career))",
-    )
+    field = "collect_list(struct(horse, finish, career))"
+    fields = summarize(seats, [RACE_KEY, "race_date"], field=field)
     shared_races = "size(me.career) - size(array_except(me.career, it.career))"
     rematch = f"""
-        me.horse < it.horse AND (low = high OR me.own <> it.own)
-        AND (me.career IS NULL OR it.career IS NULL OR {shared_races} > 1)
+        me.horse < it.horse AND (me.career IS NULL OR it.career IS NULL OR {shared_races} > 1)
     """
     meeting = "struct(me.horse AS horse, it.horse AS rival, it.finish - me.finish AS margin)"
     meetings = f"transform(field, me -> transform(filter(field, it -> {rematch}), it -> {meeting}))"
-    return fields.selectExpr(RACE_KEY, "race_date", f"inline(flatten({meetings}))")
+    return fields.selectExpr(
+        RACE_KEY, "race_date", f"inline(flatten({meetings}))", "false AS is_crowded"
+    )

@@ -6,17 +6,17 @@ are numbered first, so the repeated shuffles carry no long ids.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.features import duels
 from furlong.functions.keys import RACE_KEY
 from furlong.operators.groups import look_up, summarize
-from furlong.operators.merging import union_all
-from furlong.runtime import concurrently, materialize, no_rows, numbered
+from furlong.runtime import PARQUET_OPTIONS, concurrently, materialize, numbered, scratch_path
 
 STRENGTH_ITERATIONS = 15
 INITIAL_ELO = 1500
@@ -27,9 +27,10 @@ ELO_PER_SKILL = 400 / math.log(10)
 SEATS_PER_LANE = 100_000
 STEPS_PER_CHECKPOINT = 3
 
-HISTORY_SCHEMA = (
-    "horse_id STRING, quarter_start DATE, races BIGINT, rating_before DOUBLE, rating_after DOUBLE"
-)
+_SKILLS = """
+    horse BIGINT, lanes BIGINT, quarter STRING, next_quarter STRING, races BIGINT,
+    skill_before DOUBLE, skill DOUBLE
+"""
 
 
 def strength_ratings(starts: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
@@ -43,7 +44,8 @@ def strength_ratings(starts: DataFrame, iterations: int = STRENGTH_ITERATIONS) -
     state = seating.horses.selectExpr("horse", "lanes", "0D AS skill")
     for steps in batched(range(iterations), STEPS_PER_CHECKPOINT):
         for _ in steps:
-            state = seating.play(state).selectExpr("horse", "lanes", improved)
+            played = _play(state, seating.seats, any(seating.crowded.values()))
+            state = played.selectExpr("horse", "lanes", improved)
         state = materialize(state)
     totals = summarize(seating.seats, ["horse"], duels="sum(rivals)", points="sum(points)")
     rated = seating.horses.join(totals, "horse").join(state.select("horse", "skill"), "horse")
@@ -54,31 +56,43 @@ def rating_history(starts: DataFrame) -> DataFrame:
     """Each horse's Elo rating before and after every quarter in which it raced.
 
     All races of a quarter use the ratings from its beginning, so a quarter is one parallel step.
-    A horse is in the state only from its debut to its last race.
+    A step reads only that quarter's seats, and addresses each new rating to the next quarter in
+    which its horse races. An idle horse thus costs nothing.
     """
-    seating = _Seating.of(starts)
-    if not seating.crowded:
-        return no_rows(starts.sparkSession, HISTORY_SCHEMA)
-    adjusted = F.expr(f"skill + {ELO_STEP / ELO_PER_SKILL!r}D * (points - expected)")
-    unrated = seating.horses.selectExpr("*", "0D AS skill")
-    carried = ["horse", "lanes", "last_quarter", "skill"]
-    state, history = unrated.limit(0), []
-    for quarters in batched(sorted(seating.crowded), STEPS_PER_CHECKPOINT):
-        debutants = unrated.where(f"first_quarter BETWEEN '{quarters[0]}' AND '{quarters[-1]}'")
-        active = state.where(f"last_quarter >= '{quarters[0]}'")
-        state = active.select(carried).union(debutants.select(carried))
-        for step, quarter in enumerate(quarters):
-            state = seating.play(state.selectExpr("*", f"skill AS skill_{step}"), quarter, "rivals")
-            state = state.withColumn("skill", adjusted).drop("points", "expected")
-        state = materialize(state)
-        history.append(_ratings_by_quarter(state, quarters))
+    spark, seating = starts.sparkSession, _Seating.of(starts)
+    seats_path, skills_path = scratch_path(spark, "seats"), scratch_path(spark, "skills")
     raced = summarize(seating.seats, ["horse", "quarter"], races="count(*)")
+    career = Window.partitionBy("horse").orderBy("quarter")
+    raced = raced.withColumn("next_quarter", F.lead("quarter").over(career))
+    seats = look_up(seating.seats, raced, ["horse", "quarter"])
+    seats.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(seats_path)
+
+    def store(skills: DataFrame) -> DataFrame:
+        """Add to the skills so far. They are sorted, so that a step skips those for other steps."""
+        writer = skills.sortWithinPartitions("next_quarter").write.options(**PARQUET_OPTIONS)
+        writer.mode("append").parquet(skills_path)
+        return spark.read.schema(_SKILLS).parquet(skills_path)
+
+    debuts = summarize(seating.seats, ["horse"], next_quarter="min(quarter)")
+    debuts = debuts.join(seating.horses.select("horse", "lanes"), "horse")
+    skills = store(debuts.selectExpr("*", "0D AS skill"))
+    adjusted = F.expr(f"skill + {ELO_STEP / ELO_PER_SKILL!r}D * (points - expected)")
+    for quarter, has_crowd in sorted(seating.crowded.items()):
+        state = skills.where(F.col("next_quarter") == quarter).select("horse", "lanes", "skill")
+        own_seats = spark.read.schema(seats.schema).parquet(f"{seats_path}/quarter={quarter}")
+        played = _play(state, own_seats, has_crowd, "rivals", ["next_quarter", "races"])
+        changes = {"quarter": F.lit(quarter), "skill_before": F.col("skill"), "skill": adjusted}
+        skills = store(played.withColumns(changes).drop("points", "expected"))
+
     return (
-        union_all(history)
-        .join(raced, ["horse", "quarter"])
+        skills.where("quarter IS NOT NULL")
         .join(seating.horses, "horse")
         .selectExpr(
-            "horse_id", "date(quarter) AS quarter_start", "races", "rating_before", "rating_after"
+            "horse_id",
+            "date(quarter) AS quarter_start",
+            "races",
+            f"{INITIAL_ELO} + {ELO_PER_SKILL!r}D * skill_before AS rating_before",
+            f"{INITIAL_ELO} + {ELO_PER_SKILL!r}D * skill AS rating_after",
         )
     )
 
@@ -100,13 +114,7 @@ class _Seating:
             .where("finish IS NOT NULL")
             .withColumn("quarter", F.expr("string(trunc(race_date, 'quarter'))"))
         )
-        careers = summarize(
-            finishes,
-            ["horse_id"],
-            lanes=f"ceil(count(*) / {SEATS_PER_LANE})",
-            first_quarter="trunc(min(race_date), 'quarter')",
-            last_quarter="trunc(max(race_date), 'quarter')",
-        )
+        careers = summarize(finishes, ["horse_id"], lanes=f"ceil(count(*) / {SEATS_PER_LANE})")
         horses, races, points = concurrently(
             spark,
             lambda: numbered(careers, "horse"),
@@ -127,49 +135,34 @@ class _Seating:
                 f"field_size > {duels.max_field_size(spark)} AS is_crowded",
             )
         )
-        seats = materialize(seats.sortWithinPartitions("quarter"))
+        seats = materialize(seats.sortWithinPartitions("is_crowded"))
         crowded = summarize(seats, ["quarter"], is_crowded="bool_or(is_crowded)")
         return cls(horses, seats, dict(crowded.collect()))
 
-    def play(self, state: DataFrame, quarter: str | None = None, divisor: str = "1") -> DataFrame:
-        """Add each horse's `points` and `expected` points, with each race's divided by `divisor`.
-
-        The state travels through the races instead of being joined on again afterwards; an idle
-        horse gets a race to itself that counts for nothing. The state is thus read once, and steps
-        chain into a plan of linear size.
-        """
-        seats = self.seats.where(f"quarter = '{quarter}'") if quarter else self.seats
-        seated = (
-            state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-            .join(seats, ["horse", "lane"], "left")
-            .selectExpr(
-                *state.columns,
-                "coalesce(race, -1 - horse) AS race",
-                "points",
-                f"if(points IS NULL, NULL, {divisor}) AS divisor",
-                "is_crowded <=> true AS is_crowded",
-            )
-        )
-        if self.crowded[quarter] if quarter else any(self.crowded.values()):
-            seated = materialize(seated)
-            played = duels.expected_points(seated.where("NOT is_crowded")).unionByName(
-                duels.expected_points_in_crowds(seated.where("is_crowded"))
-            )
-        else:
-            played = duels.expected_points(seated.drop("is_crowded"))
-        return summarize(
-            played,
-            ["horse"],
-            **{column: f"max({column})" for column in state.columns if column != "horse"},
-            points="coalesce(sum(points / divisor), 0)",
-            expected="coalesce(sum(expected / divisor), 0)",
-        )
 
+def _play(
+    state: DataFrame,
+    seats: DataFrame,
+    has_crowd: bool,
+    divisor: str = "1",
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Each seated horse's state, with its `points` and `expected` points per `divisor` of a race.
 
-def _ratings_by_quarter(state: DataFrame, quarters: tuple[str, ...]) -> DataFrame:
-    skills = [*(f"skill_{step}" for step in range(len(quarters))), "skill"]
-    ratings = [f"{INITIAL_ELO} + {ELO_PER_SKILL!r}D * {skill}" for skill in skills]
-    cells = ", ".join(f"'{q}', {old}, {new}" for q, old, new in zip(quarters, ratings, ratings[1:]))
-    return state.selectExpr(
-        "horse", f"stack({len(quarters)}, {cells}) AS (quarter, rating_before, rating_after)"
+    The state travels through the races instead of being joined on again afterwards, so it is read
+    once and steps chain into a plan of linear size. Crowded seats take their own way.
+    """
+    if has_crowd:
+        state = materialize(state)
+    in_lanes = state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    played = duels.expected_points(seats.where("NOT is_crowded").join(in_lanes, ["horse", "lane"]))
+    if has_crowd:
+        crowds = materialize(seats.where("is_crowded").join(in_lanes, ["horse", "lane"]))
+        played = played.unionByName(duels.expected_points_in_crowds(crowds))
+    return summarize(
+        played,
+        ["horse", "lanes", *carried],
+        skill="max(skill)",
+        points=f"sum(points / {divisor})",
+        expected=f"sum(expected / {divisor})",
     )

@@ -5,8 +5,10 @@ Ids are matched on two kinds of key, each of which any two such ids are sure to
 * A *skeleton* is an id with only some classes of characters kept. Whatever the edits are, some
   choice of classes avoids them all. A skeleton draws on the whole id, so sharing a sire is not
   enough to match, and an id has only a few dozen.
-* A *remnant* is an id with up to two characters deleted. Only close ids share one, but an id has
-  over a thousand. They are used for the ids whose skeleton is shared by too many others.
+* A *remnant* is an id with up to two characters deleted, and only close ids share one. They are
+  used for the ids whose skeleton is shared by too many others. Two edits lie just where two ids
+  first differ from the front and from the back. So only the *forks* of an id need deleting: the
+  places where it parts from another id. A long common stem has none.
 """
 
 from itertools import combinations
@@ -27,27 +29,15 @@ CHARACTER_CLASSES = 7
 # The most ids that are compared directly because they share a skeleton.
 MAX_SKELETON_SHARERS = 16
 
-# Beyond this length an id has too many remnants, and its skeletons are distinctive enough.
-LONG_ID = 128
-
 
 def near_duplicate_ids(horses: DataFrame) -> DataFrame:
     """All pairs of `horse_id` values at most two edits apart, ignoring case."""
     ids = numbered(
         horses.select("horse_id").distinct().withColumn("text", F.upper("horse_id")), "num"
     )
-    skeletons = materialize(_skeletons(ids))
-    shared = summarize(skeletons, ["key"], sharers="count(*)").where("sharers > 1")
-    shared = materialize(look_up(skeletons, shared, ["key"], "inner"))
-
-    # The two ranges of length overlap, so that both ids of a pair fall into one of them.
-    direct = shared.where(f"sharers <= {MAX_SKELETON_SHARERS} OR size > {LONG_ID}")
-    crowded = shared.where(f"sharers > {MAX_SKELETON_SHARERS} AND size <= {LONG_ID + MAX_EDITS}")
-    remnants = _remnants(spread(materialize(ids.join(crowded, "num", "left_semi"))))
-
     others = ids.selectExpr("num AS other_num", "horse_id AS other_id", "text AS other_text")
     return (
-        _sharing_a_key(materialize(direct.select("num", "key").union(remnants)))
+        candidate_pairs(ids)
         .join(ids, "num")
         .join(others, "other_num")
         .selectExpr(
@@ -59,7 +49,17 @@ def near_duplicate_ids(horses: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_key(keys: DataFrame) -> DataFrame:
+def candidate_pairs(ids: DataFrame) -> DataFrame:
+    """The pairs of a `num` and a greater `other_num` whose `text` values share a key."""
+    skeletons = materialize(_skeletons(ids))
+    shared = summarize(skeletons, ["key"], sharers="count(*)").where("sharers > 1")
+    shared = materialize(look_up(skeletons, shared, ["key"], "inner"))
+
+    direct = shared.where(f"sharers <= {MAX_SKELETON_SHARERS}")
+    crowded = shared.where(f"sharers > {MAX_SKELETON_SHARERS}")
+    remnants = _remnants(spread(materialize(ids.join(crowded, "num", "left_semi"))))
+
+    keys = materialize(direct.select("num", "key").union(remnants))
     matches = keys.join(keys.withColumnRenamed("num", "other_num"), "key")
     return matches.where("num < other_num").select("num", "other_num").distinct()
 
@@ -79,14 +79,33 @@ def _skeletons(ids: DataFrame) -> DataFrame:
         return pa.array(kept, pa.list_(pa.binary()))
 
     choices = ids.select("num", "text", F.posexplode(skeletons("text")).alias("choice", "skeleton"))
-    return choices.selectExpr("num", "length(text) AS size", "xxhash64(choice, skeleton) AS key")
+    return choices.selectExpr("num", "xxhash64(choice, skeleton) AS key")
 
 
 def _remnants(ids: DataFrame) -> DataFrame:
-    """A `key` for each id and way to delete up to two characters. Past the end deletes nothing."""
+    """A `key` for each id and way to delete a fork from the front, one from the back, or both.
+
+    Position 0 and any position past the end delete nothing. Two extra characters in a row may show
+    as one fork only, so the character after a front fork can go with it.
+    """
+    forks = ids.join(_forks(ids, "text", "front"), "num", "left")
+    forks = forks.join(_forks(ids, "reverse(text)", "back"), "num", "left")
+    from_back = "transform(concat(array(0), nvl(back, array())), at -> length(text) + 1 - at)"
     pieces = "left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1)"
     return (
-        ids.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(text)) + 1)) AS j")
+        forks.selectExpr("*", "explode(concat(array(0), nvl(front, array()))) AS i")
+        .selectExpr("*", f"explode(array_union({from_back}, array(i + 1))) AS j")
+        .where("i < j")
         .selectExpr("num", f"xxhash64(concat({pieces})) AS key")
+        .distinct()
+    )
+
+
+def _forks(ids: DataFrame, text: str, name: str) -> DataFrame:
+    """For each id, the positions from 1 at which `text` parts from another with the same start."""
+    steps = ids.selectExpr("num", f"{text} AS text", "explode(sequence(1, length(text) + 1)) AS at")
+    steps = steps.selectExpr(
+        "num", "at", "xxhash64(left(text, at - 1)) AS start", "xxhash64(substr(text, at, 1)) AS next"
     )
+    forking = summarize(steps, ["start"], forks="min(next) < max(next)").where("forks")
+    return summarize(look_up(steps, forking, ["start"], "semi"), ["num"], **{name: "collect_set(at)"})

@@ -3,6 +3,8 @@
 The limits are set so low that the code for oversize groups and crowded fields runs on small tables.
 """
 
+from datetime import date
+
 import pytest
 
 from furlong.cli import ready_made_queries
@@ -10,6 +12,8 @@ from furlong.crosscheck import expected_sql
 from furlong.features import head_to_head, ratings
 from furlong.features.duels import FIELD_SIZE_SETTING
 from furlong.operators.groups import GROUP_ROWS_SETTING
+from furlong.runtime import materialize
+from tests.builders import frame, tuples
 from tests.comparison import assert_same_rows, duckdb_rows
 
 
@@ -39,3 +43,29 @@ def test_split_groups_give_what_the_sql_states(spark, hot_export, settings, monk
     found = ready_made_queries()[name](spark, hot_export).toArrow()
     assert len(found)
     assert_same_rows(found, duckdb_rows(hot_export, expected_sql(name)))
+
+
+def test_two_huge_races_of_the_same_horses_make_no_pair_rows(spark, monkeypatch):
+    horses, stored_rows = 3000, []
+
+    def counting(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(head_to_head, "materialize", counting)
+    schema = """
+        course_id_naturel STRING, race_date DATE, horse_id STRING, participant_ordre_arrivee INT,
+        is_start BOOLEAN
+    """
+    rows = [
+        (f"R{day}", date(2026, 4, day), f"H{horse:04}", horse + 1, True)
+        for day in (1, 2)
+        for horse in range(horses)
+    ]
+    found = head_to_head.head_to_head_features(frame(spark, schema, rows))
+    rivals = horses - 1
+    assert tuples(found)[horses:] == [
+        ("R2", f"H{horse:04}", rivals, rivals, rivals - horse, horse) for horse in range(horses)
+    ]
+    assert max(stored_rows) <= len(rows)

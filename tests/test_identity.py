@@ -4,7 +4,7 @@ import random
 from itertools import combinations, pairwise
 
 from furlong.identity.clusters import connected_components
-from furlong.identity.near_duplicates import LONG_ID, near_duplicate_ids
+from furlong.identity.near_duplicates import candidate_pairs, near_duplicate_ids
 from furlong.identity.pedigree import pedigree_ancestors
 from tests.builders import frame, tuples
 
@@ -61,7 +61,7 @@ def test_near_duplicates_are_exactly_the_pairs_within_two_edits(spark):
             text = text[:at] + chance.choice(["", *letters]) + text[at + chance.randint(0, 1) :]
         return text
 
-    families = {1: 10, 3: 25, 12: 3, 40: 40, 41: 3, LONG_ID + 1: 50, 400: 3}
+    families = {1: 10, 3: 25, 12: 3, 40: 40, 41: 3, 129: 50, 400: 3}
     ids = {"Case", "CASE", "cAsE"} | {f"H{number}-UNKNOWN-UNKNOWN" for number in range(95, 125)}
     for length, members in families.items():
         stem = "".join(chance.choices(letters, k=length))
@@ -70,3 +70,15 @@ def test_near_duplicates_are_exactly_the_pairs_within_two_edits(spark):
     distances = [(a, b, edits(a.upper(), b.upper())) for a, b in combinations(sorted(ids), 2)]
     found = near_duplicate_ids(frame(spark, "horse_id STRING", [(one,) for one in ids] * 2))
     assert tuples(found) == [pair for pair in distances if pair[2] <= 2]
+
+
+def test_ids_with_a_long_common_stem_make_few_candidate_pairs(spark):
+    chance, stem = random.Random(8), "-DAM OF A LONG NAME" * 10
+
+    def name() -> str:
+        return "".join(chance.choices("AHOVBIPW", k=6))
+
+    texts = [name() + stem + name() for _ in range(2000)]
+    texts += [texts[0].replace("LONG", "LUNG", 1), texts[1][1:-1]]
+    pairs = tuples(candidate_pairs(frame(spark, "num BIGINT, text STRING", [*enumerate(texts)])))
+    assert {(0, 2000), (1, 2001)} <= set(pairs) and len(pairs) < len(texts)
