@@ -6,6 +6,7 @@ from furlong.analytics import betting, horses, people, racecourses, sketches
 from furlong.sources.archive import Archive
 from furlong.sources.catalog import HORSE_SKETCHES
 from furlong.sources.dataset import scratch_warehouse
+from furlong.sources.warehouse import Warehouse
 
 
 def driver_trainer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,11 @@ def bet_offer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return betting.bet_offer_stats(Archive(spark, data_dir).dated_races())
 
 
-def approx_distinct_horses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_horses(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each trainer's estimated distinct horses per year and to date, from stored summaries."""
     yearly = sketches.yearly_horse_sketches(Archive(spark, data_dir).identified_runners())
-    stored = scratch_warehouse(spark, data_dir)[HORSE_SKETCHES].full_refresh(yearly)
+    warehouse = warehouse or scratch_warehouse(spark)
+    stored = warehouse[HORSE_SKETCHES].full_refresh(yearly)
     return sketches.estimate_distinct_horses(stored)

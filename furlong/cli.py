@@ -13,23 +13,26 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.features.store import STORE_FEATURES, refresh_feature_store
+from furlong.features.store import STORE_FEATURES, features_of_day, refresh_feature_store
+from furlong.functions.canonical import VOLATILE_KEYS
 from furlong.functions.dates import RACE_ZONE, parse_run_day
 from furlong.operators.checks import ChecksFailed
-from furlong.plans import daily, gated, ingest, predict, star_schema, transform
+from furlong.plans import audit, daily, gated, ingest, morning, predict, star_schema, transform
 from furlong.runtime import build_session, spread
 from furlong.scoring import training
 from furlong.scoring.alignment import scoring_candidates
 from furlong.scoring.linear import TrainedModels
-from furlong.scoring.models import TreeModels, UnknownModel
+from furlong.scoring.models import ModelStore, TreeModels, UnknownModel
 from furlong.sources.catalog import FEATURE_STORE, FEEDS
 from furlong.sources.landing import Landing
-from furlong.sources.warehouse import GRAINS, Warehouse
+from furlong.sources.manifest import GRAINS
+from furlong.sources.warehouse import DEFAULT_GRAIN, Warehouse
 
 log = logging.getLogger(__name__)
 
 EXIT_REFUSED = 2
 EXIT_CHECKS_FAILED = 3
+SHOWN_ROWS = 100
 
 QUERY_PACKAGES = ("plans", "quality", "scoring", "features", "analytics", "identity", "streaming")
 
@@ -54,7 +57,8 @@ def publish_sound_days(warehouse: Warehouse, strict: bool) -> None:
 def train(warehouse: Warehouse, features: str | None, day: date, model_run: str) -> None:
     """Train a ranker on the races before a day, and save it under a run name."""
     inputs = training.PRE_RACE_FEATURES if features else STORE_FEATURES
-    candidates = scoring_candidates(_feature_rows(warehouse, features))
+    rows = warehouse.spark.read.parquet(features) if features else warehouse[FEATURE_STORE].read()
+    candidates = scoring_candidates(rows)
     TrainedModels(warehouse).save(training.train_ranker(candidates, model_run, day, inputs))
 
 
@@ -62,18 +66,43 @@ def score(
     warehouse: Warehouse, features: str | None, models: str | None, day: date, model_run: str
 ) -> None:
     """Score a day's runners and upsert their predictions."""
-    store = TreeModels.from_export(warehouse.spark, models) if models else TrainedModels(warehouse)
-    rows = _feature_rows(warehouse, features)
+    store = _model_store(warehouse, models)
+    rows = warehouse.spark.read.parquet(features) if features else features_of_day(warehouse, day)
     predict.predict_day(warehouse, rows, store, f"{day:%d%m%Y}", model_run)
 
 
+def run_morning(
+    landing: Landing,
+    warehouse: Warehouse,
+    models: str | None,
+    day: date,
+    model_run: str,
+    strict: bool,
+) -> None:
+    """Load yesterday's results and today's cards, refresh marts and features, and score today."""
+    store = _model_store(warehouse, models)
+    morning.morning_run(landing, warehouse, day, store, model_run, strict=strict)
+
+
+def predictions(warehouse: Warehouse, day: date, output: str | None) -> None:
+    """Write or show a day's predictions, each race in its predicted finishing order."""
+    _deliver(predict.ranked_day(warehouse, day), output)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query on an export; write its result, or show the first rows."""
-    result = ready_made_queries()[name](spark, data_dir)
+    _deliver(ready_made_queries()[name](spark, data_dir), output)
+
+
+def _model_store(warehouse: Warehouse, folder: str | None) -> ModelStore:
+    return TreeModels.from_export(warehouse.spark, folder) if folder else TrainedModels(warehouse)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(SHOWN_ROWS)
 
 
 # Each command's function, and the options that become its keyword arguments.
@@ -87,9 +116,13 @@ COMMANDS = {
     "rebuild-history": (daily.rebuild_history, "landing warehouse strict"),
     "catch-up": (daily.catch_up, "landing warehouse first_day last_day name strict"),
     "gated-refresh": (publish_sound_days, "warehouse strict"),
+    "morning": (run_morning, "landing warehouse models day model_run strict"),
+    "audit": (audit.audit_warehouse, "warehouse strict"),
+    "reconcile": (audit.reconcile_full_refresh, "warehouse strict"),
     "build-features": (refresh_feature_store, "warehouse"),
     "train": (train, "warehouse features day model_run"),
     "predict": (score, "warehouse features models day model_run"),
+    "predictions": (predictions, "warehouse day output"),
 }
 
 
@@ -110,6 +143,12 @@ def build_parser() -> argparse.ArgumentParser:
         "features": {"help": "a Parquet feature table; the warehouse's own by default"},
         "models": {"help": "folder of supplied tree models; the trained models by default"},
         "model_run": {"required": True, "help": "the model's run name"},
+        "output": {"help": "a new folder for the result, as Parquet"},
+        "volatile_keys": {
+            "nargs": "*",
+            "default": VOLATILE_KEYS,
+            "help": "top-level keys that the source stamps anew on every fetch",
+        },
     }
     parser = argparse.ArgumentParser(prog="furlong", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -124,11 +163,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = add_command(name, function)
         for option in option_names.split():
             command.add_argument(f"--{option.replace('_', '-')}", **options[option])
-        command.add_argument("--grain", choices=GRAINS, default="day", help="of new partitions")
+        if "landing" in option_names:
+            command.add_argument("--volatile-keys", **options["volatile_keys"])
+        command.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="of new folders")
     query = add_command("query", run_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of the export's tables")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    query.add_argument("--output", **options["output"])
     return parser
 
 
@@ -139,7 +180,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("furlong").setLevel(logging.INFO)
     function, spark = arguments.pop("function"), build_session()
     if "landing" in arguments:
-        arguments["landing"] = Landing(spark, arguments["landing"])
+        volatile_keys = tuple(arguments.pop("volatile_keys"))
+        arguments["landing"] = Landing(spark, arguments["landing"], volatile_keys)
     if "warehouse" in arguments:
         arguments["warehouse"] = Warehouse(spark, arguments["warehouse"], arguments.pop("grain"))
     else:
@@ -150,7 +192,3 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return EXIT_CHECKS_FAILED if isinstance(error, ChecksFailed) else EXIT_REFUSED
     return 0
-
-
-def _feature_rows(warehouse: Warehouse, path: str | None) -> DataFrame:
-    return warehouse.spark.read.parquet(path) if path else warehouse[FEATURE_STORE].read()

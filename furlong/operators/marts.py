@@ -25,6 +25,17 @@ HORSE_DIMENSION_COLUMNS = """
     participant_nom_pere_normalized participant_nom_mere_normalized source_file
 """.split()
 
+RECENCY = ["ingested_at", "course_date", RUNNER_KEY]
+
+# What each role's record counts distinctly, by the name of the count.
+DISTINCT_COUNTS = {
+    "driver": {"nb_jours_course": "course_date"},
+    "entraineur": {
+        "nb_chevaux_distincts": "participant_id_cheval",
+        "nb_jours_course": "course_date",
+    },
+}
+
 FACT_COLUMNS = """
     course_id participant_id_cheval course_date participant_num participant_age
     participant_entraineur participant_driver participant_driver_change participant_deferre
@@ -43,8 +54,7 @@ def race_dimension(races: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def horse_dimension(runners: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per horse id, from its most recently ingested appearance. Null is one id."""
-    recency = ["ingested_at", "course_date", RUNNER_KEY]
-    newest = latest(runners, [*by, "participant_id_cheval"], recency)
+    newest = latest(runners, [*by, "participant_id_cheval"], RECENCY)
     return newest.selectExpr(*by, *HORSE_DIMENSION_COLUMNS)
 
 
@@ -63,26 +73,22 @@ def participations_with_race(fact: DataFrame, races: DataFrame) -> DataFrame:
 
 def driver_performance(fact: DataFrame, races: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each driver's rides, wins, top-3 finishes, rates, active span and main discipline."""
-    return _performance(fact, races, by, "driver", nb_jours_course="course_date")
+    return person_records(person_totals(fact, races, "driver", by), "driver", by)
 
 
 def trainer_performance(fact: DataFrame, races: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same record for each trainer, with the number of distinct horses."""
-    distinct = {"nb_chevaux_distincts": "participant_id_cheval", "nb_jours_course": "course_date"}
-    return _performance(fact, races, by, "entraineur", **distinct)
+    return person_records(person_totals(fact, races, "entraineur", by), "entraineur", by)
 
 
-def _performance(
-    fact: DataFrame, races: DataFrame, by: Sequence[str], role: str, **distinct: str
-) -> DataFrame:
-    """A person's record. Non-starters and races not yet run count as participations.
+def person_totals(fact: DataFrame, races: DataFrame, role: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each person's entries per discipline, and per value that is to be counted distinctly.
 
-    One pass totals each person per discipline and per value that is to be counted distinctly. That
-    spreads a busy person over many tasks and leaves only small counts to combine.
+    That takes one pass, spreads a busy person over many tasks, and leaves small counts that add up.
     """
     keys = [*by, role]
-    facets = ["course_discipline", *distinct.values()]
-    totals = (
+    facets = ["course_discipline", *DISTINCT_COUNTS[role].values()]
+    return (
         participations_with_race(fact, races)
         .withColumnRenamed(f"participant_{role}", role)
         .where(f"{role} IS NOT NULL")
@@ -94,6 +100,11 @@ def _performance(
             F.expr("count_if(is_top_3) AS top3"),
         )
     )
+
+
+def person_records(totals: DataFrame, role: str, by: Sequence[str] = ()) -> DataFrame:
+    """A record from each person's totals. Non-starters and races not yet run are participations."""
+    keys, distinct = [*by, role], DISTINCT_COUNTS[role]
     records = summarize(
         totals,
         keys,
@@ -123,17 +134,35 @@ def _performance(
 
 
 def race_profile_stats(fact: DataFrame, races: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Races, file days, runners and field sizes per conditions, discipline and distance.
+    """Races, file days, runners and field sizes per conditions, discipline and distance."""
+    return profile_records(profile_totals(fact, races, by), by)
+
 
-    The mean field size weighs a race by its runners. They are counted before the join, so that the
-    long text of the conditions travels once per race.
+def profile_totals(fact: DataFrame, races: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row for each race with runners, with counts that add up over races.
+
+    Runners are counted before the join, so that the long text of the conditions travels once.
     """
     fields = summarize(fact, ["course_id"], runners="count(*)")
-    profiled = participations_with_race(fields, races)
+    return participations_with_race(fields, races).selectExpr(
+        *by,
+        "course_conditions AS conditions_course",
+        "course_discipline",
+        "course_distance",
+        "date_str",
+        "course_date",
+        "course_nb_declares_partants",
+        "runners",
+        "1L AS races",
+    )
+
+
+def profile_records(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A record from each profile's totals. The mean field size weighs a race by its runners."""
     return summarize(
-        profiled.withColumnRenamed("course_conditions", "conditions_course"),
+        totals,
         [*by, "conditions_course", "course_discipline", "course_distance"],
-        nb_courses="count(*)",
+        nb_courses="sum(races)",
         nb_jours_course="count(DISTINCT date_str)",
         nb_participations="sum(runners)",
         moy_partants_par_course="""

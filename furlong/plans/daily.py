@@ -1,4 +1,4 @@
-"""The jobs that go all the way from landed files to the marts.
+"""The jobs that go all the way from landed files to the marts and the feature table.
 
 Results arrive a day after the race cards, under the same paths. So every day is run twice: on its
 morning by `refresh_day`, and the night after by `restate_previous_day`. Both can be repeated.
@@ -11,11 +11,12 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from furlong.features.store import refresh_feature_store
 from furlong.functions.dates import Days, days_between
 from furlong.plans import ingest, star_schema
 from furlong.plans.run import Run, days_to_run
 from furlong.plans.transform import clean_days
-from furlong.sources.catalog import FACT, REJECTED_FACT, Feed
+from furlong.sources.catalog import FACT, FEATURE_STORE, REJECTED_FACT, Feed
 from furlong.sources.landing import Landing
 from furlong.sources.warehouse import Warehouse
 
@@ -29,14 +30,14 @@ def refresh_day(
     now: datetime | None = None,
     strict: bool = False,
 ) -> list[ingest.LoadReport]:
-    """Load a day's files, merge them into the clean tables and the fact, and rebuild the rest.
+    """Load a day's files, merge them into clean tables, fact and features, and rebuild the rest.
 
     With `full_refresh` the clean tables and the fact are rebuilt from all raw rows instead. With
     `strict` a layer whose checks fail raises `ChecksFailed` before the next layer is touched.
     """
     with Run(warehouse, now, strict) as run:
         reports = ingest.upsert_days(run, landing, [day])
-        _propagate(run, days_to_run(day, full_refresh))
+        propagate(run, days_to_run(day, full_refresh))
     return reports
 
 
@@ -58,21 +59,23 @@ def rebuild_history(
     """Backfill every landed file and rebuild all later layers. The warehouse may be empty."""
     with Run(warehouse, now, strict) as run:
         reports = ingest.append_all(run, landing)
-        _propagate(run, None)
+        propagate(run, None)
     return reports
 
 
 def adopt_raw_tables(
-    warehouse: Warehouse, raw: Mapping[Feed, DataFrame], *, checked: bool = False
+    warehouse: Warehouse, raw: Mapping[Feed, DataFrame], *, now: datetime | None = None
 ) -> None:
     """Start a warehouse from raw tables loaded elsewhere, up to the fact that daily runs extend.
 
-    Their history is taken as it is, unless `checked` asks for its checks to be recorded too.
+    Daily runs check only their own day, so all this history is checked and recorded here.
     """
-    with Run(warehouse, checked=checked) as run:
+    with Run(warehouse, now) as run:
         run.concurrently(*(partial(ingest.import_raw, warehouse, *table) for table in raw.items()))
+        ingest.check_raw(run, None)
         clean_days(run, None)
         star_schema.update_fact(run, None)
+        star_schema.check_fact(run)
 
 
 def catch_up(
@@ -108,13 +111,24 @@ def catch_up(
             clean_days(run, batch)
             run.await_records()
             star_schema.update_fact(run, batch)
-        star_schema.rebuild_dimensions(run, star_schema.CleanRows.stored(warehouse))
-        star_schema.rebuild_aggregates(run)
-        run.check("marts", star_schema.read_marts(warehouse, days), days)
+        run.concurrently(partial(_finish_marts, run, days), partial(_update_features, run, days))
     return True
 
 
-def _propagate(run: Run, days: Days | None) -> None:
+def propagate(run: Run, days: Days | None) -> None:
+    """Take the raw rows of `days`, or all of them, through every later layer and its checks."""
     ingest.check_raw(run, days)
     clean_days(run, days)
-    star_schema.update_marts(run, days)
+    marts = partial(star_schema.update_marts, run, days)
+    run.concurrently(marts, partial(_update_features, run, days))
+
+
+def _finish_marts(run: Run, days: Days) -> None:
+    star_schema.rebuild_dimensions(run, star_schema.CleanRows.stored(run.warehouse))
+    star_schema.rebuild_aggregates(run)
+    run.check("marts", star_schema.read_marts(run.warehouse, days), days)
+
+
+def _update_features(run: Run, days: Days | None) -> None:
+    if not run.is_done(FEATURE_STORE):
+        refresh_feature_store(run.warehouse, days, run.marks)

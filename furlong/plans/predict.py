@@ -7,14 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.functions.dates import parse_run_day
+from furlong.functions.dates import Days, parse_run_day
 from furlong.operators.groups import summarize, top_rows
 from furlong.plans.run import Run
 from furlong.runtime import materialize
 from furlong.scoring.alignment import scoring_candidates
 from furlong.scoring.models import ModelStore
-from furlong.scoring.ranking import score_runners
+from furlong.scoring.ranking import rank_predictions, score_runners
 from furlong.sources.catalog import PREDICTIONS, REJECTED_PREDICTIONS
+from furlong.sources.manifest import ordinal
 from furlong.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ PREDICTION_SCHEMA = """
 # The longest ids, in characters, that readers of the prediction table accept.
 MAX_RACE_ID_LENGTH = 50
 MAX_HORSE_ID_LENGTH = 100
+HAS_TOO_LONG_ID = (
+    f"(length(race_id) > {MAX_RACE_ID_LENGTH} OR length(horse_id) > {MAX_HORSE_ID_LENGTH})"
+)
 
 
 @dataclass(frozen=True)
@@ -53,25 +57,48 @@ def predict_day(
     An invalid day or an unknown model run is refused. A day without runners changes nothing.
     """
     race_day, model = parse_run_day(day), models.load(model_run)
-    too_long = f"length(race_id) > {MAX_RACE_ID_LENGTH} OR length(horse_id) > {MAX_HORSE_ID_LENGTH}"
     with Run(warehouse, now) as run:
         scored = materialize(score_runners(scoring_candidates(features, race_day), model))
-        counts = summarize(
-            scored, [PREDICTIONS.day().alias("day")], rows="count(*)", bad=f"count_if({too_long})"
-        ).collect()
+        measures = {"rows": "count(*)", "bad": f"count_if({HAS_TOO_LONG_ID})"}
+        counts = summarize(scored, [PREDICTIONS.day().alias("day")], **measures).collect()
         days = [count.day for count in counts]
         rows, bad = sum(count.rows for count in counts), sum(count.bad for count in counts)
         if bad:
-            warehouse[REJECTED_PREDICTIONS].merge(scored.where(too_long), days)
+            refused = scored.where(HAS_TOO_LONG_ID).withColumn("row_id", F.expr("string(row_id)"))
+            warehouse[REJECTED_PREDICTIONS].merge(refused, days)
         if rows > bad:
             stored = warehouse[PREDICTIONS].read(days, default_schema=PREDICTION_SCHEMA)
-            batch = upsert_predictions(stored, scored.where(f"NOT ({too_long})"), race_day, run.now)
-            warehouse[PREDICTIONS].merge(batch, days)
+            accepted = scored.where(f"NOT {HAS_TOO_LONG_ID}")
+            batch = upsert_predictions(stored, accepted, race_day, run.now)
+            warehouse[PREDICTIONS].merge(batch, days, marks=_note_days(warehouse, race_day, days))
     report = PredictionReport(race_day, model_run, scored_rows=rows, quarantined_rows=bad)
-    log.info("%s", report)
+    log.log(logging.INFO if rows else logging.WARNING, "%s", report)
     return report
 
 
+def ranked_day(warehouse: Warehouse, day: date) -> DataFrame:
+    """A race date's stored predictions, each race in its predicted finishing order.
+
+    Only the file days that `predict_day` wrote for the date are read. Predictions that were loaded
+    in another way are found by a scan.
+    """
+    table = warehouse[PREDICTIONS]
+    noted = table.mark(_days_mark(day))
+    file_days = noted and [date.fromordinal(number) if number else None for number in noted]
+    stored = table.read(file_days, default_schema=PREDICTION_SCHEMA)
+    ranked = rank_predictions(stored.where(F.col("prediction_date") == day))
+    return ranked.orderBy("race_id", "pred_rank")
+
+
+def _days_mark(race_day: date) -> str:
+    return f"file days of {race_day}"
+
+
+def _note_days(warehouse: Warehouse, race_day: date, file_days: Days) -> dict:
+    known = warehouse[PREDICTIONS].mark(_days_mark(race_day)) or []
+    return {_days_mark(race_day): sorted({*known, *map(ordinal, file_days)})}
+
+
 def upsert_predictions(stored: DataFrame, scored: DataFrame, day: date, now: datetime) -> DataFrame:
     """The rows to merge by race and horse. A known pair keeps both its timestamps.
 

@@ -1,20 +1,25 @@
-"""Ready-made queries that run a job on an export, in a scratch warehouse, and return its result."""
+"""Ready-made queries that run a job on an export, and return its result.
+
+All that a job writes, quarantines and check results included, goes to `warehouse`, which should be
+empty. By default it is a new one in the shared folder.
+"""
 
 from datetime import UTC, date, datetime, time, timedelta
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.operators import marts, staging
-from furlong.operators.groups import summarize
+from furlong.operators.groups import look_up, summarize
 from furlong.operators.merging import union_all
-from furlong.plans import daily, gated, ingest, predict, star_schema
+from furlong.plans import audit, daily, gated, incremental, ingest, morning, predict, star_schema
 from furlong.plans.run import check_layer
 from furlong.plans.transform import RACES, RUNNERS, Entity, transform
 from furlong.runtime import concurrently, materialize
 from furlong.scoring.models import TreeModels
 from furlong.sources import catalog
-from furlong.sources.archive import Archive
+from furlong.sources.archive import VERSION_ORDER, Archive
 from furlong.sources.catalog import FACT, FEEDS, Feed
 from furlong.sources.dataset import (
     CURRENT_MODEL,
@@ -30,76 +35,122 @@ TODAY = EXPORTED_AT.date()
 YESTERDAY = TODAY - timedelta(days=1)
 LAST_ARCHIVED_DAY = date(2025, 12, 31)
 
-
-def daily_raw_load(spark: SparkSession, data_dir: str, day: date = YESTERDAY) -> DataFrame:
+# The marts that are kept current from changes, with the column that names each one's rows.
+ROW_KEYS = {
+    catalog.RACE_DIMENSION: "course_id_naturel",
+    catalog.HORSE_DIMENSION: "participant_id_cheval",
+    catalog.DRIVER_PERFORMANCE: "driver",
+    catalog.TRAINER_PERFORMANCE: "entraineur",
+    catalog.RACE_PROFILES: "conditions_course",
+}
+MART_ROW_COLUMNS = """
+    mart row_key course_discipline course_distance is_changed course_date course_statut
+    course_ordre_arrivee_json participant_nom participant_sexe source_file nb_participations
+    nb_courses nb_chevaux_distincts nb_jours_course nb_victoires nb_top_3 taux_victoire_pct
+    taux_top3_pct moy_partants_par_course max_partants min_partants premiere_course derniere_course
+    discipline_principale
+""".split()
+
+
+def daily_raw_load(
+    spark: SparkSession, data_dir: str, day: date = YESTERDAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Both raw tables after one day's landed files were upserted into them."""
-    warehouse = _with_raw_tables(spark, data_dir)
+    warehouse = _with_raw_tables(spark, data_dir, warehouse)
     ingest.load_day(Landing(spark, data_dir), warehouse, day, now=EXPORTED_AT)
     return _both_raw_tables(warehouse)
 
 
-def backfill_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_raw_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Both raw tables after every landed file with new content was added to them."""
-    warehouse = _with_raw_tables(spark, data_dir)
+    warehouse = _with_raw_tables(spark, data_dir, warehouse)
     ingest.backfill_history(Landing(spark, data_dir), warehouse, now=EXPORTED_AT)
     return _both_raw_tables(warehouse)
 
 
-def stage_races(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_races(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One typed row per race listed in the raw programmes. Misfits go to quarantine."""
-    return _staged(spark, data_dir, RACES, staging.STAGED_RACE_COLUMNS)
+    return _staged(spark, data_dir, warehouse, RACES, staging.STAGED_RACE_COLUMNS)
 
 
-def stage_runners(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_runners(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One typed row per runner listed in the raw runner lists. Misfits go to quarantine."""
-    return _staged(spark, data_dir, RUNNERS, staging.STAGED_RUNNER_COLUMNS)
+    return _staged(spark, data_dir, warehouse, RUNNERS, staging.STAGED_RUNNER_COLUMNS)
 
 
-def transform_races(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_races(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The clean race table, rebuilt from the raw programmes."""
-    return _transformed(spark, data_dir, RACES)
+    return _transformed(spark, data_dir, warehouse, RACES)
 
 
-def transform_runners(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_runners(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The clean runner table, rebuilt from the raw runner lists."""
-    return _transformed(spark, data_dir, RUNNERS)
+    return _transformed(spark, data_dir, warehouse, RUNNERS)
 
 
-def race_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_dimension(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The race dimension, rebuilt from the archive."""
     races = marts.race_dimension(Archive(spark, data_dir).clean_races())
-    return scratch_warehouse(spark, data_dir)[catalog.RACE_DIMENSION].full_refresh(races)
+    warehouse = warehouse or scratch_warehouse(spark)
+    return warehouse[catalog.RACE_DIMENSION].full_refresh(races)
 
 
-def horse_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def horse_dimension(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The horse dimension, rebuilt from the archive."""
     horses = marts.horse_dimension(Archive(spark, data_dir).clean_runners())
-    return scratch_warehouse(spark, data_dir)[catalog.HORSE_DIMENSION].full_refresh(horses)
+    warehouse = warehouse or scratch_warehouse(spark)
+    return warehouse[catalog.HORSE_DIMENSION].full_refresh(horses)
 
 
-def participation_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def participation_fact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The fact of participations, rebuilt from the archives."""
-    return scratch_warehouse(spark, data_dir)[FACT].full_refresh(_fact(Archive(spark, data_dir)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    return warehouse[FACT].full_refresh(_fact(Archive(spark, data_dir)))
 
 
-def driver_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_performance(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each driver's record over the archives."""
-    return _aggregate(spark, data_dir, catalog.DRIVER_PERFORMANCE)
+    return _aggregate(spark, data_dir, warehouse, catalog.DRIVER_PERFORMANCE)
 
 
-def trainer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def trainer_performance(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each trainer's record over the archives."""
-    return _aggregate(spark, data_dir, catalog.TRAINER_PERFORMANCE)
+    return _aggregate(spark, data_dir, warehouse, catalog.TRAINER_PERFORMANCE)
 
 
-def race_profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_profile_stats(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Races and field sizes per conditions, discipline and distance over the archives."""
-    return _aggregate(spark, data_dir, catalog.RACE_PROFILES)
+    return _aggregate(spark, data_dir, warehouse, catalog.RACE_PROFILES)
 
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_marts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild and check all six marts from the archives; one row of control totals for each."""
-    archive, warehouse = Archive(spark, data_dir), scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
+    archive = Archive(spark, data_dir)
     clean = star_schema.CleanRows(archive.clean_races(), archive.clean_runners())
     written = star_schema.build_marts_from(warehouse, clean)
     check_layer(warehouse, "marts", written, EXPORTED_AT)
@@ -107,11 +158,15 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_merge(
-    spark: SparkSession, data_dir: str, day: date = LAST_ARCHIVED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    day: date = LAST_ARCHIVED_DAY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The fact as it stood at the end of `day`, after that day's later loads were merged in."""
     midnight = datetime.combine(day + timedelta(days=1), time(), UTC)
-    fact = scratch_warehouse(spark, data_dir)[FACT]
+    warehouse = warehouse or scratch_warehouse(spark)
+    fact = warehouse[FACT]
     _, batch = concurrently(
         spark,
         lambda: fact.full_refresh(_fact(Archive(spark, data_dir, loaded_before=midnight))),
@@ -121,16 +176,20 @@ def incremental_fact_merge(
     return fact.read()
 
 
-def refresh_day(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+def refresh_day(
+    spark: SparkSession, data_dir: str, day: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The whole fact after the daily job has taken a day's race cards into the marts."""
-    warehouse = _adopted(spark, data_dir)
+    warehouse = _adopted(spark, data_dir, warehouse)
     daily.refresh_day(Landing(spark, data_dir), warehouse, day, now=EXPORTED_AT)
     return warehouse[FACT].read()
 
 
-def restate_previous_day(spark: SparkSession, data_dir: str, run_day: date = TODAY) -> DataFrame:
+def restate_previous_day(
+    spark: SparkSession, data_dir: str, run_day: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every participation's outcome after the results job, and whether that job added it."""
-    warehouse = _adopted(spark, data_dir)
+    warehouse = _adopted(spark, data_dir, warehouse)
     known = warehouse[FACT].read().selectExpr(*FACT.key, "true AS was_known").distinct()
     daily.restate_previous_day(Landing(spark, data_dir), warehouse, run_day, now=EXPORTED_AT)
     restated = warehouse[FACT].read().join(known, list(FACT.key), "left")
@@ -148,44 +207,56 @@ def restate_previous_day(spark: SparkSession, data_dir: str, run_day: date = TOD
     )
 
 
-def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each driver's record in a warehouse filled from nothing but the landed files."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     daily.rebuild_history(Landing(spark, data_dir), warehouse, now=EXPORTED_AT)
     return warehouse[catalog.DRIVER_PERFORMANCE].read()
 
 
-def catch_up_after_stop(spark: SparkSession, data_dir: str, missed_days: int = 3) -> DataFrame:
+def catch_up_after_stop(
+    spark: SparkSession, data_dir: str, missed_days: int = 3, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each trainer's record after a catch-up to today that stops once and is started again.
 
-    The stop comes when the missed days are in the raw tables but not yet cleaned.
+    Days go two at a time. The stop comes when yesterday is in the raw tables but not yet cleaned,
+    and the days of earlier batches are finished.
     """
-    warehouse = _adopted(spark, data_dir)
+    warehouse = _adopted(spark, data_dir, warehouse)
     catch_up = partial(
         daily.catch_up,
         Landing(spark, data_dir),
         warehouse,
         TODAY - timedelta(days=missed_days),
         TODAY,
-        days_per_batch=missed_days,
+        days_per_batch=2,
         now=EXPORTED_AT,
     )
-    catch_up(should_stop=lambda loaded_through: loaded_through == YESTERDAY)
+    catch_up(should_stop=lambda loaded_through: loaded_through >= YESTERDAY)
     catch_up()
     return warehouse[catalog.TRAINER_PERFORMANCE].read()
 
 
-def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """For each file day of the raw tables, the layer that stopped it or the runners published."""
     raw = {feed: read_documents(spark, data_dir, feed.raw.name) for feed in FEEDS}
-    return gated.gated_refresh(scratch_warehouse(spark, data_dir), raw, now=EXPORTED_AT)
+    warehouse = warehouse or scratch_warehouse(spark)
+    return gated.gated_refresh(warehouse, raw, now=EXPORTED_AT)
 
 
 def predict_day(
-    spark: SparkSession, data_dir: str, day: str = f"{TODAY:%d%m%Y}", model_run: str = CURRENT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    day: str = f"{TODAY:%d%m%Y}",
+    model_run: str = CURRENT_MODEL,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The whole prediction table after a day's runners were scored and upserted."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
     predictions = warehouse[catalog.PREDICTIONS]
     predictions.full_refresh(read_table(spark, data_dir, "stored_predictions"))
     features = read_table(spark, data_dir, "runner_features")
@@ -194,19 +265,84 @@ def predict_day(
     return predictions.read()
 
 
+def morning_run(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = TODAY,
+    model_run: str = CURRENT_MODEL,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """A day's predicted finishing orders, after its cards and the results before them came in."""
+    warehouse = _adopted(spark, data_dir, warehouse)
+    warehouse[catalog.PREDICTIONS].full_refresh(read_table(spark, data_dir, "stored_predictions"))
+    landing, models = Landing(spark, data_dir), TreeModels.from_export(spark, data_dir)
+    morning.morning_run(landing, warehouse, day, models, model_run, now=EXPORTED_AT)
+    return morning.morning_sheet(warehouse, day)
+
+
+def audit_warehouse(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Every declared check on the whole stored tables, as the results job leaves them."""
+    warehouse = _adopted(spark, data_dir, warehouse)
+    daily.restate_previous_day(Landing(spark, data_dir), warehouse, TODAY, now=EXPORTED_AT)
+    return audit.audit_warehouse(warehouse, now=EXPORTED_AT).report
+
+
+def reconcile_full_refresh(
+    spark: SparkSession, data_dir: str, merged_days: int = 4, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The participations that the merges of the last days left otherwise than a full refresh."""
+    warehouse = _adopted(spark, data_dir, warehouse)
+    first_day = TODAY - timedelta(days=merged_days - 1)
+    daily.catch_up(Landing(spark, data_dir), warehouse, first_day, TODAY, now=EXPORTED_AT)
+    return audit.reconcile_full_refresh(warehouse, now=EXPORTED_AT)
+
+
+def incremental_aggregates(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The rows of the dimensions and aggregates after two batches of changes, and which changed.
+
+    The marts start from all that was loaded by the end of the archives' last day. The next day's
+    loads are the first batch, and all later ones the second.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
+    midnight = datetime.combine(LAST_ARCHIVED_DAY + timedelta(days=1), time(), UTC)
+    versions = []
+    for since, until in pairwise([None, midnight, midnight + timedelta(days=1), None]):
+        loads = Archive(spark, data_dir, loaded_from=since, loaded_before=until)
+        races = loads.clean_races(keep=VERSION_ORDER)
+        runners = loads.clean_runners(keep=VERSION_ORDER)
+        incremental.apply_changes(warehouse, star_schema.CleanRows(races, runners))
+        versions.append({spec: warehouse[spec].read() for spec in ROW_KEYS})
+
+    def compared(spec: TableSpec) -> DataFrame:
+        first, last = versions[0][spec], versions[-1][spec]
+        return look_up(last, first.selectExpr("*", "true AS is_known"), last.columns).selectExpr(
+            "*",
+            f"'{spec.name}' AS mart",
+            f"{ROW_KEYS[spec]} AS row_key",
+            "is_known IS NULL AS is_changed",
+        )
+
+    side_by_side = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(side_by_side, map(compared, ROW_KEYS)).select(MART_ROW_COLUMNS)
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_table(spark, data_dir, feed.raw.name) for feed in FEEDS}
 
 
-def _with_raw_tables(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse, raw = scratch_warehouse(spark, data_dir), _raw_tables(spark, data_dir)
+def _with_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    warehouse, raw = warehouse or scratch_warehouse(spark), _raw_tables(spark, data_dir)
     concurrently(spark, *(partial(ingest.import_raw, warehouse, *table) for table in raw.items()))
     return warehouse
 
 
-def _adopted(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = scratch_warehouse(spark, data_dir)
-    daily.adopt_raw_tables(warehouse, _raw_tables(spark, data_dir))
+def _adopted(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    warehouse = warehouse or scratch_warehouse(spark)
+    daily.adopt_raw_tables(warehouse, _raw_tables(spark, data_dir), now=EXPORTED_AT)
     return warehouse
 
 
@@ -218,15 +354,20 @@ def _both_raw_tables(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _staged(spark: SparkSession, data_dir: str, entity: Entity, columns: list[str]) -> DataFrame:
+def _staged(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, entity: Entity, columns: list
+) -> DataFrame:
     rows = materialize(entity.flatten(read_documents(spark, data_dir, entity.feed.raw.name)))
-    quarantine = scratch_warehouse(spark, data_dir)[entity.feed.rejected_rows]
-    quarantine.full_refresh(entity.rejects(rows.where("NOT fits")))
+    warehouse = warehouse or scratch_warehouse(spark)
+    quarantine = warehouse[entity.feed.rejected_rows]
+    quarantine.full_refresh(entity.rejects(rows.where("fits IS NOT TRUE")))
     return rows.where("fits").selectExpr(*columns)
 
 
-def _transformed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    warehouse = scratch_warehouse(spark, data_dir)
+def _transformed(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, entity: Entity
+) -> DataFrame:
+    warehouse = warehouse or scratch_warehouse(spark)
     raw = {entity: read_table(spark, data_dir, entity.feed.raw.name)}
     transform(warehouse, full_refresh=True, raw=raw, now=EXPORTED_AT)
     return warehouse[entity.feed.clean].read()
@@ -236,12 +377,15 @@ def _fact(archive: Archive, day: date | None = None) -> DataFrame:
     return marts.participation_fact(archive.clean_runners(day), archive.clean_races(day))
 
 
-def _aggregate(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+def _aggregate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, spec: TableSpec
+) -> DataFrame:
     """One aggregate on its own. It joins the races itself, so the runners stand in for the fact."""
     archive = Archive(spark, data_dir)
     runners = archive.clean_runners().withColumnRenamed("course_id_naturel", "course_id")
     rows = star_schema.AGGREGATES[spec](runners.drop("course_date"), archive.clean_races())
-    return scratch_warehouse(spark, data_dir)[spec].full_refresh(rows)
+    warehouse = warehouse or scratch_warehouse(spark)
+    return warehouse[spec].full_refresh(rows)
 
 
 def _control_totals(mart: str, rows: DataFrame) -> DataFrame:

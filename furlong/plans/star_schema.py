@@ -89,6 +89,17 @@ def update_fact(run: Run, days: Days | None) -> None:
     )
 
 
+def check_fact(run: Run) -> None:
+    """Check the whole fact, against the dimensions as they would be built from the clean rows."""
+    clean = CleanRows.stored(run.warehouse)
+    tables = {
+        FACT.name: run.warehouse[FACT].read(),
+        catalog.RACE_DIMENSION.name: marts.race_dimension(clean.races),
+        catalog.HORSE_DIMENSION.name: marts.horse_dimension(clean.runners),
+    }
+    run.check("marts", tables, None)
+
+
 def rebuild_dimensions(run: Run, clean: CleanRows) -> None:
     """Replace both dimensions from all history."""
     run.concurrently(

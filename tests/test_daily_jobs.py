@@ -1,23 +1,28 @@
 """The jobs that run from landed files to the marts: reruns, late results, stops and gates."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 import pytest
 
 from furlong import cli
+from furlong.features.store import features_of_day
 from furlong.operators.checks import ChecksFailed
-from furlong.plans import daily, gated, star_schema
-from furlong.sources import catalog
+from furlong.plans import audit, daily, gated, ingest, morning, queries, star_schema
+from furlong.plans.run import Run
+from furlong.sources import catalog, manifest
 from furlong.sources.catalog import FACT, PROGRAMMES, RUNNER_LISTS
 from furlong.sources.landing import Landing
 from tests.builders import (
     DAY,
     NOON_MILLIS,
+    FormModel,
     land,
     programme,
     race,
     raw_table,
+    rows_of_last_write,
     runner,
     runner_list,
     tuples,
@@ -64,7 +69,19 @@ def test_results_replace_the_card_and_a_rerun_changes_nothing(tmp_path, landing,
     layers = warehouse[catalog.CHECK_RESULTS].read().select("layer").distinct()
     assert tuples(layers) == [("clean",), ("marts",), ("raw",), ("staging",)]
 
+    outcome = audit.audit_warehouse(warehouse)
+    assert outcome.report.count() == 88
+    assert tuples(outcome.report.where("failures > 0")) == [
+        ("clean", "transform_runners", "course_id_naturel", "relationships", 5, 1),
+        ("marts", "fct_course_participant", "participant_id_cheval", "relationships", 5, 1),
+    ]
+
+    merged = warehouse[FACT].read()
     daily.refresh_day(landing, warehouse, DAY, full_refresh=True)
+    assert tuples(audit.fact_differences(merged, warehouse[FACT].read()).drop("course_id")) == [
+        ("H2", 1, 0, "id_changed"),
+        ("H3", 1, 0, "vanished"),
+    ]
     assert [horse for _, horse, _ in tuples(warehouse[FACT].read([DAY]), *OUTCOME)] == ["H1", "NEW"]
 
 
@@ -159,5 +176,62 @@ def test_the_commands_go_from_landed_files_to_predictions(tmp_path, warehouse):
 
     predictions = tuples(warehouse[catalog.PREDICTIONS].read(), "-pred_score", "horse_id")
     assert [horse for _, horse in predictions] == ["H1", "H2", "H3"]
+    assert command("predictions", *today, "--output", str(tmp_path / "ranked")) == 0
+    ranked = warehouse.spark.read.parquet(str(tmp_path / "ranked"))
+    assert tuples(ranked, "pred_rank", "horse_id") == [(1, "H1"), (2, "H2"), (3, "H3")]
     with pytest.raises(SystemExit):
         command("transform", "--day", "20260415")
+
+
+class WinsModel(FormModel):
+    """Scores each horse by its earlier wins."""
+
+    def score(self, rows):
+        return rows.prior_wins.cast("double")
+
+
+def test_the_morning_ranks_todays_runners_by_yesterdays_results(tmp_path, landing, warehouse):
+    warehouse, final = replace(warehouse, grain="day"), {"isArriveeDefinitive": True}
+    cards = day_files(14, runner(1), runner(2))
+    land(tmp_path, day_files(10, runner(1, ordreArrivee=5), **final) | cards)
+    daily.rebuild_history(landing, warehouse)
+
+    results = day_files(14, runner(1, ordreArrivee=2), runner(2, ordreArrivee=1), **final)
+    land(tmp_path, results | day_files(15, runner(1), runner(2), runner(3, driver="DB")))
+    assert morning.morning_run(landing, warehouse, DAY, WinsModel(), "form").scored_rows == 3
+    columns = ("pred_rank", "horse_id", "pred_score", "prior_starts", "driver_wins_30")
+    sheet = morning.morning_sheet(warehouse, DAY)
+    assert tuples(sheet, *columns) == [(1, "H2", 1, 1, 1), (2, "H1", 0, 2, 1), (3, "H3", 0, 0, 0)]
+
+    assert all(f"period={DAY}" in file for file in sheet.inputFiles())
+    assert len(features_of_day(warehouse, DAY).inputFiles()) == 1
+    rewritten = rows_of_last_write(warehouse, catalog.FEATURE_STORE, "course_date")
+    assert set(rewritten) == {date(2026, 4, 14), DAY}
+
+
+def test_an_id_that_another_day_has_fails_the_daily_check_and_the_audit(spark, warehouse):
+    rows = raw_table(spark, {f"/202604{day}_course.json": {} for day in (14, 15)})
+    ingest.import_raw(warehouse, PROGRAMMES, rows.withColumn("id", rows.id * 0))
+    with pytest.raises(ChecksFailed, match="id unique: 1"), Run(warehouse, strict=True) as run:
+        ingest.check_raw(run, [DAY])
+
+    outcome = audit.audit_warehouse(warehouse)
+    assert "raw_course.id unique: 1" in outcome.failures
+    assert "agg_driver.driver unique: a table is absent" in outcome.failures
+    assert not outcome.passed and outcome.report.count() == 88
+
+
+@pytest.mark.parametrize(
+    ("query", "day", "tables"),
+    [
+        (queries.refresh_day, queries.TODAY, [RUNNER_LISTS.raw, RUNNER_LISTS.clean, FACT]),
+        (queries.incremental_fact_merge, queries.LAST_ARCHIVED_DAY, [FACT]),
+    ],
+)
+def test_a_days_job_writes_no_row_of_another_day(
+    spark, smallest_export, warehouse, query, day, tables
+):
+    query(spark, smallest_export, warehouse=warehouse)
+    for spec in tables:
+        assert warehouse[spec].version() == 2
+        assert set(rows_of_last_write(warehouse, spec, manifest.DAY)) - {0} == {day.toordinal()}
