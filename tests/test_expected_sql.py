@@ -6,14 +6,17 @@ from furlong.cli import ready_made_queries
 from furlong.crosscheck import expected_sql, has_expected_sql
 from furlong.plans import queries as jobs
 from tests.comparison import assert_same_rows, duckdb_rows
+from tests.side_by_side import run_queries, selected_names
 
-QUERIES = ready_made_queries()
 
+@pytest.fixture(scope="module")
+def results(request, spark, export):
+    return run_queries(spark, export, selected_names(request))
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_query_returns_what_its_sql_states(spark, export, name):
-    found = QUERIES[name](spark, export).toArrow()
-    assert_same_rows(found, duckdb_rows(export, expected_sql(name)))
+
+@pytest.mark.parametrize("name", list(filter(has_expected_sql, ready_made_queries())))
+def test_query_returns_what_its_sql_states(results, export, name):
+    assert_same_rows(results[name].result(), duckdb_rows(export, expected_sql(name)))
 
 
 @pytest.mark.parametrize(
