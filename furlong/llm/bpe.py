@@ -27,19 +27,21 @@ def read_ranks(path: str | Path) -> Ranks:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, round_trip: bool = False) -> DataFrame:
     """Add `ids`, the tokens of each text, and `offsets`, the byte of the text where each begins.
 
     The ids are those of tiktoken's `encode_ordinary`. The offsets map any run of tokens back to
     its bytes. A null or empty text has no tokens, and bytes that aren't UTF-8 count as U+FFFD.
     Each row is encoded on its own, without a shuffle; input columns of these names are replaced.
+
+    `round_trip` also adds what `decode` makes of the ids, without a second worker for each task.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(Encoder(ranks))
     tokens = map_texts(
         spark,
-        lambda texts: encoder.value.encode(texts),
-        "struct<ids: array<int>, offsets: array<int>>",
+        lambda texts: encoder.value.encode(texts, round_trip),
+        f"struct<ids: array<int>, offsets: array<int>{', decoded: binary' * round_trip}>",
         F.make_valid_utf8("text"),
         ENCODING_STEP_BYTES,
     )
@@ -56,16 +58,19 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(id_lists)
-        found = tokens.value.take(ids.values)
-        if found.null_count:
-            raise IndexError("Some id is not in the vocabulary.")
-        pieces = Ragged.from_bytes(found)
-        return Ragged(pieces.values, pieces.offsets[ids.offsets]).to_binary()
+        return _decode_batch(Ragged.from_lists(id_lists), tokens.value)
 
     return rows.withColumn("decoded", decoded("ids"))
 
 
+def _decode_batch(ids: Ragged, tokens: pa.Array) -> pa.Array:
+    found = tokens.take(ids.values)
+    if found.null_count:
+        raise IndexError("Some id is not in the vocabulary.")
+    pieces = Ragged.from_bytes(found)
+    return Ragged(pieces.values, pieces.offsets[ids.offsets]).to_binary()
+
+
 def _tokens_by_id(ranks: Ranks) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
@@ -76,12 +81,13 @@ class Encoder:
 
     def __init__(self, ranks: Ranks):
         self._ranks = ranks
-        self._token_bytes = Ragged.from_bytes(_tokens_by_id(ranks)).lengths
+        self._tokens = _tokens_by_id(ranks)
+        self._token_bytes = Ragged.from_bytes(self._tokens).lengths
         self._pretokenizer = Pretokenizer()
         self._cache = SliceCache()
 
-    def encode(self, texts: Ragged) -> pa.StructArray:
-        """The ids and byte offsets of each text's tokens."""
+    def encode(self, texts: Ragged, round_trip: bool = False) -> pa.StructArray:
+        """The ids and byte offsets of each text's tokens and, on request, the ids decoded again."""
         cuts = [
             self._pretokenizer.slice_offsets(part)[:-1] + texts.offsets[rows.start]
             for rows, part in texts.parts(STEP_BYTES)
@@ -89,8 +95,13 @@ class Encoder:
         ids = self._cache.encode(texts, np.concatenate([*cuts, texts.offsets[-1:]]), self._merge)
         offsets = offsets_of(self._token_bytes.take(ids.values))[:-1]
         offsets -= np.repeat(texts.offsets[:-1], ids.lengths)
-        columns = [Ragged(one.astype(np.int32), ids.offsets) for one in (ids.values, offsets)]
-        return pa.StructArray.from_arrays([one.to_lists() for one in columns], ["ids", "offsets"])
+        columns = {
+            name: Ragged(values.astype(np.int32), ids.offsets).to_lists()
+            for name, values in {"ids": ids.values, "offsets": offsets}.items()
+        }
+        if round_trip:
+            columns["decoded"] = _decode_batch(ids, self._tokens)
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     def _merge(self, slices: list[bytes]) -> list[bytes]:
         merged = (merge_pairs(piece, self._ranks) for piece in slices)

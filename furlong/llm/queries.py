@@ -21,11 +21,13 @@ PACKING_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_FILE_VOCABULARY = "word_bpe_49k.json"
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, vocabularies: str | None = None
+) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of its ids and bytes."""
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE, vocabularies))
-    encoded = bpe.encode(read_documents(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded.select("doc_id", "ids"), ranks).select(
+    encoded = bpe.encode(read_documents(spark, data_dir, "documents"), ranks, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
