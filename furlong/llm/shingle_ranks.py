@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.ragged import Ragged, offsets_of, run_offsets
+from furlong.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from furlong.llm.words import find_words, lower_ascii, shingle_hashes
 from furlong.llm.workers import STEP_BYTES, prepare_workers
 
@@ -53,6 +53,16 @@ _ROSTER = pa.schema(
 Describe = Callable[[pa.Array, np.ndarray, Ragged], pa.Table]
 
 
+def frequency_class(frequencies: np.ndarray) -> np.ndarray:
+    """A byte that grows with the logarithm of a number of documents."""
+    return (_CLASSES_PER_DOUBLING * np.log2(frequencies)).astype(np.int64)
+
+
+def make_tokens(classes: np.ndarray, buckets: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+    """The tokens with these frequency classes, buckets, and numbers within their bucket."""
+    return classes << _CLASS_SHIFT | buckets << _NUMBER_BITS | numbers
+
+
 def estimated_frequencies(tokens: np.ndarray) -> np.ndarray:
     """How many documents hold each token, to within a fifth."""
     return 2.0 ** ((tokens >> _CLASS_SHIFT) / _CLASSES_PER_DOUBLING)
@@ -81,13 +91,32 @@ def rank_shingles(docs: DataFrame, width: int, describe: Describe, schema: str)
     return counted.repartition(tasks, "block").groupBy("block").applyInArrow(hand_out, schema)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers with all their first bytes together, and so on, which compresses much better."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+def _planes(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where each byte of each number goes if a row holds all first bytes, then all second ones.
 
+    Sorted hashes share their leading bytes, so this layout lets Spark compress them by a quarter.
+    """
+    lengths = np.diff(offsets)
+    places, strides = ranges(offsets[:-1] * width, lengths), np.repeat(lengths, lengths)
+    for _ in range(width):
+        yield places
+        places += strides
 
-def _unpack(body: np.ndarray, dtype) -> np.ndarray:
-    return body.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+def _pack(rows: Ragged) -> pa.Array:
+    width = rows.values.itemsize
+    source, packed = rows.values.view(np.uint8), np.empty(rows.values.nbytes, np.uint8)
+    for plane, places in enumerate(_planes(rows.offsets, width)):
+        packed[places] = source[plane::width]
+    return Ragged(packed, rows.offsets * width).to_binary()
+
+
+def _unpack(bodies: pa.ChunkedArray, dtype: np.dtype) -> Ragged:
+    packed, width = Ragged.from_bytes(bodies), dtype.itemsize
+    offsets, values = packed.offsets // width, np.empty_like(packed.values)
+    for plane, places in enumerate(_planes(offsets, width)):
+        values[plane::width] = packed.values[places]
+    return Ragged(values.view(dtype), offsets)
 
 
 def _send_blocks(
@@ -96,11 +125,14 @@ def _send_blocks(
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for rows, texts in Ragged.from_bytes(batch["text"]).parts(BLOCK_BYTES, BLOCK_DOCS):
-            bodies = _block_messages(batch["doc_id"][rows], _entries(texts, width), buckets)
+            tagged, roster = _tag(batch["doc_id"][rows], _entries(texts, width))
+            bucket_of = ((tagged >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+            cuts = run_offsets(bucket_of)
             # The roster takes no part in the count. It passes through a bucket of its own.
-            bodies[~block] = bodies.pop(None)
-            columns = [[block] * len(bodies), list(bodies), list(bodies.values())]
-            yield pa.record_batch(columns, ["block", "bucket", "body"])
+            targets = np.append(bucket_of[cuts[:-1]], ~block)
+            bodies = pa.concat_arrays([_pack(Ragged(tagged, cuts)), pa.array([roster])])
+            blocks = np.full(len(targets), block)
+            yield pa.record_batch({"block": blocks, "bucket": targets, "body": bodies})
             block += 1
 
 
@@ -115,61 +147,53 @@ def _entries(texts: Ragged, width: int) -> np.ndarray:
     return entries[run_offsets(entries)[:-1]]
 
 
-def _block_messages(doc_ids: pa.Array, entries: np.ndarray, buckets: int) -> dict[int | None, bytes]:
-    """What a block sends to each bucket, and under None the roster that it sends to itself."""
+def _tag(doc_ids: pa.Array, entries: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """A block's distinct shingles with their tags, and the roster that it needs for the answers."""
     runs, holders = run_offsets(entries >> _TAG_BITS), (entries & _TAG_MASK).astype(np.int16)
     tagged, counts = entries[runs[:-1]], np.diff(runs)
     several = counts > 1
     tags = (BLOCK_DOCS + counts[several] - 1).view(np.uint64)
     tagged[several] = tagged[several] >> _TAG_BITS << _TAG_BITS | tags
-
-    bucket_of = ((tagged >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-    by_bucket = Ragged(tagged, run_offsets(bucket_of))
-    targets = bucket_of[by_bucket.offsets[:-1]].tolist()
     roster = {
         "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
         "sizes": [np.bincount(holders, minlength=len(doc_ids))],
         "joint_holders": [holders[np.repeat(several, counts)]],
     }
-    bodies = {bucket: _pack(by_bucket[row]) for row, bucket in enumerate(targets)}
-    return bodies | {None: pa.record_batch(roster, _ROSTER).serialize().to_pybytes()}
+    return tagged, pa.record_batch(roster, _ROSTER).serialize().to_pybytes()
 
 
 def _count(messages: pa.Table) -> pa.Table:
     """Answer each block with the number, class and tag of its shingles that others hold too."""
     if messages["bucket"][0].as_py() < 0:
         return messages
-    bodies = Ragged.from_bytes(messages["body"])
-    entries = np.concatenate([_unpack(bodies[row], np.uint64) for row in range(len(bodies))])
+    received = _unpack(messages["body"], np.dtype(np.uint64))
+    entries = received.values
     tags, order = (entries & _TAG_MASK).astype(np.int16), np.argsort(entries)
     runs = run_offsets(entries[order] >> _TAG_BITS)
     holders = np.maximum(tags[order] - (BLOCK_DOCS - 1), 1)
     frequencies = np.add.reduceat(holders, runs[:-1], dtype=np.int64)
 
     shared, codes = np.flatnonzero(frequencies > 1), np.zeros(len(frequencies), np.uint32)
-    classes = (_CLASSES_PER_DOUBLING * np.log2(frequencies[shared])).astype(np.int64)
-    codes[shared] = classes << _NUMBER_BITS | np.arange(len(shared))
+    codes[shared] = frequency_class(frequencies[shared]) << _NUMBER_BITS | np.arange(len(shared))
     code_of = np.empty(len(entries), np.uint32)
     code_of[order] = np.repeat(codes, np.diff(runs))
 
     answered = np.flatnonzero(code_of > 0)
     answers = np.rec.fromarrays([code_of[answered], tags[answered]], _ANSWER).view(np.ndarray)
-    by_block = np.split(answers, np.searchsorted(answered, bodies.offsets[1:-1] // 8))
-    return messages.set_column(2, "body", pa.array(map(_pack, by_block), pa.binary()))
+    by_block = Ragged(answers, np.searchsorted(answered, received.offsets))
+    return messages.set_column(2, "body", _pack(by_block))
 
 
 def _tokens_by_document(messages: pa.Table) -> tuple[pa.Array, np.ndarray, Ragged]:
     messages = messages.sort_by("bucket")
-    bodies = Ragged.from_bytes(messages["body"])
-    roster = pa.ipc.read_record_batch(pa.py_buffer(bodies[0].tobytes()), _ROSTER)
+    roster = pa.ipc.read_record_batch(pa.py_buffer(messages["body"][0].as_py()), _ROSTER)
     doc_ids, sizes, joint_holders = (column.values for column in roster.columns)
 
-    replies = [_unpack(bodies[row], _ANSWER) for row in range(1, len(bodies))]
-    answers = np.concatenate([np.empty(0, _ANSWER), *replies])
-    codes, tags = answers["code"].astype(np.int64), answers["tag"]
-    buckets = np.repeat(messages["bucket"].to_numpy()[1:], bodies.lengths[1:] // _ANSWER.itemsize)
+    answers = _unpack(messages["body"][1:], _ANSWER)
+    codes, tags = answers.values["code"].astype(np.int64), answers.values["tag"]
+    buckets = np.repeat(messages["bucket"].to_numpy()[1:], answers.lengths)
     classes, numbers = np.divmod(codes, 2**_NUMBER_BITS)
-    tokens = classes << _CLASS_SHIFT | buckets << _NUMBER_BITS | numbers
+    tokens = make_tokens(classes, buckets, numbers)
 
     # Answers are in the order of their hashes, as the roster is, and as tokens of one class are.
     counts = np.maximum(tags - (BLOCK_DOCS - 1), 1)
