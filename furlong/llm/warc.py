@@ -83,7 +83,9 @@ def write_archives(
     records = records.join(firsts, "digest", "left").withColumn("original", original)
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_streams, folder, date, level, archive_bytes)
-    return stage(records.mapInArrow(write, from_arrow_schema(_ARCHIVES)))
+    # A fixed order makes a retried task write the very same files.
+    in_order = records.sortWithinPartitions("page_id", "digest", "url")
+    return stage(in_order.mapInArrow(write, from_arrow_schema(_ARCHIVES)))
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 3) -> DataFrame:
