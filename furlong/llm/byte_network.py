@@ -55,7 +55,8 @@ class ByteNetwork:
         for drawn in self._random.choice(len(labels), shape, p=chance / chance.sum()):
             wanted = self._random.integers(WINDOW_BYTES // 8, 3 * WINDOW_BYTES // 2, len(drawn))
             lengths = np.minimum(np.minimum(wanted, WINDOW_BYTES), texts.lengths[drawn])
-            starts = texts.offsets[drawn] + self._random.integers(texts.lengths[drawn] - lengths + 1)
+            spare = texts.lengths[drawn] - lengths
+            starts = texts.offsets[drawn] + self._random.integers(spare + 1)
             gradients = self.gradients(_windows(sliding, starts, lengths), labels[drawn])
             for parameter, square, gradient in zip(parameters, squares, gradients):
                 square += gradient**2

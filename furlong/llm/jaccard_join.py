@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.identity.clusters import connected_components
@@ -100,8 +100,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     stays, rank = unused_name(docs, "stays"), unused_name(docs, "rank")
     verdicts = summarize(classes, ["doc_id"], n="count(*)", **{stays: "min(component_id) = doc_id"})
     exceptions = stage(verdicts.where(f"n > 1 OR NOT {stays}").drop("n"))
-    single = docs.join(broadcast_if_small(exceptions, row_bytes=24), "doc_id", "anti")
-    repeated = docs.join(broadcast_if_small(exceptions.where(stays), row_bytes=24), "doc_id", "semi")
+    exceptions = broadcast_if_small(exceptions, row_bytes=24)
+    single = docs.join(exceptions, "doc_id", "anti")
+    repeated = docs.join(exceptions.where(stays), "doc_id", "semi")
     order = [F.length("text").desc(), "text"]
     kept = single.union(top_rows(repeated, ["doc_id"], order, 1, rank).drop(rank))
     return kept.to(docs.schema)
@@ -156,18 +157,18 @@ def _seat(sets: DataFrame, similarity: Similarity) -> DataFrame:
     seats = look_up(postings, lists.where("holders > 1"), ["token"], "inner")
     seats = seats.where("smallest_holder <= largest_partner AND size <= largest_wanted")
     seats = stage(seats.select("group", *member).distinct())
-    groups = seats.groupBy("group").agg(_chunks(similarity).alias("chunks"), F.count("*").alias("n"))
+    groups = summarize(seats, ["group"], chunks=_chunks(similarity), n="count(*)")
     return look_up(seats, groups.where("n > 1").drop("n"), ["group"], "inner")
 
 
-def _chunks(similarity: Similarity, counted: str = "true") -> Column:
-    """The aggregate number of chunks that some sets fill. A huge set fills no more than one."""
+def _chunks(similarity: Similarity, counted: str = "true") -> str:
+    """SQL for the number of chunks that some sets fill. A huge set fills no more than one."""
     weight = f"least(size + {_SET_WEIGHT}, {similarity.chunk_weight})"
-    return F.expr(f"ceil(sum(if({counted}, {weight}, 0)) / {similarity.chunk_weight})")
+    return f"ceil(sum(if({counted}, {weight}, 0)) / {similarity.chunk_weight})"
 
 
 def _first_tiles(seats: DataFrame) -> DataFrame:
-    """A light group is one tile. A heavy one is cut twice, with its most typical set in each tile."""
+    """A light group is one tile. A heavy one is cut twice, its most typical set in every tile."""
     tiles = """
         CASE WHEN chunks = 1 THEN array(0L)
              WHEN typicality = group THEN sequence(0, 2 * chunks - 1)
@@ -189,10 +190,8 @@ def _remaining_tiles(seats: DataFrame, roots: DataFrame, similarity: Similarity)
     split = summarize(classes, ["group"], largest="max(struct(n, label)).label", classes="count(*)")
     members = look_up(labelled, split.where("classes > 1"), ["group"], "inner")
     members = stage(members.withColumn("is_stray", F.expr("label <> largest")))
-    counts = members.groupBy("group").agg(
-        _chunks(similarity, "is_stray").alias("strays"),
-        _chunks(similarity, "NOT is_stray").alias("others"),
-    )
+    strays, others = _chunks(similarity, "is_stray"), _chunks(similarity, "NOT is_stray")
+    counts = summarize(members, ["group"], strays=strays, others=others)
     chunk = "if(is_stray, pmod(xxhash64(digest), strays), strays + pmod(xxhash64(digest), others))"
     partners = "explode(sequence(0, strays - 1 + if(is_stray, others, 0)))"
     placed = look_up(members, counts, ["group"])

@@ -27,7 +27,9 @@ SKETCH_BITS = 10
 _UNCERTAINTY = 6 * 1.04 / math.sqrt(2**SKETCH_BITS)
 
 
-def find_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
+def find_boilerplate(
+    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
+) -> DataFrame:
     """The lines on at least `min_sites` sites: `line_hash`, `n_sites` and whether that is `exact`.
 
     Lines are split at line feeds and compared by a 64-bit hash. A line without a word is never

@@ -1,8 +1,8 @@
 """Adaptive prefix filtering (Wang, Li and Feng, 2012) for sets whose tokens sort rarest first.
 
-Two sets that share `a` tokens share one among the first `size - a + 1` of each. If both prefixes are
-made `k - 1` tokens longer, they must share `k`. Longer prefixes cost more to probe and leave fewer
-pairs to verify, so each set picks its own `k`.
+Two sets that share `a` tokens share one among the first `size - a + 1` of each. If both prefixes
+are made `k - 1` tokens longer, they must share `k`. Longer prefixes cost more to probe and leave
+fewer pairs to verify, so each set picks its own `k`.
 
 The tokens that no other set holds come first in every set. They are counted but never listed.
 """
@@ -70,14 +70,15 @@ class PrefixSearch:
 
         indexed = prefixes(self._tokens, self._base + MAX_MATCHES - 1)
         order = np.argsort(indexed.values, kind="stable")
-        self._lists = Ragged(order, offsets_of(np.bincount(indexed.values, minlength=len(distinct))))
+        holders = np.bincount(indexed.values, minlength=len(distinct))
+        self._lists = Ragged(order, offsets_of(holders))
         self._holder = indexed.row_numbers()
         self._tokens_left = tokens.lengths[self._holder] - ranges(0, indexed.lengths)
 
     def candidates(self, row: int) -> np.ndarray:
         """The earlier sets that share enough of this one's prefix, early enough in both."""
         matches = self._matches[row]
-        postings = self._lists.take(self._tokens[row][: self._base[row] + matches - 1])
+        postings = self._lists.take(self._tokens[row][: max(self._base[row] + matches - 1, 0)])
         others, listed = self._holder[postings.values], self._tokens.lengths
         left = np.minimum(self._tokens_left[postings.values], listed[row] - postings.row_numbers())
         reachable = np.minimum(left + matches - 1, np.minimum(listed[others], listed[row]))

@@ -58,8 +58,8 @@ def train_quality_model(
     """Estimate the labellers' accuracies on all of `docs`, then fit the scorer to their verdicts.
 
     Only the number of documents with each pattern of votes is collected for the first step. The
-    second uses at most `max_examples` distinct texts, drawn by a hash of the text. Where no labeller
-    ever votes, as on an empty table, the model gives every text with a word the score 0.5.
+    second uses at most `max_examples` distinct texts, drawn by a hash of the text. Where no
+    labeller ever votes, as on an empty table, every text with a word gets the score 0.5.
     """
     if len(labellers) > MAX_LABELLERS:
         raise ValueError(f"At most {MAX_LABELLERS} labellers can be combined.")

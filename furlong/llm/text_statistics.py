@@ -86,7 +86,8 @@ def _duplicate_lines(texts: Ragged, words: Words) -> tuple[Ragged, np.ndarray]:
     """The number of words on each line of each text, and which lines repeat an earlier one."""
     cuts = np.union1d(np.flatnonzero(texts.values == ord("\n")) + 1, texts.offsets)
     lengths = np.diff(cuts) - (texts.values[cuts[1:] - 1] == ord("\n"))
-    lines = Ragged(hash_spans(texts.values, cuts[:-1], lengths), np.searchsorted(cuts, texts.offsets))
+    hashes = hash_spans(texts.values, cuts[:-1], lengths)
+    lines = Ragged(hashes, np.searchsorted(cuts, texts.offsets))
     n_words = np.diff(np.searchsorted(words.starts, cuts))
     return Ragged(n_words, lines.offsets), _keyed_by_row(lines).duplicated() & (n_words > 0)
 

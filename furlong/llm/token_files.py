@@ -59,9 +59,10 @@ def write_token_files(
         table, total = FrequencyTable.from_counts(counts), int(counts.sum())
 
         # The row number lets a range of the sort end amid many equal rows.
-        order = ["doc_id", "content", "row"]
+        order = ["doc_id", "hash", "row"]
         ordered = tokens.repartitionByRange(_tasks(spark, total, shard_tokens), *order)
-        write = partial(_write_shard, uri, spark.sparkContext.broadcast(table), narrow, block_tokens)
+        shared = spark.sparkContext.broadcast(table)
+        write = partial(_write_shard, uri, shared, narrow, block_tokens)
         blocks = stage(ordered.sortWithinPartitions(*order).mapInArrow(write, _INDEX))
         _count_from_first_shard(blocks).write.parquet(f"{uri}/index")
     description = {"n_tokens": total, "frequencies": table.frequencies.tolist()}
@@ -100,7 +101,7 @@ def _tokenize(docs: DataFrame, tokenizer: DocumentTokenizer, narrow: np.dtype) -
 
     ids = map_texts(docs.sparkSession, narrow_ids, "binary", step_bytes=ENCODING_STEP_BYTES)
     tokens = docs.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    return tokens.withColumns({"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
+    return tokens.selectExpr("*", "xxhash64(ids) AS hash", "monotonically_increasing_id() AS row")
 
 
 def _count_tokens(tokens: DataFrame, vocabulary_size: int, narrow: np.dtype) -> np.ndarray:

@@ -34,8 +34,9 @@ class Header:
     @cached_property
     def _fields(self) -> dict[str, str]:
         unfolded = self.raw.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
-        lines = (line.partition(":") for line in unfolded.decode(errors="replace").split("\r\n")[1:])
-        return {name.lower(): value.strip(" \t") for name, _, value in lines}
+        _, *lines = unfolded.decode(errors="replace").split("\r\n")
+        fields = (line.partition(":") for line in lines)
+        return {name.lower(): value.strip(" \t") for name, _, value in fields}
 
     def get(self, name: str) -> str | None:
         """The value of a field, whatever the case of its name."""

@@ -15,7 +15,7 @@ GOOD, BAD = 1, -1
 # Before any data, a labeller is believed to be right this often, as if from so many votes.
 PRIOR_ACCURACY = 0.8
 PRIOR_VOTES = 10
-MAX_ROUNDS = 200
+MAX_ROUNDS = 1000
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Running this package's batch functions on Spark's Python workers."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -20,16 +21,18 @@ ARROW_BATCH_BYTES = 8 * 2**20
 STEP_BYTES = 2**18
 
 _LIBRARY_ARCHIVE = "furlong-workers.zip"
+_shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and bound their batches unless the session does."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    if not any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
-        folder = Folder(spark, scratch_path(spark, "code"))
-        folder.publish(_LIBRARY_ARCHIVE, _zipped_library())
-        spark.sparkContext.addPyFile(f"{folder.uri()}/{_LIBRARY_ARCHIVE}")
+    with _shipping:
+        if not any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
+            folder = Folder(spark, scratch_path(spark, "code"))
+            folder.publish(_LIBRARY_ARCHIVE, _zipped_library())
+            spark.sparkContext.addPyFile(f"{folder.uri()}/{_LIBRARY_ARCHIVE}")
 
 
 def _zipped_library() -> bytes:
