@@ -47,7 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document: its token `ids`, their checksum and its place in a sequence."""
+    """A row per piece of a document: its token `ids`, their checksum and where it lies."""
     tokenizer = DocumentTokenizer(vocabulary_path(PACKING_VOCABULARY), END_ID)
     pieces = cut_pieces(_documents(docs), tokenizer, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
