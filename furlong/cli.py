@@ -165,7 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.replace('_', '-')}", **options[option])
         if "landing" in option_names:
             command.add_argument("--volatile-keys", **options["volatile_keys"])
-        command.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="of new folders")
+        command.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="of new files")
     query = add_command("query", run_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of the export's tables")

@@ -55,7 +55,7 @@ def value_at(text: str, parsed: Column | str, path: str, data_type: str) -> Colu
 
 
 def json_type(value: str) -> Column:
-    """The JSON type of a variant: string, number (protected or not), boolean, null, array, object."""
+    """A variant's JSON type: string, number (even if protected), boolean, null, array or object."""
     return F.expr(f"""
         CASE substring_index(schema_of_variant({value}), '<', 1)
             WHEN 'STRING' THEN if(startswith(string({value}), '{_NUMBER_MARK}'), 'number', 'string')

@@ -104,8 +104,8 @@ def _remnants(ids: DataFrame) -> DataFrame:
 def _forks(ids: DataFrame, text: str, name: str) -> DataFrame:
     """For each id, the positions from 1 at which `text` parts from another with the same start."""
     steps = ids.selectExpr("num", f"{text} AS text", "explode(sequence(1, length(text) + 1)) AS at")
-    steps = steps.selectExpr(
-        "num", "at", "xxhash64(left(text, at - 1)) AS start", "xxhash64(substr(text, at, 1)) AS next"
-    )
+    start, following = "xxhash64(left(text, at - 1))", "xxhash64(substr(text, at, 1))"
+    steps = steps.selectExpr("num", "at", f"{start} AS start", f"{following} AS next")
     forking = summarize(steps, ["start"], forks="min(next) < max(next)").where("forks")
-    return summarize(look_up(steps, forking, ["start"], "semi"), ["num"], **{name: "collect_set(at)"})
+    forks = look_up(steps, forking, ["start"], "semi")
+    return summarize(forks, ["num"], **{name: "collect_set(at)"})

@@ -101,14 +101,14 @@ def outcome_flags(runners: DataFrame) -> DataFrame:
 
 
 def clean_races(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Staged races with their start instant and local date: the clean columns, and those to `keep`."""
+    """The clean columns of staged races, with start instant and local date, and any to `keep`."""
     start = start_instant("course_heure_depart")
     dated = staged.withColumns({"course_heure_depart_ts": start, "course_date": race_date(start)})
     return dated.selectExpr(*CLEAN_RACE_COLUMNS, *keep)
 
 
 def clean_runners(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Staged runners with horse id, rates, odds and outcome: the clean columns, and any to `keep`."""
+    """The clean columns of staged runners, with horse id, rates and outcome, and any to `keep`."""
     enriched = outcome_flags(career_rates(resolve_horse_id(staged)))
     return enriched.withColumns(
         {

@@ -100,7 +100,7 @@ def choose_new_content(stored: DataFrame, files: DataFrame, last_id: int) -> Dat
 
 
 def append_new_content(chosen: DataFrame, now: datetime) -> DataFrame:
-    """The raw rows to append for the files from `choose_new_content`, once they have their bytes."""
+    """The raw rows to append for the files from `choose_new_content`, given with their bytes."""
     audit = {"ingested_at": F.lit(now), "updated_at": F.lit(now), "import_count": F.lit(1)}
     content = {"json_data": F.expr("string(file_bytes)"), "file_hash": content_fingerprint()}
     return chosen.withColumns(audit | content).select(RAW_COLUMNS)

@@ -81,7 +81,9 @@ def trainer_performance(fact: DataFrame, races: DataFrame, by: Sequence[str] = (
     return person_records(person_totals(fact, races, "entraineur", by), "entraineur", by)
 
 
-def person_totals(fact: DataFrame, races: DataFrame, role: str, by: Sequence[str] = ()) -> DataFrame:
+def person_totals(
+    fact: DataFrame, races: DataFrame, role: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Each person's entries per discipline, and per value that is to be counted distinctly.
 
     That takes one pass, spreads a busy person over many tasks, and leaves small counts that add up.

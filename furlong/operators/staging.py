@@ -173,7 +173,7 @@ def _typed(elements: DataFrame, **fields_by_struct: Sequence[Field]) -> DataFram
 
 
 def staged_field(element_json: str, column: str) -> Column:
-    """A staged column that the clean table lacks, read again from the JSON of its race or runner."""
+    """A staged column that the clean table lacks, read from the JSON of its race or runner."""
     [field] = (field for field in RACE_FIELDS + RUNNER_FIELDS if field.column == column)
     return F.get_json_object(element_json, f"$.{field.path}").try_cast(field.type)
 

@@ -1,7 +1,7 @@
 """Ready-made quality reports over an export.
 
-The four layer reports store their results in `warehouse`, by default a new one in the shared folder.
-With `strict` they raise `ChecksFailed` if the next layer must not run.
+The four layer reports store their results in `warehouse`, by default a new one in the shared
+folder. With `strict` they raise `ChecksFailed` if the next layer must not run.
 """
 
 from collections.abc import Collection, Mapping

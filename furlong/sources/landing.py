@@ -54,7 +54,7 @@ class Landing:
         return newest(self.deliveries(feed)).drop(LOCATOR)
 
     def deliveries(self, feed: Feed) -> DataFrame:
-        """All deliveries of those files, older ones too, each with a `LOCATOR`. Nothing is shuffled."""
+        """A plain scan of all deliveries of those files, older ones too, with a `LOCATOR`."""
         log = self._log(feed)
         if log is None:
             return self._files(feed, "*.json").withColumn(LOCATOR, F.md5("source_file"))
@@ -80,7 +80,7 @@ def newest(deliveries: DataFrame) -> DataFrame:
 
 
 def fetch(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The `deliveries` that stored rows name by their `LOCATOR`, with those rows' few other columns.
+    """The `deliveries` that stored rows name by their `LOCATOR`, with those rows' other columns.
 
     The bytes are shuffled once, or not at all if the chosen rows fit a broadcast.
     """

@@ -43,7 +43,7 @@ class Slice:
     buckets: int = ALL_BUCKETS
 
     @classmethod
-    def of(cls, days: "Days | Slice") -> Self:
+    def of(cls, days: Days | Self) -> Self:
         """The whole of `days`, unless they already are a slice."""
         return days if isinstance(days, cls) else cls(frozenset(days))
 

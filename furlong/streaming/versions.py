@@ -138,7 +138,7 @@ def start_overdue_results(
 
     The clock is the latest load time of the whole stream. A race can thus turn overdue without a
     row of its own. Only a day with a load in the last 24 hours can have a race waiting, so the
-    table keeps those days with their last load time, and each batch looks there for races that expired.
+    table keeps those days with their last load time, and each batch seeks expired races there.
     """
     states = warehouse[RESULT_STATES]
     deadline = f"unix_micros(first_seen_at) + {DEADLINE_MICROS}"

@@ -7,14 +7,26 @@ from datetime import date
 
 import pytest
 
-from furlong.cli import ready_made_queries
 from furlong.crosscheck import expected_sql
-from furlong.features import head_to_head, ratings
+from furlong.features import head_to_head, queries, ratings
 from furlong.features.duels import FIELD_SIZE_SETTING
 from furlong.operators.groups import GROUP_ROWS_SETTING
 from furlong.runtime import materialize
 from tests.builders import frame, tuples
 from tests.comparison import assert_same_rows, duckdb_rows
+from tests.side_by_side import run_queries, selected_names
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, hot_export):
+    session = spark.newSession()
+    limits = {GROUP_ROWS_SETTING: 1, FIELD_SIZE_SETTING: 20, "spark.sql.shuffle.partitions": 16}
+    for setting, value in limits.items():
+        session.conf.set(setting, value)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(ratings, "SEATS_PER_LANE", 4)
+        patched.setattr(head_to_head, "LISTED_RACES", 8)
+        return run_queries(session, hot_export, selected_names(request))
 
 
 @pytest.mark.parametrize(
@@ -36,15 +48,18 @@ from tests.comparison import assert_same_rows, duckdb_rows
         "trainer_spells",
     ],
 )
-def test_split_groups_give_what_the_sql_states(spark, hot_export, settings, monkeypatch, name):
-    settings({GROUP_ROWS_SETTING: 1, FIELD_SIZE_SETTING: 20, "spark.sql.shuffle.partitions": 16})
-    monkeypatch.setattr(ratings, "SEATS_PER_LANE", 4)
-    monkeypatch.setattr(head_to_head, "LISTED_RACES", 8)
-    found = ready_made_queries()[name](spark, hot_export).toArrow()
+def test_split_groups_give_what_the_sql_states(results, hot_export, name):
+    found = results[name].result()
     assert len(found)
     assert_same_rows(found, duckdb_rows(hot_export, expected_sql(name)))
 
 
+def test_head_to_head_holds_where_half_of_all_fields_are_crowded(spark, smallest_export, settings):
+    settings({FIELD_SIZE_SETTING: 10})
+    found = queries.head_to_head_features(spark, smallest_export).toArrow()
+    assert_same_rows(found, duckdb_rows(smallest_export, expected_sql("head_to_head_features")))
+
+
 def test_two_huge_races_of_the_same_horses_make_no_pair_rows(spark, monkeypatch):
     horses, stored_rows = 3000, []
 

@@ -39,7 +39,7 @@ def test_documents_are_cleaned_in_the_jvm_without_a_shuffle(
 ):
     plan = plan_of(clean(stage(read_table(spark, export, table))))
     assert "Exchange" not in plan and "Python" not in plan
-    assert len(re.findall(r"parseJson\(concat\(\[, json_data", plan)) == 1
+    assert plan.count("regexp_replace(json_data") == plan.count("parseJson(") == 1
 
 
 def test_a_report_reads_only_its_own_columns_of_the_archives(spark, export, plan_of):

@@ -211,8 +211,9 @@ def test_runner_results_resume_after_a_crash(tmp_path, warehouse, crash_while_wr
 
 def test_the_live_fact_resumes_after_a_crash(tmp_path, warehouse, crash_while_writing):
     races = Mailbox(tmp_path / "races", versions.RACE_VERSION_SCHEMA).drop((7, at(9), RACE))
-    runners = Mailbox(tmp_path / "runners", versions.RUNNER_VERSION_SCHEMA).drop(ride(1, 3, 1, "DA"))
-    start = partial(versions.start_participation_fact, warehouse, races, runners)
+    runners = Mailbox(tmp_path / "runners", versions.RUNNER_VERSION_SCHEMA)
+    runners.drop(ride(1, 3, 1, "DA"))
+    start = partial(versions.start_participation_fact, warehouse, races, runners.inbox)
     crash_while_writing(versions.LIVE_RACES, start)
     start().awaitTermination()
     assert tuples(warehouse[versions.LIVE_FACT].read(), "row_id", "race_row_id") == [(1, 7)]
@@ -246,7 +247,7 @@ def test_a_one_row_batch_rewrites_its_own_bucket_even_after_a_crash(
         assert warehouse[spec].read().count() == 161
 
 
-def test_a_replay_of_a_larger_table_takes_more_batches_not_larger_ones(spark, tmp_path, monkeypatch):
+def test_a_larger_table_is_replayed_in_more_batches_not_larger_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "REPLAY_FILE_BYTES", 4000)
     rows_per_batch = []
     for size in (40_000, 80_000):

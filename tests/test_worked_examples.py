@@ -164,7 +164,10 @@ EXPECTED = {
         ("R3", 1, "A", "A", 0, None, None),
     ],
     "feature_drift": [("indice_forme", 2, 4, 0, 1, form_drift())],
-    "top_pick_returns": [(date(2026, 2, 1), 1, 1, 2.5, 2.5, 0), (date(2026, 3, 1), 1, 0, -1, 1.5, 1)],
+    "top_pick_returns": [
+        (date(2026, 2, 1), 1, 1, 2.5, 2.5, 0),
+        (date(2026, 3, 1), 1, 0, -1, 1.5, 1),
+    ],
     "market_features": [
         (f"{JANUARY}_P1", JANUARY, 1.0, 0.5, 1, 0.5),
         (f"{JANUARY}_P2", JANUARY, 1.0, 0.25, 2, None),

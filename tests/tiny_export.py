@@ -19,12 +19,13 @@ from tests.builders import arrow_table, as_bytes, at, programme, race, runner, r
 JANUARY, FEBRUARY, APRIL, MAY = (f"2025-{month:02}-10_R1C1" for month in (1, 2, 4, 5))
 
 SIMPLE = {"typePari": "SIMPLE", "miseBase": 100, "enVente": True}
+DEARER = SIMPLE | {"miseBase": 200}
 DUO = {"typePari": "DUO", "miseBase": 150, "enVente": False}
 
 # Key, distance, winner's time, purse, prizes, declared runners, finish list and bets.
 RACES = [
     (JANUARY, 2000, 120_000, 1000, (500, 200), 3, "[[1], [2], [3]]", [SIMPLE, DUO]),
-    (FEBRUARY, 2000, 130_000, 2000, (1000, 400), 4, "[[2], [1], [9]]", [SIMPLE | {"miseBase": 200}]),
+    (FEBRUARY, 2000, 130_000, 2000, (1000, 400), 4, "[[2], [1], [9]]", [DEARER]),
     (APRIL, 3000, 185_000, None, (300, None), 2, "[[1, 2]]", SIMPLE),
     (MAY, 2700, None, None, (None, None), None, None, None),
 ]
@@ -162,7 +163,7 @@ def _documents() -> dict:
 
 def _scoring() -> dict:
     def stump(run: str, low: float, high: float) -> list[tuple]:
-        leaves = [(run, 0, 2, None, None, None, True, low), (run, 0, 3, None, None, None, True, high)]
+        leaves = [(run, 0, n, None, None, None, True, value) for n, value in ((2, low), (3, high))]
         return [(run, 0, 1, "indice_forme", 1.5, None, True, None), *leaves]
 
     return {
