@@ -75,7 +75,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         )
     )
     copies = profiles.join(sets.select("digest", "node"), "digest").where("doc_id <> node")
-    copies = copies.selectExpr("doc_id AS high", "node AS low")
+    copies = stage(copies.selectExpr("doc_id AS high", "node AS low"))
 
     seats = stage(_seat(sets, similarity))
     links = _search(_first_tiles(seats), sets, rule).union(copies)
