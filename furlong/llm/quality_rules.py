@@ -57,7 +57,7 @@ class OutlierRule:
     support: float = 0.6
     false_alarm_rate: float = 1e-6
     min_group: int = 40
-    shard_rows: int = 20_000
+    shard_rows: int = 1_500
 
 
 def measure(docs: DataFrame) -> DataFrame:
