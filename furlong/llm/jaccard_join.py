@@ -82,7 +82,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     roots = connected_components(stage(links.distinct()))
     crowded = seats.where("chunks > 1")
     if not crowded.isEmpty():
-        more = stage(_search(_remaining_tiles(crowded, roots, similarity), sets, rule).distinct())
+        # Few sets are in these tiles as a rule, and the others needn't be shuffled for them.
+        tiles = stage(_remaining_tiles(crowded, roots, similarity))
+        more = stage(_search(broadcast_if_small(tiles, row_bytes=64), sets, rule).distinct())
         if not more.isEmpty():
             roots = _follow(roots, connected_components(more))
 
@@ -189,7 +191,7 @@ def _remaining_tiles(seats: DataFrame, roots: DataFrame, similarity: Similarity)
     classes = summarize(labelled, ["group", "label"], n="count(*)")
     split = summarize(classes, ["group"], largest="max(struct(n, label)).label", classes="count(*)")
     members = look_up(labelled, split.where("classes > 1"), ["group"], "inner")
-    members = stage(members.withColumn("is_stray", F.expr("label <> largest")))
+    members = members.withColumn("is_stray", F.expr("label <> largest"))
     strays, others = _chunks(similarity, "is_stray"), _chunks(similarity, "NOT is_stray")
     counts = summarize(members, ["group"], strays=strays, others=others)
     chunk = "if(is_stray, pmod(xxhash64(digest), strays), strays + pmod(xxhash64(digest), others))"
