@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm.ragged import Ragged, offsets_of
-from furlong.llm.text_statistics import byte_set, in_repeated_window, text_statistics
+from furlong.llm.text_statistics import byte_set, in_repeated_window, is_stutter, text_statistics
 from furlong.llm.weak_labels import LABELLERS, Labeller, LabelModel, sigmoid
 from furlong.llm.words import WORD_PATTERN, find_words, mix
 from furlong.llm.workers import map_texts, with_fields
@@ -103,9 +103,7 @@ def word_features(texts: Ragged) -> Ragged:
     shape = np.minimum(last - first, 15).astype(np.uint64) // 4
     for position in (first, np.maximum(last - 1, first), last):
         shape = shape << 8 | _SHAPE[texts.values[position]]
-    stutters = words.hashes.values == np.roll(words.hashes.values, 1)
-    stutters[words.hashes.offsets[:-1][words.hashes.lengths > 0]] = False
-    repetition = (in_repeated_window(words.hashes) + 2 * stutters).astype(np.uint64)
+    repetition = in_repeated_window(words.hashes) + np.uint64(2) * is_stutter(words.hashes)
     hashes = np.stack([words.hashes.values, mix(shape), mix(repetition)], axis=1)
     return Ragged((hashes & (BUCKETS - 1)).view(np.int64), words.hashes.offsets)
 

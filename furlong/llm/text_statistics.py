@@ -22,6 +22,7 @@ STATISTICS = {
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_repeat_words": "words in a three-word window that occurs twice or more, the first included",
     "n_dup_line_words": "words on the lines that n_dup_lines counts",
+    "n_stutters": "words that equal the word before them",
     "n_capitals": "letters from A to Z",
     "n_marks": "ASCII punctuation, symbols included",
     "n_sentence_ends": f"words that end in one of {SENTENCE_ENDS}",
@@ -63,6 +64,7 @@ def measure_texts(texts: Ragged) -> pa.StructArray:
         "n_dup_lines": words_by_line.sums(is_duplicate),
         "n_repeat_words": by_text.sums(in_repeated_window(by_text)),
         "n_dup_line_words": words_by_line.sums(words_by_line.values * is_duplicate),
+        "n_stutters": by_text.sums(is_stutter(by_text)),
         "n_capitals": count(np.flatnonzero(data - np.uint8(ord("A")) < 26)),
         "n_marks": count(marks),
         "n_sentence_ends": by_text.sums(_ENDS_SENTENCE[last_bytes]),
@@ -82,6 +84,13 @@ def in_repeated_window(words: Ragged) -> np.ndarray:
     return covered
 
 
+def is_stutter(words: Ragged) -> np.ndarray:
+    """For each word, whether it equals the one before it in its text."""
+    stutters = words.values == np.roll(words.values, 1)
+    stutters[words.offsets[:-1][words.lengths > 0]] = False
+    return stutters
+
+
 def _duplicate_lines(texts: Ragged, words: Words) -> tuple[Ragged, np.ndarray]:
     """The number of words on each line of each text, and which lines repeat an earlier one."""
     cuts = np.union1d(np.flatnonzero(texts.values == ord("\n")) + 1, texts.offsets)

@@ -33,6 +33,7 @@ LABELLERS = (
     Labeller("separators", BAD, "n_mark_words > 0.2 * n_words"),
     Labeller("shouting", BAD, "n_capitals > 20 + 0.4 * word_chars"),
     Labeller("repeated_phrases", BAD, "n_repeat_words > 0.6 * n_words"),
+    Labeller("stuttering", BAD, "n_stutters > 2 + 0.2 * n_words"),
     Labeller("repeated_lines", BAD, "n_dup_line_words > 0.4 * n_words"),
     Labeller("no_sentences", BAD, "n_words >= 80 AND n_sentence_ends < 0.005 * n_words"),
     Labeller("fragments", BAD, "n_sentence_ends > 5 + 0.4 * n_words"),
@@ -51,7 +52,7 @@ LABELLERS = (
         "whole_sentences",
         GOOD,
         "n_sentence_ends BETWEEN 0.03 * n_words AND 1 + 0.2 * n_words"
-        " AND n_symbols < 0.02 * n_words AND n_dup_line_words < 0.2 * n_words",
+        " AND n_symbols < 0.02 * n_words AND n_stutters + n_dup_line_words < 0.2 * n_words",
     ),
     Labeller(
         "varied_wording",
