@@ -32,3 +32,18 @@ def test_raw_load_keeps_old_ids_and_gives_unused_new_ones(spark, export, load, s
     assert len({(table, number) for (table, _), number in ids.items()}) == len(ids)
     for row in expected.to_pylist():
         assert row["id"] in (None, ids[row["table_name"], row["source_file"]])
+
+
+@pytest.mark.parametrize("name", ["audit_warehouse"])
+def test_the_audit_covers_every_rule_and_the_whole_merged_fact(results, export, name):
+    report = results[name].result().to_pylist()
+    assert len(report) == 88 and all(row["failures"] is not None for row in report)
+    sizes = {row["table_name"]: row["rows_checked"] for row in report}
+    merged = duckdb_rows(export, expected_sql("restate_previous_day"))
+    assert sizes["fct_course_participant"] == len(merged)
+
+
+@pytest.mark.parametrize("name", ["morning_run"])
+def test_the_morning_scores_every_pair_of_the_day_and_keeps_older_ones(results, export, name):
+    found = results[name].result().select(["race_id", "horse_id", "model_run"])
+    assert_same_rows(found, duckdb_rows(export, expected_sql("morning_pairs")))
