@@ -104,7 +104,7 @@ def fit_norms(measured: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFra
         return _estimate_shard(rows, rule.support)
 
     schema = vectors.select(_SCOPE).schema.toDDL() + ", weight long, moments array<double>"
-    estimates = stage(_pool(shards.groupBy(*_SCOPE, "shard").applyInArrow(estimate, schema)))
+    estimates = _pool(shards.groupBy(*_SCOPE, "shard").applyInArrow(estimate, schema))
 
     groups = measured.select(_GROUP).distinct().withColumn("group", F.struct(*_GROUP))
     offered = look_up(_in_each_scope(groups), estimates, _SCOPE, "inner")
