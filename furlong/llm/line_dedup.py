@@ -4,12 +4,17 @@ A line that one site repeats, however often, is left alone. One that has spread
 a licence, a cookie notice or a share button. Each task sketches the sites of its lines with
 HyperLogLog, and the sketches merge, so the busiest line sends one small row per task. Sites are
 counted exactly only for the lines whose estimate is too close to the threshold to trust.
+
+An article that many sites reprint has the same spread, and would vanish from the corpus. So if the
+spread lines that a document is the first to hold make up most of its text, it is their *original*
+and keeps them. The reprints lose them, and a notice at the foot of a page goes everywhere.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,37 +35,49 @@ _UNCERTAINTY = 6 * 1.04 / math.sqrt(2**SKETCH_BITS)
 def find_boilerplate(
     docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
 ) -> DataFrame:
-    """The lines on at least `min_sites` sites: `line_hash`, `n_sites` and whether that is `exact`.
+    """The lines on at least `min_sites` sites: `line_hash`, `n_sites`, `exact` and `original`.
+
+    `exact` tells a count from an estimate. `original` is the least `doc_id` that holds the line, if
+    over half of that document's bytes are lines that it is the first to hold; otherwise null.
 
     Lines are split at line feeds and compared by a 64-bit hash. A line without a word is never
-    boilerplate. Rows with a null site or a null text count for nothing, and repeated rows once.
+    boilerplate. Rows with a null site or a null text count for nothing, and repeated rows once. A
+    row with a null id is never an original. Of texts that share an id, the shortest comes first.
     """
-    sightings = _lines(docs.where(F.col(site).isNotNull()), F.xxhash64(site).alias("site"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS))
+    holder = F.struct(_doc_id().alias("doc_id"), F.octet_length("text").alias("bytes"))
+    sightings = _lines(
+        docs.where(F.col(site).isNotNull()),
+        site=F.xxhash64(site),
+        holder=F.when(_doc_id().isNotNull(), holder),
+    )
     margin = math.ceil(_UNCERTAINTY * min_sites)
-    estimated = sightings.groupBy("line_hash").agg(estimate.alias("n_sites"))
-    estimated = stage(estimated.where(F.col("n_sites") >= min_sites - margin))
-
-    is_certain = F.col("n_sites") > min_sites + margin
-    doubtful = broadcast_if_small(estimated.where(~is_certain).select("line_hash"), row_bytes=16)
-    recounted = summarize(
-        sightings.join(doubtful, "line_hash", "semi"), ["line_hash"], n_sites="count(DISTINCT site)"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(site, {SKETCH_BITS}))"
+    suspects = summarize(sightings, ["line_hash"], estimate=estimate)
+    suspects = stage(suspects.where(F.col("estimate") >= min_sites - margin))
+
+    seen = sightings.join(broadcast_if_small(suspects, row_bytes=24), "line_hash")
+    lines = summarize(
+        seen.withColumn("exact", F.col("estimate") <= min_sites + margin),
+        ["line_hash", "exact"],
+        n_sites="if(exact, count(DISTINCT if(exact, site, NULL)), max(estimate))",
+        holder="min(holder)",
+        line_bytes="max(line_bytes)",
     )
-    certain = estimated.where(is_certain).withColumn("exact", F.lit(False))
-    confirmed = recounted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
-    return stage(certain.union(confirmed))
+    return stage(_with_originals(stage(lines.where(F.col("n_sites") >= min_sites))))
 
 
 def remove_lines(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """Take the lines from `find_boilerplate` out of `text`, and add `n_lines` and `n_removed`.
 
-    Every occurrence goes, on every site, and the other lines keep their order. Every row is
-    returned, even if nothing is left of its text. A null text stays null and has no lines; an empty
-    one has one line. If the hashes fit a broadcast, texts aren't shuffled.
+    Every occurrence goes, except in the rows whose `doc_id` is the line's `original`. The other
+    lines keep their order. Every row is returned, even if nothing is left of its text. A null text
+    stays null and has no lines; an empty one has one line. If the hashes fit a broadcast, texts
+    aren't shuffled.
     """
+    prepare_workers(docs.sparkSession)
     flags = unused_name(docs, "flags")
-    flag = _flag_by_broadcast if fits_broadcast(boilerplate, row_bytes=8) else _flag_by_join
-    flagged = flag(docs, boilerplate.select("line_hash"), flags)
+    flag = _flag_by_broadcast if fits_broadcast(boilerplate, row_bytes=17) else _flag_by_join
+    flagged = flag(docs, boilerplate.select("line_hash", "original"), flags)
     kept = F.filter(_split_lines(), lambda _, at: ~F.col(flags)[at])
     removed = F.filter(flags, lambda is_boilerplate: is_boilerplate)
     results = {
@@ -71,42 +88,56 @@ def remove_lines(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
     return flagged.withColumns(results).drop(flags)
 
 
+def _doc_id() -> Column:
+    return F.col("doc_id").cast("long")
+
+
 def _split_lines() -> Column:
     return F.split("text", "\n")
 
 
-def _line_hashes() -> Column:
-    return F.transform(_split_lines(), lambda line: F.xxhash64(line))
+def _lines(docs: DataFrame, **carried: Column) -> DataFrame:
+    """A row for each line with a word: `carried`, `line_number`, `line_hash` and `line_bytes`."""
+    named = (column.alias(name) for name, column in carried.items())
+    split = docs.select(*named, _split_lines().alias("lines"))
+    lines = split.select(*carried, F.posexplode_outer("lines").alias("line_number", "line"))
+    measures = {"line_hash": F.xxhash64("line"), "line_bytes": F.octet_length("line")}
+    return lines.where(F.col("line").rlike(WORD_PATTERN)).withColumns(measures).drop("line")
 
 
-def _lines(docs: DataFrame, key: Column) -> DataFrame:
-    """A row for each line with a word: `key`, `line_number` and `line_hash`."""
-    split = docs.select(key, _split_lines().alias("lines"))
-    lines = split.select(split.columns[0], F.posexplode_outer("lines").alias("line_number", "line"))
-    lines = lines.where(F.col("line").rlike(WORD_PATTERN))
-    return lines.withColumn("line_hash", F.xxhash64("line")).drop("line")
+def _with_originals(lines: DataFrame) -> DataFrame:
+    """Name each line's first `holder` as its `original` if such lines are most of that text."""
+    original = "if(2 * sum(line_bytes) > holder.bytes, holder.doc_id, NULL)"
+    holders = summarize(lines, ["holder"], original=original)
+    return look_up(lines, holders, ["holder"]).select("line_hash", "n_sites", "exact", "original")
 
 
-def _flag_by_broadcast(docs: DataFrame, hashes: DataFrame, flags: str) -> DataFrame:
-    prepare_workers(docs.sparkSession)
-    known = docs.sparkSession.sparkContext.broadcast(np.sort(hashes.toArrow()[0].to_numpy()))
+def _flag_by_broadcast(docs: DataFrame, boilerplate: DataFrame, flags: str) -> DataFrame:
+    known = boilerplate.toArrow().sort_by("line_hash").combine_chunks()
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     @F.arrow_udf("array<boolean>")
-    def are_known(hash_lists: pa.Array) -> pa.Array:
-        lines = Ragged.from_lists(hash_lists)
-        first, end = (known.value.searchsorted(lines.values, side) for side in ("left", "right"))
-        return Ragged(first < end, lines.offsets).to_lists()
-
-    return docs.withColumn(flags, are_known.asNondeterministic()(_line_hashes()))
-
-
-def _flag_by_join(docs: DataFrame, hashes: DataFrame, flags: str) -> DataFrame:
-    """Equal texts lose the same lines, so the join is on a digest of the text and needs no id."""
-    key, digest = unused_name(docs, "digest"), F.unhex(F.md5("text"))
-    hits = _lines(docs, digest.alias(key)).join(hashes, "line_hash", "semi")
+    def to_flags(doc_ids: pa.Array, hash_lists: pa.Array) -> pa.Array:
+        lines, hashes = Ragged.from_lists(hash_lists), shared.value["line_hash"].to_numpy()
+        first, end = (hashes.searchsorted(lines.values, side) for side in ("left", "right"))
+        is_flagged = first < end
+        originals = shared.value["original"].take(first[is_flagged])
+        in_reprint = pc.not_equal(originals, doc_ids.take(lines.row_numbers()[is_flagged]))
+        is_flagged[first < end] = in_reprint.fill_null(True).to_numpy()
+        return Ragged(is_flagged, lines.offsets).to_lists()
+
+    line_hashes = F.transform(_split_lines(), lambda line: F.xxhash64(line))
+    return docs.withColumn(flags, to_flags.asNondeterministic()(_doc_id(), line_hashes))
+
+
+def _flag_by_join(docs: DataFrame, boilerplate: DataFrame, flags: str) -> DataFrame:
+    """Ids may be null or repeated, so the join is on a digest of both id and text."""
+    key = unused_name(docs, "digest")
+    digest = F.unhex(F.md5(F.concat_ws(":", _doc_id(), F.md5("text"))))
+    hits = _lines(docs, doc_id=_doc_id(), **{key: digest}).join(boilerplate, "line_hash")
+    hits = hits.where("nvl(original <> doc_id, true)")
     numbers = hits.groupBy(key).agg(F.collect_set("line_number").alias(flags))
     joined = look_up(docs.withColumn(key, digest), numbers, [key]).drop(key)
-    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("array<boolean>")
     def to_flags(line_counts: pa.Array, number_lists: pa.Array) -> pa.Array:

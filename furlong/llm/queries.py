@@ -50,7 +50,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources carry."""
+    """Each text without the lines that ten or more sources carry, unless it is their original."""
     docs = read_documents(spark, data_dir, "documents")
     return remove_lines(docs.select("doc_id", "text"), find_boilerplate(docs))
 

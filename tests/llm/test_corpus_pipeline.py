@@ -21,6 +21,7 @@ def test_only_the_clean_texts_are_packed_once_each(spark, tmp_path, library_ids)
     clean = [prose(n, 100 + 10 * n) for n in range(60)]
     texts = [f"{text}\n{NOTICE}" if at % 2 else text for at, text in enumerate(clean)]
     texts += [clean[1], clean[2] + " One more sentence.", *map(junk, range(4)), *ODD_TEXTS]
+    texts += [clean[4]] * 15
     rows = [(at, text, "en", f"site{at % 23}") for at, text in enumerate(texts)]
     found = {}
     for doc_id, _, ids in tuples(run(spark, tmp_path, rows + rows[:3]), "doc_id", "piece", "ids"):

@@ -4,7 +4,7 @@ import pytest
 
 from furlong.llm.line_dedup import find_boilerplate, remove_lines
 from tests.builders import tuples
-from tests.llm.texts import ODD_TEXTS, documents, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
 
 
 @pytest.mark.usefixtures("broadcast_limit")
@@ -29,6 +29,27 @@ def test_lines_on_enough_sites_go_and_all_else_stays(spark):
     assert found == [(row[0], *result, "mine", "mine") for row, result in cases]
 
 
+@pytest.mark.usefixtures("broadcast_limit")
+def test_a_reprinted_article_stays_once_and_a_notice_nowhere(spark):
+    article, own = prose("article", 300), prose("own")
+    cases = [
+        ((None, article, None, "a"), ""),
+        ((-1, article, None, None), ""),
+        ((0, f"{own}\nShare", None, "a"), own),
+        ((1, f"{article}\nShare", None, "b"), article),
+        ((1, f"{article}\nShare", None, "b"), article),
+        ((2, f"{article}\nShare", None, "c"), ""),
+        ((3, f"Our comment\n{article}", None, "d"), "Our comment"),
+        ((4, "half\nown", None, "a"), "own"),
+        ((5, "half", None, "b"), ""),
+        ((6, "half", None, "c"), ""),
+    ]
+    docs = with_clashes(documents(spark, [row for row, _ in cases]), "original", "holder")
+    cleaned = remove_lines(docs, find_boilerplate(docs, min_sites=3))
+    found = tuples(cleaned, "doc_id", "text", "original")
+    assert found == [(row[0], text, "mine") for row, text in cases]
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [100, *range(590, 610), 1500]
     rows = [
