@@ -10,8 +10,12 @@
 4. A group too heavy for a task is cut into chunks, in two different ways, which connects nearly all
    of a crowd of copies in linear work. Whatever is then still outside the group's largest class is
    compared with every chunk, so no link is lost.
+
+That is all that classes need. `similar_pairs` instead searches every two chunks, and lists each
+link that it verifies.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,6 +59,18 @@ class Similarity:
             raise ValueError("Shingles need a word, and the percentage must be from 1 to 100.")
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """All links of a corpus, without the pairs among documents that have the same shingles.
+
+    `members` has each row's `doc_id` and `representative`, the least id with the same shingles.
+    `pairs` has each two linked representatives once: `low`, `high` and their `similarity`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and `component_id`, the least id that links lead to.
 
@@ -64,16 +80,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     null id links with nothing and has a null class. Other columns are ignored.
     """
     rule = Jaccard(similarity.percent)
-    profiles = stage(rank_shingles(docs, similarity.width, partial(_profile, rule), _PROFILES))
-    alike = ["size", "matches", "prefix", "tokens"]
-    sets = profiles.where("digest IS NOT NULL").groupBy("digest")
-    sets = stage(
-        sets.agg(
-            F.min("doc_id").alias("node"),
-            F.max("typicality").alias("typicality"),
-            *(F.first(name).alias(name) for name in alike),
-        )
-    )
+    profiles, sets = _profiles_and_sets(docs, similarity.width, rule)
     copies = profiles.join(sets.select("digest", "node"), "digest").where("doc_id <> node")
     copies = stage(copies.selectExpr("doc_id AS high", "node AS low"))
 
@@ -92,6 +99,27 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     return classed.selectExpr("doc_id", "size AS n_shingles", "nvl(low, doc_id) AS component_id")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link with its Jaccard similarity, to review the classes or to choose a threshold.
+
+    A crowd of different near copies has a number of links that is quadratic in its size. They are
+    all returned, from bounded tiles; `similarity_classes` is the cheap way to deduplicate.
+
+    Texts are read as there. A row without shingles represents itself, and one with a null id has a
+    null representative; neither is in a pair. Where texts share an id, the best similarity of each
+    two ids counts. No rows give no members and no pairs. Other columns are ignored.
+    """
+    rule = Jaccard(similarity.percent)
+    profiles, sets = _profiles_and_sets(docs, similarity.width, rule)
+    linkable = profiles.join(sets.select("digest", "node"), "digest")
+    loners = profiles.where("digest IS NULL").select("doc_id", "doc_id")
+    members = linkable.selectExpr("doc_id", "node AS representative").union(loners)
+
+    tiles = _all_tiles(stage(_seat(sets, similarity)))
+    found = _in_tiles(tiles, sets, rule, _list_links, "low long, high long, similarity double")
+    return SimilarPairs(members, summarize(found, ["low", "high"], similarity="max(similarity)"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the least `doc_id`, with all its columns unchanged.
 
@@ -110,6 +138,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.to(docs.schema)
 
 
+def _profiles_and_sets(docs: DataFrame, width: int, rule: Jaccard) -> tuple[DataFrame, DataFrame]:
+    """Each row's profile, and each distinct set that may link with its least id as `node`."""
+    profiles = stage(rank_shingles(docs, width, partial(_profile, rule), _PROFILES))
+    alike = {name: f"first({name})" for name in ("size", "matches", "prefix", "tokens")}
+    sets = profiles.where("digest IS NOT NULL")
+    sets = summarize(sets, ["digest"], node="min(doc_id)", typicality="max(typicality)", **alike)
+    return profiles, stage(sets)
+
+
 def _profile(rule: Jaccard, doc_ids: pa.Array, sizes: np.ndarray, tokens: Ragged) -> pa.Table:
     """What the join needs of each document of a block. One that can't link gets no digest."""
     base, ids = base_lengths(tokens, sizes, rule), doc_ids.fill_null(0).to_numpy().view(np.uint64)
@@ -202,17 +239,49 @@ def _remaining_tiles(seats: DataFrame, roots: DataFrame, similarity: Similarity)
     return placed.selectExpr("group", tile, "digest", "label")
 
 
+def _all_tiles(seats: DataFrame) -> DataFrame:
+    """A tile for each chunk of a group, and one for the links between every two of them."""
+    partners = "explode(sequence(0, chunks - 1)) AS partner"
+    placed = seats.selectExpr("*", "pmod(xxhash64(digest), chunks) AS chunk", partners)
+    tile = "least(chunk, partner) * chunks + greatest(chunk, partner) AS tile"
+    return placed.selectExpr("group", tile, "digest", "if(chunk = partner, node, chunk) AS label")
+
+
 def _search(tiles: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     """Links (`high`, `low`) between labels that span the classes within each tile."""
+    return _in_tiles(tiles, sets, rule, _span_classes, "high long, low long")
+
+
+def _in_tiles(
+    tiles: DataFrame,
+    sets: DataFrame,
+    rule: Jaccard,
+    report: Callable[[pa.Table, PrefixSearch], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Bring the sets of each tile together, index them, and return what `report` finds there."""
 
     def search(tile: pa.Table) -> pa.Table:
         tokens = Ragged.from_bytes(tile["tokens"], np.int64)
-        labels, sizes, matches = (tile[name].to_numpy() for name in ("label", "size", "matches"))
-        merged = PrefixSearch(tokens, sizes, matches, rule).merge_labels(labels)
-        return pa.table({"high": labels[merged < labels], "low": merged[merged < labels]})
+        sizes, matches = tile["size"].to_numpy(), tile["matches"].to_numpy()
+        return report(tile, PrefixSearch(tokens, sizes, matches, rule))
+
+    filled = tiles.join(sets.select("digest", "node", "size", "matches", "tokens"), "digest")
+    return filled.groupBy("group", "tile").applyInArrow(search, schema)
+
+
+def _span_classes(tile: pa.Table, search: PrefixSearch) -> pa.Table:
+    labels = tile["label"].to_numpy()
+    merged = search.merge_labels(labels)
+    return pa.table({"high": labels[merged < labels], "low": merged[merged < labels]})
+
 
-    filled = tiles.join(sets.select("digest", "size", "matches", "tokens"), "digest")
-    return filled.groupBy("group", "tile").applyInArrow(search, "high long, low long")
+def _list_links(tile: pa.Table, search: PrefixSearch) -> pa.Table:
+    one, other, overlaps = search.links(tile["label"].to_numpy())
+    nodes, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
+    low, high = np.sort([nodes[one], nodes[other]], axis=0)
+    similarity = overlaps / (sizes[one] + sizes[other] - overlaps)
+    return pa.table({"low": low, "high": high, "similarity": similarity}).filter(low < high)
 
 
 def _follow(roots: DataFrame, merges: DataFrame) -> DataFrame:

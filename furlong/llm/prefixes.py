@@ -86,13 +86,23 @@ class PrefixSearch:
         shared = np.bincount(others[(others < row) & (reachable >= needed)])
         return np.flatnonzero(shared >= matches)
 
-    def verify(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of `others` that link with this set, by their whole intersection."""
+    def verify(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `others` that link with this set, and the size of each whole intersection."""
         theirs = self._tokens.take(others)
         self._marked[self._tokens[row]] = True
         overlaps = theirs.sums(self._marked[theirs.values])
         self._marked[self._tokens[row]] = False
-        return others[overlaps >= self._rule.needed_overlap(self._sizes[row], self._sizes[others])]
+        links = overlaps >= self._rule.needed_overlap(self._sizes[row], self._sizes[others])
+        return others[links], overlaps[links]
+
+    def links(self, labels: np.ndarray) -> np.ndarray:
+        """All links between sets of different labels, as three rows: both sets, their overlap."""
+        found = [np.empty((3, 0), np.int64)]
+        for row in range(1, len(labels)):
+            waiting = self.candidates(row)
+            linked, overlaps = self.verify(row, waiting[labels[waiting] != labels[row]])
+            found.append(np.stack([np.full(len(linked), row), linked, overlaps]))
+        return np.hstack(found)
 
     def merge_labels(self, labels: np.ndarray) -> np.ndarray:
         """Give linked sets the least of their labels. Sets of one label are taken as linked.
@@ -103,7 +113,7 @@ class PrefixSearch:
         for row in range(1, len(labels)):
             waiting, at_once = self.candidates(row), 4
             while len(waiting := waiting[labels[waiting] != labels[row]]):
-                linked = self.verify(row, waiting[:at_once])
+                linked, _ = self.verify(row, waiting[:at_once])
                 waiting, at_once = waiting[at_once:], 8 * at_once
                 least, *others = sorted({labels[row], *labels[linked]})
                 for label in others:

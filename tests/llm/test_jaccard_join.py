@@ -11,7 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from furlong.llm import jaccard_join
-from furlong.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from furlong.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from furlong.llm.prefixes import MAX_MATCHES, Jaccard, PrefixSearch, choose_matches
 from furlong.llm.ragged import Ragged, offsets_of
 from furlong.llm.shingle_ranks import frequency_class, make_tokens
@@ -95,6 +100,33 @@ def test_classes_are_those_of_all_pairs(spark, similarity):
     assert_as_all_pairs(spark, families(similarity.width), similarity)
 
 
+@pytest.mark.parametrize(
+    "similarity", [Similarity(3, 90), Similarity(2, 70, chunk_weight=4000)], ids=str
+)
+def test_listed_pairs_are_all_links_between_different_sets(spark, similarity):
+    texts, firsts = families(similarity.width), {}
+    sets = [frozenset(shingles(text, similarity.width)) for text in texts]
+    members = [(at, firsts.setdefault(one, at) if one else at) for at, one in enumerate(sets)]
+    pairs = [
+        (low, high, len(one & other) / len(one | other))
+        for (one, low), (other, high) in combinations(firsts.items(), 2)
+        if 100 * len(one & other) >= similarity.percent * len(one | other)
+    ]
+    found = similar_pairs(documents(spark, texts), similarity)
+    assert tuples(found.members) == members
+    assert tuples(found.pairs) == pairs != []
+
+
+def test_pairs_are_defined_for_odd_ids_and_for_no_rows(spark):
+    rows = [(None, "a b c"), (1, "a b c"), (1, "a b c d"), (2, "a b c d e"), (2, "A b c d e")]
+    docs = with_clashes(documents(spark, [*rows, (3, None)]), "low", "node", "representative")
+    found = similar_pairs(docs, Similarity(1, 60))
+    assert tuples(found.members) == [(None, None), (1, 1), (1, 1), (2, 2), (2, 2), (3, 3)]
+    assert tuples(found.pairs) == [(1, 2, 0.8)]
+    nothing = similar_pairs(documents(spark, []))
+    assert nothing.members.isEmpty() and nothing.pairs.isEmpty()
+
+
 def test_classes_survive_the_loss_of_shuffle_output(spark):
     with losing_shuffle_output(spark) as losses:
         assert_as_all_pairs(spark, families(7), Similarity(3, 90))
