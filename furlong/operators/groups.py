@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furlong.runtime import materialize
+from furlong.runtime import SPLIT_SKEW_SETTING, materialize, set_default
 
 # Groups up to this many rows are never split. The session setting overrides the default.
 GROUP_ROWS_SETTING = "spark.furlong.maxGroupRows"
@@ -45,8 +45,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and
     a side that was just grouped by the join key doesn't. The null-safe comparison gives that
-    side, the small one, a shuffle of its own.
+    side, the small one, a shuffle of its own. Unless the session says otherwise, the key is split
+    even if a later step must then shuffle again.
     """
+    set_default(rows.sparkSession, SPLIT_SKEW_SETTING, "true")
     aliases = {key: f"_matched_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -18,10 +18,12 @@ MAX_CONCURRENT_STEPS = 8
 BROADCAST_BYTES_SETTING = "spark.furlong.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+# Lets Spark split a hot join key even where that costs another shuffle.
+SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEW_SETTING: "true",
     # Keep generated code across the steps of a job, in methods that the JVM will compile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -50,6 +52,12 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_default(spark: SparkSession, name: str, value: str | int) -> None:
+    """Give a setting this value, unless the session has been given one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`."""
     context = spark.sparkContext

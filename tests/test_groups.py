@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from furlong.operators.groups import (
@@ -16,6 +17,7 @@ from furlong.operators.groups import (
     scan_groups,
     summarize,
 )
+from furlong.runtime import SPLIT_SKEW_SETTING
 from tests.builders import frame, tuples
 
 
@@ -82,6 +84,16 @@ def test_look_up_lets_spark_split_a_hot_key_of_a_grouped_table(spark, settings):
     assert "skew=true" in final_plan(look_up(rows, sizes, ["key"]))
 
 
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_look_up_forces_the_split_unless_the_session_chose(spark, chosen):
+    session = spark.newSession()
+    session.conf.unset(SPLIT_SKEW_SETTING)
+    if chosen:
+        session.conf.set(SPLIT_SKEW_SETTING, chosen)
+    look_up(session.range(3), session.range(2), ["id"])
+    assert session.conf.get(SPLIT_SKEW_SETTING) == (chosen or "true")
+
+
 def test_latest_takes_one_row_per_key_and_limits_before_the_shuffle(spark):
     rows = [("a", 1, 9), ("a", 2, 1), ("a", 2, 1), ("a", None, 99), (None, 1, 1), (None, 1, 2)]
     versions = frame(spark, "key STRING, major INT, minor INT", rows)
