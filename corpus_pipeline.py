@@ -34,7 +34,10 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources carry, and drop documents that held nothing else."""
+    """Take out the lines that many sources carry, and drop documents that held nothing else.
+
+    A text that many sources reprint stays in the first document that has it.
+    """
     docs = _documents(docs)
     cleaned = remove_lines(docs, find_boilerplate(docs))
     cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
