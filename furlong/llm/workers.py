@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm.ragged import Ragged
-from furlong.runtime import scratch_path
+from furlong.runtime import scratch_path, set_default
 from furlong.sources.files import Folder
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -26,8 +26,7 @@ _shipping = threading.Lock()
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and bound their batches unless the session does."""
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    set_default(spark, ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     with _shipping:
         if not any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
             folder = Folder(spark, scratch_path(spark, "code"))
