@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from furlong.llm.pretokenizer import Pretokenizer
 from furlong.llm.ragged import Ragged, offsets_of
-from furlong.llm.tokenizing import ENCODING_STEP_BYTES, SliceCache
+from furlong.llm.slice_cache import SliceCache
+from furlong.llm.tokenizing import ENCODING_STEP_BYTES
 from furlong.llm.workers import STEP_BYTES, map_texts, prepare_workers, with_fields
 
 Ranks = dict[bytes, int]

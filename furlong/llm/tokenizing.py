@@ -3,7 +3,6 @@
 import os
 import re
 import string
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +10,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from furlong.llm.ragged import Ragged, offsets_of
+from furlong.llm.slice_cache import TOKEN, SliceCache
 
-# Token ids travel between steps as the bytes of little-endian unsigned 32-bit integers.
-TOKEN = np.dtype("<u4")
-
-# The more text is encoded in one step, the more of its words are repeats within that step.
-ENCODING_STEP_BYTES = 4 * 2**20
-CACHE_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD = 130
+# A larger step has more repeats among its words, but needs some twenty times its size in memory.
+ENCODING_STEP_BYTES = 2 * 2**20
 
 # Letters below this code point, the Latin, Greek and Cyrillic ones, never combine with each other.
 _ALPHABETS_END = 0x530
@@ -34,39 +29,6 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-class SliceCache:
-    """The ids of the slices of text that a worker has met, within a fixed amount of memory."""
-
-    def __init__(self, max_bytes: int = CACHE_BYTES):
-        self._max_bytes = max_bytes
-        self._bytes = 0
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(
-        self, texts: Ragged, cuts: np.ndarray, encode_new: Callable[[list[bytes]], list[bytes]]
-    ) -> Ragged:
-        """The ids of each text, given the offsets of its slices and an encoder for unknown ones."""
-        slices = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = slices.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        if len(unknown):
-            new_slices = distinct[unknown].tolist()
-            new_ids = encode_new(new_slices)
-            ids[unknown] = np.fromiter(new_ids, object, len(unknown))
-            self._remember(new_slices, new_ids)
-        by_slice = Ragged.from_bytes(pa.array(ids, pa.large_binary()).take(slices.indices), TOKEN)
-        return Ragged(by_slice.values, by_slice.offsets[np.searchsorted(cuts, texts.offsets)])
-
-    def _remember(self, slices: list[bytes], ids: list[bytes]) -> None:
-        """Frequent slices are met early, so a full cache forgets its newest quarter."""
-        self._known.update(zip(slices, ids))
-        self._bytes += sum(map(len, slices)) + sum(map(len, ids)) + _ENTRY_OVERHEAD * len(ids)
-        if self._bytes > self._max_bytes:
-            while self._bytes > 0.75 * self._max_bytes:
-                self._bytes -= sum(map(len, self._known.popitem())) + _ENTRY_OVERHEAD
-
-
 class DocumentTokenizer:
     """A `tokenizers` file applied word by word, with `end_id` after each document.
 

@@ -9,7 +9,8 @@ from pyspark.errors import PythonException
 from furlong.llm.bin_search import best_fit, improve, pack_bins
 from furlong.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from furlong.llm.queries import END_ID, PACKING_VOCABULARY
-from furlong.llm.tokenizing import TOKEN, DocumentTokenizer, vocabulary_path
+from furlong.llm.slice_cache import TOKEN
+from furlong.llm.tokenizing import DocumentTokenizer, vocabulary_path
 from furlong.runtime import materialize
 from tests.builders import frame, tuples
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes

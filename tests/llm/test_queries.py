@@ -9,7 +9,7 @@ import pytest
 
 from furlong.crosscheck import expected_sql
 from furlong.llm import queries
-from furlong.llm.tokenizing import TOKEN
+from furlong.llm.slice_cache import TOKEN
 from furlong.runtime import materialize
 from furlong.sources.dataset import read_table
 from tests.builders import tuples

@@ -12,9 +12,10 @@ from pyspark.errors import PythonException
 from furlong.llm.queries import END_ID, TOKEN_FILE_VOCABULARY
 from furlong.llm.ragged import Ragged
 from furlong.llm.rans import CorruptData, FrequencyTable
+from furlong.llm.slice_cache import TOKEN
 from furlong.llm.token_blocks import decode_block, encode_block
 from furlong.llm.token_files import read_token_files, write_token_files
-from furlong.llm.tokenizing import TOKEN, DocumentTokenizer, vocabulary_path
+from furlong.llm.tokenizing import DocumentTokenizer, vocabulary_path
 from tests.builders import tuples
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
 

@@ -5,8 +5,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from furlong.llm import slice_cache
 from furlong.llm.queries import END_ID, PACKING_VOCABULARY, TOKEN_FILE_VOCABULARY
-from furlong.llm.tokenizing import DocumentTokenizer, SliceCache, vocabulary_path
+from furlong.llm.slice_cache import SliceCache
+from furlong.llm.tokenizing import DocumentTokenizer, vocabulary_path
 from tests.llm.texts import ODD_TEXTS, batch, prose
 
 CHARACTERS = st.sampled_from("  \n\t'.,<=sAéß̸́ \u0085 \x1c1") | st.characters(
@@ -49,6 +51,46 @@ def test_a_full_cache_forgets_without_changing_any_id():
     assert 30 < asked[1] < asked[0]
 
 
+def encode_as_bytes(cache: SliceCache, words: list[str]) -> set[str]:
+    """Check that each word comes back with an id per byte, and return those that were unknown."""
+    unknown = set()
+
+    def spell(slices: list[bytes]) -> list[bytes]:
+        unknown.update(one.decode() for one in slices)
+        return [one.decode().encode("utf-32-le") for one in slices]
+
+    texts = batch(words)
+    found = cache.encode(texts, texts.offsets, spell).to_lists().to_pylist()
+    assert found == [list(word.encode()) for word in words]
+    return unknown
+
+
+@settings(deadline=None)
+@given(st.integers(0, 2000), st.lists(st.lists(st.text("abc", min_size=1, max_size=12))))
+def test_a_cache_of_any_size_gives_the_same_ids(max_bytes, steps):
+    cache = SliceCache(max_bytes)
+    for words in steps:
+        encode_as_bytes(cache, words)
+
+
+def test_slices_with_equal_hashes_are_not_confused(monkeypatch):
+    monkeypatch.setattr(slice_cache, "hash_spans", lambda _, __, lengths: lengths.astype("uint64"))
+    cache = SliceCache()
+    for words in (["ab", "cd"], ["cd", "ef", "abc"], ["ab", "ef", "cd", "abd"]):
+        encode_as_bytes(cache, words)
+
+
+def test_a_full_cache_keeps_the_words_in_use_and_forgets_the_old_ones():
+    cache = SliceCache(max_bytes=4000)
+    for step in range(20):
+        encode_as_bytes(cache, [f"old{step}{n}" for n in range(5)])
+    assert encode_as_bytes(cache, ["der", "die"]) == {"der", "die"}
+    for step in range(20):
+        rare = {f"new{step}{n}" for n in range(5)}
+        assert encode_as_bytes(cache, ["der", "die", *rare]) == rare
+    assert encode_as_bytes(cache, ["der", "old00"]) == {"old00"}
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     tokenizer = Tokenizer.from_file(str(vocabulary_path(PACKING_VOCABULARY)))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
