@@ -16,7 +16,7 @@ from furlong.llm.quality_rules import drop_outliers
 from furlong.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
 from furlong.llm.tokenizing import DocumentTokenizer, vocabulary_path
 from furlong.llm.words import WORD_PATTERN
-from furlong.runtime import materialize, spread
+from furlong.runtime import PARQUET_OPTIONS, scratch_path, spread, temporary_rows
 from furlong.sources.dataset import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -66,10 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the export's `documents`, storing each result in the shared folder."""
+    """Apply all stages to the export's `documents`, storing each result in the shared folder.
+
+    The working tables of a stage are removed as soon as its result is written, or when it fails.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = materialize(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        location = scratch_path(spark, name)
+        with temporary_rows(spark):
+            result = apply_stage(spark, docs, sf_dir)
+            result.write.options(**PARQUET_OPTIONS).parquet(location)
+        docs = spark.read.schema(result.schema).parquet(location)
     return docs
 
 

@@ -1,11 +1,14 @@
 """Each stage of the corpus pipeline removes what it is there for, and nothing else."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from furlong.llm.queries import PACKING_VOCABULARY
-from furlong.llm.tokenizing import TOKEN
+from furlong.llm.slice_cache import TOKEN
+from furlong.runtime import scratch_path
 from tests.builders import tuples
 from tests.llm.texts import ODD_TEXTS, documents, junk, prose, with_clashes
 
@@ -33,6 +36,15 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert run(spark, tmp_path, []).isEmpty()
 
 
+def test_only_the_result_of_each_stage_stays_in_the_shared_folder(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 2})
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    assert tuples(run(spark, tmp_path, [prose(1), prose(1)]), "doc_id") == [(0,)]
+    left = {path.name.partition("-")[0] for path in set(scratch.glob("*")) - before}
+    assert left - {"code"} == {name for name, _ in corpus_pipeline.STAGES}
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_nulls_repeats_and_extra_columns(spark, name, apply_stage):
     rows = [(None, None), (1, ""), (2, prose(1)), (2, prose(1))]
