@@ -1,18 +1,19 @@
 """Context-triggered piecewise hashes (Kornblum, 2006): short fingerprints that survive edits.
 
 A rolling hash of the last seven bytes decides where pieces end, so an edit changes only the pieces
-that it touches. Each piece gives one character. A fingerprint reads `size:fine:coarse`, with
-signatures for pieces of about `size` bytes and of twice that.
+around it. The pieces span the whole text, and each gives one character. A fingerprint reads
+`size:fine:coarse`, with signatures for pieces of about `size` bytes and of twice that.
 """
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.ragged import Ragged, ranges
+from furlong.llm.ragged import Ragged, offsets_of, ranges
 from furlong.llm.words import GOLDEN, eight_bytes, hash_spans
 from furlong.llm.workers import map_texts, prepare_workers
 
@@ -20,8 +21,10 @@ ROLLING_BYTES = 7
 MIN_BLOCK_SIZE = 3
 # A block size is chosen to give about this many pieces, and no fewer than half as many.
 TARGET_PIECES = 64
-# A periodic text can trigger far too often. Its last piece then covers all that remains.
+# The block size is doubled until the whole text has no more pieces than this.
 MAX_PIECES = 96
+# A piece of this many blocks is divided, so that no character stands for much of a text.
+LONG_PIECE_BLOCKS = 4
 # Signatures that don't share a run this long are unrelated. Short ones need a shorter run.
 COMMON_RUN = 7
 
@@ -51,43 +54,72 @@ def likeness(spark: SparkSession, first: Column | str, second: Column | str) ->
 
 def fingerprint_texts(texts: Ragged) -> pa.Array:
     """The fingerprint of each text of a batch."""
-    ends, rows, top_levels = _triggers(texts)
-    levels = _choose_levels(texts.lengths, rows, top_levels)
-    signatures = [
-        _signatures(texts, ends[chosen], rows[chosen])
-        for chosen in (top_levels >= levels[rows], top_levels > levels[rows])
-    ]
+    window = eight_bytes(texts.values) << 8 * (8 - ROLLING_BYTES) | 1
+    rolling = (window ^ window >> 29) * GOLDEN
+    ends, rows, top_levels = _triggers(texts, rolling)
+
+    def cuts_at(levels: np.ndarray) -> np.ndarray:
+        cuts = np.union1d(ends[top_levels >= levels[rows]], texts.offsets)
+        sizes = np.repeat(MIN_BLOCK_SIZE << levels, _count_pieces(texts, cuts))
+        return np.union1d(cuts, _cuts_in_long_pieces(rolling, cuts, sizes))
+
+    levels = _choose_levels(texts, cuts_at)
+    signatures = [_signatures(texts, cuts_at(chosen)) for chosen in (levels, levels + 1)]
     parts = zip((MIN_BLOCK_SIZE << levels).tolist(), *signatures)
     return pa.array([f"{size}:{fine}:{coarse}" for size, fine, coarse in parts], pa.string())
 
 
-def _triggers(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _triggers(texts: Ragged, rolling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a piece may end inside a text, in which text, and up to which level.
 
-    Level `k` has block size `3 * 2**k`, and fires where the hash is within that fraction of 0.
+    Level `k` has block size `3 * 2**k`, and fires where the hash is within that fraction of 0,
+    unless the same bytes came less than a block before: repeats would crowd out the other text.
     """
-    window = eight_bytes(texts.values) << 8 * (8 - ROLLING_BYTES) | 1
-    rolling = (window ^ window >> 29) * GOLDEN
     starts = np.flatnonzero(rolling < 2**64 // MIN_BLOCK_SIZE)
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, texts.offsets)))
     inside = starts + ROLLING_BYTES < texts.offsets[1:][rows]
     starts, rows = starts[inside], rows[inside]
-    _, exponents = np.frexp(rolling[starts] * (MIN_BLOCK_SIZE / 2**64))
-    return starts + ROLLING_BYTES, rows, np.clip(-exponents, 0, _LEVELS - 1)
+    hashes = rolling[starts]
+    _, exponents = np.frexp(hashes * (MIN_BLOCK_SIZE / 2**64))
+    top_levels = np.clip(-exponents, 0, _LEVELS - 1)
 
+    order = np.argsort(hashes, kind="stable")
+    repeats = (np.diff(hashes[order]) == 0) & (np.diff(rows[order]) == 0)
+    earlier, later = order[:-1][repeats], order[1:][repeats]
+    _, exponents = np.frexp((starts[later] - starts[earlier]) // MIN_BLOCK_SIZE)
+    top_levels[later] = np.minimum(top_levels[later], exponents - 1)
+    return starts + ROLLING_BYTES, rows, top_levels
+
+
+def _cuts_in_long_pieces(rolling: np.ndarray, cuts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One more cut in each block of a long piece, at its least hash so as to follow the content."""
+    lengths = np.diff(cuts)
+    blocks = np.where(lengths >= LONG_PIECE_BLOCKS * sizes, (lengths - ROLLING_BYTES) // sizes, 0)
+    starts, widths = ranges(cuts[:-1], blocks * sizes), np.repeat(sizes, blocks)
+    hashes, firsts = rolling[starts], offsets_of(widths)[:-1]
+    least = np.flatnonzero(hashes == np.repeat(np.minimum.reduceat(hashes, firsts), widths))
+    return starts[least[np.searchsorted(least, firsts)]] + ROLLING_BYTES
 
-def _choose_levels(lengths: np.ndarray, rows: np.ndarray, top_levels: np.ndarray) -> np.ndarray:
-    """The level that suits each text's length, lowered while it gives too few pieces."""
-    counts = np.bincount(rows * _LEVELS + top_levels, minlength=len(lengths) * _LEVELS)
-    pieces = counts.reshape(-1, _LEVELS)[:, ::-1].cumsum(axis=1)[:, ::-1] + 1
-    covered = MIN_BLOCK_SIZE * TARGET_PIECES << np.arange(_LEVELS)
-    highest_with_enough = np.count_nonzero(pieces >= TARGET_PIECES // 2, axis=1) - 1
-    return np.clip(highest_with_enough, 0, np.searchsorted(covered, lengths))
 
+def _count_pieces(texts: Ragged, cuts: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(cuts, texts.offsets))
 
-def _signatures(texts: Ragged, ends: np.ndarray, rows: np.ndarray) -> list[str]:
-    allowed = ranges(1, np.bincount(rows, minlength=len(texts))) < MAX_PIECES
-    cuts = np.union1d(ends[allowed], texts.offsets)
+
+def _choose_levels(texts: Ragged, cuts_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The level that suits each text's length, lowered for too few pieces, raised for too many."""
+    covered = MIN_BLOCK_SIZE * TARGET_PIECES << np.arange(_LEVELS)
+    levels = np.searchsorted(covered, texts.lengths)
+    pieces = _count_pieces(texts, cuts_at(levels))
+    while (too_few := (pieces < TARGET_PIECES // 2) & (levels > 0)).any():
+        levels -= too_few
+        pieces = _count_pieces(texts, cuts_at(levels))
+    while (too_many := pieces > MAX_PIECES).any():
+        levels += too_many
+        pieces = _count_pieces(texts, cuts_at(levels))
+    return levels
+
+
+def _signatures(texts: Ragged, cuts: np.ndarray) -> list[str]:
     letters = _ALPHABET[hash_spans(texts.values, cuts[:-1], np.diff(cuts)) % len(_ALPHABET)]
     joined, bounds = letters.tobytes().decode(), np.searchsorted(cuts, texts.offsets).tolist()
     return [joined[start:end] for start, end in zip(bounds, bounds[1:])]

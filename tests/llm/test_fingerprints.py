@@ -7,6 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from furlong.llm.fingerprints import (
+    MAX_PIECES,
+    TARGET_PIECES,
     compare,
     edit_distance,
     fingerprint,
@@ -16,6 +18,15 @@ from furlong.llm.fingerprints import (
 from tests.builders import frame, tuples
 from tests.llm.texts import ODD_TEXTS, batch, documents, prose, with_clashes
 
+# These degenerate texts are made up for the tests.
+REPETITIVE = {
+    "word": "Retionly " * 900,
+    "word that ends a piece": "anndthon " * 1_200,
+    "line": f"{prose(3, 12)}\n" * 100,
+    "separator": "".join(f"{number} | ------- | " for number in range(500)),
+    "letter": "x" * 8_000,
+}
+
 
 def fingerprints(*texts) -> list[str]:
     return fingerprint_texts(batch(texts)).to_pylist()
@@ -53,6 +64,27 @@ def test_likeness_falls_with_the_share_that_was_edited(words):
     assert [compare(one, original) for one in edited] == [shifted, halved, unrelated]
 
 
+@pytest.mark.parametrize("opening", REPETITIVE.values(), ids=REPETITIVE)
+def test_a_replaced_second_half_counts_as_half_after_a_repetitive_opening(opening):
+    texts = [opening[:4_000] + prose(seed, 1_000)[:4_000] for seed in (1, 2)]
+    original, halved = fingerprints(*texts)
+    assert 0.8 > compare(original, halved) > 0.3
+    assert max(len(original), len(halved)) < 210
+
+
+@pytest.mark.parametrize("text", REPETITIVE.values(), ids=REPETITIVE)
+def test_a_repetitive_text_keeps_its_detail_and_survives_a_shift(text):
+    original, shifted = fingerprints(text, "A new opening. " + text)
+    assert TARGET_PIECES // 2 <= len(original.split(":")[1]) <= MAX_PIECES
+    assert 1 > compare(original, shifted) > 0.85
+
+
+def test_too_many_pieces_raise_the_block_size(monkeypatch):
+    size, fine, coarse = fingerprints(prose(1, 1_000))[0].split(":")
+    monkeypatch.setattr("furlong.llm.fingerprints.MAX_PIECES", len(fine) - 1)
+    assert fingerprints(prose(1, 1_000))[0].startswith(f"{2 * int(size)}:{coarse}:")
+
+
 def test_only_compatible_block_sizes_are_compared():
     signature = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJ"
     assert compare(f"6:0:{signature}", f"12:{signature}:1") == 1
