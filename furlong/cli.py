@@ -25,8 +25,7 @@ from furlong.scoring.linear import TrainedModels
 from furlong.scoring.models import ModelStore, TreeModels, UnknownModel
 from furlong.sources.catalog import FEATURE_STORE, FEEDS
 from furlong.sources.landing import Landing
-from furlong.sources.manifest import GRAINS
-from furlong.sources.warehouse import DEFAULT_GRAIN, Warehouse
+from furlong.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -165,7 +164,6 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.replace('_', '-')}", **options[option])
         if "landing" in option_names:
             command.add_argument("--volatile-keys", **options["volatile_keys"])
-        command.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="of new files")
     query = add_command("query", run_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of the export's tables")
@@ -183,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         volatile_keys = tuple(arguments.pop("volatile_keys"))
         arguments["landing"] = Landing(spark, arguments["landing"], volatile_keys)
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(spark, arguments["warehouse"], arguments.pop("grain"))
+        arguments["warehouse"] = Warehouse(spark, arguments["warehouse"])
     else:
         arguments["spark"] = spark
     try:

@@ -1,28 +1,25 @@
-"""Which of the rows in a table's files make up its current version.
+"""Which partition folders make up the current version of a table.
 
-Every stored row carries its day, a bucket of its key, and the version that wrote it. Replacing a
-day, or one bucket of it, writes only the new rows. The old ones stay in their files, and the
-manifest stops listing them.
+Spark partitions each write by day and by a bucket of the key. Replacing a day, or one bucket of
+it, writes new folders, and the manifest lists them in place of the old ones.
 """
 
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import date
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
-from furlong.functions.dates import Days
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# How many characters of a day's YYYY-MM-DD form name its folder.
-GRAINS = {"day": 10, "month": 7, "year": 4}
-UNDATED = "undated"
+from furlong.functions.dates import Days
 
-# A set of buckets is a bit mask.
 BUCKETS = 16
-ALL_BUCKETS = 2**BUCKETS - 1
+ALL_BUCKETS = frozenset(range(BUCKETS))
 
-# The stored columns that place a row. The day is its ordinal, or 0 for a row without one.
-DAY, BUCKET, VERSION = "_day", "_bucket", "_version"
+# The partition columns, found only in folder names. The day is its ordinal, or 0 if there is none.
+WRITE, DAY, BUCKET = "_write", "_day", "_bucket"
 
 
 def ordinal(day: date | None) -> int:
@@ -30,17 +27,12 @@ def ordinal(day: date | None) -> int:
     return day.toordinal() if day else 0
 
 
-def period(day: int, grain: str) -> str:
-    """The name of the folder for a stored day."""
-    return date.fromordinal(day).isoformat()[: GRAINS[grain]] if day else UNDATED
-
-
 @dataclass(frozen=True)
 class Slice:
     """Some buckets of some days: what a read or a merge can be limited to."""
 
     days: frozenset[date | None]
-    buckets: int = ALL_BUCKETS
+    buckets: frozenset[int] = ALL_BUCKETS
 
     @classmethod
     def of(cls, days: Days | Self) -> Self:
@@ -51,31 +43,28 @@ class Slice:
     def around(cls, cells: Iterable[tuple[date | None, int]]) -> Self:
         """The least slice that holds these pairs of a day and a bucket."""
         cells = list(cells)
-        return cls(frozenset(day for day, _ in cells), sum({1 << bucket for _, bucket in cells}))
+        return cls(frozenset(day for day, _ in cells), frozenset(bucket for _, bucket in cells))
 
     def __contains__(self, cell: tuple[date | None, int]) -> bool:
         day, bucket = cell
-        return day in self.days and bool(self.buckets >> bucket & 1)
+        return day in self.days and bucket in self.buckets
 
-    def condition(self) -> str:
-        """SQL that selects the slice's stored rows. Parquet's statistics can be held against it."""
-        days = _is_among(DAY, map(ordinal, self.days))
-        if self.buckets == ALL_BUCKETS:
-            return days
-        return f"{days} AND {_is_among(BUCKET, _members(self.buckets))}"
+    def condition(self) -> Column:
+        """The filter by which Spark prunes all other partitions."""
+        return F.col(DAY).isin(*map(ordinal, self.days)) & F.col(BUCKET).isin(*self.buckets)
 
 
-@dataclass(frozen=True)
-class Files:
-    """A folder of one write. `days` has the buckets that it holds of each, and those still live."""
+class Partition(NamedTuple):
+    """What one write stored for one bucket of one day."""
 
-    folder: str
-    version: int
-    days: dict[int, tuple[int, int]]
+    write: str
+    day: int
+    bucket: int
 
-    def has_live(self, buckets: int = ALL_BUCKETS) -> bool:
-        """Whether any of its rows in these buckets is still part of the table."""
-        return any(live & buckets for _, live in self.days.values())
+    @property
+    def folder(self) -> str:
+        """Where it lies in the table's data folder."""
+        return f"{WRITE}={self.write}/{DAY}={self.day}/{BUCKET}={self.bucket}"
 
 
 @dataclass(frozen=True)
@@ -84,61 +73,23 @@ class Manifest:
 
     version: int = 0
     schema: dict | None = None
-    files: tuple[Files, ...] = ()
+    partitions: tuple[Partition, ...] = ()
     marks: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Self:
         """Read what `to_json` wrote."""
         content = json.loads(text)
-        for files in content["files"]:
-            files["days"] = {int(day): tuple(buckets) for day, buckets in files["days"].items()}
-        return cls(**content | {"files": tuple(Files(**files) for files in content["files"])})
+        if "partitions" not in content:
+            raise ValueError("The table has an older layout. Rebuild it in a new warehouse.")
+        return cls(**content | {"partitions": tuple(map(Partition._make, content["partitions"]))})
 
     def to_json(self) -> str:
         """The manifest as it is stored."""
-        return json.dumps(self, default=vars)
-
-    def files_of(self, part: Slice) -> list[Files]:
-        """The folders with live rows of a slice, each described for the slice's days only."""
-        days = set(map(ordinal, part.days))
-        narrowed = (
-            replace(files, days={day: files.days[day] for day in files.days.keys() & days})
-            for files in self.files
-        )
-        return [files for files in narrowed if files.has_live(part.buckets)]
+        return json.dumps(vars(self))
 
     def without(self, part: Slice) -> Self:
-        """The same version without the rows of a slice, or the folders that held no others."""
+        """The same version without the partitions of a slice."""
         days = set(map(ordinal, part.days))
-
-        def cleared(files: Files) -> Files:
-            touched = ((day, *files.days[day]) for day in files.days.keys() & days)
-            left = {day: (held, live & ~part.buckets) for day, held, live in touched}
-            return replace(files, days=files.days | left)
-
-        return replace(self, files=tuple(filter(Files.has_live, map(cleared, self.files))))
-
-
-def is_live(folders: Iterable[Files]) -> str:
-    """SQL that is false for the rows of these folders that later writes have replaced."""
-    days, cells, every_day = [], [], ordinal(date.max) + 1
-    for files in folders:
-        for day, (held, live) in files.days.items():
-            written = files.version * every_day + day
-            if live:
-                cells += [written * BUCKETS + bucket for bucket in _members(held & ~live)]
-            else:
-                days.append(written)
-    written = f"({VERSION} * {every_day} + {DAY})"
-    in_cells = _is_among(f"{written} * {BUCKETS} + {BUCKET}", cells)
-    return f"NOT ({_is_among(written, days)} OR {in_cells})"
-
-
-def _members(buckets: int) -> list[int]:
-    return [bucket for bucket in range(buckets.bit_length()) if buckets >> bucket & 1]
-
-
-def _is_among(expression: str, numbers: Iterable[int]) -> str:
-    listed = ", ".join(map(str, sorted(numbers)))
-    return f"{expression} IN ({listed})" if listed else "false"
+        kept = (p for p in self.partitions if p.day not in days or p.bucket not in part.buckets)
+        return replace(self, partitions=tuple(kept))

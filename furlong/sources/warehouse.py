@@ -9,11 +9,9 @@ Each table has one writer at a time.
 
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,12 +20,13 @@ from pyspark.sql.types import StructType
 
 from furlong.functions.dates import Days
 from furlong.operators.merging import incremental_merge, require_schema
-from furlong.runtime import PARQUET_OPTIONS, no_rows
+from furlong.runtime import PARQUET_OPTIONS, no_rows, set_default
 from furlong.sources import manifest
 from furlong.sources.files import Folder
-from furlong.sources.manifest import BUCKET, BUCKETS, DAY, GRAINS, VERSION, Files, Manifest, Slice
+from furlong.sources.manifest import BUCKET, BUCKETS, DAY, WRITE, Manifest, Partition, Slice
 
-DEFAULT_GRAIN = "month"
+# Left alone, Spark starts a task for each folder that it lists.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -60,6 +59,7 @@ class Table:
         self.spec = spec
         self._warehouse = warehouse
         self._folder = Folder(warehouse.spark, f"{warehouse.root}/{spec.name}")
+        self._data = f"{self._folder.location}/data"
 
     def version(self) -> int:
         """The number of writes that the table has seen, found by bisection and not by listing."""
@@ -83,9 +83,8 @@ class Table:
     def slice_of(self, rows: DataFrame) -> Slice:
         """The days and buckets that `rows` fall on in this table. The calendar bounds them."""
         day, bucket = self.spec.cell()
-        buckets = F.bit_or(F.call_function("shiftleft", F.lit(1), bucket))
-        days, buckets = rows.agg(F.collect_set(F.struct(day)), buckets).first()
-        return Slice(frozenset(day for (day,) in days), buckets or 0)
+        days, buckets = rows.agg(F.collect_set(F.struct(day)), F.collect_set(bucket)).first()
+        return Slice(frozenset(day for (day,) in days), frozenset(buckets))
 
     def read(
         self, days: Days | Slice | None = None, *, default_schema: StructType | str | None = None
@@ -166,9 +165,9 @@ class Table:
 
         Ask while nothing writes to the table, as an unfinished write looks like a failed one.
         """
-        used = {files.folder for files in self._manifest().files}
-        found = self._folder.matches("data/*/period=*" if self.spec.day else "data/*")
-        return [f"{self._folder.location}/{name}" for name in found if name not in used]
+        used = {partition.folder for partition in self._manifest().partitions}
+        found = Folder(self._warehouse.spark, self._data).matches(f"{WRITE}=*/{DAY}=*/{BUCKET}=*")
+        return [f"{self._data}/{name}" for name in found if name not in used]
 
     def _manifest(self) -> Manifest:
         if not (version := self.version()):
@@ -176,39 +175,34 @@ class Table:
         return Manifest.from_json(self._folder.read_text(_manifest_name(version)))
 
     def _scan(self, version: Manifest, part: Slice | None = None) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        folders = version.files_of(part) if part else version.files
-        if not folders:
-            return no_rows(self._warehouse.spark, schema)
-        paths = [f"{self._folder.location}/{files.folder}" for files in folders]
-        placed = schema.add(DAY, "integer").add(BUCKET, "integer").add(VERSION, "long")
-        rows = self._warehouse.spark.read.schema(placed).parquet(*paths, recursiveFileLookup=True)
-        wanted = f"{part.condition() if part else 'true'} AND {manifest.is_live(folders)}"
-        return rows.where(wanted).drop(DAY, BUCKET, VERSION)
-
-    def _write_files(self, rows: DataFrame, version: int) -> tuple[Files, ...]:
-        """Write `rows` into a fresh folder, with a subfolder per period, in the order of days."""
-        folder, grain = f"data/{uuid.uuid4().hex}", self._warehouse.grain
-        path, (day, bucket) = f"{self._folder.location}/{folder}", self.spec.cell()
+        spark, schema = self._warehouse.spark, StructType.fromJson(version.schema)
+        # Spark lists every folder that it is given before it prunes, so other days are left out.
+        days = part and set(map(manifest.ordinal, part.days))
+        listed = (p for p in version.partitions if not part or p.day in days)
+        paths = [f"{self._data}/{partition.folder}" for partition in listed]
+        if not paths:
+            return no_rows(spark, schema)
+        set_default(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+        placed = schema.add(WRITE, "string").add(DAY, "integer").add(BUCKET, "integer")
+        rows = spark.read.schema(placed).option("basePath", self._data).parquet(*paths)
+        return (rows.where(part.condition()) if part else rows).drop(WRITE, DAY, BUCKET)
+
+    def _write_partitions(self, rows: DataFrame) -> tuple[Partition, ...]:
+        """Write `rows` into a fresh folder, partitioned by day and bucket."""
+        write, (day, bucket) = uuid.uuid4().hex, self.spec.cell()
+        if not self.spec.day and not self.spec.bucket_by:
+            only = Partition(write, 0, 0)
+            rows.write.options(**PARQUET_OPTIONS).parquet(f"{self._data}/{only.folder}")
+            return (only,)
+
         day_number = F.coalesce(F.unix_date(day) + date(1970, 1, 1).toordinal(), F.lit(0))
-        placed = rows.withColumns({DAY: day_number, BUCKET: bucket, VERSION: F.expr(f"{version}L")})
-        if not self.spec.day:
-            placed.write.options(**PARQUET_OPTIONS).parquet(path)
-            buckets = manifest.ALL_BUCKETS if self.spec.bucket_by else 1
-            return (Files(folder, version, {0: (buckets, buckets)}),)
-
-        name = f"left(string(date_add(DATE '0001-01-01', {DAY} - 1)), {GRAINS[grain]})"
-        placed = placed.selectExpr("*", f"if({DAY} = 0, '{manifest.UNDATED}', {name}) AS period")
+        placed = rows.withColumns({DAY: day_number, BUCKET: bucket})
         seen, cells = Observation(), F.expr(f"collect_set({DAY} * {BUCKETS} + {BUCKET}) AS cells")
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
-        placed = placed.hint("rebalance", "period").observe(seen, cells)
-        writer = placed.sortWithinPartitions("period", DAY, BUCKET).write.partitionBy("period")
-        writer.options(**PARQUET_OPTIONS).parquet(path)
-        periods = defaultdict(dict)
-        for day, own in groupby(sorted(seen.get["cells"]), lambda cell: cell // BUCKETS):
-            buckets = sum(1 << cell % BUCKETS for cell in own)
-            periods[f"{folder}/period={manifest.period(day, grain)}"][day] = buckets, buckets
-        return tuple(Files(subfolder, version, days) for subfolder, days in periods.items())
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        placed = placed.hint("rebalance", DAY, BUCKET).observe(seen, cells)
+        writer = placed.write.partitionBy(DAY, BUCKET).options(**PARQUET_OPTIONS)
+        writer.parquet(f"{self._data}/{WRITE}={write}")
+        return tuple(Partition(write, *divmod(cell, BUCKETS)) for cell in sorted(seen.get["cells"]))
 
     def _commit(
         self, base: Manifest, rows: DataFrame, marks: dict | None, within: Slice | None = None
@@ -217,11 +211,11 @@ class Table:
         schema = StructType.fromJson(base.schema) if base.schema else rows.schema
         require_schema(rows, schema, self.spec.name)
         version = base.version + 1
-        written = self._write_files(rows, version)
+        written = self._write_partitions(rows)
         if within and not _lie_within(written, within):
             raise ValueError(f"The batch for {self.spec.name} has rows outside its stated days.")
         marks = base.marks | (marks or {})
-        whole = Manifest(version, schema.jsonValue(), base.files + written, marks)
+        whole = Manifest(version, schema.jsonValue(), base.partitions + written, marks)
         self._folder.publish_text(_manifest_name(version), whole.to_json())
         return Manifest(version, whole.schema, written)
 
@@ -230,25 +224,16 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:010}.json"
 
 
-def _lie_within(written: Sequence[Files], part: Slice) -> bool:
-    return not Manifest(files=tuple(written)).without(part).files
+def _lie_within(written: Sequence[Partition], part: Slice) -> bool:
+    return not Manifest(partitions=tuple(written)).without(part).partitions
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables: `warehouse[spec]` is the table that `spec` describes.
-
-    `grain` says which days of one write may share a file. It changes no result, and not what a
-    merge rewrites. Choose day where one day of a rebuild fills many files by itself.
-    """
+    """A folder of tables: `warehouse[spec]` is the table that `spec` describes."""
 
     spark: SparkSession
     root: str
-    grain: str = DEFAULT_GRAIN
-
-    def __post_init__(self):
-        if self.grain not in GRAINS:
-            raise ValueError(f"The grain must be one of {', '.join(GRAINS)}.")
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self, spec)

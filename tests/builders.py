@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from furlong.operators.loading import RAW_SCHEMA
 from furlong.scoring.alignment import FeatureList
-from furlong.sources.manifest import VERSION
+from furlong.sources.manifest import WRITE, Manifest
 from furlong.sources.warehouse import TableSpec, Warehouse
 
 DAY = date(2026, 4, 15)
@@ -50,9 +50,12 @@ def sorted_rows(table: pa.Table) -> list[tuple]:
 
 def rows_of_last_write(warehouse: Warehouse, spec: TableSpec, column: str) -> list:
     """One column of all that the last write to a table put on disk."""
-    files = [str(file) for file in Path(warehouse.root, spec.name).rglob("*.parquet")]
-    is_last = [(VERSION, "=", warehouse[spec].version())]
-    return pq.read_table(files, filters=is_last, partitioning=None)[column].to_pylist()
+    table = Path(warehouse.root, spec.name)
+    versions = [Manifest.from_json(p.read_text()) for p in sorted(table.glob("_versions/*.json"))]
+    *earlier, last = ({partition.write for partition in one.partitions} for one in versions)
+    [write] = last.difference(*earlier)
+    files = [str(file) for file in (table / "data" / f"{WRITE}={write}").rglob("*.parquet")]
+    return pq.read_table(files, partitioning="hive")[column].to_pylist()
 
 
 def race(number, meeting=1, **fields) -> dict:

@@ -1,6 +1,5 @@
 """The jobs that run from landed files to the marts: reruns, late results, stops and gates."""
 
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -191,7 +190,7 @@ class WinsModel(FormModel):
 
 
 def test_the_morning_ranks_todays_runners_by_yesterdays_results(tmp_path, landing, warehouse):
-    warehouse, final = replace(warehouse, grain="day"), {"isArriveeDefinitive": True}
+    final = {"isArriveeDefinitive": True}
     cards = day_files(14, runner(1), runner(2))
     land(tmp_path, day_files(10, runner(1, ordreArrivee=5), **final) | cards)
     daily.rebuild_history(landing, warehouse)
@@ -203,7 +202,7 @@ def test_the_morning_ranks_todays_runners_by_yesterdays_results(tmp_path, landin
     sheet = morning.morning_sheet(warehouse, DAY)
     assert tuples(sheet, *columns) == [(1, "H2", 1, 1, 1), (2, "H1", 0, 2, 1), (3, "H3", 0, 0, 0)]
 
-    assert all(f"period={DAY}" in file for file in sheet.inputFiles())
+    assert all(f"/_day={DAY.toordinal()}/" in file for file in sheet.inputFiles())
     assert len(features_of_day(warehouse, DAY).inputFiles()) == 1
     rewritten = rows_of_last_write(warehouse, catalog.FEATURE_STORE, "course_date")
     assert set(rewritten) == {date(2026, 4, 14), DAY}

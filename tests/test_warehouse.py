@@ -1,8 +1,9 @@
 """Tables change all at once, and a merge touches only its own days."""
 
-from dataclasses import replace
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,6 @@ from furlong.operators.merging import SchemaMismatch
 from furlong.runtime import concurrently, materialize, shared_folder, temporary_rows
 from furlong.sources.catalog import keyed_by_day
 from furlong.sources.files import Folder
-from furlong.sources.manifest import GRAINS
 from tests.builders import frame, rows_of_last_write, tuples
 
 SPEC = keyed_by_day("results", "race", "horse")
@@ -22,14 +22,13 @@ STORED = [(None, "A", 0), (FIRST, "A", 1), (FIRST, "B", 2), (SECOND, "A", 3)]
 
 @pytest.fixture
 def table(spark, warehouse):
-    by_day = replace(warehouse, grain="day")[SPEC]
+    by_day = warehouse[SPEC]
     by_day.full_refresh(frame(spark, SCHEMA, STORED))
     return by_day
 
 
-@pytest.mark.parametrize("grain", GRAINS)
-def test_merge_replaces_by_key_and_keeps_the_rest(spark, warehouse, grain):
-    table = replace(warehouse, grain=grain)[SPEC]
+def test_merge_replaces_by_key_and_keeps_the_rest(spark, warehouse):
+    table = warehouse[SPEC]
     table.merge(frame(spark, SCHEMA, STORED))
     table.merge(frame(spark, SCHEMA, [(FIRST, "A", 7), (FIRST, "A", 8), (None, "A", 9)]))
     first_day = [(FIRST, "A", 7), (FIRST, "A", 8), (FIRST, "B", 2)]
@@ -85,9 +84,8 @@ def test_a_batch_with_other_columns_or_types_is_refused(spark, table, schema):
     assert table.version() == 1
 
 
-@pytest.mark.parametrize("grain", GRAINS)
-def test_a_batch_that_strays_from_its_stated_days_is_refused(spark, warehouse, grain):
-    table = replace(warehouse, grain=grain)[SPEC]
+def test_a_batch_that_strays_from_its_stated_days_is_refused(spark, warehouse):
+    table = warehouse[SPEC]
     table.full_refresh(frame(spark, SCHEMA, STORED))
     for write in (table.merge, table.replace_days):
         with pytest.raises(ValueError, match="outside its stated days"):
@@ -95,9 +93,8 @@ def test_a_batch_that_strays_from_its_stated_days_is_refused(spark, warehouse, g
     assert tuples(table.read()) == STORED
 
 
-@pytest.mark.parametrize("grain", GRAINS)
-def test_a_merge_writes_only_its_own_bucket_of_its_own_day(spark, warehouse, grain):
-    table = replace(warehouse, grain=grain)[SPEC]
+def test_a_merge_writes_only_its_own_bucket_of_its_own_day(spark, warehouse):
+    table = warehouse[SPEC]
     races = [f"2026-04-{day}_R1C{number}" for day in (15, 16) for number in range(1, 49)]
     table.full_refresh(frame(spark, SCHEMA, [(race, "A", 0) for race in [None, *races]]))
     for place in (1, 2):
@@ -109,15 +106,31 @@ def test_a_merge_writes_only_its_own_bucket_of_its_own_day(spark, warehouse, gra
     assert tuples(table.read()) == orphans + [(r, "A", 2 * (r == FIRST)) for r in sorted(races)]
 
 
-def test_reading_a_day_lists_only_its_own_period_and_filters_in_the_scan(spark, warehouse, capsys):
+def test_reading_a_day_lists_only_its_own_folders_and_filters_in_the_scan(spark, warehouse, capsys):
     warehouse[SPEC].full_refresh(frame(spark, SCHEMA, [*STORED, ("2026-05-01_R1C1", "A", 4)]))
     day = warehouse[SPEC].read([date(2026, 4, 16)])
     day.explain("formatted")
-    assert "EqualTo(_day," in capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*\(_day#\d+ = ", capsys.readouterr().out)
     assert len(day.inputFiles()) == 1
     assert tuples(day) == [(SECOND, "A", 3)]
 
 
+def test_the_current_files_hold_just_the_rows_and_columns_of_the_table(spark, warehouse):
+    table = warehouse[SPEC]
+    table.full_refresh(frame(spark, SCHEMA, STORED))
+    table.merge(frame(spark, SCHEMA, [(SECOND, "A", 7)]))
+    files = table.read().inputFiles()
+    assert tuples(spark.read.schema(SCHEMA).parquet(*files)) == [*STORED[:3], (SECOND, "A", 7)]
+    assert all(pq.read_schema(file).names == table.read().columns for file in files)
+
+
+def test_a_table_of_an_older_layout_is_refused(spark, warehouse):
+    folder = Folder(spark, f"{warehouse.root}/{SPEC.name}")
+    folder.publish_text(f"_versions/{1:010}.json", '{"version": 1, "files": []}')
+    with pytest.raises(ValueError, match="older layout"):
+        warehouse[SPEC].read()
+
+
 def test_the_last_version_is_found_among_any_number(spark, warehouse):
     folder = Folder(spark, f"{warehouse.root}/{SPEC.name}")
     for version in range(10):
