@@ -160,7 +160,7 @@ def _update_horses(warehouse: Warehouse, runners: _Change) -> None:
     """Keep each horse's newest appearance, and the file days on which it has had any."""
     table, replaced = warehouse[NEWEST_APPEARANCES], runners.replaced()
     own_day = F.array(key_day(RUNNER_KEY)).alias("file_days")
-    added = materialize(runners.added().select(*_APPEARANCE, own_day))
+    added = runners.added().select(*_APPEARANCE, own_day)
     stored = table.read(default_schema=added.schema)
 
     # A horse whose newest appearance is withdrawn for none as new falls back on its earlier days.

@@ -97,7 +97,8 @@ def append_all(run: Run, landing: Landing) -> list[LoadReport]:
         fetched = fetch(deliveries, materialize(chosen.select(LOCATOR, "id", "file_hash")))
         # A file that was replaced since it was judged is left for the next load.
         unchanged = fetched.where(F.col("file_hash") == loading.content_fingerprint())
-        raw.append(loading.append_new_content(unchanged, run.now), marks=taken)
+        rows = loading.append_new_content(unchanged, run.now)
+        raw.append(rows, marks=taken, expected_days=intake.days)
         return intake.report
 
     return _record(run, run.concurrently(*(partial(append, feed) for feed in FEEDS)))

@@ -1,7 +1,7 @@
 """Tables change all at once, and a merge touches only its own days."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,6 +115,54 @@ def test_reading_a_day_lists_only_its_own_folders_and_filters_in_the_scan(spark,
     assert tuples(day) == [(SECOND, "A", 3)]
 
 
+def history(first: date, days: int, races: int) -> list[tuple]:
+    keys = (f"{first + timedelta(day)}_R1C{n + 1}" for day in range(days) for n in range(races))
+    return [(None, "A", 0), *sorted((key, "A", 0) for key in keys)]
+
+
+def test_a_long_history_takes_a_file_per_month_but_for_its_last(spark, warehouse):
+    table, rows = warehouse[SPEC], history(date(2024, 1, 1), days=184, races=3)
+    table.full_refresh(frame(spark, SCHEMA, rows))
+    months, july_days, undated = 6, 2, 1
+    assert len(table.read().inputFiles()) == months + july_days + undated
+    assert tuples(table.read()) == rows
+    assert tuples(table.read([None])) == rows[:1]
+    for day in (date(2024, 1, 1), date(2024, 2, 29), date(2024, 6, 30), date(2024, 7, 1)):
+        assert tuples(table.read([day])) == history(day, days=1, races=3)[1:]
+        assert len(table.read([day]).inputFiles()) == 1
+
+
+def test_merges_split_a_month_into_days_and_a_day_into_buckets(spark, warehouse):
+    table, rows = warehouse[SPEC], history(date(2024, 1, 1), days=184, races=20)
+    table.full_refresh(frame(spark, SCHEMA, rows))
+    revised, rewritten = "2024-02-29_R1C1", []
+    for place in (1, 2, 3):
+        table.merge(frame(spark, SCHEMA, [(revised, "A", place)]))
+        rewritten.append(len(rows_of_last_write(warehouse, SPEC, "race")))
+        assert tuples(table.read()) == [(key, "A", place * (key == revised)) for key, *_ in rows]
+    assert rewritten[:2] == [29 * 20, 20] and rewritten[2] < 10
+
+
+def test_replacing_a_day_keeps_the_rest_of_its_month_and_refuses_strays(spark, warehouse):
+    table, rows = warehouse[SPEC], history(date(2024, 1, 1), days=184, races=1)
+    table.full_refresh(frame(spark, SCHEMA, rows))
+    with pytest.raises(ValueError, match="outside its stated days"):
+        table.replace_days(frame(spark, SCHEMA, rows[2:3]), [date(2024, 1, 1)])
+    assert tuples(table.read()) == rows
+
+    firsts = [date(2024, month, 1) for month in range(1, 8)]
+    table.replace_days(frame(spark, SCHEMA, []), firsts)
+    assert tuples(table.read()) == [row for row in rows if "-01_" not in str(row[0])]
+
+
+@pytest.mark.parametrize("year", [2020, 2030])
+def test_a_wrong_guess_at_the_days_loses_no_row(spark, warehouse, year):
+    guess = [date(year, 1, 1) + timedelta(day) for day in range(200)]
+    warehouse[SPEC].full_refresh(frame(spark, SCHEMA, STORED), expected_days=guess)
+    warehouse[SPEC].merge(frame(spark, SCHEMA, [(SECOND, "A", 7)]))
+    assert tuples(warehouse[SPEC].read()) == [*STORED[:3], (SECOND, "A", 7)]
+
+
 def test_the_current_files_hold_just_the_rows_and_columns_of_the_table(spark, warehouse):
     table = warehouse[SPEC]
     table.full_refresh(frame(spark, SCHEMA, STORED))
