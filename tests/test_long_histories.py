@@ -58,3 +58,8 @@ def test_marts_kept_from_changes_start_in_few_files(spark, history, warehouse):
     drivers = rows.where("mart = 'agg_driver'")
     assert tuples(drivers, "nb_participations", "nb_jours_course") == [(DAYS, DAYS)]
     assert_few_files(warehouse, incremental.CURRENT_RUNNERS)
+
+
+def test_result_states_are_replayed_into_few_files(spark, history, warehouse):
+    streams.stream_overdue_results(spark, history, warehouse=warehouse)
+    assert_few_files(warehouse, versions.RESULT_STATES)
