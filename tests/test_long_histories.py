@@ -63,3 +63,10 @@ def test_marts_kept_from_changes_start_in_few_files(spark, history, warehouse):
 def test_result_states_are_replayed_into_few_files(spark, history, warehouse):
     streams.stream_overdue_results(spark, history, warehouse=warehouse)
     assert_few_files(warehouse, versions.RESULT_STATES)
+
+
+def test_the_live_fact_is_replayed_into_few_files(spark, history, warehouse):
+    fact = streams.stream_participation_fact(spark, history, warehouse=warehouse)
+    assert tuples(fact, "runner_row_id", "race_row_id") == [(n, n) for n in range(1, DAYS + 1)]
+    assert_few_files(warehouse, versions.LIVE_FACT)
+    assert_few_files(warehouse, versions.LIVE_RACES)
