@@ -70,3 +70,9 @@ def test_the_live_fact_is_replayed_into_few_files(spark, history, warehouse):
     assert tuples(fact, "runner_row_id", "race_row_id") == [(n, n) for n in range(1, DAYS + 1)]
     assert_few_files(warehouse, versions.LIVE_FACT)
     assert_few_files(warehouse, versions.LIVE_RACES)
+
+
+def test_rides_are_replayed_into_few_files(spark, history, warehouse):
+    totals = streams.stream_driver_totals(spark, history, warehouse=warehouse)
+    assert tuples(totals, "race_year", "rides") == [(2024, 115), (2025, 335)]
+    assert_few_files(warehouse, versions.LIVE_RIDES)
