@@ -55,3 +55,16 @@ def test_a_rebuild_shares_a_busy_day_among_all_tasks(spark, warehouse, largest_s
     daily.adopt_raw_tables(warehouse, {feed: warehouse[feed.raw].read() for feed in FEEDS})
     assert tuples(audit.reconcile_full_refresh(warehouse)) == []
     assert_even(spark, largest_shares)
+
+
+def test_python_gets_documents_a_few_megabytes_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(files: pa.Array) -> pa.Array:
+        return pa.array([files.nbytes] * len(files), pa.int64())
+
+    # Made-up documents of 100 kB each.
+    document = """binary(concat('{"n": ', id, ', "text": "', repeat('x', 100000), '"}'))"""
+    files = spark.newSession().range(200, numPartitions=1).selectExpr(f"{document} AS file_bytes")
+    parsed = loading.parse_documents(files).withColumn("held", batch_bytes("file_bytes"))
+    [(held, whole)] = tuples(parsed, "max(held)", "count_if(json_data = string(file_bytes))")
+    assert held < 9 * 2**20 and whole == 200
