@@ -54,9 +54,11 @@ def build_marts_from(warehouse: Warehouse, clean: CleanRows) -> dict[str, DataFr
     Nothing is quarantined here: orphans and runners without a horse id stay in the fact.
     """
     fact = marts.participation_fact(clean.runners, clean.races)
+    days = catalog.race_days(warehouse, clean.races)
     with Run(warehouse) as run:
         run.concurrently(
-            partial(warehouse[FACT].full_refresh, fact), partial(rebuild_dimensions, run, clean)
+            partial(warehouse[FACT].full_refresh, fact, expected_days=days),
+            partial(rebuild_dimensions, run, clean),
         )
         rebuild_aggregates(run)
     return read_marts(warehouse)

@@ -76,3 +76,9 @@ def test_rides_are_replayed_into_few_files(spark, history, warehouse):
     totals = streams.stream_driver_totals(spark, history, warehouse=warehouse)
     assert tuples(totals, "race_year", "rides") == [(2024, 115), (2025, 335)]
     assert_few_files(warehouse, versions.LIVE_RIDES)
+
+
+def test_the_mart_checks_read_a_fact_of_few_files(spark, history, warehouse):
+    report = quality.mart_quality_report(spark, history, warehouse=warehouse)
+    assert tuples(report.where("rule_name = 'relationships'"), "failures") == [(0,), (0,)]
+    assert_few_files(warehouse, catalog.FACT)
