@@ -146,10 +146,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The race and runner keys that staging yields more than once."""
 
-    def repeated(entity: Entity) -> DataFrame:
-        return documents.duplicate_keys(_flatten(spark, data_dir, entity).where("fits"), entity.key)
+    def repeated(entity: Entity) -> tuple[str, DataFrame]:
+        # Unless it is stored first, a filter on `fits` decodes each element anew for every field.
+        staged = _stage(spark, data_dir, entity, {entity.key, "source_file"})
+        return entity.staged_name, documents.duplicate_keys(staged.where("fits"), entity.key)
 
-    return _labelled({entity.staged_name: repeated(entity) for entity in ENTITIES})
+    return _labelled(dict(concurrently(spark, *(partial(repeated, one) for one in ENTITIES))))
 
 
 def contract_violations(

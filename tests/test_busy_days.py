@@ -68,3 +68,15 @@ def test_python_gets_documents_a_few_megabytes_at_a_time(spark):
     parsed = loading.parse_documents(files).withColumn("held", batch_bytes("file_bytes"))
     [(held, whole)] = tuples(parsed, "max(held)", "count_if(json_data = string(file_bytes))")
     assert held < 9 * 2**20 and whole == 200
+
+
+def test_finding_repeated_keys_decodes_no_element_twice(spark, tmp_path, raw, capsys):
+    copy = raw_table(spark, {"/b/20260415_participant_r1_c1.json": runner_list(runner(1))})
+    bad = raw_table(spark, {"/b/20260415_participant_r1_c2.json": runner_list(runner(1, age="?"))})
+    raw[RUNNER_LISTS] = raw[RUNNER_LISTS].union(copy).union(bad)
+    for feed, rows in raw.items():
+        rows.write.parquet(str(tmp_path / f"{feed.raw.name}.parquet"))
+    repeated = duplicate_keys(spark, str(tmp_path))
+    assert tuples(repeated, "key_value", "n_records", "n_files") == [("2026-04-15_R1C1_P1", 2, 2)]
+    repeated.explain("formatted")
+    assert capsys.readouterr().out.count("variant_get(") <= len(raw)
