@@ -82,3 +82,9 @@ def test_the_mart_checks_read_a_fact_of_few_files(spark, history, warehouse):
     report = quality.mart_quality_report(spark, history, warehouse=warehouse)
     assert tuples(report.where("rule_name = 'relationships'"), "failures") == [(0,), (0,)]
     assert_few_files(warehouse, catalog.FACT)
+
+
+def test_rebuilt_marts_have_a_fact_of_few_files(spark, history, warehouse):
+    totals = jobs.build_marts(spark, history, warehouse=warehouse)
+    assert tuples(totals.dropna(subset="participations"), "participations") == [(DAYS,)] * 4
+    assert_few_files(warehouse, catalog.FACT)
