@@ -80,3 +80,9 @@ def test_finding_repeated_keys_decodes_no_element_twice(spark, tmp_path, raw, ca
     assert tuples(repeated, "key_value", "n_records", "n_files") == [("2026-04-15_R1C1_P1", 2, 2)]
     repeated.explain("formatted")
     assert capsys.readouterr().out.count("variant_get(") <= len(raw)
+
+
+def test_the_morning_shares_a_busy_day_among_all_tasks(spark, tmp_path, warehouse, largest_shares):
+    landing = Landing(spark, str(tmp_path))
+    assert morning.morning_run(landing, warehouse, DAY, FormModel(), "form").scored_rows == 400
+    assert_even(spark, largest_shares)
