@@ -86,3 +86,9 @@ def test_the_morning_shares_a_busy_day_among_all_tasks(spark, tmp_path, warehous
     landing = Landing(spark, str(tmp_path))
     assert morning.morning_run(landing, warehouse, DAY, FormModel(), "form").scored_rows == 400
     assert_even(spark, largest_shares)
+
+
+def test_a_catch_up_shares_a_busy_day_among_all_tasks(spark, tmp_path, warehouse, largest_shares):
+    landing, first_day = Landing(spark, str(tmp_path)), DAY.replace(year=2025, month=1, day=1)
+    assert daily.catch_up(landing, warehouse, first_day, DAY, days_per_batch=500)
+    assert_even(spark, largest_shares)
