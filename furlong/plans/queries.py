@@ -121,7 +121,7 @@ def participation_fact(
 ) -> DataFrame:
     """The fact of participations, rebuilt from the archives."""
     warehouse = warehouse or scratch_warehouse(spark)
-    return warehouse[FACT].full_refresh(_fact(Archive(spark, data_dir)))
+    return _rebuild_fact(warehouse, Archive(spark, data_dir))
 
 
 def driver_performance(
@@ -169,7 +169,7 @@ def incremental_fact_merge(
     fact = warehouse[FACT]
     _, batch = concurrently(
         spark,
-        lambda: fact.full_refresh(_fact(Archive(spark, data_dir, loaded_before=midnight))),
+        lambda: _rebuild_fact(warehouse, Archive(spark, data_dir, loaded_before=midnight)),
         lambda: materialize(_fact(Archive(spark, data_dir), day)),
     )
     fact.merge(batch)
@@ -377,6 +377,11 @@ def _fact(archive: Archive, day: date | None = None) -> DataFrame:
     return marts.participation_fact(archive.clean_runners(day), archive.clean_races(day))
 
 
+def _rebuild_fact(warehouse: Warehouse, archive: Archive) -> DataFrame:
+    days = catalog.race_days(warehouse, archive.clean_races())
+    return warehouse[FACT].full_refresh(_fact(archive), expected_days=days)
+
+
 def _aggregate(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, spec: TableSpec
 ) -> DataFrame:

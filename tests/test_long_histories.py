@@ -88,3 +88,9 @@ def test_rebuilt_marts_have_a_fact_of_few_files(spark, history, warehouse):
     totals = jobs.build_marts(spark, history, warehouse=warehouse)
     assert tuples(totals.dropna(subset="participations"), "participations") == [(DAYS,)] * 4
     assert_few_files(warehouse, catalog.FACT)
+
+
+def test_a_day_is_merged_into_a_fact_of_few_files(spark, history, warehouse):
+    jobs.incremental_fact_merge(spark, history, LAST_DAY, warehouse=warehouse)
+    assert warehouse[catalog.FACT].version() == 2
+    assert_few_files(warehouse, catalog.FACT)
