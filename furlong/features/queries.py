@@ -11,7 +11,7 @@ from furlong.scoring import ranking, training
 from furlong.scoring.alignment import scoring_candidates
 from furlong.scoring.linear import TrainedModels
 from furlong.sources.archive import IS_FINAL, Archive
-from furlong.sources.catalog import FEATURE_STORE
+from furlong.sources.catalog import FEATURE_STORE, race_days
 from furlong.sources.dataset import scratch_warehouse
 from furlong.sources.warehouse import Warehouse
 
@@ -65,9 +65,10 @@ def ranking_feature_store(
     """The stored feature table for the ranking model, with a row for each archived runner."""
     archive = Archive(spark, data_dir)
     runners = archive.clean_runners(keep=[store.EARNINGS])
-    rows = store.ranking_features(runners, archive.clean_races(keep=[IS_FINAL]))
+    races = archive.clean_races(keep=[IS_FINAL])
+    rows = store.ranking_features(runners, races)
     warehouse = warehouse or scratch_warehouse(spark)
-    return warehouse[FEATURE_STORE].full_refresh(rows)
+    return warehouse[FEATURE_STORE].full_refresh(rows, expected_days=race_days(warehouse, races))
 
 
 def rank_from_feature_store(

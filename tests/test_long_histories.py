@@ -94,3 +94,8 @@ def test_a_day_is_merged_into_a_fact_of_few_files(spark, history, warehouse):
     jobs.incremental_fact_merge(spark, history, LAST_DAY, warehouse=warehouse)
     assert warehouse[catalog.FACT].version() == 2
     assert_few_files(warehouse, catalog.FACT)
+
+
+def test_the_feature_table_is_built_in_few_files(spark, history, warehouse):
+    features.ranking_feature_store(spark, history, warehouse=warehouse)
+    assert_few_files(warehouse, catalog.FEATURE_STORE)
