@@ -14,7 +14,7 @@ from furlong.plans import daily
 from furlong.plans.run import CheckOutcome, Run
 from furlong.plans.transform import ENTITIES, Entity
 from furlong.quality.rules import RULES
-from furlong.runtime import no_rows, spread
+from furlong.runtime import deal_out, no_rows
 from furlong.sources import catalog
 from furlong.sources.catalog import FACT, FEEDS
 from furlong.sources.warehouse import Warehouse
@@ -108,7 +108,8 @@ def _stored_tables(run: Run) -> dict[str, DataFrame]:
     tables = {name: table.read() for name, table in stored.items() if table.exists()}
 
     def stage(entity: Entity) -> tuple[str, DataFrame]:
-        raw, needed = spread(tables[entity.feed.raw.name]), RULES[entity.staged_name].columns
+        raw = deal_out(tables[entity.feed.raw.name], "source_file")
+        needed = RULES[entity.staged_name].columns
         return entity.staged_name, entity.stage(raw, needed).where("fits")
 
     staging = [partial(stage, entity) for entity in ENTITIES if entity.feed.raw.name in tables]

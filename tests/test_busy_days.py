@@ -92,3 +92,9 @@ def test_a_catch_up_shares_a_busy_day_among_all_tasks(spark, tmp_path, warehouse
     landing, first_day = Landing(spark, str(tmp_path)), DAY.replace(year=2025, month=1, day=1)
     assert daily.catch_up(landing, warehouse, first_day, DAY, days_per_batch=500)
     assert_even(spark, largest_shares)
+
+
+def test_an_audit_shares_a_busy_day_among_all_tasks(spark, warehouse, largest_shares):
+    report = audit.audit_warehouse(warehouse).report
+    assert set(tuples(report.where("table_name = 'stage_runners'"), "rows_checked")) == {(400,)}
+    assert_even(spark, largest_shares)
