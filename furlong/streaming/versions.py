@@ -163,14 +163,14 @@ def start_overdue_results(
 
     def apply_batch(sightings: DataFrame, _: int) -> None:
         last_loads = states.mark("open_days") or {}
+        open_days = [date.fromisoformat(name) if name else None for name in last_loads]
         seen = summarize(sightings, [RESULT_STATES.day()], at="max(unix_micros(first_seen_at))")
         for day, at in seen.collect():
             name = day.isoformat() if day else ""
             last_loads[name] = max(at, last_loads.get(name, at))
         clock = max(last_loads.values(), default=0)
-        days = [date.fromisoformat(name) if name else None for name in last_loads]
         recent = {name: at for name, at in last_loads.items() if clock - at <= DEADLINE_MICROS}
-        open_races = states.read(days, default_schema=sightings.schema)
+        open_races = states.read(open_days, default_schema=sightings.schema)
         expired = open_races.where(f"result_state = 'waiting' AND {clock} > {deadline}")
         rule = partial(restate, clock=clock)
         states.merge(sightings.unionByName(expired), combine=rule, marks={"open_days": recent})

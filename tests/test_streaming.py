@@ -256,3 +256,30 @@ def test_a_larger_table_is_replayed_in_more_batches_not_larger_ones(spark, tmp_p
         files = spark.read.parquet(inbox.path).inputFiles()
         rows_per_batch.append(size / len(files) * inbox.files_per_batch)
     assert max(rows_per_batch) < 1100 * spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture
+def merged(monkeypatch) -> dict:
+    """The batch that was last merged into each table, by the table's name."""
+    merge, last = Table.merge, {}
+
+    def noting(table, batch, *arguments, **options):
+        last[table.spec.name] = batch
+        merge(table, batch, *arguments, **options)
+
+    monkeypatch.setattr(Table, "merge", noting)
+    return last
+
+
+def test_expired_races_are_sought_only_on_days_that_were_left_open(tmp_path, warehouse, merged):
+    mailbox = Mailbox(tmp_path / "in", versions.RACE_VERSION_SCHEMA)
+    start = partial(versions.start_overdue_results, warehouse, mailbox.inbox)
+    states = warehouse[versions.RESULT_STATES]
+    mailbox.drop((1, at(3, day=1), OTHER_RACE), (2, at(3), RACE))
+    start().awaitTermination()
+    stored, still_open = set(states.read().inputFiles()), set(states.read([DAY]).inputFiles())
+    mailbox.drop((3, at(4, day=16), OTHER_RACE, 0, "PLAT", "ANNULEE"))
+    start().awaitTermination()
+    assert stored & set(merged[states.spec.name].inputFiles()) == still_open
+    found = tuples(states.read(), "course_id_naturel", "result_state")
+    assert found == [(OTHER_RACE, "late"), (RACE, "overdue")]
