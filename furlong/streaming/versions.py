@@ -76,6 +76,8 @@ def start_participation_fact(
 
         race_rows = current(race_table, race_part, f"{RUNNER_KEY} IS NULL", race_stream.columns)
         runner_rows = current(fact, runner_part, f"{RUNNER_KEY} IS NOT NULL", runner_stream.columns)
+        # Both tables are written from these, and the join is planned by their true size.
+        race_rows = materialize(race_rows)
         described = race_rows.selectExpr(
             RACE_KEY,
             "row_id AS race_row_id",

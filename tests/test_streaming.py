@@ -283,3 +283,15 @@ def test_expired_races_are_sought_only_on_days_that_were_left_open(tmp_path, war
     assert stored & set(merged[states.spec.name].inputFiles()) == still_open
     found = tuples(states.read(), "course_id_naturel", "result_state")
     assert found == [(OTHER_RACE, "late"), (RACE, "overdue")]
+
+
+def test_a_batch_chooses_its_current_races_once(tmp_path, warehouse, merged, capsys):
+    races = Mailbox(tmp_path / "races", versions.RACE_VERSION_SCHEMA)
+    runners = Mailbox(tmp_path / "runners", versions.RUNNER_VERSION_SCHEMA)
+    races.drop((7, at(9), RACE), (8, at(3), RACE))
+    runners.drop(ride(1, 3, 1, "DA"))
+    versions.start_participation_fact(warehouse, races.inbox, runners.inbox).awaitTermination()
+    assert tuples(warehouse[versions.LIVE_FACT].read(), "row_id", "race_row_id") == [(1, 7)]
+    for spec, rankings in ((versions.LIVE_RACES, 0), (versions.LIVE_FACT, 1)):
+        merged[spec.name].explain()
+        assert capsys.readouterr().out.count("Window [") == rankings
