@@ -111,17 +111,22 @@ def start_driver_totals(
         sums = {name: f"sum({name})" for name in RIDE_COUNTS}
         return summarize(stored.unionByName(change), DRIVER_TOTALS.key, **sums).where("rides > 0")
 
+    def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+        """What the totals gain. A ride that stayed cancels out, so no join has to find it."""
+        signed = after.selectExpr("*", "1 AS sign")
+        signed = signed.unionByName(before.selectExpr("*", "-1 AS sign"))
+        sums = {name: f"sum(if({name}, sign, 0))" for name in RIDE_COUNTS}
+        change = summarize(signed.where("driver IS NOT NULL"), DRIVER_TOTALS.key, **sums)
+        return change.where(" OR ".join(f"{name} <> 0" for name in RIDE_COUNTS))
+
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         part = rides.slice_of(arrived)
+        before = rides.read(part, default_schema=arrived.schema)
+        after = materialize(newest(before, arrived))
         if totals.mark("batch") != batch_id:
-            stored = rides.read(part, default_schema=arrived.schema)
-            before = stored.join(arrived, RUNNER_KEY, "left_semi")
-            after = newest(before, arrived).selectExpr("*", "1 AS sign")
-            signed = after.unionByName(before.selectExpr("*", "-1 AS sign"))
-            sums = {name: f"sum(if({name}, sign, 0))" for name in RIDE_COUNTS}
-            change = summarize(signed.where("driver IS NOT NULL"), DRIVER_TOTALS.key, **sums)
-            totals.merge(materialize(change), combine=add, marks={"batch": batch_id})
-        rides.merge(arrived, part, combine=newest)
+            change = materialize(difference(before, after))
+            totals.merge(change, combine=add, marks={"batch": batch_id})
+        rides.replace_days(after, part)
 
     stream = outcome_flags(runners.stream(warehouse.spark, RUNNER_VERSION_SCHEMA)).selectExpr(
         RUNNER_KEY,

@@ -295,3 +295,23 @@ def test_a_batch_chooses_its_current_races_once(tmp_path, warehouse, merged, cap
     for spec, rankings in ((versions.LIVE_RACES, 0), (versions.LIVE_FACT, 1)):
         merged[spec.name].explain()
         assert capsys.readouterr().out.count("Window [") == rankings
+
+
+def test_rides_are_chosen_once_and_only_changed_totals_rewritten(tmp_path, warehouse, monkeypatch):
+    latest, choices = batches.latest, []
+
+    def noting(rows, *arguments):
+        choices.append(rows)
+        return latest(rows, *arguments)
+
+    monkeypatch.setattr(batches, "latest", noting)
+    mailbox = Mailbox(tmp_path / "in", versions.RUNNER_VERSION_SCHEMA)
+    totals, files = warehouse[versions.DRIVER_TOTALS], []
+    first = [ride(1, 9, 1, "DA", 1), ride(2, 9, 2, "DB", 2)]
+    reloaded = [ride(3, 20, 1, "DA", 1), ride(4, 3, 1, "stale")]
+    for rows in (first, reloaded):
+        versions.start_driver_totals(warehouse, mailbox.drop(*rows)).awaitTermination()
+        files.append(set(totals.read().inputFiles()))
+    assert tuples(totals.read(), "driver", "rides", "wins") == [("DA", 1, 1), ("DB", 1, 0)]
+    assert tuples(warehouse[versions.LIVE_RIDES].read(), "row_id") == [(2,), (3,)]
+    assert len(choices) == 2 and files[0] == files[1]
