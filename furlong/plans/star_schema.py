@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from furlong.functions.dates import Days
-from furlong.functions.keys import RUNNER_KEY
+from furlong.functions.keys import RACE_KEY, RUNNER_KEY
 from furlong.operators import marts
 from furlong.plans.run import Run, days_to_run
 from furlong.runtime import materialize
@@ -52,10 +52,16 @@ def build_marts_from(warehouse: Warehouse, clean: CleanRows) -> dict[str, DataFr
     """Rebuild all six marts from clean rows kept elsewhere, and return them by name.
 
     Nothing is quarantined here: orphans and runners without a horse id stay in the fact.
+    The rows may be costly to derive, so the columns that the marts read are worked out once.
     """
-    fact = marts.participation_fact(clean.runners, clean.races)
-    days = catalog.race_days(warehouse, clean.races)
+    used = {RACE_KEY, *marts.FACT_COLUMNS, *marts.HORSE_DIMENSION_COLUMNS, *marts.RECENCY}
+    races = clean.races.select(marts.RACE_DIMENSION_COLUMNS)
+    runners = clean.runners.select([name for name in clean.runners.columns if name in used])
     with Run(warehouse) as run:
+        stored = run.concurrently(partial(materialize, races), partial(materialize, runners))
+        clean = CleanRows(*stored)
+        fact = marts.participation_fact(clean.runners, clean.races)
+        days = catalog.race_days(warehouse, clean.races)
         run.concurrently(
             partial(warehouse[FACT].full_refresh, fact, expected_days=days),
             partial(rebuild_dimensions, run, clean),

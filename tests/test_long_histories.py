@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furlong.features import queries as features
 from furlong.functions.keys import RACE_KEY, RUNNER_KEY
-from furlong.plans import incremental
+from furlong.plans import incremental, star_schema
 from furlong.plans import queries as jobs
 from furlong.quality import queries as quality
 from furlong.sources import catalog
@@ -90,6 +90,23 @@ def test_rebuilt_marts_have_a_fact_of_few_files(spark, history, warehouse):
     assert_few_files(warehouse, catalog.FACT)
 
 
+def test_a_rebuild_derives_each_clean_row_once(spark, history, warehouse):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(key):
+        derived.add(1)
+        return key
+
+    archive = Archive(spark, history)
+    races = archive.clean_races(LAST_DAY).withColumn(RACE_KEY, counted(RACE_KEY))
+    horse = "participant_id_cheval"
+    runners = archive.clean_runners(LAST_DAY).withColumn(horse, counted(horse))
+    written = star_schema.build_marts_from(warehouse, star_schema.CleanRows(races, runners))
+    assert [rows.count() for rows in written.values()] == [1] * 6
+    assert derived.value == 2
+
+
 def test_a_day_is_merged_into_a_fact_of_few_files(spark, history, warehouse):
     jobs.incremental_fact_merge(spark, history, LAST_DAY, warehouse=warehouse)
     assert warehouse[catalog.FACT].version() == 2
